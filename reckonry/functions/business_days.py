@@ -3,6 +3,7 @@
 India has no daylight saving, so a fixed shift is exact.
 """
 
+from calendar import monthrange
 from datetime import date, datetime, time, timedelta
 
 IST_OFFSET = timedelta(hours=5, minutes=30)
@@ -35,9 +36,10 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS DECIMAL(18, 6))"
 
 
-def hour_number(utc: str) -> str:
-    """A number that is the same within a clock hour and rises from hour to hour."""
-    return f"(unix_date(CAST({utc} AS DATE)) * 24L + hour({utc}))"
+def quarter_hour(moment: str) -> str:
+    """The start of the quarter hour that a time falls in."""
+    since_midnight = f"make_dt_interval(0, hour({moment}), int(minute({moment}) div 15 * 15))"
+    return f"(CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ) + {since_midnight})"
 
 
 def minute_boundaries(start: str, end: str) -> str:
@@ -67,6 +69,17 @@ def ist_moment(day: date, clock: time = time.min) -> datetime:
     return datetime.combine(day, clock) - IST_OFFSET
 
 
+def business_day(moment: datetime) -> date:
+    """`ist_day` of a single UTC time."""
+    return (moment + IST_OFFSET).date()
+
+
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last day if it is shorter."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))
+
+
 def trailing_days(last: date, days_back: int) -> list[date]:
     """The dates from ``days_back`` days before the last one up to it, oldest first."""
     return [last - back * DAY for back in range(days_back, -1, -1)]

@@ -31,6 +31,11 @@ def one_of(column: str, values: Iterable[str | int | date]) -> str:
     return f"({column} IN ({listed}))" if listed else "false"
 
 
+def between(column: str, first: date, last: date) -> str:
+    """Whether the column lies from the first value to the last, both included."""
+    return f"({column} BETWEEN {literal(first)} AND {literal(last)})"
+
+
 def total(amount: str, where: str | None = None) -> str:
     """A sum that skips nulls and is 0, not null, when there is nothing to add."""
     only = f" FILTER (WHERE {where})" if where else ""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import ist_day, month_of
 from reckonry.functions.expressions import literal, named, total
-from reckonry.operators.groups import carry_to_month_ends
+from reckonry.operators.groups import carry_to_month_ends, stacked
 from reckonry.operators.movements import MONEY_UNITS
 
 RECHARGE_WINDOW_DAYS = 90
@@ -68,18 +68,16 @@ def app_profiles(
     profiles: DataFrame, loan_summaries: DataFrame, policies: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """One row per customer of any business, holding only ids, amounts and statuses."""
-    parts = loan_summaries.withColumnRenamed("source_loaded_at", "last_loaded_at")
-    for accounts, *measures in (
-        (
-            policies,
+    owner = ("customer_id", "last_loaded_at")
+    parts = stacked(
+        loan_summaries.withColumnRenamed("source_loaded_at", "last_loaded_at"),
+        policies.selectExpr(
+            *owner,
             "bigint(status = 'ACTIVE') AS active_policies",
             "if(status = 'ACTIVE', sum_assured_paise, NULL) AS sum_assured_paise",
         ),
-        (orders, "bigint(status = 'COMPLETED') AS completed_recharges"),
-    ):
-        part = accounts.selectExpr("customer_id", "last_loaded_at", *measures)
-        parts = parts.unionByName(part, allowMissingColumns=True)
-
+        orders.selectExpr(*owner, "bigint(status = 'COMPLETED') AS completed_recharges"),
+    )
     counted = (
         "active_loans",
         "total_outstanding_principal_paise",

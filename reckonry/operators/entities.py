@@ -6,14 +6,14 @@ decides, and load time only breaks ties.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import ist_day
 from reckonry.functions.expressions import literal
-from reckonry.operators.events import decode, first_copies
+from reckonry.operators.events import READABLE, decode, first_copies
 from reckonry.operators.groups import carry_to_month_ends, first_per_key
 from reckonry.operators.schedules import parse_schedule
 from reckonry.sources import topics
@@ -118,7 +118,7 @@ ENTITIES = (LOAN, APPLICATION, POLICY, CLAIM, ORDER, PROFILE)
 
 
 def _versions(entity: Entity, messages: DataFrame) -> DataFrame:
-    events = decode(messages.where(entity.topic.condition), entity.fields)
+    events = messages.where(f"{entity.topic.condition} AND {READABLE}")
     if not entity.counts_copies:
         events = first_copies(events)
     return events.withColumnsRenamed(
@@ -137,11 +137,13 @@ def _winners(entity: Entity, versions: DataFrame, *within: str) -> DataFrame:
     return first_per_key(versions, [entity.key, *within], entity.precedence + between_copies)
 
 
-def _state_rows(entity: Entity, versions: DataFrame) -> DataFrame:
+def _state_rows(entity: Entity, winners: DataFrame, *also: str) -> DataFrame:
+    """Typed state. Only the winners' fields are ever read; other payloads are just checked."""
+
     def convert(column: str) -> str:
         return parse_schedule(column) if column == "installments" else topics.typed(column, column)
 
-    return versions.selectExpr(
+    typed = decode(winners, entity.fields).selectExpr(
         entity.key,
         "sequence",
         *(f"{convert(column)} AS {column}" for column in entity.fields),
@@ -149,7 +151,9 @@ def _state_rows(entity: Entity, versions: DataFrame) -> DataFrame:
         "last_event_type",
         "as_of_event_time",
         "last_loaded_at",
-    ).selectExpr("*", *(f"{sql} AS {column}" for column, sql in entity.derived.items()))
+        *also,
+    )
+    return typed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in entity.derived.items()))
 
 
 def current_state(entity: Entity, messages: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def current_state(entity: Entity, messages: DataFrame) -> DataFrame:
 
 
 def loans_from_history(history: DataFrame) -> DataFrame:
-    """`current_state` of loans from rows of the loan event history, parsing only the winners."""
+    """`current_state` of loans, from rows of the loan event history."""
     versions = history.selectExpr(
         "loan_id",
         "sequence",
@@ -170,52 +174,67 @@ def loans_from_history(history: DataFrame) -> DataFrame:
         """concat('{"state":', coalesce(state_json, 'null'), '}') AS payload""",
     )
     in_state = {column: path for column, path in LOAN.fields.items() if column not in _OWNER}
-    return _state_rows(LOAN, decode(_winners(LOAN, versions), in_state))
+    return _state_rows(replace(LOAN, fields=in_state), _winners(LOAN, versions), "customer_id")
+
+
+def _takeovers(entity: Entity, versions: DataFrame, period: str) -> DataFrame:
+    """The versions that are current at the end of the ``period`` of load time they came in.
+
+    Each period is reduced to its winner first, so an entity's window has one row per period.
+    """
+    highest_before = (
+        f"max(sequence) OVER (PARTITION BY {entity.key} ORDER BY period "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    beats = ">=" if entity.precedence == LATEST_LOAD_WINS else ">"
+    return (
+        _winners(entity, versions.selectExpr("*", f"{period} AS period"), "period")
+        .selectExpr("*", f"{highest_before} AS highest_before")
+        .where(f"highest_before IS NULL OR sequence {beats} highest_before")
+    )
 
 
-def contenders(entity: Entity, messages: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Each entity's best version from every stretch of load time between the cutoffs.
+def state_timeline(entity: Entity, messages: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Every state that was current at one of the cutoffs or is now, with ``superseded_at``.
 
-    `known_before` gives the state at any of the cutoffs from these few rows, so looking back
-    several times reads the events only once.
+    `known_before` is a mere filter on this, so looking back many times reads the events once.
     """
-    stretch = " + ".join(f"int(last_loaded_at >= {literal(cutoff)})" for cutoff in cutoffs)
-    versions = _versions(entity, messages).selectExpr("*", f"{stretch or 0} AS _stretch")
-    return _state_rows(entity, _winners(entity, versions, "_stretch"))
+    period = " + ".join(f"int(last_loaded_at >= {literal(cutoff)})" for cutoff in cutoffs)
+    takeovers = _takeovers(entity, _versions(entity, messages), period).selectExpr(
+        "*", f"lead(last_loaded_at) OVER (PARTITION BY {entity.key} ORDER BY period) superseded_at"
+    )
+    return _state_rows(entity, takeovers, "superseded_at")
 
 
-def known_before(entity: Entity, versions: DataFrame, cutoff: datetime | None = None) -> DataFrame:
-    """The state known at one of the cutoffs given to `contenders`, or now if there is none."""
-    if cutoff:
-        versions = versions.where(f"last_loaded_at < {literal(cutoff)}")
-    return first_per_key(versions, [entity.key], entity.precedence)
+def known_before(timeline: DataFrame, cutoff: datetime = datetime.max) -> DataFrame:
+    """The state known at one of the cutoffs of a `state_timeline`; by default, the current."""
+    moment = literal(cutoff)
+    return timeline.where(
+        f"last_loaded_at < {moment} AND (superseded_at IS NULL OR superseded_at >= {moment})"
+    ).drop("superseded_at")
 
 
 def loan_book_as_known(messages: DataFrame, last_day: date) -> DataFrame:
     """Every loan as it was known at each month end. Later loads never change an earlier date."""
-    versions = _versions(LOAN, messages).selectExpr(
-        "*", f"last_day({ist_day('last_loaded_at')}) AS known_on"
+    shown = ("lender_id", "status", "outstanding_principal_paise")
+    month_end = f"last_day({ist_day('last_loaded_at')})"
+    takeovers = _takeovers(LOAN, _versions(LOAN, messages), month_end)
+    states = _state_rows(replace(LOAN, fields=_paths("state", shown), derived={}), takeovers)
+    changes = states.selectExpr(
+        f"{month_end} AS known_on", "loan_id", "sequence", "last_event_id AS event_id", *shown
     )
-    highest_before = (
-        "max(sequence) OVER (PARTITION BY loan_id ORDER BY known_on "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    outstanding = "outstanding_principal_paise"
-    takeovers = (
-        _winners(LOAN, versions, "known_on")
-        .selectExpr("*", f"{highest_before} AS highest_before")
-        .where("highest_before IS NULL OR sequence > highest_before")
-        .selectExpr(
-            "known_on",
-            "loan_id",
-            "sequence",
-            "last_event_id AS event_id",
-            "lender_id",
-            "status",
-            f"{topics.typed(outstanding, outstanding)} AS {outstanding}",
-        )
+    return carry_to_month_ends(changes, "loan_id", "known_on", last_day)
+
+
+def latest_statuses(messages: DataFrame) -> DataFrame:
+    """The guard over all topics at once: owner and status of every entity of every unit."""
+    versions = decode(messages, _OWNER | {"status": "state.status"}).withColumnsRenamed(
+        {"event_id": "last_event_id", "_loaded_at": "last_loaded_at"}
     )
-    return carry_to_month_ends(takeovers, "loan_id", "known_on", last_day)
+    entity = ["business_unit", "topic", "aggregate_id"]
+    order = f"{EARLIEST_LOAD_WINS}, kafka_offset, _file_name, _file_row"
+    shown = ["sequence", "last_event_id", "event_type", "customer_id", "status", "last_loaded_at"]
+    return first_per_key(versions, entity, order).select(*entity, *shown)
 
 
 def latest_changes(change_log: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ an event may have many copies; the first one loaded stands for it.
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reckonry.functions.expressions import named
 from reckonry.functions.json_text import is_json_object, parse_attempt, parsed_object, parsed_well
@@ -18,7 +19,6 @@ from reckonry.storage.scratch import broadcast_if_small, materialize
 READABLE = is_json_object("payload")
 LOAD_ORDER = "_loaded_at, kafka_offset, _file_name, _file_row"
 
-_VERSIONS_PER_BLOCK = 4096
 _STAGED_FIELDS = {
     "customer_id": "customer_id",
     "lender_id": "state.lender_id",
@@ -41,20 +41,24 @@ def _payload_type(paths: Iterable[str]) -> str:
     return f"struct<{','.join(members)}>"
 
 
-def parse_payloads(messages: DataFrame, struct_type: str) -> DataFrame:
-    """The readable messages, with the payload read as the given type in a column ``body``.
+def with_json_body(rows: DataFrame, text: str, struct_type: str) -> DataFrame:
+    """Add ``body``: a JSON column read as the given type, null unless it is a well-formed object.
 
     The parse sits in a one-row generator. Filters cannot move below that, so the optimizer never
-    copies the parse into them and each payload is read once.
+    copies the parse into them and each text is read once.
     """
-    attempt = parse_attempt("payload", struct_type)
-    return (
-        messages.selectExpr("*", f"explode(array({attempt})) AS _attempt")
-        .where(parsed_well("_attempt", "payload"))
-        .selectExpr("* EXCEPT (_attempt)", f"{parsed_object('_attempt')} AS body")
+    attempt = parse_attempt(text, struct_type)
+    body = f"if({parsed_well('_attempt', text)}, {parsed_object('_attempt')}, NULL)"
+    return rows.selectExpr("*", f"explode(array({attempt})) AS _attempt").selectExpr(
+        "* EXCEPT (_attempt)", f"{body} AS body"
     )
 
 
+def parse_payloads(messages: DataFrame, struct_type: str) -> DataFrame:
+    """The readable messages, with the payload read as the given type in a column ``body``."""
+    return with_json_body(messages, "payload", struct_type).where("body IS NOT NULL")
+
+
 def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The readable messages with one more column per ``{column: "state.field"}`` entry.
 
@@ -66,7 +70,7 @@ def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def first_copies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first loaded copy of every event."""
-    return first_per_key(messages, [*within, "event_id"], LOAD_ORDER)
+    return first_per_key(messages, ["event_id", *within], LOAD_ORDER)
 
 
 def _section_json(section: str) -> str:
@@ -120,13 +124,10 @@ def loan_event_history(messages: DataFrame) -> DataFrame:
 def overtaken_events(history: DataFrame) -> DataFrame:
     """Per loan, its events and how many of them were loaded after a higher version."""
     timeline = running(
-        history.select("loan_id", "sequence", "loaded_at"),
-        "first_load_from_here_up",
-        "min",
-        "loaded_at",
+        history.select("loan_id", "sequence", "loaded_at", "event_id"),
         keys=["loan_id"],
-        order="sequence DESC, loaded_at DESC",
-        block=f"-(sequence div {_VERSIONS_PER_BLOCK})",
+        order=[F.desc("sequence"), F.desc("loaded_at"), "event_id"],
+        first_load_from_here_up=("min", "loaded_at"),
     )
     return timeline.groupBy("loan_id").agg(
         *named(

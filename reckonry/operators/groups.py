@@ -1,15 +1,28 @@
 """Ordering within groups, for keys of which one may hold a third of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from reckonry.functions.business_days import month_ends
-from reckonry.functions.expressions import literal, named
+from reckonry.functions.expressions import literal, named, one_of
+from reckonry.storage.scratch import broadcast_if_small, materialize
 
-_WITH_EARLIER_BLOCKS = {"sum": "{} + coalesce(_earlier, 0)", "min": "least({}, _earlier)"}
+CROWD_SETTING = "spark.reckonry.crowdedKeyRows"
+_DEFAULT_CROWD = 50_000
+_KEY_SLOTS = 4096
+
+Measure = tuple[Literal["sum", "min"], str]
+_WITH_EARLIER_RANGES = {"sum": "{0} + coalesce(_earlier_{0}, 0)", "min": "least({0}, _earlier_{0})"}
+
+
+def stacked(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -22,42 +35,102 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
+def with_first_of_shared(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep all rows, and tell those that share a key which of them comes first.
+
+    Each ``order`` column gets a ``first_<column>`` beside it, null where the key is unique or
+    null. Shared keys are found by aggregation and joined back, so their rows are never gathered.
+    """
+    shared = (
+        rows.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(*named(sharers="count(*)", first=f"min(struct({', '.join(order)}))"))
+        .where("sharers > 1")
+        .selectExpr(*keys, *(f"first.{column} AS first_{column}" for column in order))
+    )
+    return rows.join(broadcast_if_small(shared), list(keys), "left")
+
+
+def look_up(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Left-join details that have one row per key to rows of which many may share a key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Details that were just grouped by the key would not, so they are materialized first.
+    """
+    return rows.join(broadcast_if_small(details), key, "left")
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that holds for every key with too many rows for one task; None if none has.
+
+    Rows are counted in a fixed number of hash slots, so the look costs one narrow scan and next
+    to no shuffle. Ordinary keys that share a slot with a crowded one meet the condition too.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys)}), {_KEY_SLOTS})"
+    counts = dict(rows.groupBy(F.expr(slot)).count().collect())
+    crowd = int(rows.sparkSession.conf.get(CROWD_SETTING, str(_DEFAULT_CROWD)))
+    limit = crowd + 2 * sum(counts.values()) / _KEY_SLOTS
+    crowded = sorted(number for number, count in counts.items() if count > limit)
+    return one_of(slot, crowded) if crowded else None
+
+
 def running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **measures: Measure
+) -> DataFrame:
+    """Add sums or minimums, given as ``name=("sum", "SQL")``, over each key's rows so far.
+
+    A window sorts a whole key in one task, which suits ordinary keys. A crowded key is cut into
+    ranges of the order instead, and only one subtotal per range meets the key's other ranges.
+    The rows are read more than once, and neither keys nor values may be null.
+    """
+    crowded = crowded_keys(rows, keys)
+    if not crowded:
+        return _so_far(rows, keys, order, measures)
+    return _so_far(rows.where(f"NOT {crowded}"), keys, order, measures).unionByName(
+        _so_far_by_range(rows.where(crowded), keys, order, measures)
+    )
+
+
+def _so_far(
     rows: DataFrame,
-    name: str,
-    function: Literal["sum", "min"],
-    value: str,
-    *,
     keys: Sequence[str],
-    order: str,
-    block: str,
+    order: Sequence[str | Column],
+    measures: Mapping[str, Measure],
+    last_row: int = Window.currentRow,
 ) -> DataFrame:
-    """Add the sum or minimum of a value over each key's rows so far, this row included.
+    frame = Window.partitionBy(*keys).orderBy(*order)
+    frame = frame.rowsBetween(Window.unboundedPreceding, last_row)
+    return rows.withColumns(
+        {name: F.expr(f"{kind}({value})").over(frame) for name, (kind, value) in measures.items()}
+    )
 
-    A plain window would sort a whole key in one task. Here ``block``, an expression that never
-    falls along ``order``, cuts the key into stretches that are sorted apart; only one subtotal
-    per stretch meets the key's others. Keys and blocks must not be null.
-    """
-    by_key, by_block = ", ".join(keys), [*keys, "_block"]
-    rows = rows.selectExpr("*", f"{block} AS _block")
-    earlier = (
-        rows.groupBy(*by_block)
-        .agg(*named(_subtotal=f"{function}({value})"))
-        .selectExpr(
-            *by_block,
-            f"{function}(_subtotal) OVER (PARTITION BY {by_key} ORDER BY _block "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _earlier",
-        )
-        .where("_earlier IS NOT NULL")
+
+def _so_far_by_range(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    by_range = [*keys, "_range"]
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range borders come from a sample; the checkpoint makes both readers see the same ones.
+    cut = materialize(
+        rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    in_block = (
-        f"{function}({value}) OVER (PARTITION BY {by_key}, _block ORDER BY {order} "
-        "ROWS UNBOUNDED PRECEDING)"
+    subtotals = cut.groupBy(*by_range).agg(
+        *named(**{name: f"{kind}({value})" for name, (kind, value) in measures.items()})
     )
+    carried = {f"_earlier_{name}": (kind, name) for name, (kind, _) in measures.items()}
+    earlier = _so_far(subtotals, keys, ["_range"], carried, last_row=-1).drop(*measures).dropna()
+    whole = {
+        name: F.expr(_WITH_EARLIER_RANGES[kind].format(name))
+        for name, (kind, _) in measures.items()
+    }
     return (
-        rows.join(earlier, by_block, "left")
-        .selectExpr("*", f"{_WITH_EARLIER_BLOCKS[function].format(in_block)} AS {name}")
-        .drop("_block", "_earlier")
+        _so_far(cut, by_range, order, measures)
+        .join(earlier, by_range, "left")
+        .withColumns(whole)
+        .drop("_range", *carried)
     )
 
 
@@ -66,9 +139,14 @@ def carry_to_month_ends(changes: DataFrame, key: str, since: str, last_day: date
 
     A key must have at most one row per month, so the calendar bounds its window.
     """
-    until = f"least(lead({since}) OVER (PARTITION BY {key} ORDER BY {since}) - 1, {literal(last_day)})"
+    next_change = f"lead({since}) OVER (PARTITION BY {key} ORDER BY {since})"
     return (
-        changes.selectExpr("*", f"{until} AS _until")
+        changes.selectExpr("*", f"least({next_change} - 1, {literal(last_day)}) AS _until")
         .selectExpr(f"explode({month_ends(since, '_until')}) AS as_of_date", "*")
         .drop("_until", since)
     )
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates in a column, ascending. The calendar bounds the list, whatever the row count."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day)

@@ -8,7 +8,7 @@ from reckonry.functions.business_days import closing_time, ist_day, month_of
 from reckonry.functions.expressions import literal, named
 from reckonry.functions.parsing import integer
 from reckonry.operators.events import LOAD_ORDER, decode
-from reckonry.operators.groups import first_per_key
+from reckonry.operators.groups import first_per_key, stacked
 from reckonry.sources import topics
 
 # The events that move money: their movement type, and whether the money comes in or goes out.
@@ -43,13 +43,12 @@ def money_events(messages: DataFrame) -> DataFrame:
     A table that is kept batch by batch stores all of these, so that no later copy can stand in
     for a first copy without an amount. `moving_money` leaves the movements.
     """
-    first, *others = (
+    by_topic = [
         decode(messages.where(topic.condition), fields | _COMMON_FIELDS).drop("body")
         for topic, fields in MONEY_TOPICS.items()
-    )
-    for other in others:
-        first = first.unionByName(other)
-    return first_per_key(first, ["event_id"], f"{LOAD_ORDER}, business_unit").selectExpr(
+    ]
+    events = first_per_key(stacked(*by_topic), ["event_id"], f"{LOAD_ORDER}, business_unit")
+    return events.selectExpr(
         "event_id AS item_id",
         "business_unit",
         "vendor",

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from reckonry.functions.business_days import hour_number
 from reckonry.functions.expressions import named, total
 from reckonry.functions.json_text import json_objects
 from reckonry.operators.groups import first_per_key, running
@@ -36,7 +35,9 @@ def parse_schedule(text: str) -> str:
 
 def installments(loans: DataFrame) -> DataFrame:
     """One row per installment of every loan's latest schedule."""
-    return loans.selectExpr("*", "posexplode(installments) AS (place, item)").selectExpr(
+    # A plain posexplode makes Spark add a size filter, which would parse each schedule again.
+    items = loans.selectExpr("*", "posexplode_outer(installments) AS (place, item)")
+    return items.where("place IS NOT NULL").selectExpr(
         "loan_id",
         "place + 1 AS schedule_position",
         "item.*",
@@ -60,16 +61,13 @@ def _repayments(history: DataFrame) -> DataFrame:
         "event_id",
         "coalesce('ref:' || payment_ref, 'event:' || event_id) AS payment",
     )
-    order = "event_time_utc, event_id"
-    once = first_per_key(posted, ["loan_id", "payment"], order).drop("payment")
+    order = ["event_time_utc", "event_id"]
+    once = first_per_key(posted, ["loan_id", "payment"], ", ".join(order)).drop("payment")
     return running(
         materialize(once.where("installment_no IS NOT NULL")),
-        "paid_so_far",
-        "sum",
-        "amount_paise",
         keys=["loan_id", "installment_no"],
         order=order,
-        block=hour_number("event_time_utc"),
+        paid_so_far=("sum", "amount_paise"),
     )
 
 

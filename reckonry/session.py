@@ -11,8 +11,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_MOST_STEPS_AT_ONCE = 8
 
 
 def build_session(
@@ -23,12 +25,29 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def suit_many_folders(spark: SparkSession) -> None:
+    """Tune a session for tables with a folder per date, where it has no setting of its own.
+
+    Thin dates cost per file, not per byte. Spark's defaults would list them with a task each and
+    write hundreds of them from a single task.
+    """
+    preferred = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+    }
+    for setting, value in preferred.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
     Every step runs to its end before the first failure is raised, so one bad unit or table does
     not hold up the others.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,9 +1,9 @@
 """The raw tables: rows exactly as they were loaded, with file name and load time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +14,26 @@ from reckonry.sources.topics import UNITS
 _ARRIVAL_COLUMNS = ("_file_loaded_at", "_loaded_at", "landed_at", "probed_at")
 
 
+def of_units(messages: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages of several business units as one, with a ``business_unit`` column."""
+    tagged = [rows.selectExpr(f"'{unit}' AS business_unit", "*") for unit, rows in messages.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that would leave most cores idle; others stay as they are.
+
+    Spark sizes tasks by bytes on disk, but JSON compresses tenfold and is costly to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 @dataclass(frozen=True)
 class RawTables:
-    """Raw tables by name, wherever they are kept. ``RawTables(spark.table)`` uses a catalog."""
+    """Raw tables by name, wherever they lie. ``RawTables(spark, spark.table)`` uses a catalog."""
 
+    spark: SparkSession
     read: Callable[[str], DataFrame]
 
     @classmethod
@@ -34,18 +50,18 @@ class RawTables:
                 require_columns(name, spark.read.parquet(path, mergeSchema=True).schema, columns)
             return spark.read.schema(ddl(columns)).parquet(path)
 
-        return cls(read)
+        return cls(spark, cache(read))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
     def events(self, *units: str) -> DataFrame:
         """The messages of the given business units, or of all, with a ``business_unit`` column."""
-        tables = [
-            self[f"{unit}_events"].selectExpr(f"'{unit}' AS business_unit", "*")
-            for unit in units or UNITS
-        ]
-        return reduce(DataFrame.unionByName, tables)
+        return of_units({unit: spread(self[f"{unit}_events"]) for unit in units or UNITS})
+
+    def envelopes(self) -> DataFrame:
+        """The messages of all units without their payloads, for checks on delivery alone."""
+        return of_units({unit: self[f"{unit}_events"] for unit in UNITS}).drop("payload")
 
     def known_before(self, moment: datetime) -> "RawTables":
         """The tables as a job would have found them at that moment."""
@@ -55,4 +71,4 @@ class RawTables:
             rows = self[name]
             return rows.where(f"{arrival} < {literal(moment)}") if arrival else rows
 
-        return RawTables(read)
+        return RawTables(self.spark, read)

@@ -26,9 +26,9 @@ class Folder:
         if not found:
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        as_list = self._java("java.util.Arrays").asList(paths)
-        joined = self._java("org.apache.hadoop.util.StringUtils").join("\0\0", as_list)
-        return sorted(joined.split("\0\0"))
+        # One joined text, since fetching a Java array costs a round trip per element.
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
 
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder, sorted, without hidden files and markers."""

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.functions.business_days import ist_day, month_of
 from reckonry.functions.parsing import iso_date
+from reckonry.session import suit_many_folders
+from reckonry.sources.raw import RawTables
 from reckonry.sources.topics import UNITS
 from reckonry.storage.scratch import scratch_folder
 from reckonry.storage.table import Layout, Table
@@ -71,13 +73,13 @@ LAYOUTS = {
     "customer_loan_summary": _keyed("customer_id"),
     "app_customer_profile": _keyed("customer_id"),
     "pushed_profiles": _keyed("customer_id"),
-    "customers_to_refresh": _keyed("customer_id"),
     # Operations
     "completeness": _keyed("business_date business_unit", "business_date"),
     "source_freshness": _keyed("business_unit"),
     "file_ledger": _keyed("path"),
     "run_manifest": _keyed("run_start business_unit"),
     "quality_report": _keyed("check_name"),
+    "quality_violations": _keyed("check_name record_id"),
     # Kept by streams
     "distinct_events": _by_date("event_id", "load_month", _LOAD_MONTH),
     "latest_state": _keyed("business_unit topic aggregate_id"),
@@ -93,6 +95,9 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self):
+        suit_many_folders(self.spark)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake on shared storage that lasts as long as the application."""
@@ -101,5 +106,13 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self.path(name), LAYOUTS[name])
 
+    def raw_tables(self, others: RawTables) -> RawTables:
+        """The raw tables that the load jobs have filled here, and the rest from elsewhere."""
+
+        def read(name: str) -> DataFrame:
+            return self[name].read() if name in LAYOUTS and self[name].exists else others[name]
+
+        return RawTables(self.spark, read)
+
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))

@@ -6,19 +6,17 @@ the previous version in place. Pieces that a change does not touch are not rewri
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reckonry.errors import ConcurrentWrite, ReckonryError
 from reckonry.functions.expressions import one_of
 from reckonry.operators.groups import first_per_key
-from reckonry.sources.schemas import column_types, require_columns
+from reckonry.sources.schemas import column_types, ddl, require_columns
 from reckonry.storage.folders import Folder
 from reckonry.storage.scratch import broadcast_if_small, materialize
 
@@ -27,7 +25,6 @@ DateTest = Callable[[date | None], bool]
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _PIECE = "regexp_extract(_metadata.file_path, '.*/(_write=[^/]+/[^/]+)', 1) AS _piece"
-_MANY_DATES = 32
 
 
 @dataclass(frozen=True)
@@ -47,7 +44,7 @@ class Layout:
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    schema: dict | None = None
+    columns: dict[str, str] | None = None
     pieces: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -64,43 +61,67 @@ class Table:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
+        self._folder = Folder(spark, path)
+
+    @property
+    def version(self) -> int:
+        """Rises by one with every change; 0 before the first."""
+        names = self._folder.names("versions")
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     @property
     def exists(self) -> bool:
-        return bool(self._versions.names("."))
+        return self.version > 0
 
     @property
     def notes(self) -> dict:
-        return self._latest().notes
+        return self._load().notes
 
-    def read(self, partitions: DateTest | None = None) -> DataFrame:
-        """The current rows. Date folders that fail the test are not even listed."""
-        version = self._latest()
-        if not version.number:
+    @property
+    def dates(self) -> list[date]:
+        """The dates for which a partitioned table holds rows, ascending."""
+        return sorted({_date_of(piece) for piece in self._load().pieces} - {None})
+
+    def read(self, dates: DateTest | None = None, version: int | None = None) -> DataFrame:
+        """The current rows, or an earlier version's. Folders of other dates are not even listed."""
+        stored = self._load(version)
+        if not stored.number:
             raise ReckonryError(f"{self.path} has not been written yet")
-        pieces = [p for p in version.pieces if partitions is None or partitions(_date_of(p))]
-        return self._scan(version, pieces).drop("_piece")
-
-    def lookup(self, rows: DataFrame, partitions: DateTest | None = None) -> DataFrame:
-        """The stored rows with the keys of a batch. A small batch spares the table a shuffle."""
-        keys = broadcast_if_small(rows.select(*self.layout.key))
-        return self.read(partitions).join(keys, list(self.layout.key), "left_semi")
-
-    def unseen(self, rows: DataFrame, partitions: DateTest | None = None) -> DataFrame:
-        """The rows whose key is not stored yet."""
-        if not self.exists:
+        pieces = [piece for piece in stored.pieces if not dates or dates(_date_of(piece))]
+        return self._scan(stored, pieces).drop("_piece")
+
+    def rows_per_date(self) -> DataFrame:
+        """The ``count`` of each ``day`` of a partitioned table, from the file footers alone."""
+        stored = self._load()
+        dated = self._scan(stored, [piece for piece in stored.pieces if _date_of(piece)])
+        counts = dated.groupBy("_piece").count()
+        return counts.selectExpr("date(substring_index(_piece, '=', -1)) AS day", "count")
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that an append-only table has gained since an earlier version."""
+        stored, before = self._load(), set(self._load(version).pieces)
+        return self._scan(stored, [p for p in stored.pieces if p not in before]).drop("_piece")
+
+    def unseen(
+        self, rows: DataFrame, by: Sequence[str] = (), dates: DateTest | None = None
+    ) -> DataFrame:
+        """The rows whose key, or whose ``by`` columns, no stored row of the given dates has.
+
+        The table is first cut down to the batch's keys, so a small batch spares it a shuffle.
+        """
+        if not self._load().pieces:
             return rows
-        rows = materialize(rows)
-        return rows.join(self.lookup(rows, partitions), list(self.layout.key), "left_anti")
+        rows, key = materialize(rows), list(by or self.layout.key)
+        wanted = broadcast_if_small(rows.select(*key).distinct() if by else rows.select(*key))
+        seen = self.read(dates).select(*key).join(wanted, key, "left_semi")
+        return rows.join(seen.distinct() if by else seen, key, "left_anti").select(*rows.columns)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        version = self._latest()
-        self._commit(version, rows, version.pieces, notes, many_dates=not self.layout.derived_from)
+        stored = self._load()
+        self._write(stored, rows, stored.pieces, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._commit(self._latest(), rows, (), notes)
+        self._write(self._load(), rows, (), notes)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Stored rows are never rewritten."""
@@ -110,120 +131,108 @@ class Table:
         self, rows: DataFrame, dates: Collection[date | None], notes: Notes | None = None
     ) -> None:
         """Put the rows in place of all that is stored for the dates, even where none is left."""
-        version, dates = self._latest(), set(dates)
+        stored, dates = self._load_for(rows), set(dates)
         if self.layout.partitioned:
-            replaced = [piece for piece in version.pieces if _date_of(piece) in dates]
-        else:
-            replaced = version.pieces
-            if replaced:
-                self._require_schema(version, rows)
-                others = f"{one_of(self.layout.date_column, dates)} IS NOT TRUE"
-                rows = self._scan(version, replaced).where(others).drop("_piece").unionByName(rows)
-        self._commit(version, rows, replaced, notes, many_dates=len(dates) > _MANY_DATES)
+            self._write(stored, rows, [p for p in stored.pieces if _date_of(p) in dates], notes)
+            return
+        if stored.pieces:
+            others = f"{one_of(self.layout.date_column, sorted(dates))} IS NOT TRUE"
+            rows = self._scan(stored, stored.pieces).where(others).drop("_piece").unionByName(rows)
+        self._write(stored, rows, stored.pieces, notes)
+
+    def drop_dates(self, dates: Collection[date]) -> None:
+        """Take whole dates out of a partitioned table, without reading or writing any rows."""
+        stored, dates = self._load(), set(dates)
+        if dropped := [piece for piece in stored.pieces if _date_of(piece) in dates]:
+            self._commit(stored, stored.columns, [], dropped)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Put the rows in place of all that is stored for the keys, even where none is left."""
-        version = self._latest()
-        if not version.pieces:
-            self._commit(version, rows, ())
+        stored = self._load_for(rows)
+        if not stored.pieces:
+            self._write(stored, rows, ())
             return
-        self._require_schema(version, rows)
-        pieces, _, bystanders = self._split(version, keys)
-        self._commit(version, bystanders.unionByName(rows), pieces)
-
-    def upsert(self, rows: DataFrame, precedence: str) -> None:
-        """Merge one row per key. A stored row stays if it sorts first by ``precedence``."""
-        version = self._latest()
-        if not version.pieces:
-            self._commit(version, rows, ())
+        pieces, _, bystanders = self._split(stored, keys)
+        self._write(stored, bystanders.unionByName(rows), pieces)
+
+    def upsert(self, rows: DataFrame, precedence: str = "", notes: Notes | None = None) -> None:
+        """Merge one row per key. A stored row stays only if it sorts first by ``precedence``."""
+        stored = self._load_for(rows)
+        if not stored.pieces:
+            self._write(stored, rows, (), notes)
             return
-        self._require_schema(version, rows)
         rows = materialize(rows)
-        pieces, rivals, bystanders = self._split(version, rows.select(*self.layout.key))
-        contest = rows.selectExpr("*", "false AS _stored").unionByName(
-            rivals.selectExpr("*", "true AS _stored")
-        )
-        winners = first_per_key(contest, self.layout.key, f"{precedence}, _stored")
-        self._commit(version, bystanders.unionByName(winners.drop("_stored")), pieces)
-
-    def delete_where(self, condition: str) -> None:
-        version = self._latest()
-        if pieces := self._pieces_of(self._scan(version, version.pieces).where(condition)):
-            kept = self._scan(version, pieces).where(f"({condition}) IS NOT TRUE")
-            self._commit(version, kept.drop("_piece"), pieces)
+        pieces, rivals, bystanders = self._split(stored, rows.select(*self.layout.key))
+        if precedence:
+            contest = rows.selectExpr("*", "false AS _stored").unionByName(
+                rivals.selectExpr("*", "true AS _stored")
+            )
+            rows = first_per_key(contest, self.layout.key, f"{precedence}, _stored").drop("_stored")
+        self._write(stored, bystanders.unionByName(rows), pieces, notes)
 
     def unused_paths(self) -> list[str]:
         """What earlier versions and stopped runs left behind, for the storage owner to expire."""
-        in_use = set(self._latest().pieces)
-        paths = self._data.matches("_write=*/[^_.]*")
+        in_use = set(self._load().pieces)
+        paths = self._folder.matches("data/_write=*/[^_.]*")
         return [path for path in paths if "/".join(path.split("/")[-2:]) not in in_use]
 
-    def _latest(self) -> _Version:
-        names = self._versions.names(".")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
-
-    def _scan(self, version: _Version, pieces: list[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if not pieces:
-            nulls = [f"CAST(NULL AS {kind}) AS {c}" for c, kind in column_types(schema).items()]
-            return self.spark.range(0).where("false").selectExpr(*nulls, "'' AS _piece")
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        files = reader.parquet(*(f"{self._data.path}/{piece}" for piece in pieces))
-        return files.selectExpr(*schema.names, _PIECE)
-
-    @staticmethod
-    def _pieces_of(rows: DataFrame) -> list[str]:
-        return [piece for (piece,) in rows.select("_piece").distinct().collect()]
-
-    def _split(self, version: _Version, keys: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
+    def _load(self, number: int | None = None) -> _Version:
+        number = self.version if number is None else number
+        if not number:
+            return _Version()
+        return _Version(**json.loads(self._folder.read_text(f"versions/{number:012d}.json")))
+
+    def _load_for(self, rows: DataFrame) -> _Version:
+        stored = self._load()
+        self._require_columns(stored, rows)
+        return stored
+
+    def _require_columns(self, stored: _Version, rows: DataFrame) -> None:
+        if stored.columns:
+            require_columns(self.path, rows.schema, stored.columns)
+
+    def _scan(self, stored: _Version, pieces: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(stored.columns))
+        if pieces:
+            reader = reader.option("basePath", f"{self.path}/data")
+        files = reader.parquet(*(f"{self.path}/data/{piece}" for piece in pieces))
+        return files.selectExpr(*stored.columns, _PIECE)
+
+    def _split(self, stored: _Version, keys: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
         """The pieces that hold any of the keys, their rows with such a key, and their others."""
         on, keys = keys.columns, broadcast_if_small(keys)
-        pieces = self._pieces_of(self._scan(version, version.pieces).join(keys, on, "left_semi"))
-        stored = self._scan(version, pieces).drop("_piece")
-        return pieces, stored.join(keys, on, "left_semi"), stored.join(keys, on, "left_anti")
+        hit = self._scan(stored, stored.pieces).join(keys, on, "left_semi")
+        pieces = [piece for (piece,) in hit.select("_piece").distinct().collect()]
+        rows = self._scan(stored, pieces).drop("_piece")
+        return pieces, rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
 
-    def _require_schema(self, version: _Version, rows: DataFrame) -> None:
-        if version.schema:
-            stored = column_types(StructType.fromJson(version.schema))
-            require_columns(self.path, rows.schema, stored)
+    def _write(
+        self, stored: _Version, rows: DataFrame, replaced: Iterable[str], notes: Notes | None = None
+    ) -> None:
+        self._require_columns(stored, rows)
+        layout, columns = self.layout, stored.columns or column_types(rows.schema)
+        if layout.derived_from:
+            rows = rows.selectExpr("*", f"{layout.derived_from} AS {layout.date_column}")
+        if layout.partitioned:
+            # Rebalancing gathers a thin date into one file and splits a crowded one over tasks.
+            writer = rows.hint("rebalance", layout.date_column).write.partitionBy(layout.date_column)
+        else:
+            writer = rows.write
+        folder = f"_write=w{uuid4().hex}"
+        writer.parquet(f"{self.path}/data/{folder}")
+        written = [f"{folder}/{name}" for name in self._folder.names(f"data/{folder}")]
+        self._commit(stored, columns, written, replaced, notes)
 
     def _commit(
         self,
-        version: _Version,
-        rows: DataFrame,
-        replaced: Iterable[str],
+        stored: _Version,
+        columns: dict[str, str],
+        added: list[str],
+        removed: Iterable[str],
         notes: Notes | None = None,
-        many_dates: bool = False,
     ) -> None:
-        self._require_schema(version, rows)
-        folder = f"_write=w{uuid4().hex}"
-        self._write(rows, f"{self._data.path}/{folder}", many_dates)
-        written = [f"{folder}/{name}" for name in self._data.names(folder)]
-        successor = _Version(
-            number=version.number + 1,
-            schema=version.schema or rows.schema.jsonValue(),
-            pieces=sorted(set(version.pieces).difference(replaced)) + written,
-            notes=version.notes | dict(notes or {}),
-        )
-        name = f"{successor.number:012d}.json"
-        if not self._versions.create_text(name, json.dumps(asdict(successor))):
+        pieces = sorted(set(stored.pieces).difference(removed)) + added
+        successor = _Version(stored.number + 1, columns, pieces, stored.notes | dict(notes or {}))
+        name = f"versions/{successor.number:012d}.json"
+        if not self._folder.create_text(name, json.dumps(asdict(successor))):
             raise ConcurrentWrite(f"{self.path} changed during this write; run the job again")
-
-    def _write(self, rows: DataFrame, path: str, many_dates: bool) -> None:
-        """Both ways of grouping rows by date split a crowded date over many tasks.
-
-        Rebalancing sizes the tasks by bytes, which suits a few dates. Hundreds of thin dates
-        cost per file instead, so they are cut into ranges that keep every core writing.
-        """
-        layout = self.layout
-        if not layout.partitioned:
-            rows.write.parquet(path)
-            return
-        if layout.derived_from:
-            rows = rows.selectExpr("*", f"{layout.derived_from} AS {layout.date_column}")
-        if many_dates:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, layout.date_column, F.xxhash64(*layout.key))
-        else:
-            rows = rows.hint("rebalance", layout.date_column)
-        rows.write.partitionBy(layout.date_column).parquet(path)
