@@ -6,12 +6,24 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark would replace ${name} by the setting of that name, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\{"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Columns for ``select`` or ``agg``, from ``name="SQL expression"`` arguments."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def once(costly: str) -> str:
+    """A costly expression, to be evaluated where it stands and only there.
+
+    The optimizer copies an expression into every filter that uses it, and pushes those down to
+    the scan. It cannot do so through a generator, so the value is produced by one of a single row.
+    """
+    return f"explode(array({costly}))"
+
+
 def literal(value: str | int | date | None) -> str:
     """A Python value as a SQL literal. Times are naive and stand for UTC."""
     if value is None:
@@ -21,7 +33,7 @@ def literal(value: str | int | date | None) -> str:
     if isinstance(value, date):
         return f"DATE '{value}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return str(value)
 
 
@@ -31,7 +43,7 @@ def one_of(column: str, values: Iterable[str | int | date]) -> str:
     return f"({column} IN ({listed}))" if listed else "false"
 
 
-def between(column: str, first: date, last: date) -> str:
+def between(column: str, first: str | date, last: str | date) -> str:
     """Whether the column lies from the first value to the last, both included."""
     return f"({column} BETWEEN {literal(first)} AND {literal(last)})"
 

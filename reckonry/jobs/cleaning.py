@@ -3,35 +3,43 @@
 Each step may see the same messages any number of times.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
+from reckonry.functions.business_days import DAY, business_day
+from reckonry.functions.expressions import literal
 from reckonry.operators import entities, events, movements, schedules
 from reckonry.operators.entities import LOAN, Entity
+from reckonry.operators.groups import not_among
 from reckonry.storage.lake import Lake
-from reckonry.storage.scratch import broadcast_if_small
+from reckonry.storage.scratch import broadcast_if_small, materialize
 from reckonry.storage.table import Table
 
 
-def append_first_copies(table: Table, rows: DataFrame, remember_from: date = date.min) -> None:
+def append_first_copies(table: Table, rows: DataFrame, window_days: int | None = None) -> None:
     """Append the events that a table partitioned by load month does not hold yet.
 
-    By default a copy is recognised however late it comes. ``remember_from`` limits the look to
-    the loads since a day, for tables so long that even their id column is too much to scan.
+    By default a copy is recognised however late it comes. ``window_days`` looks only that far
+    back from the batch's first load, for tables so long that even their ids are too much to scan.
     """
-    table.append(table.unseen(rows, dates=lambda month: month >= remember_from.replace(day=1)))
-
-
-def append_history(lake: Lake, messages: DataFrame, remember_from: date = date.min) -> None:
+    if window_days is None or not table.exists:
+        table.insert_new(rows)
+        return
+    rows = materialize(rows)
+    if first_load := rows.selectExpr("min(loaded_at)").first()[0]:
+        since = first_load - window_days * DAY
+        months = table.read(lambda month: month >= business_day(since).replace(day=1))
+        recent = months.where(f"loaded_at >= {literal(since)}")
+        table.append(not_among(rows, recent, table.layout.key))
+
+
+def append_history(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
     """Add each new loan event to the history. Stored rows never change."""
-    history = events.loan_event_history(messages)
-    append_first_copies(lake["loan_event_history"], history, remember_from)
+    append_first_copies(lake["loan_event_history"], events.loan_event_history(messages), window_days)
 
 
-def merge_movements(lake: Lake, messages: DataFrame, remember_from: date = date.min) -> None:
+def merge_movements(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
     """Add each new money event once; see `stored_movements`."""
-    append_first_copies(lake["money_events"], movements.money_events(messages), remember_from)
+    append_first_copies(lake["money_events"], movements.money_events(messages), window_days)
 
 
 def stored_movements(lake: Lake) -> DataFrame:
@@ -65,9 +73,9 @@ def replace_installments(lake: Lake, messages: DataFrame) -> None:
     lake["loan_installments"].replace_keys(schedules.installments(loans), touched)
 
 
-def update_loans(lake: Lake, messages: DataFrame, remember_from: date = date.min) -> None:
+def update_loans(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
     """History first, then state from history, so that a stop in between loses nothing."""
-    append_history(lake, messages, remember_from)
+    append_history(lake, messages, window_days)
     apply_history(lake)
     replace_installments(lake, messages)
 

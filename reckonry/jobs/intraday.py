@@ -5,13 +5,12 @@ position is committed last. A run that stops is simply done again by the next on
 """
 
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reckonry.alerts import alert_on
-from reckonry.functions.business_days import DAY, business_day
 from reckonry.functions.expressions import literal
 from reckonry.jobs import cleaning
 from reckonry.operators import customers, delivery
@@ -36,21 +35,17 @@ def run_cycle(
     """
     freshness = lake["source_freshness"]
     position = freshness.notes
-    reached = datetime.fromisoformat(position["until"]) if position else None
-    if reached and until < reached:
+    if until.isoformat() < position.get("until", ""):
         return
-    known = freshness.read() if reached else None
+    known = freshness.read() if position else None
     batch = _new_messages(raw, known, until)
-    remember_from = date.min
-    if reached and duplicate_window_days is not None:
-        remember_from = business_day(reached - OVERLAP) - duplicate_window_days * DAY
 
     others = [entity for entity in ENTITIES if entity is not LOAN]
     report, *_ = side_by_side(
         lake.spark,
         partial(_freshness, batch, known, until),
-        partial(cleaning.update_loans, lake, batch, remember_from),
-        partial(cleaning.merge_movements, lake, batch, remember_from),
+        partial(cleaning.update_loans, lake, batch, duplicate_window_days),
+        partial(cleaning.merge_movements, lake, batch, duplicate_window_days),
         *(partial(cleaning.upsert_state, lake, entity, batch) for entity in others),
     )
     _refresh_customers(lake, _touched_customers(lake, batch, position))
@@ -63,10 +58,10 @@ def run_cycle(
 def _new_messages(raw: RawTables, known: DataFrame | None, until: datetime) -> DataFrame:
     """Each unit's rows since its own newest load, less an overlap for loads that commit late."""
     batch = raw.events().where(f"_loaded_at <= {literal(until)}")
-    for unit, newest in [] if known is None else known.select("business_unit", "data_as_of").collect():
-        if newest:
-            since = literal(newest - OVERLAP)
-            batch = batch.where(f"business_unit != '{unit}' OR _loaded_at > {since}")
+    if known is None:
+        return batch
+    for unit, newest in known.select("business_unit", "data_as_of").dropna().collect():
+        batch = batch.where(f"business_unit != '{unit}' OR _loaded_at > {literal(newest - OVERLAP)}")
     return batch
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reckonry import __version__
 from reckonry.alerts import alert_on
 from reckonry.functions.business_days import trailing_days
+from reckonry.functions.expressions import between
 from reckonry.operators import delivery, gates, partner_files, quality
 from reckonry.session import side_by_side
 from reckonry.sources.raw import RawTables
@@ -27,24 +28,30 @@ def check_internal_gate(lake: Lake, raw: RawTables, first_day: date, last_day: d
     return verdicts
 
 
-def check_partner_gate(
-    raw: RawTables, first_day: date, last_day: date, files: DataFrame | None = None
-) -> DataFrame:
-    """Judge each expected vendor's days. Without stored verdicts on files, the lines give them."""
-    lines = raw["partner_lines"]
-    if files is None:
-        files = materialize(partner_files.snapshot_approval(lines, raw["partner_controls"]))
-    roster, listing, pages = raw["partner_roster"], raw["landed_files"], raw["gateway_pages"]
-    return gates.partner_gate(roster, files, lines, listing, pages, first_day, last_day)
+def check_partner_gate(lake: Lake, raw: RawTables, first_day: date, last_day: date) -> DataFrame:
+    """Judge each expected vendor's days: by the partner load's findings, or else by the lines."""
+    in_range = between("snapshot_date", first_day, last_day)
+    if lake["partner_files"].exists:
+        files = lake["partner_files"].read().where(in_range)
+        rejected = lake["partner_quarantine"].read(lambda day: first_day <= day <= last_day)
+    else:
+        lines = raw["partner_lines"]
+        files = partner_files.snapshot_approval(lines, raw["partner_controls"])
+        files = materialize(files.where(in_range))
+        lines = lines.where(between("snapshot_date", str(first_day), str(last_day)))
+        rejected = partner_files.rejected_lines(lines, files)
+    roster, pages = raw["partner_roster"], raw["gateway_pages"]
+    totals = partner_files.control_totals(files, rejected)
+    headers = partner_files.header_check(raw["landed_files"], roster)
+    return gates.partner_gate(roster, files, totals, headers, pages, first_day, last_day)
 
 
 def check_gates(lake: Lake, raw: RawTables, first_day: date, last_day: date) -> DataFrame:
     """Run both gates and return each day's `publish_status`."""
-    files = lake["partner_files"].read() if lake["partner_files"].exists else None
     internal, partners = side_by_side(
         lake.spark,
         partial(check_internal_gate, lake, raw, first_day, last_day),
-        lambda: materialize(check_partner_gate(raw, first_day, last_day, files)),
+        lambda: materialize(check_partner_gate(lake, raw, first_day, last_day)),
     )
     return gates.publish_status(internal, partners)
 

@@ -53,9 +53,10 @@ def load_night(
         lake.spark,
         partial(merge_files, lake, lines, files, roster, day),
         partial(quarantine_rejected, lake, lines, files, [day]),
-        partial(verdicts.replace_dates, files, [day], {"run_date": str(day)}),
         partial(alert_on, files.where("NOT is_approved"), "newest partner files are held"),
     )
+    # The verdicts come last, so the finance gate never counts a file that is not merged yet.
+    verdicts.replace_dates(files, [day], {"run_date": str(day)})
     prune_partner_lines(lake, day)
 
 

@@ -3,15 +3,19 @@
 from datetime import date, datetime, timezone
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import require_date, trailing_days
+from reckonry.functions.expressions import one_of
+from reckonry.functions.parsing import folder_date
 from reckonry.operators import events
 from reckonry.session import side_by_side
-from reckonry.sources.landing import read_event_files
+from reckonry.sources.landing import list_event_files, read_event_files
 from reckonry.sources.raw import of_units
 from reckonry.sources.topics import UNITS
 from reckonry.storage.lake import Lake
+from reckonry.storage.scratch import broadcast_if_small
 
 
 def load_event_files(
@@ -19,17 +23,33 @@ def load_event_files(
 ) -> None:
     """Append the files that arrived on the run date or the day before, each file once.
 
-    Every stored row names its file, so rows and the record of their loading commit together.
+    Files that ``loaded_files`` records are not even opened. Every stored row also names its file,
+    so a run that stopped before recording its files loads nothing twice either.
     """
-    days = trailing_days(require_date(run_date), 1)
+    spark, days = lake.spark, trailing_days(require_date(run_date), 1)
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    ledger = lake["loaded_files"]
+    recorded = ledger.read().where(one_of("ingest_date", days)).collect() if ledger.exists else []
 
-    def load(unit: str) -> None:
+    def load(unit: str) -> list[str]:
         table = lake[f"{unit}_events"]
-        rows = read_event_files(lake.spark, landing, unit, days, loaded_at)
-        table.append(table.unseen(rows, by=["_file_name"], dates=lambda day: day >= days[0]))
+        paths = sorted(list_event_files(spark, landing, unit, days) - {r.path for r in recorded})
+        rows = read_event_files(spark, paths, loaded_at)
+        if not table.exists:
+            table.append(rows)
+        elif paths:
+            table.append(_of_other_files(rows, table.read(lambda day: day >= days[0])))
+        return paths
 
-    side_by_side(lake.spark, *(partial(load, unit) for unit in UNITS))
+    loaded = side_by_side(spark, *(partial(load, unit) for unit in UNITS))
+    if paths := [path for of_unit in loaded for path in of_unit]:
+        files = spark.createDataFrame(pa.table({"path": paths}))
+        ledger.append(files.selectExpr("path", f"{folder_date('path', 'ingest_date')} ingest_date"))
+
+
+def _of_other_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    names = broadcast_if_small(stored.select("_file_name").distinct())
+    return rows.join(names, "_file_name", "left_anti")
 
 
 def loaded_events(lake: Lake) -> DataFrame:
@@ -46,5 +66,5 @@ def loaded_events(lake: Lake) -> DataFrame:
 def split_unreadable(lake: Lake, messages: DataFrame) -> None:
     """Store each message in exactly one of ``readable_events`` and ``dead_letters``."""
     readable = lake["readable_events"]
-    readable.insert_new(messages.where(events.READABLE))
+    readable.insert_new(events.readable(messages))
     lake["dead_letters"].upsert(events.dead_letters(messages, readable.read()))

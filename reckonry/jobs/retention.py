@@ -22,7 +22,7 @@ from reckonry.operators.groups import distinct_dates, stacked
 from reckonry.operators.partner_history import last_approved
 from reckonry.session import side_by_side
 from reckonry.sources.topics import UNITS
-from reckonry.storage.lake import Lake
+from reckonry.storage.lake import LAYOUTS, Lake
 from reckonry.storage.scratch import broadcast_if_small
 
 
@@ -95,3 +95,9 @@ def prune(lake: Lake, run_date: date | str) -> DataFrame:
             )
         )
     )
+
+
+def compact(lake: Lake) -> None:
+    """Merge the small files that frequent appends leave in the finished dates of any table."""
+    tables = [lake[name] for name, layout in LAYOUTS.items() if layout.partitioned]
+    side_by_side(lake.spark, *(table.compact for table in tables))

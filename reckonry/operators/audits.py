@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reckonry.functions.expressions import literal, named, one_of, total
-from reckonry.operators.events import READABLE, first_copies, parse_payloads
+from reckonry.operators.events import first_copies, parse_payloads, readable
 from reckonry.operators.groups import look_up
 from reckonry.sources.topics import TOPICS
 from reckonry.storage.scratch import broadcast_if_small, materialize
@@ -38,7 +38,7 @@ def broken_sequences(messages: DataFrame) -> DataFrame:
     Every event calls for the version after it. A version that is called for but carried by no
     event starts a gap, which plain aggregation finds without sorting any entity's events.
     """
-    events = first_copies(messages.where(READABLE), ["business_unit"])
+    events = first_copies(readable(messages), ["business_unit"])
     marks = "stack(2, sequence, 1, try_add(sequence, 1), 0) AS (version, carried)"
     versions = (
         events.selectExpr(*_ENTITY, marks)
@@ -76,11 +76,8 @@ def late_duplicates(messages: DataFrame, window_days: int = DUPLICATE_WINDOW_DAY
         .agg(*named(is_suspect=f"max(_loaded_at) > min(_loaded_at) + {window}"))
         .where("is_suspect")
     )
-    copies = materialize(
-        messages.join(broadcast_if_small(suspects), _EVENT).selectExpr(
-            "* EXCEPT (payload)", f"{READABLE} AS is_readable"
-        )
-    ).where("is_readable")
+    copies = readable(messages.join(broadcast_if_small(suspects), _EVENT))
+    copies = materialize(copies.drop("payload"))
     originals = first_copies(copies, ["business_unit"]).selectExpr(
         *_EVENT, "event_type", "aggregate_id", "_loaded_at AS first_loaded_at"
     )

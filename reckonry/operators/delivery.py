@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reckonry.functions.business_days import ist_day, ist_time, quarter_hour, seconds_between
 from reckonry.functions.expressions import literal, named, total
 from reckonry.functions.parsing import folder_date, folder_value, has_form
-from reckonry.operators.events import READABLE, first_copies
+from reckonry.operators.events import first_copies, with_readability
 from reckonry.operators.groups import first_per_key, stacked, with_first_of_shared
 from reckonry.sources.topics import UNITS
 
@@ -124,8 +124,8 @@ def load_counts(listing: DataFrame, messages: DataFrame) -> DataFrame:
 def hop_counts(listing: DataFrame, messages: DataFrame) -> DataFrame:
     """`load_counts`, with the loaded rows accounted for as unreadable, repeated or kept."""
     # Each unreadable row is a group of its own, so one pass leaves those and the first copies.
-    flaw = f"if({READABLE}, NULL, concat_ws('|', _loaded_at, _file_row, _file_name)) AS flaw"
-    left = first_copies(messages.selectExpr("*", flaw), ["business_unit", "flaw"])
+    flaw = "if(is_readable, NULL, concat_ws('|', _loaded_at, _file_row, _file_name)) AS flaw"
+    left = first_copies(with_readability(messages).selectExpr("*", flaw), ["business_unit", "flaw"])
     sorted_out = _by_arrival_hour(
         left, "bigint(flaw IS NOT NULL) AS unreadable_rows", "bigint(flaw IS NULL) AS kept_events"
     )

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import ist_day
 from reckonry.functions.expressions import literal
-from reckonry.operators.events import READABLE, decode, first_copies
+from reckonry.operators.events import decode, decode_readable, first_copies, readable
 from reckonry.operators.groups import carry_to_month_ends, first_per_key
 from reckonry.operators.schedules import parse_schedule
 from reckonry.sources import topics
 
 EARLIEST_LOAD_WINS = "sequence DESC, last_loaded_at, last_event_id DESC"
 LATEST_LOAD_WINS = "sequence DESC, last_loaded_at DESC, last_event_id DESC"
+FIRST_DELIVERY_WINS = f"{EARLIEST_LOAD_WINS}, kafka_offset, _file_name, _file_row"
 LOG_ORDER = "lsn DESC, _loaded_at"
 
 
@@ -118,7 +119,7 @@ ENTITIES = (LOAN, APPLICATION, POLICY, CLAIM, ORDER, PROFILE)
 
 
 def _versions(entity: Entity, messages: DataFrame) -> DataFrame:
-    events = messages.where(f"{entity.topic.condition} AND {READABLE}")
+    events = readable(messages.where(entity.topic.condition))
     if not entity.counts_copies:
         events = first_copies(events)
     return events.withColumnsRenamed(
@@ -143,7 +144,7 @@ def _state_rows(entity: Entity, winners: DataFrame, *also: str) -> DataFrame:
     def convert(column: str) -> str:
         return parse_schedule(column) if column == "installments" else topics.typed(column, column)
 
-    typed = decode(winners, entity.fields).selectExpr(
+    typed = decode_readable(winners, entity.fields).selectExpr(
         entity.key,
         "sequence",
         *(f"{convert(column)} AS {column}" for column in entity.fields),
@@ -232,9 +233,9 @@ def latest_statuses(messages: DataFrame) -> DataFrame:
         {"event_id": "last_event_id", "_loaded_at": "last_loaded_at"}
     )
     entity = ["business_unit", "topic", "aggregate_id"]
-    order = f"{EARLIEST_LOAD_WINS}, kafka_offset, _file_name, _file_row"
     shown = ["sequence", "last_event_id", "event_type", "customer_id", "status", "last_loaded_at"]
-    return first_per_key(versions, entity, order).select(*entity, *shown)
+    winners = first_per_key(versions, entity[::-1], FIRST_DELIVERY_WINS)
+    return winners.selectExpr(*entity, *shown, "kafka_offset", "_file_name", "_file_row")
 
 
 def latest_changes(change_log: DataFrame) -> DataFrame:

@@ -9,14 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckonry.functions.expressions import named
+from reckonry.functions.expressions import named, once
 from reckonry.functions.json_text import is_json_object, parse_attempt, parsed_object, parsed_well
 from reckonry.functions.parsing import integer
 from reckonry.operators.groups import first_per_key, running
 from reckonry.sources import topics
 from reckonry.storage.scratch import broadcast_if_small, materialize
 
-READABLE = is_json_object("payload")
 LOAD_ORDER = "_loaded_at, kafka_offset, _file_name, _file_row"
 
 _STAGED_FIELDS = {
@@ -41,17 +40,24 @@ def _payload_type(paths: Iterable[str]) -> str:
     return f"struct<{','.join(members)}>"
 
 
-def with_json_body(rows: DataFrame, text: str, struct_type: str) -> DataFrame:
-    """Add ``body``: a JSON column read as the given type, null unless it is a well-formed object.
+def with_readability(messages: DataFrame) -> DataFrame:
+    """Add ``is_readable``."""
+    return messages.selectExpr("*", f"{once(is_json_object('payload'))} AS is_readable")
 
-    The parse sits in a one-row generator. Filters cannot move below that, so the optimizer never
-    copies the parse into them and each text is read once.
-    """
-    attempt = parse_attempt(text, struct_type)
+
+def readable(messages: DataFrame) -> DataFrame:
+    return with_readability(messages).where("is_readable").drop("is_readable")
+
+
+def unreadable(messages: DataFrame) -> DataFrame:
+    return with_readability(messages).where("NOT is_readable").drop("is_readable")
+
+
+def with_json_body(rows: DataFrame, text: str, struct_type: str) -> DataFrame:
+    """Add ``body``: a JSON column read as the given type, null unless it is a well-formed object."""
+    attempts = rows.selectExpr("*", f"{once(parse_attempt(text, struct_type))} AS _attempt")
     body = f"if({parsed_well('_attempt', text)}, {parsed_object('_attempt')}, NULL)"
-    return rows.selectExpr("*", f"explode(array({attempt})) AS _attempt").selectExpr(
-        "* EXCEPT (_attempt)", f"{body} AS body"
-    )
+    return attempts.selectExpr("* EXCEPT (_attempt)", f"{once(body)} AS body")
 
 
 def parse_payloads(messages: DataFrame, struct_type: str) -> DataFrame:
@@ -59,13 +65,23 @@ def parse_payloads(messages: DataFrame, struct_type: str) -> DataFrame:
     return with_json_body(messages, "payload", struct_type).where("body IS NOT NULL")
 
 
+def _field_columns(fields: Mapping[str, str]) -> list[str]:
+    return [f"body.{path} AS {name}" for name, path in fields.items()]
+
+
 def decode(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """The readable messages with one more column per ``{column: "state.field"}`` entry.
 
     The values are still text, so that callers convert only the rows they keep.
     """
     parsed = parse_payloads(messages, _payload_type(fields.values()))
-    return parsed.selectExpr("*", *(f"body.{path} AS {name}" for name, path in fields.items()))
+    return parsed.selectExpr("*", *_field_columns(fields))
+
+
+def decode_readable(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """`decode` for messages that are already known to be readable."""
+    body = once(f"from_json(payload, '{_payload_type(fields.values())}')")
+    return messages.selectExpr("*", f"{body} AS body").selectExpr("*", *_field_columns(fields))
 
 
 def first_copies(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -142,12 +158,12 @@ def unreadable_reason(text: str) -> str:
     return f"if(coalesce(trim({text}), '') = '', 'EMPTY', 'MALFORMED')"
 
 
-def dead_letters(messages: DataFrame, readable: DataFrame) -> DataFrame:
-    """The unreadable messages with their context, and whether ``readable`` has the same event."""
+def dead_letters(messages: DataFrame, good: DataFrame) -> DataFrame:
+    """The unreadable messages with their context, and whether a ``good`` one has that event."""
     event = ["business_unit", "event_id"]
-    bad = materialize(messages.where(f"NOT {READABLE}"))
+    bad = materialize(unreadable(messages))
     rescued = (
-        readable.join(broadcast_if_small(bad.select(*event).distinct()), event, "left_semi")
+        good.join(broadcast_if_small(bad.select(*event).distinct()), event, "left_semi")
         .selectExpr(*event, "true AS rescued")
         .distinct()
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import DAY, ist_moment, ist_time
 from reckonry.functions.expressions import between, literal, named, one_of, total
-from reckonry.operators import delivery, gateway, partner_files
+from reckonry.operators import delivery, gateway
 from reckonry.operators.groups import stacked
 from reckonry.sources.topics import UNITS
 
@@ -67,28 +67,24 @@ def internal_gate(
 def partner_gate(
     roster: DataFrame,
     files: DataFrame,
-    lines: DataFrame,
-    listing: DataFrame,
+    totals: DataFrame,
+    headers: DataFrame,
     pages: DataFrame,
     first_day: date,
     last_day: date,
 ) -> DataFrame:
     """Per day and expected vendor: READY, or the first check that its feed failed.
 
-    ``files`` are `snapshot_approval` rows. Only the lines and pages of the given days are read.
+    It takes the results of `snapshot_approval`, `control_totals` and `header_check`, and the
+    gateway's raw pages, of which only those of the given days are parsed.
     """
-    in_range = between("snapshot_date", first_day, last_day)
-    files = files.where(in_range)
-    lines = lines.where(f"snapshot_date BETWEEN '{first_day}' AND '{last_day}'")
     pages = gateway.parsed_pages(pages.where(between(gateway.PULL_DATE, first_day, last_day)))
     vendor_day = ("vendor", "snapshot_date AS business_date")
     evidence = (
         stacked(
             files.selectExpr(*vendor_day, "is_approved"),
-            partner_files.header_check(listing, roster).selectExpr(*vendor_day, "is_held"),
-            partner_files.control_totals(lines, files).selectExpr(
-                *vendor_day, "status = 'ACCEPTED' AS is_accepted"
-            ),
+            headers.selectExpr(*vendor_day, "is_held"),
+            totals.selectExpr(*vendor_day, "status = 'ACCEPTED' AS is_accepted"),
         )
         .groupBy("vendor", "business_date")
         .agg(*named(**{c: f"max({c})" for c in ("is_approved", "is_held", "is_accepted")}))

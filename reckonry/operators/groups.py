@@ -60,6 +60,16 @@ def look_up(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     return rows.join(broadcast_if_small(details), key, "left")
 
 
+def not_among(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a much larger table lacks.
+
+    A plain anti join would shuffle the table. It is cut down to the batch's keys first.
+    """
+    batch, keys = materialize(batch), list(keys)
+    seen = stored.select(*keys).join(broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+    return batch.join(seen, keys, "left_anti").selectExpr(*batch.columns)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that holds for every key with too many rows for one task; None if none has.
 

@@ -73,20 +73,10 @@ def money_movements(messages: DataFrame) -> DataFrame:
     return moving_money(money_events(messages))
 
 
-def daily_totals(movements: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """Count, sum and freshness per business day, on top of earlier totals if there are any."""
-    group = ["business_date", *_LEDGER_LINE]
-    parts = movements.selectExpr(
-        *group, "1L AS movements", "amount_paise", "loaded_at AS data_as_of"
-    )
-    if so_far is not None:
-        parts = parts.unionByName(so_far)
-    return parts.groupBy(*group).agg(
-        *named(
-            movements="sum(movements)",
-            amount_paise="sum(amount_paise)",
-            data_as_of="max(data_as_of)",
-        )
+def daily_totals(movements: DataFrame) -> DataFrame:
+    """Count, sum and freshness of the movements per business day."""
+    return movements.groupBy("business_date", *_LEDGER_LINE).agg(
+        *named(movements="count(*)", amount_paise="sum(amount_paise)", data_as_of="max(loaded_at)")
     )
 
 

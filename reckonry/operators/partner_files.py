@@ -6,10 +6,10 @@ day is its latest *sending* for that day; earlier sendings are ignored.
 
 from pyspark.sql import DataFrame
 
-from reckonry.functions.expressions import named, total
+from reckonry.functions.expressions import named, once, total
 from reckonry.functions.money import rupees_to_paise
 from reckonry.functions.parsing import folder_date, iso_date
-from reckonry.operators.groups import first_per_key, with_first_of_shared
+from reckonry.operators.groups import first_per_key, stacked, with_first_of_shared
 from reckonry.storage.scratch import broadcast_if_small
 
 FILE = ["vendor", "snapshot_date"]
@@ -50,7 +50,7 @@ _STANDARD_SHAPE = (
 )
 _TYPED_SENDING = (
     "vendor",
-    f"{iso_date('snapshot_date')} AS snapshot_date",
+    f"{once(iso_date('snapshot_date'))} AS snapshot_date",
     "_file_loaded_at AS file_loaded_at",
 )
 _STAGED_COLUMNS = """file_name file_row file_loaded_at partner_line_id vendor business_unit
@@ -68,31 +68,38 @@ def stage_lines(lines: DataFrame, roster: DataFrame) -> DataFrame:
     return with_business_unit(typed.selectExpr("*", *HASHES), roster).selectExpr(*_STAGED_COLUMNS)
 
 
-def latest_sendings(lines: DataFrame) -> DataFrame:
-    """One row per vendor and day: which sending counts, and its ``row_count``."""
-    return (
-        lines.groupBy("vendor", "snapshot_date", "_file_loaded_at")
-        .count()
-        .groupBy("vendor", "snapshot_date")
+def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """One row per vendor and day: its latest sending, what that holds and what its trailer says."""
+    sendings = (
+        stacked(lines.selectExpr("*", "true AS is_line"), controls.distinct())
+        .groupBy(*FILE, "_file_loaded_at")
         .agg(
             *named(
-                _file_loaded_at="max(_file_loaded_at)", row_count="max_by(count, _file_loaded_at)"
+                row_count="count(is_line)",
+                total_paise=total(rupees_to_paise("amount_inr")),
+                trailer_rows="sum(trailer_rows)",
+                trailer_paise="sum(trailer_paise)",
             )
         )
-        .selectExpr(*_TYPED_SENDING, "row_count")
-        .where("snapshot_date IS NOT NULL")
+        .selectExpr(*_TYPED_SENDING, "row_count", "total_paise", "trailer_rows", "trailer_paise")
+        .where("snapshot_date IS NOT NULL AND row_count > 0")
+    )
+    next_day = "lead(snapshot_date) OVER (PARTITION BY vendor ORDER BY snapshot_date, file_loaded_at)"
+    return (
+        sendings.selectExpr("*", f"{next_day} <=> snapshot_date AS is_superseded")
+        .where("NOT is_superseded")
+        .drop("is_superseded")
     )
 
 
-def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
-    """`latest_sendings` with the totals that the vendor's trailer claims for them."""
-    trailers = (
-        controls.distinct()
-        .selectExpr(*_TYPED_SENDING, "trailer_rows", "trailer_paise")
-        .groupBy(*SENDING)
-        .agg(*named(trailer_rows="sum(trailer_rows)", trailer_paise="sum(trailer_paise)"))
+def latest_sendings(lines: DataFrame) -> DataFrame:
+    """Just which sending counts for each vendor and day, for checks that need no trailer."""
+    return (
+        lines.groupBy(*FILE)
+        .agg(*named(_file_loaded_at="max(_file_loaded_at)"))
+        .selectExpr(*_TYPED_SENDING)
+        .where("snapshot_date IS NOT NULL")
     )
-    return latest_sendings(lines).join(trailers, SENDING, "left")
 
 
 def approve(received: DataFrame) -> DataFrame:
@@ -113,6 +120,16 @@ def snapshot_approval(lines: DataFrame, controls: DataFrame) -> DataFrame:
     return approve(received_files(lines, controls))
 
 
+def held_vendors(files: DataFrame) -> DataFrame:
+    """The vendors whose newest file is held, and the day of the file that is served instead."""
+    served = "max(if(is_approved, snapshot_date, NULL)) OVER (PARTITION BY vendor) AS served_date"
+    return (
+        first_per_key(files.selectExpr("*", served), ["vendor"], "snapshot_date DESC")
+        .where("NOT is_approved")
+        .select(*FILE, "row_count", "previous_rows", "trailer_rows", "served_date")
+    )
+
+
 def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of the given files in the standard shape, each with its file's columns."""
     keys = files.selectExpr(
@@ -125,48 +142,32 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _judged_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    keyed = lines_of(lines, files).selectExpr("*", f"{IDENTITY} AS identity")
-    return with_first_of_shared(keyed, [*FILE, "identity"], ["file_name", "file_row"]).selectExpr(
-        "*",
-        """CASE WHEN identity IS NULL THEN 'NO_KEY'
-                WHEN file_name != first_file_name OR file_row != first_file_row THEN 'REPEATED_KEY'
-                WHEN business_date IS NULL THEN 'BAD_DATE'
-                WHEN amount_paise IS NULL THEN 'BAD_AMOUNT' END AS reason""",
-    )
-
-
 def rejected_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The faulty lines of the given files, with the reason and the vendor's own text."""
+    keyed = lines_of(lines, files.select(*SENDING)).selectExpr("*", f"{IDENTITY} AS identity")
+    reason = """CASE
+        WHEN identity IS NULL THEN 'NO_KEY'
+        WHEN file_name != first_file_name OR file_row != first_file_row THEN 'REPEATED_KEY'
+        WHEN business_date IS NULL THEN 'BAD_DATE'
+        WHEN amount_paise IS NULL THEN 'BAD_AMOUNT' END AS reason"""
     return (
-        _judged_lines(lines, files.select(*SENDING))
+        with_first_of_shared(keyed, ["identity", *FILE], ["file_name", "file_row"])
+        .selectExpr("file_name", "file_row", "file_loaded_at", *FILE, reason, "as_sent.*")
         .where("reason IS NOT NULL")
-        .selectExpr("file_name", "file_row", "file_loaded_at", *FILE, "reason", "as_sent.*")
     )
 
 
-def control_totals(lines: DataFrame, files: DataFrame) -> DataFrame:
+def control_totals(files: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each of the `received_files` against its trailer: ACCEPTED, HELD or QUARANTINED."""
-    trailer = ["trailer_rows", "trailer_paise"]
-    totals = (
-        _judged_lines(lines, files.select(*SENDING, *trailer))
-        .groupBy(*FILE, *trailer)
-        .agg(
-            *named(
-                all_rows="count(*)",
-                rejected_rows="count(reason)",
-                total_paise=total("amount_paise"),
-            )
-        )
-    )
-    return totals.selectExpr(
+    return files.join(rejected.groupBy(*FILE).count(), FILE, "left").selectExpr(
         *FILE,
-        "all_rows - rejected_rows AS loaded_rows",
-        "rejected_rows",
+        "row_count - coalesce(count, 0) AS loaded_rows",
+        "coalesce(count, 0) AS rejected_rows",
         "total_paise",
-        *trailer,
-        f"""CASE WHEN rejected_rows * 100 > all_rows * {REJECTED_LIMIT_PERCENT} THEN 'QUARANTINED'
-                 WHEN all_rows = trailer_rows AND total_paise = trailer_paise THEN 'ACCEPTED'
+        "trailer_rows",
+        "trailer_paise",
+        f"""CASE WHEN count * 100 > row_count * {REJECTED_LIMIT_PERCENT} THEN 'QUARANTINED'
+                 WHEN row_count = trailer_rows AND total_paise = trailer_paise THEN 'ACCEPTED'
                  ELSE 'HELD' END AS status""",
     )
 

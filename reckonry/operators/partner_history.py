@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import DAY
 from reckonry.functions.expressions import literal, named, total
-from reckonry.operators.groups import first_per_key, stacked
+from reckonry.operators.groups import crowded_keys, first_per_key, stacked
 from reckonry.operators.partner_files import (
     CONTENT,
     FILE,
@@ -23,34 +23,46 @@ from reckonry.operators.partner_files import (
 )
 from reckonry.storage.scratch import broadcast_if_small
 
+_FILE_ORDER = "file_name, file_row"
 _DETAILS = """business_unit vendor business_date line_type payment_ref vendor_ref customer_id
     entity_id amount_paise vendor_status""".split()
 RECORD_COLUMNS = ["partner_line_id", *_DETAILS, "snapshot_date", "row_hash"]
 
 
 def _sightings(lines: DataFrame, files: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each record once per file that holds it, with the date of the vendor's next file."""
+    """The keyed lines of the files, each with the date of the vendor's next file.
+
+    Lines that repeat a key are left to `_versions`, which spares the largest table a second
+    shuffle. Only a crowded key, such as a placeholder id, is thinned out here.
+    """
     next_file = "lead(snapshot_date) OVER (PARTITION BY vendor ORDER BY snapshot_date)"
     files = with_business_unit(files.selectExpr(*SENDING, f"{next_file} AS next_file_date"), roster)
-    keyed = lines_of(lines, files).selectExpr("*", f"{IDENTITY} AS identity")
-    return first_per_key(
-        keyed.where("identity IS NOT NULL"), ["identity", "snapshot_date"], "file_name, file_row"
-    ).selectExpr(*_DETAILS, "snapshot_date", "next_file_date")
+    keyed = lines_of(lines, files).where("vendor_ref IS NOT NULL AND line_type IS NOT NULL")
+    if crowded := crowded_keys(keyed, ["vendor_ref"]):
+        firsts = first_per_key(keyed.where(crowded), [IDENTITY, "snapshot_date"], _FILE_ORDER)
+        keyed = keyed.where(f"NOT {crowded}").union(firsts)
+    return keyed.selectExpr(*_DETAILS, "snapshot_date", "next_file_date", "file_name", "file_row")
 
 
 def _versions(sightings: DataFrame) -> DataFrame:
-    """Collapse each unbroken run of equal sightings into one version.
+    """Keep a record's first line in each file, then make a version of each unbroken, equal run.
 
-    A record is sighted at most once a day, so the calendar bounds its window. Only the first and
-    last sighting of a run go on, and only versions are hashed.
+    All three windows share one shuffle and one sort. Only the first and last sighting of a run
+    reach the third. ``slot`` only makes the sort cheap, since all keys of a vendor begin alike.
     """
-    by_day = "OVER (PARTITION BY identity ORDER BY snapshot_date)"
-    goes_on_from = f"lag(content) {by_day} = content AND lag(next_file_date) {by_day} = snapshot_date"
-    goes_on_to = f"lead(content) {by_day} = content AND lead(snapshot_date) {by_day} = next_file_date"
+    by_line = f"OVER (PARTITION BY slot, identity ORDER BY snapshot_date, {_FILE_ORDER})"
+    by_day = "OVER (PARTITION BY slot, identity ORDER BY snapshot_date)"
+    before = f"lag(struct(content, next_file_date AS day)) {by_day}"
+    after = f"lead(struct(content, snapshot_date AS day)) {by_day}"
     return (
-        sightings.selectExpr("*", f"{IDENTITY} AS identity", f"{CONTENT} AS content")
+        sightings.selectExpr("*", f"{IDENTITY} AS identity", f"xxhash64({IDENTITY}) AS slot")
+        .selectExpr("*", f"lag(snapshot_date) {by_line} <=> snapshot_date AS is_repeat")
+        .where("NOT is_repeat")
+        .selectExpr("*", f"{CONTENT} AS content")
         .selectExpr(
-            "*", f"({goes_on_from}) IS NOT TRUE AS opens", f"({goes_on_to}) IS NOT TRUE AS ends"
+            "*",
+            f"NOT ({before} <=> struct(content, snapshot_date AS day)) AS opens",
+            f"NOT ({after} <=> struct(content, next_file_date AS day)) AS ends",
         )
         .where("opens OR ends")
         .selectExpr("*", f"if(ends, next_file_date, lead(next_file_date) {by_day}) AS valid_to")
@@ -80,7 +92,7 @@ def continue_history(
         .join(broadcast_if_small(first_files), "vendor", "left")
         .selectExpr(*_DETAILS, "valid_from AS snapshot_date", "next_file_date")
     )
-    return _versions(carried.unionByName(_sightings(lines, files, roster)))
+    return _versions(stacked(carried, _sightings(lines, files, roster)))
 
 
 def valid_on(history: DataFrame, day: date) -> DataFrame:

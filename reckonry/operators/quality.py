@@ -20,6 +20,11 @@ APPLICATION_STATUSES = (
 )
 
 
+def record_id(*key: str) -> str:
+    """A text that names a record: its key, as JSON if that has several columns."""
+    return key[0] if len(key) == 1 else f"to_json(struct({', '.join(key)}))"
+
+
 def violating(rows: DataFrame, record_id: str, condition: str) -> DataFrame:
     """Per ``record_id``, the number of rows (``violations``) that meet a condition."""
     return (
@@ -29,9 +34,9 @@ def violating(rows: DataFrame, record_id: str, condition: str) -> DataFrame:
     )
 
 
-def unique(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a key that more than one row carries."""
-    return violating(rows, key, f"{key} IS NOT NULL").where("violations > 1")
+def unique(rows: DataFrame, *key: str) -> DataFrame:
+    """The values of a key that more than one row carries. Null is a value like any other."""
+    return violating(rows, record_id(*key), "true").where("violations > 1")
 
 
 def not_null(rows: DataFrame, record_id: str, *columns: str) -> DataFrame:

@@ -4,3 +4,21 @@ They put the same operators and jobs together that the schedule runs, but need n
 which suits first loads, audits and exploration. A report that publishes tables takes a ``lake``,
 and uses a temporary one if it is given none. Plain SQL for each report lies in ``sql/``.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from reckonry.errors import ReckonryError
+
+_MODULES = ("state", "serving", "partners", "reconciliation", "lending", "trust")
+
+
+def find(name: str) -> Callable[..., DataFrame]:
+    """The report of that name."""
+    for module in _MODULES:
+        report = getattr(import_module(f"{__name__}.{module}"), name, None)
+        if getattr(report, "__module__", None) == f"{__name__}.{module}":
+            return report
+    raise ReckonryError(f"there is no report called {name!r}")

@@ -32,7 +32,7 @@ def definition(name: str, folder: Path = SQL_FOLDER) -> str:
             tables[alias or file] = sql
 
     include(name)
-    parts = ",\n".join(f"{table} AS (\n{sql})" for table, sql in tables.items())
+    parts = ",\n".join(f"{table} AS MATERIALIZED (\n{sql})" for table, sql in tables.items())
     return f"WITH {parts}\nSELECT * FROM {name}\n"
 
 

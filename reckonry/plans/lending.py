@@ -54,6 +54,11 @@ def loan_daily_nightly_replay(
     return jobs.replay_nights(lake, lending_events(spark, data_dir), days)
 
 
+def portfolio_daily(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The portfolio by lender, product and risk bucket on every day up to the run date."""
+    return portfolio.by_bucket(delinquency.loan_days(_loans(spark, data_dir), None, run_date))
+
+
 def npa_spells(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every spell that a loan spent as a non-performing asset, and how it ended."""
     return delinquency.npa_spells(_loans(spark, data_dir), run_date)

@@ -1,14 +1,16 @@
-"""Partner files and the fee sheet: their checks, and the record history built from them."""
+"""Partner files, gateway pages and the fee sheet: their checks, and the record history."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reckonry.functions.expressions import literal
 from reckonry.jobs import finance, partners
-from reckonry.operators import fees, partner_files, partner_history
-from reckonry.plans.defaults import LOOK_BACK_DAY
+from reckonry.operators import fees, gateway, partner_files, partner_history
+from reckonry.plans.defaults import LOOK_BACK_DAY, RUN_DATE
 from reckonry.sources.raw import RawTables, spread
 from reckonry.storage.lake import Lake
+from reckonry.storage.scratch import materialize
 
 
 def stage_partner_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,21 +27,28 @@ def partner_snapshot_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(*partner_files.FILE, *verdict)
 
 
+def held_partner_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The vendors whose newest file by a day is held, and which older file is served instead."""
+    files = partner_snapshot_approval(spark, data_dir)
+    return partner_files.held_vendors(files.where(f"snapshot_date <= {literal(run_date)}"))
+
+
 def partner_rejected_lines(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """The partner lines that fail validation, each with its reason, as put in quarantine."""
     lake = lake or Lake.temporary(spark)
     lines = RawTables.in_folder(spark, data_dir)["partner_lines"]
-    partners.quarantine_rejected(lake, spread(lines), partner_files.latest_sendings(lines))
+    partners.quarantine_rejected(lake, lines, materialize(partner_files.latest_sendings(lines)))
     return lake["partner_quarantine"].read()
 
 
 def partner_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every partner file against its trailer, in rows and in paise."""
     raw = RawTables.in_folder(spark, data_dir)
-    files = partner_files.received_files(raw["partner_lines"], raw["partner_controls"])
-    return partner_files.control_totals(spread(raw["partner_lines"]), files)
+    lines = raw["partner_lines"]
+    files = materialize(partner_files.received_files(lines, raw["partner_controls"]))
+    return partner_files.control_totals(files, partner_files.rejected_lines(lines, files))
 
 
 def partner_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +89,12 @@ def partner_snapshot_as_of(
     return partner_history.valid_on(history, run_date)
 
 
+def gateway_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gateway pages that cannot be read and the entries without an id, for follow-up."""
+    pages = RawTables.in_folder(spark, data_dir)["gateway_pages"]
+    return gateway.quarantined(gateway.page_entries(spread(pages)))
+
+
 def fee_sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull of the fee sheet: its faults, which one is served, and whether to alert."""
     return fees.validate_pulls(RawTables.in_folder(spark, data_dir)["fee_sheet"])

@@ -18,6 +18,12 @@ def all_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.money_movements(raw.events(*movements.MONEY_UNITS))
 
 
+def customer_loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's active loans, principal outstanding and next amount due, in one pass."""
+    messages = RawTables.in_folder(spark, data_dir).events("lending")
+    return customers.loan_summary(entities.current_state(LOAN, messages))
+
+
 def app_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One app profile per customer across all businesses: ids, amounts and statuses only."""
     raw = RawTables.in_folder(spark, data_dir)

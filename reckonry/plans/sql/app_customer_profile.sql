@@ -1,4 +1,4 @@
--- uses: customer_profiles_current intraday_cycle policies_current recharge_orders_current
+-- uses: customer_profiles_current customer_loan_summary policies_current recharge_orders_current
 SELECT customer_id, kyc_status, consent_marketing,
     coalesce(active_loans, 0) AS active_loans,
     coalesce(total_outstanding_principal_paise, 0) AS total_outstanding_principal_paise,
@@ -8,7 +8,7 @@ SELECT customer_id, kyc_status, consent_marketing,
     coalesce(recharges.completed, 0) AS completed_recharges,
     greatest(last_loaded_at, source_loaded_at, policies.newest, recharges.newest) AS data_as_of
 FROM customer_profiles_current
-FULL JOIN intraday_cycle USING (customer_id)
+FULL JOIN customer_loan_summary USING (customer_id)
 FULL JOIN (
     SELECT customer_id, count(*) FILTER (status = 'ACTIVE') AS active,
         sum(sum_assured_paise) FILTER (status = 'ACTIVE') AS assured, max(last_loaded_at) AS newest

@@ -6,7 +6,7 @@ SELECT event_id AS item_id, business_unit, body ->> vendor_path AS vendor,
     body ->> '$.customer_id' AS customer_id,
     aggregate_id AS entity_id, occurred_at AS event_time_utc, _loaded_at AS loaded_at
 FROM (
-    SELECT DISTINCT ON (event_id) *
+    SELECT *
     FROM messages
     JOIN (VALUES
         ('lending', 'lending.loan.events', '$.state.lender_id', '$.data.amount_paise'),
@@ -14,7 +14,10 @@ FROM (
         ('recharge', 'recharge.order.events', '$.data.gateway', '$.data.amount_paise')
     ) money_topics (business_unit, topic, vendor_path, amount_path) USING (business_unit, topic)
     WHERE body IS NOT NULL
-    ORDER BY _loaded_at, kafka_offset, _file_name, _file_row, business_unit
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY event_id
+        ORDER BY _loaded_at, kafka_offset, _file_name, _file_row, business_unit
+    )
 )
 JOIN (VALUES
     ('LoanDisbursed', 'DISBURSAL', 'OUT'),

@@ -1,7 +1,4 @@
--- uses: loan_daily internal_gate
-SELECT as_of_date, lender_id, product_code, dpd_bucket, count(*) AS loans,
-    sum(COLUMNS('^(pos|overdue)_paise'))::BIGINT,
-    (SELECT bool_and(is_complete) FROM internal_gate WHERE business_date = DATE '2025-06-30')
-        AS is_final
-FROM loan_daily
-GROUP BY as_of_date, lender_id, product_code, dpd_bucket
+-- uses: portfolio_daily internal_gate
+SELECT *, (SELECT bool_and(is_complete) FROM internal_gate WHERE business_date = as_of_date) is_final
+FROM portfolio_daily
+WHERE as_of_date = DATE '2025-06-30'

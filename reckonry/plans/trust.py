@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.alerts import alert_on
-from reckonry.jobs import monitoring
+from reckonry.jobs import lending, monitoring, recovery, table_tests
 from reckonry.operators import audits, delivery, entities, events, movements, quality, schedules
 from reckonry.operators.entities import APPLICATION, LOAN
 from reckonry.plans.defaults import CHECK_TIME, FIRST_GATED_DAY, RUN_DATE
@@ -47,10 +47,15 @@ def internal_gate(
 
 
 def partner_gate(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_GATED_DAY, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_GATED_DAY,
+    run_date: date = RUN_DATE,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Whether each expected partner feed arrived and passed its checks, day by day."""
-    return monitoring.check_partner_gate(RawTables.in_folder(spark, data_dir), first_day, run_date)
+    lake, raw = lake or Lake.temporary(spark), RawTables.in_folder(spark, data_dir)
+    return monitoring.check_partner_gate(lake, raw, first_day, run_date)
 
 
 def publish_status(
@@ -115,3 +120,14 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = materialize(audits.payload_fields(raw.events()))
     alert_on(fields.where("NOT is_declared"), "payloads carry undeclared fields")
     return fields
+
+
+def published_table_checks(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, lake: Lake | None = None
+) -> DataFrame:
+    """Build the lending tables from raw events, then give a verdict per test of what was stored."""
+    lake, raw = lake or Lake.temporary(spark), RawTables.in_folder(spark, data_dir)
+    recovery.rebuild(lake, raw.events(*movements.MONEY_UNITS))
+    lending.nightly_build(lake, raw, run_date, lending.LoanBook.from_lake(lake))
+    table_tests.run(lake, run_date)
+    return lake["quality_report"].read()

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -25,17 +24,17 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def suit_many_folders(spark: SparkSession) -> None:
-    """Tune a session for tables with a folder per date, where it has no setting of its own.
+def fill_in_settings(spark: SparkSession) -> None:
+    """Tune a session that was built elsewhere, wherever it has no setting of its own.
 
-    Thin dates cost per file, not per byte. Spark's defaults would list them with a task each and
-    write hundreds of them from a single task.
+    Thin dates cost per file, not per byte: Spark's defaults would list them with a task each and
+    write hundreds of them from a single task. And a skewed join is worth an extra shuffle.
     """
+    cores = str(spark.sparkContext.defaultParallelism)
     preferred = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
     for setting, value in preferred.items():
         if spark.conf.get(setting, None) is None:

@@ -42,27 +42,24 @@ class VendorFormat:
 
 def _read(
     spark: SparkSession,
-    folder: str,
-    pattern: str,
+    paths: list[str],
     file_format: str,
     columns: Mapping[str, str],
     *extras: str,
     **options: str,
 ) -> DataFrame:
-    """The files in all subfolders that match a glob, with their ``_path``; maybe none at all."""
+    """The rows of the given files and folders, which may be none at all, with their ``_path``."""
     reader = spark.read.format(file_format).schema(schemas.ddl(columns))
-    rows = reader.options(recursiveFileLookup="true", **options).load(
-        Folder(spark, folder).matches(pattern)
-    )
+    rows = reader.load(paths, recursiveFileLookup="true", **options)
     return rows.selectExpr("*", f"{_unescaped('_metadata.file_path')} AS _path", *extras)
 
 
 def _read_csv(
-    spark: SparkSession, folder: str, pattern: str, columns: Iterable[str], **options: str
+    spark: SparkSession, paths: list[str], columns: Iterable[str], **options: str
 ) -> DataFrame:
     order = "monotonically_increasing_id() AS _read_order"
     as_text = dict.fromkeys(columns, "string")
-    rows = _read(spark, folder, pattern, "csv", as_text, order, **CSV_OPTIONS, **options)
+    rows = _read(spark, paths, "csv", as_text, order, **CSV_OPTIONS, **options)
     return rows.selectExpr("*", _FILE_ROW)
 
 
@@ -78,19 +75,28 @@ def _time_in_path(name: str) -> str:
     return f"to_timestamp_ntz({folder_value('_path', f'/{name}')}, {literal(FOLDER_TIME_FORMAT)})"
 
 
-def read_event_files(
-    spark: SparkSession, folder: str, unit: str, days: Iterable[date], loaded_at: datetime
-) -> DataFrame:
-    """A unit's event files of the given arrival dates. No other date's folders are opened.
+def list_event_files(spark: SparkSession, folder: str, unit: str, days: Iterable[date]) -> set[str]:
+    """A unit's event files of the given arrival dates. No other date's folders are opened."""
+    landing = Folder(spark, f"{folder}/{unit}")
+    found = set(landing.matches(f"*/ingest_date={{{','.join(map(str, days))}}}/*/*.parquet"))
+    if landing.matches("_spark_metadata"):
+        # A streaming sink's folders may also hold leftovers of failed tasks; its log does not.
+        sink = spark.read.schema(schemas.ddl(schemas.ENVELOPE)).parquet(landing.path)
+        committed = {path.rsplit("/", 1)[1] for path in sink.inputFiles()}
+        return {path for path in found if path.rsplit("/", 1)[1] in committed}
+    return found
+
+
+def read_event_files(spark: SparkSession, paths: list[str], loaded_at: datetime) -> DataFrame:
+    """The messages in the files, stamped with a load time.
 
     A file that bundles many small ones names each record's first file and row, and those count.
     """
-    pattern = f"{unit}/*/ingest_date={{{','.join(map(str, days))}}}"
     columns = schemas.ENVELOPE | {"_file_name": "string", "_file_row": "bigint"}
-    place = "_metadata.row_index + 1 AS _place"
-    rows = _read(spark, folder, pattern, "parquet", columns, place, pathGlobFilter="*.parquet")
+    rows = _read(spark, paths, "parquet", columns, "_metadata.row_index + 1 AS _place")
     return rows.selectExpr(
-        *schemas.ENVELOPE,
+        f"coalesce(topic, {_in_path('topic')}) AS topic",
+        *(column for column in schemas.ENVELOPE if column != "topic"),
         "coalesce(_file_name, _path) AS _file_name",
         "coalesce(_file_row, _place) AS _file_row",
         f"{literal(loaded_at)} AS _loaded_at",
@@ -110,8 +116,8 @@ def read_partner_lines(
     formats = formats or {}
 
     def lines(vendors: str, layout: VendorFormat) -> DataFrame:
-        pattern = f"data/snapshot_date={day}/vendor={vendors}"
-        return _read_csv(spark, folder, pattern, layout.columns, sep=layout.delimiter).selectExpr(
+        paths = Folder(spark, folder).matches(f"data/snapshot_date={day}/vendor={vendors}")
+        return _read_csv(spark, paths, layout.columns, sep=layout.delimiter).selectExpr(
             f"{_in_path('vendor')} AS vendor",
             f"'{day}' AS snapshot_date",
             *(f"string({layout.mapping.get(c, c)}) AS {c}" for c in schemas.PARTNER_FILE_COLUMNS),
@@ -127,8 +133,8 @@ def read_partner_lines(
 
 def read_partner_controls(spark: SparkSession, folder: str, day: date) -> DataFrame:
     """The control totals of all sendings for a day, one row per data file."""
-    pattern = f"control/snapshot_date={day}"
-    return _read(spark, folder, pattern, "csv", CONTROL_COLUMNS, **CSV_OPTIONS).selectExpr(
+    paths = Folder(spark, folder).matches(f"control/snapshot_date={day}")
+    return _read(spark, paths, "csv", CONTROL_COLUMNS, **CSV_OPTIONS).selectExpr(
         f"{_in_path('vendor')} AS vendor",
         f"'{day}' AS snapshot_date",
         "trailer_rows",
@@ -140,15 +146,16 @@ def read_partner_controls(spark: SparkSession, folder: str, day: date) -> DataFr
 
 def read_gateway_pages(spark: SparkSession, folder: str, pull_date: date | None) -> DataFrame:
     """The pages of a pull date, or of all dates, each whole and untouched in one row."""
-    pattern = f"ingest_date={pull_date or '*'}"
-    return _read(spark, folder, pattern, "text", {"value": "string"}, wholetext="true").selectExpr(
+    paths = Folder(spark, folder).matches(f"ingest_date={pull_date or '*'}")
+    return _read(spark, paths, "text", {"value": "string"}, wholetext="true").selectExpr(
         "value AS raw", "_path AS _file_name", f"{_time_in_path('pulled_at')} AS _loaded_at"
     )
 
 
 def read_fee_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Every pull of the fee sheet, as text."""
-    return _read_csv(spark, folder, "snapshot_ts=*", schemas.FEE_SHEET_COLUMNS).selectExpr(
+    paths = Folder(spark, folder).matches("snapshot_ts=*")
+    return _read_csv(spark, paths, schemas.FEE_SHEET_COLUMNS).selectExpr(
         *schemas.FEE_SHEET_COLUMNS,
         f"{_in_path('snapshot_ts')} AS snapshot_ts",
         "_path AS _file_name",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.functions.business_days import ist_day, month_of
 from reckonry.functions.parsing import iso_date
-from reckonry.session import suit_many_folders
+from reckonry.session import fill_in_settings
 from reckonry.sources.raw import RawTables
 from reckonry.sources.topics import UNITS
 from reckonry.storage.scratch import scratch_folder
@@ -34,6 +34,7 @@ LAYOUTS = {
     "partner_controls": _by_date("_file_name", "file_date", iso_date("snapshot_date")),
     "gateway_pages": _keyed("_file_name _loaded_at"),
     "fee_sheet": _keyed(_RAW_ROW),
+    "loaded_files": _keyed("path", "ingest_date"),
     # Set aside
     "readable_events": _keyed(f"business_unit {_RAW_ROW}"),
     "dead_letters": _keyed("business_unit file_name file_row loaded_at"),
@@ -84,7 +85,7 @@ LAYOUTS = {
     "distinct_events": _by_date("event_id", "load_month", _LOAD_MONTH),
     "latest_state": _keyed("business_unit topic aggregate_id"),
     "hourly_counts": _keyed("business_unit topic hour_start"),
-    "money_totals": _keyed("business_date business_unit vendor movement_type"),
+    "money_totals": _keyed("business_date business_unit vendor movement_type", "business_date"),
 }
 
 
@@ -96,7 +97,7 @@ class Lake:
     root: str
 
     def __post_init__(self):
-        suit_many_folders(self.spark)
+        fill_in_settings(self.spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":

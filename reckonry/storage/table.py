@@ -6,7 +6,8 @@ the previous version in place. Pieces that a change does not touch are not rewri
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.errors import ConcurrentWrite, ReckonryError
 from reckonry.functions.expressions import one_of
-from reckonry.operators.groups import first_per_key
+from reckonry.operators.groups import first_per_key, not_among
 from reckonry.sources.schemas import column_types, ddl, require_columns
 from reckonry.storage.folders import Folder
 from reckonry.storage.scratch import broadcast_if_small, materialize
@@ -98,24 +99,10 @@ class Table:
         return counts.selectExpr("date(substring_index(_piece, '=', -1)) AS day", "count")
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table has gained since an earlier version."""
+        """The rows written since an earlier version: all new ones, and any that were compacted."""
         stored, before = self._load(), set(self._load(version).pieces)
         return self._scan(stored, [p for p in stored.pieces if p not in before]).drop("_piece")
 
-    def unseen(
-        self, rows: DataFrame, by: Sequence[str] = (), dates: DateTest | None = None
-    ) -> DataFrame:
-        """The rows whose key, or whose ``by`` columns, no stored row of the given dates has.
-
-        The table is first cut down to the batch's keys, so a small batch spares it a shuffle.
-        """
-        if not self._load().pieces:
-            return rows
-        rows, key = materialize(rows), list(by or self.layout.key)
-        wanted = broadcast_if_small(rows.select(*key).distinct() if by else rows.select(*key))
-        seen = self.read(dates).select(*key).join(wanted, key, "left_semi")
-        return rows.join(seen.distinct() if by else seen, key, "left_anti").select(*rows.columns)
-
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         stored = self._load()
         self._write(stored, rows, stored.pieces, notes)
@@ -125,7 +112,10 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Stored rows are never rewritten."""
-        self.append(self.unseen(rows))
+        stored = self._load_for(rows)
+        if stored.pieces:
+            rows = not_among(rows, self._scan(stored, stored.pieces), self.layout.key)
+        self._write(stored, rows, ())
 
     def replace_dates(
         self, rows: DataFrame, dates: Collection[date | None], notes: Notes | None = None
@@ -170,10 +160,19 @@ class Table:
             rows = first_per_key(contest, self.layout.key, f"{precedence}, _stored").drop("_stored")
         self._write(stored, bystanders.unionByName(rows), pieces, notes)
 
-    def unused_paths(self) -> list[str]:
-        """What earlier versions and stopped runs left behind, for the storage owner to expire."""
-        in_use = set(self._load().pieces)
-        paths = self._folder.matches("data/_write=*/[^_.]*")
+    def compact(self) -> None:
+        """Merge the many small appends of each date but the newest, which is still growing."""
+        stored = self._load()
+        appends = Counter(map(_date_of, stored.pieces))
+        if scattered := {day for day in self.dates[:-1] if appends[day] > 1}:
+            self.replace_dates(self.read(scattered.__contains__, stored.number), scattered)
+
+    def unused_paths(self, versions_kept: int = 10) -> list[str]:
+        """What only older versions and stopped runs refer to, for the storage owner to expire."""
+        numbers = range(self.version, 0, -1)[:versions_kept]
+        in_use = {f"versions/{number:012d}.json" for number in numbers}
+        in_use.update(*(self._load(number).pieces for number in numbers))
+        paths = self._folder.matches("{data/_write=*,versions}/[^_.]*")
         return [path for path in paths if "/".join(path.split("/")[-2:]) not in in_use]
 
     def _load(self, number: int | None = None) -> _Version:

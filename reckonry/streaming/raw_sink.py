@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reckonry.functions.business_days import ist_day, ist_time
 from reckonry.functions.expressions import named
-from reckonry.operators.events import READABLE, unreadable_reason
+from reckonry.operators.events import readable, unreadable, unreadable_reason
 from reckonry.operators.groups import stacked
 from reckonry.sources.schemas import ENVELOPE, ddl
 from reckonry.storage.lake import Lake
@@ -30,15 +30,13 @@ def land(
     )
     tasks = int(lake.spark.conf.get("spark.sql.shuffle.partitions"))
     # Ranges keep a quiet hour in one file and spread a busy one over many tasks.
-    readable = placed.repartitionByRange(tasks, "topic", "kafka_ts", "kafka_offset").where(READABLE)
-    unreadable = placed.where(f"NOT {READABLE}").selectExpr(
-        "*", f"{unreadable_reason('payload')} AS error"
-    )
+    good = readable(placed.repartitionByRange(tasks, "topic", "kafka_ts", "kafka_offset"))
+    bad = unreadable(placed).selectExpr("*", f"{unreadable_reason('payload')} AS error")
     return (
-        resumable(readable, lake, f"landing_{unit}", every)
+        resumable(good, lake, f"landing_{unit}", every)
         .partitionBy(*_FOLDERS)
         .start(lake.path("landing", unit), "parquet"),
-        resumable(unreadable, lake, f"landing_dead_letters_{unit}", every).start(
+        resumable(bad, lake, f"landing_dead_letters_{unit}", every).start(
             lake.path("landing_dead_letters", unit), "parquet"
         ),
     )

@@ -7,8 +7,10 @@ the stored table itself, and every write is safe to repeat, so a replayed batch
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reckonry.functions.expressions import one_of
 from reckonry.jobs import cleaning
 from reckonry.operators import delivery, entities, events, movements
+from reckonry.operators.groups import distinct_dates
 from reckonry.storage.lake import Lake
 from reckonry.streaming.runtime import each_batch
 
@@ -17,7 +19,7 @@ DISTINCT_EVENT_COLUMNS = """event_id topic event_type aggregate_id sequence even
 
 
 def keep_distinct_events(
-    lake: Lake, messages: DataFrame, every: str | None = None
+    lake: Lake, messages: DataFrame, every: str | None = None, window_days: int | None = None
 ) -> StreamingQuery:
     """Append the first copy of every event to ``distinct_events``.
 
@@ -28,7 +30,7 @@ def keep_distinct_events(
     def store(batch: DataFrame, _: int) -> None:
         first = events.distinct_events(events.stage_events(batch))
         kept = first.selectExpr(*DISTINCT_EVENT_COLUMNS, "loaded_at")
-        cleaning.append_first_copies(lake["distinct_events"], kept)
+        cleaning.append_first_copies(lake["distinct_events"], kept, window_days)
 
     return each_batch(messages, lake, "distinct_events", every, store)
 
@@ -37,11 +39,17 @@ def keep_latest_state(lake: Lake, messages: DataFrame, every: str | None = None)
     """Keep every entity of every topic at its highest version in ``latest_state``."""
 
     def store(batch: DataFrame, _: int) -> None:
-        lake["latest_state"].upsert(entities.latest_statuses(batch), entities.EARLIEST_LOAD_WINS)
+        lake["latest_state"].upsert(entities.latest_statuses(batch), entities.FIRST_DELIVERY_WINS)
 
     return each_batch(messages, lake, "latest_state", every, store)
 
 
+def latest_state(lake: Lake) -> DataFrame:
+    """The table of `keep_latest_state`, without the columns that only break ties."""
+    state = lake["latest_state"].read().drop("kafka_offset", "_file_name", "_file_row")
+    return state.withColumnRenamed("last_event_id", "event_id")
+
+
 def keep_loans(lake: Lake, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Feed loan history and current loans from one stream: a late event is kept but never wins.
 
@@ -77,14 +85,16 @@ def keep_money_totals(lake: Lake, messages: DataFrame, every: str | None = None)
 
     def store(batch: DataFrame, _: int) -> None:
         cleaning.merge_movements(lake, batch)
-        _add_to_totals(lake)
+        _restate_touched_days(lake)
 
     return each_batch(messages, lake, "money_totals", every, store)
 
 
-def _add_to_totals(lake: Lake) -> None:
+def _restate_touched_days(lake: Lake) -> None:
     """The totals commit together with how much of the event table they cover."""
     ledger, totals = lake["money_events"], lake["money_totals"]
     new = movements.moving_money(ledger.written_since(totals.notes.get("events_version", 0)))
-    so_far = totals.read() if totals.exists else None
-    totals.overwrite(movements.daily_totals(new, so_far), {"events_version": ledger.version})
+    days = distinct_dates(new, "business_date")
+    of_those_days = cleaning.stored_movements(lake).where(one_of("business_date", days))
+    covered = {"events_version": ledger.version}
+    totals.replace_dates(movements.daily_totals(of_those_days), days, covered)
