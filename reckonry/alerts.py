@@ -20,10 +20,11 @@ def _examples(findings: DataFrame) -> str:
     return "\n".join(shown + ["... and more"] * (len(found) > _MOST_EXAMPLES))
 
 
-def alert_on(findings: DataFrame, message: str) -> None:
-    """Warn, with examples, if there are any findings."""
+def alert_on(findings: DataFrame, message: str) -> bool:
+    """Warn, with examples, if there are any findings. Returns whether there were."""
     if examples := _examples(findings):
         log.warning("%s:\n%s", message, examples)
+    return bool(examples)
 
 
 def fail_on(findings: DataFrame, message: str) -> None:

@@ -34,7 +34,8 @@ def append_first_copies(table: Table, rows: DataFrame, window_days: int | None =
 
 def append_history(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
     """Add each new loan event to the history. Stored rows never change."""
-    append_first_copies(lake["loan_event_history"], events.loan_event_history(messages), window_days)
+    history = events.loan_event_history(messages)
+    append_first_copies(lake["loan_event_history"], history, window_days)
 
 
 def merge_movements(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
@@ -66,7 +67,7 @@ def apply_history(lake: Lake) -> None:
 
 
 def replace_installments(lake: Lake, messages: DataFrame) -> None:
-    """Give each loan in the batch the installments of its stored schedule, even if that is empty."""
+    """Give each loan in the batch the installments of its stored schedule, even an empty one."""
     touched = messages.where(LOAN.topic.condition).selectExpr("aggregate_id AS loan_id").distinct()
     touched = broadcast_if_small(touched)
     loans = lake[LOAN.table].read().join(touched, "loan_id", "left_semi")

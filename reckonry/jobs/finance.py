@@ -1,6 +1,6 @@
 """The finance jobs: nightly reconciliation, its backfill, and the monthly close."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, time
 from functools import partial
@@ -81,27 +81,40 @@ def prove_balance(books: Books, items: DataFrame, dates: Iterable[date]) -> Data
     return balance
 
 
-def reconcile_night(lake: Lake, books: Books, run_date: date) -> tuple[DataFrame, list[date]]:
-    """Match, prove the balance, and only then replace the covered dates in the item table.
+@dataclass(frozen=True)
+class Night:
+    """One night's reconciliation: the dates that it covers and their items, proven to balance."""
 
-    Returns the night's items and its covered dates.
-    """
-    dates = books.covered_dates(run_date)
-    items = materialize(matching.reconcile(books.items, dates, run_date))
-    prove_balance(books, items, dates)
-    _log_restatements(lake, items, dates, run_date)
-    lake["reconciliation_items"].replace_dates(items, dates, {"run_date": str(run_date)})
-    return items, dates
-
-
-def _log_restatements(lake: Lake, items: DataFrame, dates: list[date], run_date: date) -> None:
-    """Logged before the items are replaced and once per night, so a rerun keeps the old totals."""
-    entries, stored = lake["restatement_log"], lake["reconciliation_items"]
-    restated = set(dates).difference(trailing_days(run_date, matching.LOOKBACK_DAYS))
-    after = items.where(one_of("business_date", sorted(restated)))
-    before = stored.read(lambda day: day in restated) if stored.exists else after.where("false")
+    run_date: date
+    dates: list[date]
+    items: DataFrame
+
+    @classmethod
+    def reconciled(cls, books: Books, run_date: date) -> "Night":
+        dates = books.covered_dates(run_date)
+        items = materialize(matching.reconcile(books.items, dates, run_date))
+        prove_balance(books, items, dates)
+        return cls(run_date, dates, items)
+
+
+def _publish_items(lake: Lake, night: Night) -> None:
+    """Restatements are logged first and once per night, so a rerun keeps the old totals."""
+    stored, day = lake["reconciliation_items"], night.run_date
+    restated = set(night.dates).difference(trailing_days(day, matching.LOOKBACK_DAYS))
+    after = night.items.where(one_of("business_date", sorted(restated)))
+    before = stored.read(restated.__contains__) if stored.exists else after.where("false")
     changes = finance.restatements(before, after)
-    entries.insert_new(changes.selectExpr(f"{literal(run_date)} AS run_date", "*"))
+    lake["restatement_log"].insert_new(changes.selectExpr(f"{literal(day)} AS run_date", "*"))
+    stored.replace_dates(night.items, night.dates, {"run_date": str(day)})
+
+
+def _publish_breaks(lake: Lake, night: Night) -> None:
+    """Tonight's breaks, and those of other dates that are still open and now a day older."""
+    work_list, items = lake["reconciliation_breaks"], night.items
+    if work_list.exists:
+        older = work_list.read().where(f"NOT {one_of('business_date', night.dates)}")
+        items = items.union(older.select(*items.columns))
+    work_list.overwrite(finance.breaks(items, night.run_date))
 
 
 def nightly_build(
@@ -113,51 +126,50 @@ def nightly_build(
     late. Without ``books``, they are worked out from the raw tables.
     """
     day = require_date(run_date)
-    status, (items, dates) = side_by_side(
+    status, night = side_by_side(
         lake.spark,
         partial(monitoring.check_gates, lake, raw, day, day),
-        lambda: reconcile_night(lake, books or Books.from_raw(raw), day),
+        lambda: Night.reconciled(books or Books.from_raw(raw), day),
     )
-    late = status.where("finance_status != 'FINAL'")
-    daily = finance.daily_status(items).selectExpr("*", f"{late.isEmpty()} AS is_final")
+    is_late = alert_on(status.where("finance_status != 'FINAL'"), "the day is only provisional")
+    daily = finance.daily_status(night.items).selectExpr("*", f"{not is_late} AS is_final")
     side_by_side(
-        lake.spark,
-        partial(lake["reconciliation_daily"].replace_dates, daily, dates),
-        partial(_publish_breaks, lake, items, dates, day),
-        partial(alert_on, late, "finance gets the day as provisional"),
+        lake.spark, partial(_publish_items, lake, night), partial(_publish_breaks, lake, night)
     )
-
-
-def _publish_breaks(lake: Lake, items: DataFrame, dates: list[date], run_date: date) -> None:
-    """Tonight's breaks, and those of other dates that are still open and now a day older."""
-    work_list = lake["reconciliation_breaks"]
-    if work_list.exists:
-        older = work_list.read().where(f"NOT {one_of('business_date', dates)}")
-        items = items.union(older.select(*items.columns))
-    work_list.overwrite(finance.breaks(items, run_date))
+    # The status comes last, so it never vouches for items that are not there yet.
+    lake["reconciliation_daily"].replace_dates(daily, night.dates)
 
 
 def replay_nights(lake: Lake, raw: RawTables, nights: Iterable[date]) -> None:
     """Reconcile past nights in order, each from only what had arrived. Finished ones are skipped.
 
-    Events are parsed once for all nights, and each night diffs only the files that are new to it.
+    Events are parsed once for all nights, each night diffs only the files that are new to it, and
+    a night is matched while the one before is being written.
     """
     finished = lake["reconciliation_items"].notes.get("run_date", "")
-    nights = sorted(night for night in nights if str(night) > finished)
-    if not nights:
+    days = sorted(day for day in nights if str(day) > finished)
+    if not days:
         return
-    ours, work, merged = materialize(_movements(raw)), Lake.temporary(lake.spark), None
-    for night in nights:
-        cutoff = ist_moment(night + DAY, NIGHTLY_CUTOFF_IST)
+    reconciled = _nights_as_they_were(raw, days)
+    night = next(reconciled)
+    while night:
+        _, night = side_by_side(
+            lake.spark, partial(_publish_items, lake, night), partial(next, reconciled, None)
+        )
+
+
+def _nights_as_they_were(raw: RawTables, days: list[date]) -> Iterator[Night]:
+    ours, work, merged = materialize(_movements(raw)), Lake.temporary(raw.spark), None
+    for day in days:
+        cutoff = ist_moment(day + DAY, NIGHTLY_CUTOFF_IST)
         arrived = raw.known_before(cutoff)
         merged, settled = side_by_side(
-            lake.spark,
+            raw.spark,
             partial(_catch_up_history, work, arrived, merged),
             partial(materialize, settlements(arrived)),
         )
-        history = work["partner_record_history"].read()
         known = ours.where(f"loaded_at < {literal(cutoff)}")
-        reconcile_night(lake, Books(known, history, settled), night)
+        yield Night.reconciled(Books(known, work["partner_record_history"].read(), settled), day)
 
 
 def _catch_up_history(work: Lake, raw: RawTables, merged: DataFrame | None) -> DataFrame:

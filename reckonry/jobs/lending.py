@@ -70,7 +70,7 @@ def publish_snapshot(lake: Lake, snapshot: DataFrame, day: date) -> None:
 
 
 def checked_vintage(milestones: DataFrame, run_date: date) -> DataFrame:
-    """The vintage curves, tested. A backdated schedule can upset their nesting, which only warns."""
+    """The vintage curves, tested. Backdated schedules can upset their nesting; that only warns."""
     curves = materialize(portfolio.vintage_curves(milestones, run_date))
     faults = portfolio.vintage_faults(curves)
     if not faults.isEmpty():

@@ -24,7 +24,8 @@ def check_internal_gate(lake: Lake, raw: RawTables, first_day: date, last_day: d
             raw.envelopes(), raw["landed_files"], raw["heartbeat_probes"], first_day, last_day
         )
     )
-    lake["completeness"].replace_dates(verdicts, trailing_days(last_day, (last_day - first_day).days))
+    days = trailing_days(last_day, (last_day - first_day).days)
+    lake["completeness"].replace_dates(verdicts, days)
     return verdicts
 
 

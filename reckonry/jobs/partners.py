@@ -36,10 +36,11 @@ def load_night(
         log.warning("partner files of %s are not loaded again: later nights have run", day)
         return
 
+    landed = read_partner_lines(lake.spark, landing, day, formats)
     controls = read_partner_controls(lake.spark, landing, day)
     side_by_side(
         lake.spark,
-        lambda: raw_lines.replace_dates(read_partner_lines(lake.spark, landing, day, formats), [day]),
+        lambda: raw_lines.replace_dates(landed, [day]),
         lambda: lake["partner_controls"].replace_dates(controls, [day]),
     )
     lines = raw_lines.read(lambda stored: stored == day)

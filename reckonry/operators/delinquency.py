@@ -187,7 +187,7 @@ def npa_spells(loans: DataFrame, last_day: date) -> DataFrame:
             *named(
                 last_npa_date="max(to_day)",
                 max_dpd=f"max({_dpd('to_day')})",
-                entry_pos_paise="max(pos_paise) FILTER (WHERE npa_from BETWEEN from_day AND to_day)",
+                entry_pos_paise="max(if(npa_from BETWEEN from_day AND to_day, pos_paise, NULL))",
             )
         )
         .where("npa_from <= last_npa_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reckonry.functions.expressions import named, once
 from reckonry.functions.json_text import is_json_object, parse_attempt, parsed_object, parsed_well
 from reckonry.functions.parsing import integer
-from reckonry.operators.groups import first_per_key, running
+from reckonry.operators.groups import first_per_key, look_up, running
 from reckonry.sources import topics
 from reckonry.storage.scratch import broadcast_if_small, materialize
 
@@ -54,7 +54,7 @@ def unreadable(messages: DataFrame) -> DataFrame:
 
 
 def with_json_body(rows: DataFrame, text: str, struct_type: str) -> DataFrame:
-    """Add ``body``: a JSON column read as the given type, null unless it is a well-formed object."""
+    """Add ``body``: a JSON column read as the given type; null unless a well-formed object."""
     attempts = rows.selectExpr("*", f"{once(parse_attempt(text, struct_type))} AS _attempt")
     body = f"if({parsed_well('_attempt', text)}, {parsed_object('_attempt')}, NULL)"
     return attempts.selectExpr("* EXCEPT (_attempt)", f"{once(body)} AS body")
@@ -167,7 +167,7 @@ def dead_letters(messages: DataFrame, good: DataFrame) -> DataFrame:
         .selectExpr(*event, "true AS rescued")
         .distinct()
     )
-    return bad.join(rescued, event, "left").selectExpr(
+    return look_up(bad, rescued, *event).selectExpr(
         "business_unit",
         "_file_name AS file_name",
         "_file_row AS file_row",

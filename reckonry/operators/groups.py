@@ -51,13 +51,13 @@ def with_first_of_shared(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     return rows.join(broadcast_if_small(shared), list(keys), "left")
 
 
-def look_up(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+def look_up(rows: DataFrame, details: DataFrame, *key: str) -> DataFrame:
     """Left-join details that have one row per key to rows of which many may share a key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
     Details that were just grouped by the key would not, so they are materialized first.
     """
-    return rows.join(broadcast_if_small(details), key, "left")
+    return rows.join(broadcast_if_small(details), list(key), "left")
 
 
 def not_among(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +66,8 @@ def not_among(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     A plain anti join would shuffle the table. It is cut down to the batch's keys first.
     """
     batch, keys = materialize(batch), list(keys)
-    seen = stored.select(*keys).join(broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+    wanted = broadcast_if_small(batch.selectExpr(*keys), is_stored=True)
+    seen = stored.selectExpr(*keys).join(wanted, keys, "left_semi")
     return batch.join(seen, keys, "left_anti").selectExpr(*batch.columns)
 
 

@@ -84,7 +84,8 @@ def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
         .selectExpr(*_TYPED_SENDING, "row_count", "total_paise", "trailer_rows", "trailer_paise")
         .where("snapshot_date IS NOT NULL AND row_count > 0")
     )
-    next_day = "lead(snapshot_date) OVER (PARTITION BY vendor ORDER BY snapshot_date, file_loaded_at)"
+    by_sending = "OVER (PARTITION BY vendor ORDER BY snapshot_date, file_loaded_at)"
+    next_day = f"lead(snapshot_date) {by_sending}"
     return (
         sendings.selectExpr("*", f"{next_day} <=> snapshot_date AS is_superseded")
         .where("NOT is_superseded")

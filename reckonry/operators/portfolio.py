@@ -175,7 +175,8 @@ def roll_rates(month_end_days: DataFrame, loans: DataFrame, last_day: date) -> D
 
     ``month_end_days`` are snapshot rows of month ends, so the calendar bounds a loan's window.
     """
-    following = "lead(struct(as_of_date, dpd_bucket)) OVER (PARTITION BY loan_id ORDER BY as_of_date)"
+    by_month = "OVER (PARTITION BY loan_id ORDER BY as_of_date)"
+    following = f"lead(struct(as_of_date, dpd_bucket)) {by_month}"
     to_bucket = """CASE WHEN following.as_of_date = month_end THEN following.dpd_bucket
                         WHEN written_off_date <= month_end THEN 'WRITTEN_OFF'
                         WHEN closed_date <= month_end THEN 'CLOSED'

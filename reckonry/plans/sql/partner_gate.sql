@@ -3,7 +3,7 @@
 SELECT snapshot_date AS business_date, vendor, feed,
     CASE
         WHEN feed = 'API' THEN if(
-            EXISTS (FROM gateway_page_entries WHERE ingest_date = snapshot_date AND entries NOT NULL),
+            snapshot_date IN (SELECT ingest_date FROM gateway_page_entries WHERE entries NOT NULL),
             'READY',
             'MISSING'
         )

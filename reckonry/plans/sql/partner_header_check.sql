@@ -6,7 +6,10 @@ SELECT source_name AS vendor,
     min(header_line) FILTER (header_line IS DISTINCT FROM expected_header) AS found_header,
     mismatched_files > 0 AS is_held
 FROM (
-    SELECT DISTINCT ON (path) * FROM landed_files WHERE file_kind = 'PARTNER' ORDER BY landed_at DESC
+    SELECT DISTINCT ON (path) *
+    FROM landed_files
+    WHERE file_kind = 'PARTNER'
+    ORDER BY landed_at DESC
 )
 LEFT JOIN partner_roster ON partner_roster.vendor = source_name
 WHERE snapshot_date IS NOT NULL

@@ -37,12 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize the flat, usually small side of a join and measure it.
+def broadcast_if_small(rows: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Measure the flat, usually small side of a join; unless it ``is_stored``, materialize it.
 
     It is marked for broadcast only if it fits the limit. Otherwise the join shuffles as usual.
     """
-    rows = materialize(rows)
+    rows = rows if is_stored else materialize(rows)
     widths = [
         f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
         for name, kind in rows.dtypes

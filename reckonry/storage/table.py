@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.errors import ConcurrentWrite, ReckonryError
 from reckonry.functions.expressions import one_of
-from reckonry.operators.groups import first_per_key, not_among
+from reckonry.operators.groups import first_per_key, not_among, stacked
 from reckonry.sources.schemas import column_types, ddl, require_columns
 from reckonry.storage.folders import Folder
 from reckonry.storage.scratch import broadcast_if_small, materialize
@@ -25,6 +25,7 @@ Notes = Mapping[str, str | int]
 DateTest = Callable[[date | None], bool]
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_FEW_DATES = 2
 _PIECE = "regexp_extract(_metadata.file_path, '.*/(_write=[^/]+/[^/]+)', 1) AS _piece"
 
 
@@ -104,31 +105,33 @@ class Table:
         return self._scan(stored, [p for p in stored.pieces if p not in before]).drop("_piece")
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        stored = self._load()
-        self._write(stored, rows, stored.pieces, notes)
+        stored = self._load_for(rows)
+        self._write(stored, rows, stored.pieces, notes, many_dates=True)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        self._write(self._load(), rows, (), notes)
+        """Add rows. Only a first load spans enough dates to be worth grouping by them."""
+        stored = self._load_for(rows)
+        self._write(stored, rows, (), notes, many_dates=not stored.pieces)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Stored rows are never rewritten."""
         stored = self._load_for(rows)
         if stored.pieces:
             rows = not_among(rows, self._scan(stored, stored.pieces), self.layout.key)
-        self._write(stored, rows, ())
+        self._write(stored, rows, (), many_dates=not stored.pieces)
 
     def replace_dates(
         self, rows: DataFrame, dates: Collection[date | None], notes: Notes | None = None
     ) -> None:
         """Put the rows in place of all that is stored for the dates, even where none is left."""
         stored, dates = self._load_for(rows), set(dates)
+        replaced = stored.pieces
         if self.layout.partitioned:
-            self._write(stored, rows, [p for p in stored.pieces if _date_of(p) in dates], notes)
-            return
-        if stored.pieces:
+            replaced = [piece for piece in replaced if _date_of(piece) in dates]
+        elif replaced:
             others = f"{one_of(self.layout.date_column, sorted(dates))} IS NOT TRUE"
-            rows = self._scan(stored, stored.pieces).where(others).drop("_piece").unionByName(rows)
-        self._write(stored, rows, stored.pieces, notes)
+            rows = self._scan(stored, replaced).where(others).drop("_piece").unionByName(rows)
+        self._write(stored, rows, replaced, notes, many_dates=len(dates) > _FEW_DATES)
 
     def drop_dates(self, dates: Collection[date]) -> None:
         """Take whole dates out of a partitioned table, without reading or writing any rows."""
@@ -137,7 +140,10 @@ class Table:
             self._commit(stored, stored.columns, [], dropped)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Put the rows in place of all that is stored for the keys, even where none is left."""
+        """Put the rows in place of all that is stored for the keys, even where none is left.
+
+        The keys are joined to the table twice; pass them through `broadcast_if_small`.
+        """
         stored = self._load_for(rows)
         if not stored.pieces:
             self._write(stored, rows, ())
@@ -147,17 +153,16 @@ class Table:
 
     def upsert(self, rows: DataFrame, precedence: str = "", notes: Notes | None = None) -> None:
         """Merge one row per key. A stored row stays only if it sorts first by ``precedence``."""
-        stored = self._load_for(rows)
+        stored, key = self._load_for(rows), self.layout.key
         if not stored.pieces:
             self._write(stored, rows, (), notes)
             return
         rows = materialize(rows)
-        pieces, rivals, bystanders = self._split(stored, rows.select(*self.layout.key))
+        keys = broadcast_if_small(rows.selectExpr(*key), is_stored=True)
+        pieces, rivals, bystanders = self._split(stored, keys)
         if precedence:
-            contest = rows.selectExpr("*", "false AS _stored").unionByName(
-                rivals.selectExpr("*", "true AS _stored")
-            )
-            rows = first_per_key(contest, self.layout.key, f"{precedence}, _stored").drop("_stored")
+            contest = stacked(rows, rivals.selectExpr("*", "true AS _stored"))
+            rows = first_per_key(contest, key, f"{precedence}, _stored").drop("_stored")
         self._write(stored, bystanders.unionByName(rows), pieces, notes)
 
     def compact(self) -> None:
@@ -182,13 +187,11 @@ class Table:
         return _Version(**json.loads(self._folder.read_text(f"versions/{number:012d}.json")))
 
     def _load_for(self, rows: DataFrame) -> _Version:
+        """The current version, provided that the rows have its columns."""
         stored = self._load()
-        self._require_columns(stored, rows)
-        return stored
-
-    def _require_columns(self, stored: _Version, rows: DataFrame) -> None:
         if stored.columns:
             require_columns(self.path, rows.schema, stored.columns)
+        return stored
 
     def _scan(self, stored: _Version, pieces: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(stored.columns))
@@ -199,26 +202,29 @@ class Table:
 
     def _split(self, stored: _Version, keys: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
         """The pieces that hold any of the keys, their rows with such a key, and their others."""
-        on, keys = keys.columns, broadcast_if_small(keys)
+        on = keys.columns
         hit = self._scan(stored, stored.pieces).join(keys, on, "left_semi")
         pieces = [piece for (piece,) in hit.select("_piece").distinct().collect()]
         rows = self._scan(stored, pieces).drop("_piece")
         return pieces, rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
 
     def _write(
-        self, stored: _Version, rows: DataFrame, replaced: Iterable[str], notes: Notes | None = None
+        self,
+        stored: _Version,
+        rows: DataFrame,
+        replaced: Iterable[str],
+        notes: Notes | None = None,
+        many_dates: bool = False,
     ) -> None:
-        self._require_columns(stored, rows)
         layout, columns = self.layout, stored.columns or column_types(rows.schema)
+        folders = [layout.date_column] if layout.partitioned else []
         if layout.derived_from:
             rows = rows.selectExpr("*", f"{layout.derived_from} AS {layout.date_column}")
-        if layout.partitioned:
+        if folders and many_dates:
             # Rebalancing gathers a thin date into one file and splits a crowded one over tasks.
-            writer = rows.hint("rebalance", layout.date_column).write.partitionBy(layout.date_column)
-        else:
-            writer = rows.write
+            rows = rows.hint("rebalance", *folders)
         folder = f"_write=w{uuid4().hex}"
-        writer.parquet(f"{self.path}/data/{folder}")
+        rows.write.partitionBy(folders).parquet(f"{self.path}/data/{folder}")
         written = [f"{folder}/{name}" for name in self._folder.names(f"data/{folder}")]
         self._commit(stored, columns, written, replaced, notes)
 

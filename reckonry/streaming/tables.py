@@ -72,7 +72,7 @@ def loans_with_late_events(lake: Lake) -> DataFrame:
 
 
 def keep_hourly_counts(lake: Lake, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``hourly_counts`` from a windowed aggregation, whose state is a row per topic and hour."""
+    """Keep ``hourly_counts`` by a windowed aggregation, with a row of state per topic and hour."""
 
     def store(changed_hours: DataFrame, _: int) -> None:
         lake["hourly_counts"].upsert(changed_hours)
@@ -81,7 +81,7 @@ def keep_hourly_counts(lake: Lake, messages: DataFrame, every: str | None = None
 
 
 def keep_money_totals(lake: Lake, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each money event once to its own business day in ``money_totals``, however old that is."""
+    """Count each money event once in ``money_totals``, on its own business day, however old."""
 
     def store(batch: DataFrame, _: int) -> None:
         cleaning.merge_movements(lake, batch)

@@ -162,7 +162,8 @@ def _partner_files(dice: _Dice) -> tuple[list[dict], list[dict]]:
                     }
                     own = content[part::2]
                     lines += [
-                        file | row | {"_file_row": n, "_loaded_at": sent} for n, row in enumerate(own)
+                        file | row | {"_file_row": n, "_loaded_at": sent}
+                        for n, row in enumerate(own)
                     ]
                     paise = sum(_paise(row["amount_inr"]) for row in own)
                     trailer = {

@@ -156,7 +156,7 @@ def sendings(*files: tuple[str, str, list[dict]]) -> dict[str, list[dict]]:
             "_file_name": f"{vendor}/snapshot_date={snapshot_date}/data.csv.gz",
             "_file_loaded_at": sent,
         }
-        lines += [file | row | {"_file_row": n, "_loaded_at": sent} for n, row in enumerate(content)]
+        lines += [file | r | {"_file_row": n, "_loaded_at": sent} for n, r in enumerate(content)]
         paise = _total_paise(content)
         controls.append(file | {"trailer_rows": len(content), "trailer_paise": paise})
     vendors = roster(*dict.fromkeys(vendor for vendor, _, _ in files))

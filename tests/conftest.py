@@ -9,6 +9,8 @@ from reckonry.storage.lake import Lake
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, since no result may depend on the session's.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.ui.showConsoleProgress": "false",
         },
     )

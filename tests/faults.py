@@ -9,7 +9,7 @@ from reckonry.storage.table import Table
 
 @contextmanager
 def stopped_before_publishing(table_name: str):
-    """Expects the job inside to die when it has written that table's files but not published them."""
+    """Expects the job inside to die between writing that table's files and publishing them."""
     commit = Table._commit
 
     def commit_or_die(table: Table, *change) -> None:

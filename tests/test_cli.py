@@ -11,7 +11,8 @@ def test_a_day_runs_from_landed_files_to_published_tables(spark, lake, tmp_path)
     landing = tmp_path / "landing"
     raw = builders.write_tables(tmp_path / "raw", partner_roster=builders.roster("V1"))
     paid = {"amount_paise": 1000, "payment_ref": "T1"}
-    loan = event("L1", 1, "2025-06-30 07:00", data=paid, state=loan_state(installment("2025-06-01")))
+    state = loan_state(installment("2025-06-01"))
+    loan = event("L1", 1, "2025-06-30 07:00", data=paid, state=state)
     builders.land_events(landing, "2025-06-30", "a.parquet", [loan])
     builders.land_partner_file(landing, "V1", "2025-06-30", [line("T1", on="2025-06-30")])
     settled = {"settlement_id": "S1", "amount": "1", "settled_on": "2025-06-30"}
@@ -32,7 +33,7 @@ def test_a_day_runs_from_landed_files_to_published_tables(spark, lake, tmp_path)
         "prune --run-date {day}",
         "rebuild --raw {raw} --into {raw}-rebuilt",
     ):
-        words = [word.format(raw=raw, landing=landing, day="2025-06-30") for word in command.split()]
+        words = [w.format(raw=raw, landing=landing, day="2025-06-30") for w in command.split()]
         main([*words, "--lake", lake.root])
 
     results = values(lake["reconciliation_items"].read(), "result")
@@ -45,7 +46,8 @@ def test_a_day_runs_from_landed_files_to_published_tables(spark, lake, tmp_path)
 
 def test_a_report_can_be_written_for_any_run_date(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "out")
-    main([*"report --name funnel_daily --run-date 2025-05-31 --raw".split(), awkward_dir, "--out", out])
+    command = "report --name funnel_daily --run-date 2025-05-31".split()
+    main([*command, "--raw", awkward_dir, "--out", out])
     assert set(values(spark.read.parquet(out), "measured_on")) == {builders.day("2025-05-31")}
 
 

@@ -21,7 +21,7 @@ def complete_day() -> dict:
     }
 
 
-def test_a_day_is_final_only_once_no_partner_file_is_missing(lake, raw_tables, complete_day, caplog):
+def test_a_day_is_final_only_once_no_file_is_missing(lake, raw_tables, complete_day, caplog):
     def published(**changes) -> list[tuple]:
         jobs.nightly_build(lake, raw_tables(**complete_day | changes), "2025-06-30")
         return values(lake["reconciliation_daily"].read(), "is_final")
@@ -43,7 +43,7 @@ def test_a_break_stays_on_the_work_list_after_its_day_leaves_the_window(
 
 def test_items_that_do_not_balance_are_never_published(lake, raw_tables, complete_day, monkeypatch):
     sound = matching.reconcile
-    monkeypatch.setattr(matching, "reconcile", lambda *given: sound(*given).where("side = 'PARTNER'"))
+    monkeypatch.setattr(matching, "reconcile", lambda *of: sound(*of).where("side = 'PARTNER'"))
     with pytest.raises(CheckFailed, match="2025-06-23"):
         jobs.nightly_build(lake, raw_tables(**complete_day), "2025-06-30")
     assert not lake["reconciliation_items"].exists and not lake["reconciliation_daily"].exists

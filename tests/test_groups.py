@@ -13,7 +13,8 @@ def lopsided(spark):
     """Rows of which about half share one key."""
     dice = Random(5)
     rows = [
-        (dice.choice(("hot", f"k{dice.randrange(60)}")), n, dice.randint(-50, 50)) for n in range(400)
+        (dice.choice(("hot", f"k{dice.randrange(60)}")), place, dice.randint(-50, 50))
+        for place in range(400)
     ]
     return rows, spark.createDataFrame(rows, "key string, place int, amount int")
 
@@ -26,7 +27,8 @@ def test_running_measures_equal_a_plain_loop(lopsided, setting, crowd):
     for _, of_key in groupby(sorted(rows), lambda row: row[0]):
         _, places, amounts = zip(*of_key)
         expected += zip(places, accumulate(amounts), accumulate(amounts, min))
-    found = groups.running(frame, ["key"], ["place"], total=("sum", "amount"), low=("min", "amount"))
+    measures = {"total": ("sum", "amount"), "low": ("min", "amount")}
+    found = groups.running(frame, ["key"], ["place"], **measures)
     assert values(found, "place", "total", "low") == sorted(expected)
 
 
@@ -40,7 +42,8 @@ def test_only_the_crowded_key_is_singled_out(lopsided, setting):
 def test_rows_that_share_a_key_learn_which_came_first(spark):
     rows = spark.sql("FROM VALUES ('a', 2), ('a', 1), ('b', 3), (NULL, 4), (NULL, 5) t(key, place)")
     found = groups.with_first_of_shared(rows, ["key"], ["place"])
-    assert values(found, "place", "first_place") == [(1, 1), (2, 1), (3, None), (4, None), (5, None)]
+    assert dict(values(found, "place", "first_place")) == {1: 1, 2: 1, 3: None, 4: None, 5: None}
+    assert found.count() == 5
 
 
 @pytest.mark.parametrize("limit, is_broadcast", [(800, True), (799, False)])

@@ -20,7 +20,8 @@ def loans(raw_tables):
 
     def make(**states):
         rows = [event(loan, state=state) for loan, state in states.items()]
-        return entities.current_state(entities.LOAN, raw_tables(lending_events=rows).events("lending"))
+        messages = raw_tables(lending_events=rows).events("lending")
+        return entities.current_state(entities.LOAN, messages)
 
     return make
 
@@ -115,7 +116,7 @@ def test_the_nightly_job_replaces_only_its_day_and_rolls_only_at_month_end(lake,
     "step, column, fault",
     [("by_bucket", "loans", "loans + 1"), ("vintage_curves", "loans_fpd30", "9 - mob")],
 )
-def test_nothing_is_published_if_a_table_fails_its_test(lake, raw, monkeypatch, step, column, fault):
+def test_nothing_is_published_if_a_test_fails(lake, raw, monkeypatch, step, column, fault):
     sound = getattr(portfolio, step)
     faulty = (f"* EXCEPT ({column})", f"{fault} AS {column}")
     monkeypatch.setattr(portfolio, step, lambda *inputs: sound(*inputs).selectExpr(*faulty))
@@ -139,19 +140,23 @@ def test_a_replay_resumes_at_the_first_unfinished_night(lake, raw):
 def priced_loans(count: int, chance_of_default) -> list[dict]:
     dice, rows = Random(3), []
     for n in range(count):
-        disbursed, rate = day("2024-06-01") + timedelta(dice.randrange(270)), dice.randint(900, 3600)
+        disbursed = day("2024-06-01") + timedelta(dice.randrange(270))
+        rate = dice.randint(900, 3600)
         due = disbursed + timedelta(30)
         paid = None if dice.random() < chance_of_default(rate) else f"{due}T06:00:00Z"
-        terms = {"interest_rate_bps": rate} if n % 25 else {"principal_paise": -1, "lender_id": None}
+        odd_terms = {"principal_paise": -1, "lender_id": None}
+        terms = {"interest_rate_bps": rate} if n % 25 else odd_terms
         state = loan_state(installment(str(due), paid), disbursed=str(disbursed), **terms)
         rows.append(event(f"L{n}", state=state, event_type="LoanDisbursed"))
     return rows
 
 
 def test_the_default_model_ranks_held_out_loans_and_repeats_itself(spark, tmp_path):
-    data_dir = write_tables(tmp_path, lending_events=priced_loans(900, lambda bps: (bps / 4000) ** 2))
+    rows = priced_loans(900, lambda bps: (bps / 4000) ** 2)
+    data_dir = write_tables(tmp_path, lending_events=rows)
     scored = records(early_default_model(spark, data_dir))
-    bad, good = ([r["default_probability"] for r in scored if r["defaulted"] is y] for y in (True, False))
+    bad = [row["default_probability"] for row in scored if row["defaulted"]]
+    good = [row["default_probability"] for row in scored if row["defaulted"] is False]
     wins = sum((b > g) + (b == g) / 2 for b in bad for g in good)
     assert min(len(bad), len(good)) >= 50 and wins / (len(bad) * len(good)) >= 0.7
     assert_same_rows(early_default_model(spark, data_dir), scored)

@@ -84,7 +84,8 @@ def test_the_audit_finds_what_a_stalled_table_has_missed(messages):
     since = [event("stale", 2), event("stale", 3), event("fine", 1), event("new", 1)]
     stored = entities.current_state(LOAN, messages(*known))
     found = audits.stale_loans(stored, events.loan_event_history(messages(*known, *since)))
-    assert values(found, *found.columns) == [("new", None, 1, "MISSING", 1), ("stale", 1, 3, "STALE", 2)]
+    expected = [("new", None, 1, "MISSING", 1), ("stale", 1, 3, "STALE", 2)]
+    assert values(found, *found.columns) == expected
 
 
 def test_outbox_events_read_back_as_the_same_loans(spark, awkward_dir):

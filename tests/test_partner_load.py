@@ -41,7 +41,7 @@ def test_a_cut_off_file_is_held_deletes_nothing_and_spares_others(lake, tmp_path
     assert changes(lake, "2025-06-03") == [("V2", "CHANGED", 1100), ("V2", "REMOVED", 1000)]
     assert values(lake["partner_quarantine"].read(), "file_row", "reason") == [(10, "NO_KEY")]
     assert "held" in caplog.text and '"vendor":"V1"' in caplog.text
-    kept = values(lake["partner_lines"].read().select("vendor", "snapshot_date").distinct(), "vendor")
+    kept = values(lake["partner_lines"].read().select(*partner_files.FILE).distinct(), "vendor")
     assert kept == ["V1", "V1", "V2"]
 
 

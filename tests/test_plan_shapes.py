@@ -28,7 +28,8 @@ def plan(spark, awkward_dir):
 @pytest.mark.parametrize(
     "name",
     """reconciliation_pairs customer_features loan_book_as_known roll_rates offset_continuity
-    sequence_audit partner_record_changes app_customer_profile hop_counts portfolio_daily""".split(),
+    sequence_audit partner_record_changes app_customer_profile hop_counts portfolio_daily
+    """.split(),
 )
 def test_no_plan_multiplies_rows_or_gathers_them_in_one_task(plan, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan(name))
@@ -50,7 +51,8 @@ def test_the_topic_reaches_the_scan_and_copies_are_thinned_before_each_shuffle(p
 )
 def test_a_schedule_is_parsed_in_one_place(spark, awkward_dir, plan, name):
     loans = entities.current_state(entities.LOAN, RawTables.in_folder(spark, awkward_dir).events())
-    assert plan(name).count("from_json") == plan_of(schedules.installments(loans)).count("from_json")
+    just_flattening = plan_of(schedules.installments(loans))
+    assert plan(name).count("from_json") == just_flattening.count("from_json")
 
 
 def test_all_snapshots_are_diffed_with_one_shuffle_and_one_sort(plan):

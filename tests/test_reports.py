@@ -99,7 +99,7 @@ def test_outbox_events_carry_exactly_the_declared_state(report):
         assert tuple(payload["state"]) == LOANS.state
         assert payload["state"]["next_emi_paise"] == event["next_emi_paise"]
         schedule = payload["state"]["installments"]
-        assert [tuple(item) for item in schedule] == [INSTALLMENT_FIELDS] * len(event["installments"])
+        assert list(map(tuple, schedule)) == [INSTALLMENT_FIELDS] * len(event["installments"])
 
 
 def test_tokens_stand_one_to_one_for_customers_and_hide_them(report):
@@ -197,7 +197,8 @@ def test_replayed_loan_days_carry_npa_from_night_to_night(report, data_dir):
 
 def test_published_tables_fail_only_where_the_source_data_is_at_fault(report):
     of_source = Counter(row["check_name"] for row in report("data_quality_suite"))
-    failing = {row["check_name"]: row["failing_records"] for row in report("published_table_checks")}
+    verdicts = report("published_table_checks")
+    failing = {row["check_name"]: row["failing_records"] for row in verdicts}
     assert failing.pop("loans_current.accepted") == of_source["LOAN_STATUS_UNKNOWN"]
     assert failing.pop("applications_current.accepted") == of_source["APPLICATION_STATUS_UNKNOWN"]
     assert failing.pop("loan_installments.not_null") >= of_source["INSTALLMENT_INCOMPLETE"]

@@ -1,4 +1,4 @@
-"""Event files, gateway pages and the fee sheet, from landed files to tables; and their retention."""
+"""Event files, gateway pages and the fee sheet, from landed files to tables; and retention."""
 
 from reckonry.jobs import external, raw_events, retention
 from reckonry.sources.schemas import FEE_SHEET_COLUMNS
@@ -38,7 +38,8 @@ def test_the_newest_copy_of_a_settlement_wins_in_any_order_of_loading(lake, tmp_
     for pull_date in ("2025-06-02", "2025-06-01", "2025-06-01", "2025-06-03"):
         external.load_settlements(lake, str(tmp_path), pull_date)
 
-    found = values(lake["gateway_settlements"].read(), "vendor_ref", "amount_paise", "vendor_status")
+    settlements = lake["gateway_settlements"].read()
+    found = values(settlements, "vendor_ref", "amount_paise", "vendor_status")
     assert found == [("S1", 1235, "REVERSED"), ("S2", None, None)]
     aside = values(lake["gateway_quarantine"].read(), "reason", "position", "content")
     assert aside == [("MALFORMED", 0, cut_off), ("NO_ID", 3, "{}")]

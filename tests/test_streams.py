@@ -34,7 +34,7 @@ TWINS = {
 
 
 @pytest.mark.parametrize("table", TWINS)
-def test_a_stream_that_died_midway_ends_like_its_batch_twin(spark, lake, tmp_path, awkward_dir, table):
+def test_a_stream_that_died_ends_like_its_batch_twin(spark, lake, tmp_path, awkward_dir, table):
     start, twin = TWINS[table]
     rows = pq.read_table(f"{awkward_dir}/lending_events.parquet").to_pylist()
     border, inbox = at("2025-06-22"), tmp_path / "inbox"
@@ -42,13 +42,16 @@ def test_a_stream_that_died_midway_ends_like_its_batch_twin(spark, lake, tmp_pat
     def catch_up() -> None:
         wait_for(start(lake, event_stream(spark, {"lending": str(inbox)})))
 
-    write_table(inbox / "1.parquet", "lending_events", [r for r in rows if r["_loaded_at"] < border])
+    earlier = [row for row in rows if row["_loaded_at"] < border]
+    write_table(inbox / "1.parquet", "lending_events", earlier)
     catch_up()
-    write_table(inbox / "2.parquet", "lending_events", [r for r in rows if r["_loaded_at"] >= border])
+    later = [row for row in rows if row["_loaded_at"] >= border]
+    write_table(inbox / "2.parquet", "lending_events", later)
     with stopped_before_publishing(table):
         catch_up()
     catch_up()
-    assert_same_rows(lake[table].read(), twin(RawTables.in_folder(spark, awkward_dir).events("lending")))
+    everything = RawTables.in_folder(spark, awkward_dir).events("lending")
+    assert_same_rows(lake[table].read(), twin(everything))
 
 
 def test_landed_messages_go_by_arrival_and_feed_the_raw_load(spark, lake, tmp_path):
