@@ -66,7 +66,7 @@ def _movements(raw: RawTables) -> DataFrame:
 def record_history(raw: RawTables) -> DataFrame:
     lines = raw["partner_lines"]
     files = partner_files.snapshot_approval(lines, raw["partner_controls"])
-    return partner_history.record_history(spread(lines), files, raw["partner_roster"])
+    return partner_history.record_history(lines, files, raw["partner_roster"])
 
 
 def settlements(raw: RawTables) -> DataFrame:

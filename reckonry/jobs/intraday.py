@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from reckonry.alerts import alert_on
-from reckonry.functions.expressions import literal
+from reckonry.functions.business_days import business_day
 from reckonry.jobs import cleaning
 from reckonry.operators import customers, delivery
 from reckonry.operators.entities import ENTITIES, LOAN, ORDER, POLICY, PROFILE
 from reckonry.operators.groups import stacked
 from reckonry.session import side_by_side
-from reckonry.sources.raw import RawTables
+from reckonry.sources.raw import RawTables, of_units, spread
+from reckonry.sources.topics import UNITS
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import broadcast_if_small, materialize
 
@@ -31,6 +32,7 @@ def run_cycle(
 ) -> None:
     """Take in all events loaded up to a moment, and export the app profiles that they changed.
 
+    Events come from the lake's own raw tables where it has them, and otherwise from ``raw``.
     ``duplicate_window_days`` trades the recognition of very late copies for a shorter scan.
     """
     freshness = lake["source_freshness"]
@@ -38,7 +40,7 @@ def run_cycle(
     if until.isoformat() < position.get("until", ""):
         return
     known = freshness.read() if position else None
-    batch = _new_messages(raw, known, until)
+    batch = _new_messages(lake, raw, known, until)
 
     others = [entity for entity in ENTITIES if entity is not LOAN]
     report, *_ = side_by_side(
@@ -55,15 +57,20 @@ def run_cycle(
     alert_on(report.where("status != 'PASS'"), "no recent events")
 
 
-def _new_messages(raw: RawTables, known: DataFrame | None, until: datetime) -> DataFrame:
+def _new_messages(
+    lake: Lake, raw: RawTables, known: DataFrame | None, until: datetime
+) -> DataFrame:
     """Each unit's rows since its own newest load, less an overlap for loads that commit late."""
-    batch = raw.events().where(f"_loaded_at <= {literal(until)}")
-    if known is None:
-        return batch
-    for unit, newest in known.select("business_unit", "data_as_of").dropna().collect():
-        since = literal(newest - OVERLAP)
-        batch = batch.where(f"business_unit != '{unit}' OR _loaded_at > {since}")
-    return batch
+    newest = {} if known is None else dict(known.select("business_unit", "data_as_of").collect())
+
+    def of_unit(unit: str) -> DataFrame:
+        since = newest[unit] - OVERLAP if newest.get(unit) else datetime.min
+        name = f"{unit}_events"
+        table = lake[name]
+        rows = table.read(lambda day: day >= business_day(since)) if table.exists else raw[name]
+        return spread(delivery.loaded_between(rows, since, until))
+
+    return of_units({unit: of_unit(unit) for unit in UNITS})
 
 
 def _freshness(batch: DataFrame, known: DataFrame | None, until: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from reckonry import __version__
 from reckonry.alerts import alert_on
 from reckonry.functions.business_days import trailing_days
-from reckonry.functions.expressions import between
+from reckonry.functions.expressions import between, named
 from reckonry.operators import delivery, gates, partner_files, quality
 from reckonry.session import side_by_side
 from reckonry.sources.raw import RawTables
@@ -59,8 +59,13 @@ def check_gates(lake: Lake, raw: RawTables, first_day: date, last_day: date) ->
 
 def update_file_ledger(lake: Lake, raw: RawTables, now: datetime) -> None:
     """Compare the storage listing with what was loaded, and alert on files that are overdue."""
-    ledger, tables = lake["file_ledger"], [raw.envelopes(), raw["partner_lines"]]
-    ledger.overwrite(delivery.file_ledger(raw["landed_files"], tables, now))
+    ledger = lake["file_ledger"]
+    loaded = delivery.rows_per_file(raw.envelopes(), raw["partner_lines"])
+    if ledger.exists:
+        # Raw rows expire long before their files do. A file that was once loaded stays loaded.
+        counts = loaded.union(ledger.read().select(*loaded.columns))
+        loaded = counts.groupBy("path").agg(*named(loaded_rows="max(loaded_rows)"))
+    ledger.overwrite(delivery.file_ledger(raw["landed_files"], loaded, now))
     overdue = ledger.read().where("status = 'OVERDUE'").select("path", "landed_at")
     alert_on(overdue, "landed files were not loaded in time")
 

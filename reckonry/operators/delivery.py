@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckonry.functions.business_days import ist_day, ist_time, quarter_hour, seconds_between
-from reckonry.functions.expressions import literal, named, total
+from reckonry.functions.expressions import between, literal, named, total
 from reckonry.functions.parsing import folder_date, folder_value, has_form
 from reckonry.operators.events import first_copies, with_readability
 from reckonry.operators.groups import first_per_key, stacked, with_first_of_shared
 from reckonry.sources.topics import UNITS
+from reckonry.storage.scratch import broadcast_if_small, materialize
 
 LOAD_DEADLINE = timedelta(minutes=30)
 ALLOWED_LATENESS_SECONDS = 3600
@@ -34,20 +36,26 @@ def _latest_listings(listing: DataFrame) -> DataFrame:
     return first_per_key(listing, ["path"], "landed_at DESC")
 
 
-def file_ledger(listing: DataFrame, tables: Sequence[DataFrame], now: datetime) -> DataFrame:
-    """Each landed file as a DUPLICATE by checksum, LOADED into a table, OVERDUE or PENDING."""
-    files = with_first_of_shared(_latest_listings(listing), ["checksum"], ["landed_at", "path"])
-    loaded = stacked(*(rows.selectExpr("_file_name AS path") for rows in tables))
-    return files.join(loaded.groupBy("path").count(), "path", "left").selectExpr(
+def rows_per_file(*tables: DataFrame) -> DataFrame:
+    """The ``loaded_rows`` of each ``path`` that the raw tables hold rows of."""
+    paths = stacked(*(rows.selectExpr("_file_name AS path") for rows in tables))
+    return paths.groupBy("path").agg(*named(loaded_rows="count(*)"))
+
+
+def file_ledger(listing: DataFrame, loaded: DataFrame, now: datetime) -> DataFrame:
+    """Each landed file against `rows_per_file`: a DUPLICATE, LOADED, OVERDUE or PENDING."""
+    latest = materialize(_latest_listings(listing).drop("header_line"))
+    files = with_first_of_shared(latest, ["checksum"], ["landed_at", "path"])
+    return files.join(loaded, "path", "left").selectExpr(
         "path",
         "file_kind",
         "source_name",
         "checksum",
         "landed_at",
-        "coalesce(count, 0) AS loaded_rows",
+        "coalesce(loaded_rows, 0) AS loaded_rows",
         "nullif(first_path, path) AS duplicate_of",
         f"""CASE WHEN first_path != path THEN 'DUPLICATE'
-                 WHEN count > 0 THEN 'LOADED'
+                 WHEN loaded_rows > 0 THEN 'LOADED'
                  WHEN landed_at < {literal(now - LOAD_DEADLINE)} THEN 'OVERDUE'
                  ELSE 'PENDING' END AS status""",
     )
@@ -86,6 +94,27 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return _gaps_between(offsets, by_block).union(_gaps_between(blocks, _BROKER_PARTITION))
 
 
+def offset_gaps_during(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The ``resumed_at`` of the `offset_gaps` in a period, without shuffling any other's offsets.
+
+    A gap ends at an offset exactly if the one below is absent and some lower one is present. So
+    beside the period's own range, only the offset below it and the lowest of all are needed.
+    """
+    in_period = f"FILTER (WHERE {between('kafka_ts', start, end)})"
+    ranges = messages.groupBy(*_BROKER_PARTITION).agg(
+        *named(
+            lowest_ever="min(kafka_offset)",
+            first_needed=f"min(kafka_offset) {in_period} - 1",
+            last_needed=f"max(kafka_offset) {in_period}",
+        )
+    )
+    needed = messages.join(broadcast_if_small(ranges), _BROKER_PARTITION).where(
+        "kafka_offset = lowest_ever OR kafka_offset BETWEEN first_needed AND last_needed"
+    )
+    gaps = offset_gaps(needed).where(between("resumed_at", start, end))
+    return gaps.select(*_BROKER_PARTITION, "resumed_at")
+
+
 def _by_arrival_hour(messages: DataFrame, *measures: str) -> DataFrame:
     return messages.selectExpr(
         "business_unit",
@@ -218,9 +247,10 @@ def batch_ends(messages: DataFrame, batches: int) -> list[datetime]:
     return [*ends[:-1], newest] if newest else [datetime(1970, 1, 1)] * batches
 
 
+def loaded_between(messages: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    return messages.where(f"_loaded_at > {literal(after)} AND _loaded_at <= {literal(until)}")
+
+
 def in_batches(messages: DataFrame, ends: Sequence[datetime]) -> list[DataFrame]:
     """The messages of each batch between `batch_ends`, oldest first."""
-    return [
-        messages.where(f"_loaded_at > {literal(start)} AND _loaded_at <= {literal(end)}")
-        for start, end in zip([datetime.min, *ends], ends)
-    ]
+    return [loaded_between(messages, *span) for span in pairwise([datetime.min, *ends])]

@@ -3,12 +3,13 @@
 Analysts wait for the internal gate alone. Finance also waits for every expected partner.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import DAY, ist_moment, ist_time
 from reckonry.functions.expressions import between, literal, named, one_of, total
+from reckonry.functions.parsing import folder_date
 from reckonry.operators import delivery, gateway
 from reckonry.operators.groups import stacked
 from reckonry.sources.topics import UNITS
@@ -30,13 +31,16 @@ def internal_gate(
     A day's window runs on past midnight by the allowed lateness, so its last hour is also the
     next day's first.
     """
-    around = between("kafka_ts", ist_moment(first_day), ist_moment(last_day + 2 * DAY))
+    start = ist_moment(first_day)
+    end = ist_moment(last_day + DAY) + timedelta(seconds=delivery.ALLOWED_LATENESS_SECONDS)
+    arrived = messages.where(between("kafka_ts", start, end))
+    landed = listing.where(between(folder_date("path", "ingest_date"), first_day, last_day + DAY))
     beating = f"last_beat_at >= probed_at - INTERVAL {STALE_BEAT_SECONDS} SECONDS"
     findings = stacked(
-        delivery.offset_gaps(messages).selectExpr(
+        delivery.offset_gaps_during(messages, start, end).selectExpr(
             "business_unit", f"{ist_time('resumed_at')} AS clock", "1 AS offset_gaps"
         ),
-        delivery.load_counts(listing, messages.where(around)).selectExpr(
+        delivery.load_counts(landed, arrived).selectExpr(
             "business_unit",
             "CAST(ingest_date AS TIMESTAMP_NTZ) + make_dt_interval(0, ingest_hour) AS clock",
             "int(NOT is_match) AS mismatched_hours",

@@ -37,8 +37,9 @@ def _sightings(lines: DataFrame, files: DataFrame, roster: DataFrame) -> DataFra
     """
     next_file = "lead(snapshot_date) OVER (PARTITION BY vendor ORDER BY snapshot_date)"
     files = with_business_unit(files.selectExpr(*SENDING, f"{next_file} AS next_file_date"), roster)
-    keyed = lines_of(lines, files).where("vendor_ref IS NOT NULL AND line_type IS NOT NULL")
-    if crowded := crowded_keys(keyed, ["vendor_ref"]):
+    lines = lines.where("vendor_txn_id IS NOT NULL AND line_type IS NOT NULL")
+    keyed = lines_of(lines, files)
+    if crowded := crowded_keys(lines.selectExpr("vendor_txn_id AS vendor_ref"), ["vendor_ref"]):
         firsts = first_per_key(keyed.where(crowded), [IDENTITY, "snapshot_date"], _FILE_ORDER)
         keyed = keyed.where(f"NOT {crowded}").union(firsts)
     return keyed.selectExpr(*_DETAILS, "snapshot_date", "next_file_date", "file_name", "file_row")
@@ -86,6 +87,7 @@ def continue_history(
     history already holds from that day on is ignored, so a day can be merged again.
     """
     files = files.where(f"is_approved AND snapshot_date >= {literal(since)}")
+    lines = lines.where(f"snapshot_date >= '{since}'")
     first_files = files.groupBy("vendor").agg(*named(next_file_date="min(snapshot_date)"))
     carried = (
         valid_on(history, since - DAY)

@@ -85,7 +85,7 @@ def partner_snapshot_as_of(
     raw = RawTables.in_folder(spark, data_dir)
     lines = raw["partner_lines"].where(f"snapshot_date <= '{run_date}'")
     files = partner_files.snapshot_approval(lines, raw["partner_controls"])
-    history = partner_history.record_history(spread(lines), files, raw["partner_roster"])
+    history = partner_history.record_history(lines, files, raw["partner_roster"])
     return partner_history.valid_on(history, run_date)
 
 
