@@ -68,9 +68,10 @@ def _new_messages(
         name = f"{unit}_events"
         table = lake[name]
         rows = table.read(lambda day: day >= business_day(since)) if table.exists else raw[name]
-        return spread(delivery.loaded_between(rows, since, until))
+        return materialize(spread(delivery.loaded_between(rows, since, until)))
 
-    return of_units({unit: of_unit(unit) for unit in UNITS})
+    batches = side_by_side(lake.spark, *(partial(of_unit, unit) for unit in UNITS))
+    return of_units(dict(zip(UNITS, batches)))
 
 
 def _freshness(batch: DataFrame, known: DataFrame | None, until: datetime) -> DataFrame:

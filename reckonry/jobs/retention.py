@@ -98,6 +98,5 @@ def prune(lake: Lake, run_date: date | str) -> DataFrame:
 
 
 def compact(lake: Lake) -> None:
-    """Merge the small files that frequent appends leave in the finished dates of any table."""
-    tables = [lake[name] for name, layout in LAYOUTS.items() if layout.partitioned]
-    side_by_side(lake.spark, *(table.compact for table in tables))
+    """Merge the small files that frequent writes leave behind in any table."""
+    side_by_side(lake.spark, *(lake[name].compact for name in LAYOUTS))

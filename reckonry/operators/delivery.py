@@ -21,7 +21,7 @@ FRESHNESS_WARN_SECONDS = 1800
 FRESHNESS_ERROR_SECONDS = 3600
 
 _OFFSETS_PER_BLOCK = 65_536
-_QUANTILE_ACCURACY = 20_000
+_QUANTILE_ACCURACY = 10_000
 _BROKER_PARTITION = ["business_unit", "topic", "kafka_partition"]
 _UNIT_HOUR = ["business_unit", "ingest_date", "ingest_hour"]
 

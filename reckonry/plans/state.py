@@ -135,6 +135,7 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     raw = RawTables.in_folder(spark, data_dir)
     messages = raw.events(*MONEY_UNITS)
     rebuilt, kept = lake or Lake.temporary(spark), Lake.temporary(spark)
+    first, second, third = delivery.in_batches(messages, delivery.batch_ends(raw.envelopes(), 3))
 
     def take_in(batch: DataFrame) -> None:
         side_by_side(
@@ -145,7 +146,6 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, lake: Lake | None = Non
         )
 
     def keep_through_a_stop() -> None:
-        first, second, third = delivery.in_batches(messages, delivery.batch_ends(messages, 3))
         take_in(first)
         # This run gets no further than the history, which is then ahead of every other table.
         cleaning.append_history(kept, second)

@@ -112,12 +112,17 @@ def partner_snapshot_dates(spark: SparkSession, folder: str) -> list[date]:
 def read_partner_lines(
     spark: SparkSession, folder: str, day: date, formats: Mapping[str, VendorFormat] | None = None
 ) -> DataFrame:
-    """All sendings of all vendors for a day, as text. ``formats`` lists the non-standard ones."""
+    """All sendings of all vendors for a day, as text. ``formats`` lists the non-standard ones.
+
+    A damaged archive gives only the rows before the damage. Its sending then misses its trailer
+    and is held, instead of failing the read for every other vendor.
+    """
     formats = formats or {}
 
     def lines(vendors: str, layout: VendorFormat) -> DataFrame:
         paths = Folder(spark, folder).matches(f"data/snapshot_date={day}/vendor={vendors}")
-        return _read_csv(spark, paths, layout.columns, sep=layout.delimiter).selectExpr(
+        options = {"sep": layout.delimiter, "ignoreCorruptFiles": "true"}
+        return _read_csv(spark, paths, layout.columns, **options).selectExpr(
             f"{_in_path('vendor')} AS vendor",
             f"'{day}' AS snapshot_date",
             *(f"string({layout.mapping.get(c, c)}) AS {c}" for c in schemas.PARTNER_FILE_COLUMNS),

@@ -6,6 +6,7 @@ the previous version in place. Pieces that a change does not touch are not rewri
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -15,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.errors import ConcurrentWrite, ReckonryError
-from reckonry.functions.expressions import one_of
+from reckonry.functions.expressions import named, one_of
 from reckonry.operators.groups import first_per_key, not_among, stacked
 from reckonry.sources.schemas import column_types, ddl, require_columns
 from reckonry.storage.folders import Folder
@@ -26,7 +27,8 @@ DateTest = Callable[[date | None], bool]
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _FEW_DATES = 2
-_PIECE = "regexp_extract(_metadata.file_path, '.*/(_write=[^/]+/[^/]+)', 1) AS _piece"
+_SMALL_FILE = 32 * 1024 * 1024
+_PIECE = re.compile("_write=[^/]+/[^/]+")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,11 @@ def _date_of(piece: str) -> date | None:
     return None if value == _NO_DATE else date.fromisoformat(value)
 
 
+def _pieces_of(rows: DataFrame) -> set[str]:
+    """The pieces that rows with a ``file_path`` were read from."""
+    return {_PIECE.findall(path)[-1] for (path,) in rows.select("file_path").distinct().collect()}
+
+
 class Table:
     """A stored table. Writers may pass ``notes``, such as a watermark, to commit with the rows."""
 
@@ -90,19 +97,18 @@ class Table:
         if not stored.number:
             raise ReckonryError(f"{self.path} has not been written yet")
         pieces = [piece for piece in stored.pieces if not dates or dates(_date_of(piece))]
-        return self._scan(stored, pieces).drop("_piece")
+        return self._scan(stored, pieces)
 
     def rows_per_date(self) -> DataFrame:
         """The ``count`` of each ``day`` of a partitioned table, from the file footers alone."""
         stored = self._load()
-        dated = self._scan(stored, [piece for piece in stored.pieces if _date_of(piece)])
-        counts = dated.groupBy("_piece").count()
-        return counts.selectExpr("date(substring_index(_piece, '=', -1)) AS day", "count")
+        files = self._files(stored, [piece for piece in stored.pieces if _date_of(piece)])
+        return files.groupBy(*named(day=self.layout.date_column)).count()
 
     def written_since(self, version: int) -> DataFrame:
         """The rows written since an earlier version: all new ones, and any that were compacted."""
         stored, before = self._load(), set(self._load(version).pieces)
-        return self._scan(stored, [p for p in stored.pieces if p not in before]).drop("_piece")
+        return self._scan(stored, [p for p in stored.pieces if p not in before])
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
         stored = self._load_for(rows)
@@ -130,7 +136,7 @@ class Table:
             replaced = [piece for piece in replaced if _date_of(piece) in dates]
         elif replaced:
             others = f"{one_of(self.layout.date_column, sorted(dates))} IS NOT TRUE"
-            rows = self._scan(stored, replaced).where(others).drop("_piece").unionByName(rows)
+            rows = self._scan(stored, replaced).where(others).unionByName(rows)
         self._write(stored, rows, replaced, notes, many_dates=len(dates) > _FEW_DATES)
 
     def drop_dates(self, dates: Collection[date]) -> None:
@@ -166,11 +172,22 @@ class Table:
         self._write(stored, bystanders.unionByName(rows), pieces, notes)
 
     def compact(self) -> None:
-        """Merge the many small appends of each date but the newest, which is still growing."""
+        """Merge what many small writes left: a date's scattered folders, or else small files.
+
+        The newest date is still growing, and is left alone.
+        """
         stored = self._load()
-        appends = Counter(map(_date_of, stored.pieces))
-        if scattered := {day for day in self.dates[:-1] if appends[day] > 1}:
-            self.replace_dates(self.read(scattered.__contains__, stored.number), scattered)
+        if self.layout.partitioned:
+            writes = Counter(map(_date_of, stored.pieces))
+            scattered = {day for day in self.dates[:-1] if writes[day] > 1}
+            pieces = [piece for piece in stored.pieces if _date_of(piece) in scattered]
+        elif stored.pieces:
+            large = self._files(stored, stored.pieces).where(f"_metadata.file_size > {_SMALL_FILE}")
+            pieces = sorted(set(stored.pieces) - _pieces_of(large.select("_metadata.file_path")))
+        else:
+            return
+        if len(pieces) > 1:
+            self._write(stored, self._scan(stored, pieces), pieces, many_dates=True)
 
     def unused_paths(self, versions_kept: int = 10) -> list[str]:
         """What only older versions and stopped runs refer to, for the storage owner to expire."""
@@ -193,19 +210,22 @@ class Table:
             require_columns(self.path, rows.schema, stored.columns)
         return stored
 
-    def _scan(self, stored: _Version, pieces: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(stored.columns))
+    def _files(self, stored: _Version, pieces: list[str]) -> DataFrame:
+        derived = {self.layout.date_column: "date"} if self.layout.derived_from else {}
+        reader = self.spark.read.schema(ddl(stored.columns | derived))
         if pieces:
             reader = reader.option("basePath", f"{self.path}/data")
-        files = reader.parquet(*(f"{self.path}/data/{piece}" for piece in pieces))
-        return files.selectExpr(*stored.columns, _PIECE)
+        return reader.parquet(*(f"{self.path}/data/{piece}" for piece in pieces))
+
+    def _scan(self, stored: _Version, pieces: list[str]) -> DataFrame:
+        return self._files(stored, pieces).selectExpr(*stored.columns)
 
     def _split(self, stored: _Version, keys: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
         """The pieces that hold any of the keys, their rows with such a key, and their others."""
         on = keys.columns
-        hit = self._scan(stored, stored.pieces).join(keys, on, "left_semi")
-        pieces = [piece for (piece,) in hit.select("_piece").distinct().collect()]
-        rows = self._scan(stored, pieces).drop("_piece")
+        located = self._files(stored, stored.pieces).selectExpr(*on, "_metadata.file_path")
+        pieces = sorted(_pieces_of(located.join(keys, on, "left_semi")))
+        rows = self._scan(stored, pieces)
         return pieces, rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
 
     def _write(

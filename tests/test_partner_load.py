@@ -62,6 +62,17 @@ def test_a_file_sent_again_changes_only_what_differs(lake, tmp_path, load):
     assert lake["partner_record_history"].version == version
 
 
+def test_a_broken_archive_holds_only_its_own_vendor(lake, tmp_path, load):
+    for vendor in ("V1", "V2"):
+        land_partner_file(tmp_path, vendor, "2025-06-01", BOOK)
+    # The upload that broke off is made up for the test.
+    (archive,) = tmp_path.glob("data/*/vendor=V1/*/*.gz")
+    archive.write_bytes(archive.read_bytes()[:-30])
+    load("2025-06-01")
+    assert values(lake["partner_files"].read().where("is_approved"), "vendor") == ["V2"]
+    assert values(lake["partner_record_history"].read(), "vendor") == ["V2"] * len(BOOK)
+
+
 def test_a_night_needs_a_run_date(load):
     with pytest.raises(ValueError):
         load(None)

@@ -102,5 +102,14 @@ def test_compaction_keeps_the_rows_and_releases_but_never_removes_files(by_date,
     assert len(released) == 4 and all(path.exists() for path in released)
 
 
+def test_compaction_packs_the_small_files_of_a_keyed_table(spark, tmp_path):
+    keyed = Table(spark, str(tmp_path), Layout(("id",)))
+    keyed.append(spark.range(40, numPartitions=20), {"position": 7})
+    keyed.append(spark.range(0))
+    keyed.compact()
+    assert len(keyed.read().inputFiles()) <= 3
+    assert (values(keyed.read(), "id"), keyed.notes) == (list(range(40)), {"position": 7})
+
+
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
