@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from reckonry import __version__, plans
+from reckonry.errors import ReckonryError
 from reckonry.functions.expressions import literal
 from reckonry.jobs import (
     cleaning,
@@ -25,8 +26,18 @@ from reckonry.jobs import (
 from reckonry.operators.movements import MONEY_UNITS
 from reckonry.session import build_session
 from reckonry.sources.raw import RawTables
+from reckonry.sources.topics import UNITS
 from reckonry.storage.lake import Lake
-
+from reckonry.streaming import tables
+from reckonry.streaming.runtime import event_stream, wait_for
+
+STREAMS = {
+    "distinct-events": tables.keep_distinct_events,
+    "latest-state": tables.keep_latest_state,
+    "loans": tables.keep_loans,
+    "hourly-counts": tables.keep_hourly_counts,
+    "money-totals": tables.keep_money_totals,
+}
 # A command's options are its parameters. Those without a default are required.
 OPTIONS = {
     "lake": "root folder of the tables that the jobs keep",
@@ -38,6 +49,8 @@ OPTIONS = {
     "duplicate_window_days": "look only so far back for earlier copies of an event",
     "code_version": "what the run manifest records as the code version",
     "into": "root folder for the rebuilt tables",
+    "keep": "what to keep up to date",
+    "every": "an interval such as '5 minutes'; without it the stream ends once it has caught up",
     "name": "the report; the README lists them",
     "out": "new folder for the result as Parquet; without it the first rows are shown",
 }
@@ -117,12 +130,18 @@ def prune(lake: Lake, run_date: date) -> None:
 
 
 def rebuild(lake: Lake, raw: RawTables, into: str) -> None:
-    """Rebuild the cleaned tables elsewhere, and fail unless the kept ones equal them."""
+    """Rebuild the cleaned tables from all raw events, and fail unless the kept ones are equal."""
     rebuilt = Lake(lake.spark, into)
     recovery.rebuild(rebuilt, raw.events(*MONEY_UNITS))
     recovery.prove_equal(rebuilt, lake).show(truncate=False)
 
 
+def stream(lake: Lake, keep: str, landing: str, every: str | None = None) -> None:
+    """Keep a table up to date from the event files that appear in a folder per unit."""
+    folders = {unit: f"{landing}/{unit}" for unit in UNITS}
+    wait_for(STREAMS[keep](lake, event_stream(lake.spark, folders), every))
+
+
 def report(
     spark: SparkSession,
     name: str,
@@ -131,7 +150,10 @@ def report(
     out: str | None = None,
 ) -> None:
     """Run one report straight from the raw tables."""
-    rows = plans.find(name)(spark, raw, **({"run_date": run_date} if run_date else {}))
+    plan = plans.find(name)
+    if run_date and "run_date" not in inspect.signature(plan).parameters:
+        raise ReckonryError(f"{name} does not depend on a run date")
+    rows = plan(spark, raw, run_date=run_date) if run_date else plan(spark, raw)
     if out:
         rows.write.parquet(out)
     else:
@@ -152,6 +174,7 @@ COMMANDS = (
     check_tables,
     prune,
     rebuild,
+    stream,
     report,
 )
 
@@ -167,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
                 options.add_argument(
                     "--" + name.replace("_", "-"),
                     type=_PARSERS.get(name, str),
+                    choices=STREAMS if name == "keep" else None,
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                     help=OPTIONS[name],

@@ -12,7 +12,7 @@ from reckonry.functions.business_days import DAY, ist_moment, require_date, trai
 from reckonry.functions.expressions import literal, one_of
 from reckonry.jobs import cleaning, monitoring, partners
 from reckonry.operators import finance, gateway, matching, movements, partner_files, partner_history
-from reckonry.operators.groups import distinct_dates
+from reckonry.operators.groups import distinct_dates, stacked
 from reckonry.session import side_by_side
 from reckonry.sources.raw import RawTables, spread
 from reckonry.storage.lake import Lake
@@ -73,6 +73,20 @@ def settlements(raw: RawTables) -> DataFrame:
     return gateway.settlements(gateway.page_entries(spread(raw["gateway_pages"])))
 
 
+def all_items(raw: RawTables) -> DataFrame:
+    """The `Books.items` alone, for a run over all dates, which needs no history of changes."""
+    lines = raw["partner_lines"]
+    files = partner_files.snapshot_approval(lines, raw["partner_controls"])
+    ours, filed, settled = side_by_side(
+        raw.spark,
+        lambda: materialize(_movements(raw)),
+        lambda: materialize(partner_history.newest_records(lines, files)),
+        lambda: materialize(settlements(raw)),
+    )
+    filed = partner_files.with_business_unit(filed, raw["partner_roster"])
+    return matching.both_sides(ours, stacked(filed, settled))
+
+
 def prove_balance(books: Books, items: DataFrame, dates: Iterable[date]) -> DataFrame:
     """The items' totals against the books' own. Raises `CheckFailed` where they differ."""
     sources = books.items.where(one_of("business_date", dates))

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import DAY
-from reckonry.functions.expressions import literal, named, total
-from reckonry.operators.groups import crowded_keys, first_per_key, stacked
+from reckonry.functions.expressions import literal, named, one_of, total
+from reckonry.operators.groups import crowded_keys, distinct_dates, first_per_key, stacked
 from reckonry.operators.partner_files import (
     CONTENT,
     FILE,
@@ -21,7 +21,7 @@ from reckonry.operators.partner_files import (
     lines_of,
     with_business_unit,
 )
-from reckonry.storage.scratch import broadcast_if_small
+from reckonry.storage.scratch import broadcast_if_small, materialize
 
 _FILE_ORDER = "file_name, file_row"
 _DETAILS = """business_unit vendor business_date line_type payment_ref vendor_ref customer_id
@@ -111,11 +111,12 @@ def last_approved(files: DataFrame) -> DataFrame:
 
 
 def newest_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """What the open versions say, straight from the `last_approved` files and without a diff."""
-    keyed = lines_of(lines, last_approved(files).select(*SENDING)).selectExpr("*", *HASHES)
-    return first_per_key(
-        keyed.where(f"{IDENTITY} IS NOT NULL"), ["partner_line_id"], "file_name, file_row"
-    ).selectExpr("partner_line_id", "vendor", *RECORD_FIELDS)
+    """What the open versions say, without a diff: only the `last_approved` files are read."""
+    newest = materialize(last_approved(files).select(*SENDING))
+    lines = lines.where(one_of("snapshot_date", map(str, distinct_dates(newest, "snapshot_date"))))
+    keyed = lines_of(lines, newest).where(f"{IDENTITY} IS NOT NULL").selectExpr("*", *HASHES)
+    records = first_per_key(keyed, ["partner_line_id"], _FILE_ORDER)
+    return records.selectExpr("partner_line_id", "vendor", *RECORD_FIELDS)
 
 
 def current_records(history: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ def _items(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     return matching.reconcile(books.items, books.covered_dates(run_date), run_date)
 
 
+def _items_ever(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    return matching.reconcile_all(jobs.all_items(RawTables.in_folder(spark, data_dir)), run_date)
+
+
 def _in_scope(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     books = _books(spark, data_dir)
     return matching.near(books.items, books.covered_dates(run_date))
@@ -101,7 +105,7 @@ def reconciliation_full_history(
 ) -> DataFrame:
     """A first load or audit: every business date ever seen, reconciled in one run."""
     table = (lake or Lake.temporary(spark))["reconciliation_items"]
-    table.overwrite(matching.reconcile_all(_books(spark, data_dir).items, run_date))
+    table.overwrite(_items_ever(spark, data_dir, run_date))
     return table.read()
 
 
@@ -144,7 +148,7 @@ def month_close_readiness(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Which months are free of breaks and can close, and which days block the others."""
-    return finance.month_readiness(matching.reconcile_all(_books(spark, data_dir).items, run_date))
+    return finance.month_readiness(_items_ever(spark, data_dir, run_date))
 
 
 def month_end_close(

@@ -3,6 +3,7 @@
 import pytest
 
 from reckonry.cli import main
+from reckonry.sources.topics import UNITS
 from tests import builders
 from tests.builders import event, installment, line, loan_state, values
 
@@ -51,6 +52,13 @@ def test_a_report_can_be_written_for_any_run_date(spark, awkward_dir, tmp_path):
     assert set(values(spark.read.parquet(out), "measured_on")) == {builders.day("2025-05-31")}
 
 
+def test_a_stream_catches_up_on_all_units_and_ends(lake, tmp_path):
+    for unit in UNITS:
+        builders.write_table(tmp_path / "in" / unit / "1.parquet", f"{unit}_events", [event("E1")])
+    main(["stream", "--keep", "latest-state", "--landing", f"{tmp_path}/in", "--lake", lake.root])
+    assert values(lake["latest_state"].read(), "business_unit") == sorted(UNITS)
+
+
 def test_a_daily_command_does_not_start_without_a_run_date(capsys):
     with pytest.raises(SystemExit):
         main(["build-finance", "--lake", "somewhere", "--raw", "elsewhere"])

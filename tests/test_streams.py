@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +55,19 @@ def test_a_stream_that_died_ends_like_its_batch_twin(spark, lake, tmp_path, awkw
     assert_same_rows(lake[table].read(), twin(everything))
 
 
+def test_the_latest_state_is_the_same_in_any_order_of_arrival(spark, lake, tmp_path, awkward_dir):
+    rows = pq.read_table(f"{awkward_dir}/lending_events.parquet").to_pylist()
+    rows += rows[::5]
+    Random(7).shuffle(rows)
+    for n in range(3):
+        write_table(tmp_path / "inbox" / f"{n}.parquet", "lending_events", rows[n::3])
+    stream = event_stream(spark, {"lending": str(tmp_path / "inbox")}, maxFilesPerTrigger="1")
+    wait_for(tables.keep_latest_state(lake, stream))
+    everything = RawTables.in_folder(spark, awkward_dir).events("lending")
+    assert lake["latest_state"].version == 3
+    assert_same_rows(lake["latest_state"].read(), entities.latest_statuses(everything))
+
+
 def test_landed_messages_go_by_arrival_and_feed_the_raw_load(spark, lake, tmp_path):
     def deliver(name: str, *rows: dict) -> None:
         write_table(tmp_path / "inbox" / name, "lending_events", list(rows))
