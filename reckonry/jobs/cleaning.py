@@ -78,7 +78,6 @@ def update_loans(lake: Lake, messages: DataFrame, window_days: int | None = None
     """History first, then state from history, so that a stop in between loses nothing."""
     append_history(lake, messages, window_days)
     apply_history(lake)
-    replace_installments(lake, messages)
 
 
 def apply_change_log(lake: Lake, changes: DataFrame) -> None:

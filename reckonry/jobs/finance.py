@@ -13,7 +13,7 @@ from reckonry.functions.expressions import literal, one_of
 from reckonry.jobs import cleaning, monitoring, partners
 from reckonry.operators import finance, gateway, matching, movements, partner_files, partner_history
 from reckonry.operators.groups import distinct_dates, stacked
-from reckonry.session import side_by_side
+from reckonry.session import one_ahead, side_by_side
 from reckonry.sources.raw import RawTables, spread
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import materialize
@@ -164,15 +164,12 @@ def replay_nights(lake: Lake, raw: RawTables, nights: Iterable[date]) -> None:
     days = sorted(day for day in nights if str(day) > finished)
     if not days:
         return
-    reconciled = _nights_as_they_were(raw, days)
-    night = next(reconciled)
-    while night:
-        _, night = side_by_side(
-            lake.spark, partial(_publish_items, lake, night), partial(next, reconciled, None)
-        )
+    books = one_ahead(lake.spark, _books_as_they_were(raw, days))
+    for night in one_ahead(lake.spark, map(Night.reconciled, books, days)):
+        _publish_items(lake, night)
 
 
-def _nights_as_they_were(raw: RawTables, days: list[date]) -> Iterator[Night]:
+def _books_as_they_were(raw: RawTables, days: list[date]) -> Iterator[Books]:
     ours, work, merged = materialize(_movements(raw)), Lake.temporary(raw.spark), None
     for day in days:
         cutoff = ist_moment(day + DAY, NIGHTLY_CUTOFF_IST)
@@ -183,7 +180,7 @@ def _nights_as_they_were(raw: RawTables, days: list[date]) -> Iterator[Night]:
             partial(materialize, settlements(arrived)),
         )
         known = ours.where(f"loaded_at < {literal(cutoff)}")
-        yield Night.reconciled(Books(known, work["partner_record_history"].read(), settled), day)
+        yield Books(known, work["partner_record_history"].read(), settled)
 
 
 def _catch_up_history(work: Lake, raw: RawTables, merged: DataFrame | None) -> DataFrame:

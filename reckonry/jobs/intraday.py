@@ -50,7 +50,11 @@ def run_cycle(
         partial(cleaning.merge_movements, lake, batch, duplicate_window_days),
         *(partial(cleaning.upsert_state, lake, entity, batch) for entity in others),
     )
-    _refresh_customers(lake, _touched_customers(lake, batch, position))
+    side_by_side(
+        lake.spark,
+        partial(cleaning.replace_installments, lake, batch),
+        lambda: _refresh_customers(lake, _touched_customers(lake, batch, position)),
+    )
 
     versions = {entity.table: lake[entity.table].version for entity in _ACCOUNTS}
     freshness.overwrite(report, {"until": until.isoformat(), **versions})
@@ -109,14 +113,14 @@ def _refresh_customers(lake: Lake, touched: DataFrame) -> None:
 
 
 def export_changed_profiles(lake: Lake, profiles: DataFrame) -> DataFrame:
-    """Write the profiles that differ from their last push as JSON files, and return them.
+    """Write the stored profiles that differ from their last push as JSON files; return them.
 
     The push is recorded only once the files are complete. A run that stops in between exports
     the same profiles again, which a keyed store takes without harm.
     """
     pushed = lake["pushed_profiles"]
     if pushed.exists:
-        ids = broadcast_if_small(profiles.select("customer_id"))
+        ids = broadcast_if_small(profiles.select("customer_id"), is_stored=True)
         last_push = pushed.read().join(ids, "customer_id", "left_semi")
     else:
         last_push = profiles.where("false")

@@ -135,7 +135,8 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     raw = RawTables.in_folder(spark, data_dir)
     messages = raw.events(*MONEY_UNITS)
     rebuilt, kept = lake or Lake.temporary(spark), Lake.temporary(spark)
-    first, second, third = delivery.in_batches(messages, delivery.batch_ends(raw.envelopes(), 3))
+    batches = delivery.in_batches(messages, delivery.batch_ends(raw.envelopes(), 3))
+    first, second, third = side_by_side(spark, *(partial(materialize, rows) for rows in batches))
 
     def take_in(batch: DataFrame) -> None:
         side_by_side(
@@ -144,6 +145,7 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, lake: Lake | None = Non
             partial(cleaning.upsert_state, kept, APPLICATION, batch),
             partial(cleaning.merge_movements, kept, batch),
         )
+        cleaning.replace_installments(kept, batch)
 
     def keep_through_a_stop() -> None:
         take_in(first)

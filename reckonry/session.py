@@ -1,6 +1,6 @@
 """Starting a Spark session, and keeping it busy with independent steps."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -50,3 +50,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def one_ahead(spark: SparkSession, steps: Iterator[Any]) -> Iterator[Any]:
+    """An iterator's results in order, each worked out while the caller uses the one before."""
+    advance = inheritable_thread_target(spark)(lambda: next(steps, None))
+    with ThreadPoolExecutor(1) as pool:
+        coming = pool.submit(advance)
+        while (result := coming.result()) is not None:
+            coming = pool.submit(advance)
+            yield result

@@ -57,8 +57,7 @@ def keep_loans(lake: Lake, messages: DataFrame, every: str | None = None) -> Str
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        cleaning.append_history(lake, batch)
-        cleaning.apply_history(lake)
+        cleaning.update_loans(lake, batch)
 
     return each_batch(messages, lake, "loans", every, store)
 

@@ -55,8 +55,12 @@ def test_only_a_bounded_window_lets_a_very_late_copy_through(lake, messages, win
 
 def test_a_schedule_that_shrinks_to_nothing_leaves_no_installments(lake, messages):
     two = loan_state(installment("2025-02-15"), installment("2025-03-15", number=2))
-    cleaning.update_loans(lake, messages(event("L1", state=two), event("L2", state=two)))
-    cleaning.update_loans(lake, messages(event("L1", 2, "2025-06-02 10:00", state=loan_state())))
+    for batch in (
+        messages(event("L1", state=two), event("L2", state=two)),
+        messages(event("L1", 2, "2025-06-02 10:00", state=loan_state())),
+    ):
+        cleaning.update_loans(lake, batch)
+        cleaning.replace_installments(lake, batch)
     assert values(lake["loan_installments"].read(), "loan_id") == ["L2", "L2"]
 
 
