@@ -199,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session or else in a new one."""
     options = vars(_parser().parse_args(arguments))
     command: Callable[..., None] = options.pop("command")
     spark = SparkSession.getActiveSession() or build_session(f"reckonry {command.__name__}")

@@ -44,6 +44,7 @@ def merge_movements(lake: Lake, messages: DataFrame, window_days: int | None = N
 
 
 def stored_movements(lake: Lake) -> DataFrame:
+    """The money movements that `merge_movements` has taken in so far."""
     return movements.moving_money(lake["money_events"].read())
 
 

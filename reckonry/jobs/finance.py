@@ -64,12 +64,14 @@ def _movements(raw: RawTables) -> DataFrame:
 
 
 def record_history(raw: RawTables) -> DataFrame:
+    """All versions of all partner records, worked out from the raw lines and trailers."""
     lines = raw["partner_lines"]
     files = partner_files.snapshot_approval(lines, raw["partner_controls"])
     return partner_history.record_history(lines, files, raw["partner_roster"])
 
 
 def settlements(raw: RawTables) -> DataFrame:
+    """The newest copy of every gateway settlement, worked out from the raw pages."""
     return gateway.settlements(gateway.page_entries(spread(raw["gateway_pages"])))
 
 

@@ -66,6 +66,7 @@ def tonights_snapshot(lake: Lake, loans: DataFrame, day: date) -> DataFrame:
 
 
 def publish_snapshot(lake: Lake, snapshot: DataFrame, day: date) -> None:
+    """Replace exactly one day of the stored snapshot, and note that it was built."""
     lake["loan_daily"].replace_dates(snapshot, [day], {str(day): "built"})
 
 

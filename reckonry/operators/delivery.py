@@ -248,6 +248,7 @@ def batch_ends(messages: DataFrame, batches: int) -> list[datetime]:
 
 
 def loaded_between(messages: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """The messages loaded after one moment, up to and including another."""
     return messages.where(f"_loaded_at > {literal(after)} AND _loaded_at <= {literal(until)}")
 
 

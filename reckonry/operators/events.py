@@ -46,10 +46,12 @@ def with_readability(messages: DataFrame) -> DataFrame:
 
 
 def readable(messages: DataFrame) -> DataFrame:
+    """The messages whose payload is one well-formed JSON object, unchanged."""
     return with_readability(messages).where("is_readable").drop("is_readable")
 
 
 def unreadable(messages: DataFrame) -> DataFrame:
+    """All the messages that `readable` leaves out."""
     return with_readability(messages).where("NOT is_readable").drop("is_readable")
 
 

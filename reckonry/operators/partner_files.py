@@ -59,6 +59,7 @@ _STAGED_COLUMNS = """file_name file_row file_loaded_at partner_line_id vendor bu
 
 
 def with_business_unit(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """Add each vendor's ``business_unit``; null for a vendor that is not on the roster."""
     return rows.join(roster.select("vendor", "business_unit"), "vendor", "left")
 
 

@@ -14,6 +14,7 @@ MASKING_SECRET_SETTING = "spark.reckonry.maskingSecret"
 
 
 def all_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money movements of all units, without storing them."""
     raw = RawTables.in_folder(spark, data_dir)
     return movements.money_movements(raw.events(*movements.MONEY_UNITS))
 

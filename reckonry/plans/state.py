@@ -17,6 +17,7 @@ from reckonry.storage.scratch import materialize
 
 
 def lending_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lending unit's raw messages, which most reports start from."""
     return RawTables.in_folder(spark, data_dir).events("lending")
 
 

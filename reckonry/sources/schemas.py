@@ -97,6 +97,7 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 
 def column_types(schema: StructType) -> dict[str, str]:
+    """A schema in the form in which columns are declared here."""
     return {field.name: field.dataType.simpleString() for field in schema}
 
 

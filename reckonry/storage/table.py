@@ -111,6 +111,7 @@ class Table:
         return self._scan(stored, [p for p in stored.pieces if p not in before])
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Put the rows in place of the whole table."""
         stored = self._load_for(rows)
         self._write(stored, rows, stored.pieces, notes, many_dates=True)
 
