@@ -53,10 +53,21 @@ class Folder:
         target = self._at(name)
         return not self._files.exists(target) and self._files.rename(draft, target)
 
-    def temporary_child(self, prefix: str) -> str:
-        """Create a subfolder with a new name, which goes away when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        child = self._at(name)
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return f"{self.path}/{name}"
+    def file_size(self, name: str) -> int | None:
+        """The bytes of an entry if it is a file, and None if it is a folder."""
+        status = self._files.getFileStatus(self._at(name))
+        return status.getLen() if status.isFile() else None
+
+
+class TemporaryFolder(Folder):
+    """A new subfolder under a fresh name. It goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/reckonry-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._files.mkdirs(self._made)
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

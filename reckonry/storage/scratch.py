@@ -4,12 +4,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reckonry.errors import ReckonryError
-from reckonry.storage.folders import Folder
+from reckonry.storage.folders import TemporaryFolder
 
 BROADCAST_LIMIT_SETTING = "spark.reckonry.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child("reckonry")
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,15 +39,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, is_stored: bool = False) -> DataFrame:
-    """Measure the flat, usually small side of a join; unless it ``is_stored``, materialize it.
+    """Measure the usually small side of a join; unless it ``is_stored``, materialize it.
 
     It is marked for broadcast only if it fits the limit. Otherwise the join shuffles as usual.
     """
     rows = rows if is_stored else materialize(rows)
-    widths = [
-        f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
-        for name, kind in rows.dtypes
-    ]
-    size = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
     return F.broadcast(rows) if size <= int(limit) else rows
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        element = _bytes_of("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, element) -> total + {element}), 8)"
+    return "8L"
