@@ -23,8 +23,8 @@ _BYTES_PER_CALL = 32 * 1024
 _MEMORY_BYTES = 32 * 1024 * 1024
 # Taken for white space by some tokenizers though not by Python: the Mongolian vowel separator,
 # and the mark that stands for a space in SentencePiece.
-_SPACE_LIKE = "᠎▁"
-_PROBE = "It's  a test,\n\nof 12 345 cuts .\tÉté  Σ ́x <|endoftext|> 世界! \n end "
+_SPACE_LIKE = "\u180e\u2581"
+_PROBE = "It's  a test,\n\nof 12 345 cuts .\tÉté\u00a0 Σ \u0301x <|endoftext|> 世界! \n end "
 
 _Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
@@ -47,16 +47,17 @@ def read_vocabulary(path: str) -> Vocabulary:
 class Encoder:
     """Encodes texts without special tokens, truncation or padding. Make one for each task.
 
-    A tokenizer that encodes a probe differently once it is cut gets its texts whole.
+    A tokenizer that encodes a probe differently once it is cut gets its texts whole, and ``cuts``
+    is false.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         load = _sentencepiece if vocabulary.suffix == ".model" else _tokenizers
         whole, self._encode, self._lead = load(vocabulary.content)
-        self._ends_space, self._cuts = _space_endings(), True
+        self._ends_space, self.cuts = _space_endings(), True
         self._forget()
         if self.ids(pa.array([_PROBE]))[0].tolist() != list(whole([_PROBE])[0]):
-            self._encode, self._lead, self._cuts = whole, "", False
+            self._encode, self._lead, self.cuts = whole, "", False
             self._forget()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -79,7 +80,7 @@ class Encoder:
         data, text_borders = utf8(texts)
         is_border = np.zeros(len(data) + 1, bool)
         is_border[text_borders] = True
-        if self._cuts:
+        if self.cuts:
             is_border[self._safe_cuts(np.frombuffer(data, np.uint8))] = True
         borders = np.flatnonzero(is_border)
         segments = split_at(data, borders).dictionary_encode()
@@ -134,8 +135,14 @@ def _tokenizers(content: bytes) -> tuple[_Encode, _Encode, str]:
 
 
 def _sentencepiece(content: bytes) -> tuple[_Encode, _Encode, str]:
-    """As ``_tokenizers``. The space that the model puts before a text is added once per text."""
-    whole = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1)
-    inner = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1)
-    inner.override_normalizer_spec(add_dummy_prefix=False)
-    return whole.encode, inner.encode, " "
+    """As ``_tokenizers``. The model puts a space before whatever it encodes.
+
+    A text gets that space once, and a segment is encoded behind a word that takes it up.
+    """
+    whole = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1).encode
+    skipped = len(whole("a"))
+
+    def inner(segments: list[str]) -> list[list[int]]:
+        return [ids[skipped:] for ids in whole([f"a{segment}" for segment in segments])]
+
+    return whole, inner, " "
