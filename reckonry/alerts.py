@@ -4,10 +4,13 @@ Warnings go to the ``reckonry.alerts`` logger; attach a handler to route them to
 """
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from reckonry.errors import CheckFailed
+from reckonry.storage.lake import Lake
+from reckonry.storage.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +30,15 @@ def alert_on(findings: DataFrame, message: str) -> bool:
     return bool(examples)
 
 
-def fail_on(findings: DataFrame, message: str) -> None:
-    """Raise `CheckFailed`, with examples, if there are any findings."""
-    if examples := _examples(findings):
-        raise CheckFailed(f"{message}:\n{examples}")
+def fail_on(findings: DataFrame, message: str, lake: Lake | None = None) -> None:
+    """If there are any findings, store them all and raise `CheckFailed` with their place.
+
+    They go below ``findings`` in the lake, or else in the cluster's shared folder.
+    """
+    if findings.isEmpty():
+        return
+    spark = findings.sparkSession
+    path = f"{lake.path() if lake else shared_folder(spark)}/findings/{uuid4().hex}"
+    findings.write.parquet(path)
+    stored = spark.read.parquet(path)
+    raise CheckFailed(f"{message}: {stored.count()} findings in {path}\n{_examples(stored)}", path)

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from reckonry import __version__, plans
 from reckonry.errors import ReckonryError
-from reckonry.functions.expressions import literal
+from reckonry.functions.business_days import DAY, business_day
 from reckonry.jobs import (
     cleaning,
+    closing,
     external,
     finance,
     intraday,
@@ -20,9 +21,12 @@ from reckonry.jobs import (
     partners,
     raw_events,
     recovery,
+    restatement,
     retention,
+    schema_change,
     table_tests,
 )
+from reckonry.operators import delivery
 from reckonry.operators.movements import MONEY_UNITS
 from reckonry.session import build_session
 from reckonry.sources.raw import RawTables
@@ -45,8 +49,8 @@ OPTIONS = {
     "landing": "folder in which this source's files land",
     "run_date": "the business day, YYYY-MM-DD",
     "now": "the moment that the run stands for, in UTC",
-    "month": "any day of the last month to close",
-    "duplicate_window_days": "look only so far back for earlier copies of an event",
+    "fields": "payload fields to map, such as state.share_bps=integer,data.note=text",
+    "years": "retention that differs from the declared one, such as funnel_daily=3",
     "code_version": "what the run manifest records as the code version",
     "into": "root folder for the rebuilt tables",
     "keep": "what to keep up to date",
@@ -54,24 +58,34 @@ OPTIONS = {
     "name": "the report; the README lists them",
     "out": "new folder for the result as Parquet; without it the first rows are shown",
 }
+
+
+def _assignments(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
+
+
 _PARSERS = {
     "run_date": date.fromisoformat,
-    "month": date.fromisoformat,
     "now": datetime.fromisoformat,
-    "duplicate_window_days": int,
+    "fields": _assignments,
+    "years": lambda text: {name: int(years) for name, years in _assignments(text).items()},
 }
 
 
-def load_events(lake: Lake, landing: str, run_date: date, now: datetime | None = None) -> None:
-    """Load newly landed event files into the raw tables."""
-    raw_events.load_event_files(lake, landing, run_date, now)
+def load_events(
+    lake: Lake, raw: RawTables, landing: str, run_date: date, now: datetime | None = None
+) -> None:
+    """Load newly landed event files, set bad files and rows aside, and fail if a unit is stale."""
+    now = now or raw_events.utc_now()
+    raw_events.load_event_files_guarded(lake, landing, raw["landed_files"], run_date, now)
+    recent = lake.raw_tables(raw, business_day(now) - DAY).envelopes()
+    monitoring.require_fresh(lake, delivery.freshness(recent, now))
 
 
-def cycle(
-    lake: Lake, raw: RawTables, now: datetime, duplicate_window_days: int | None = None
-) -> None:
-    """Update history, current state, movements and app profiles from the new events."""
-    intraday.run_cycle(lake, raw, now, duplicate_window_days)
+def cycle(lake: Lake, raw: RawTables, now: datetime) -> None:
+    """Update history, current state, movements and app profiles, then fail if a unit is stale."""
+    intraday.run_cycle(lake, raw, now)
+    monitoring.require_fresh(lake, lake["source_freshness"].read())
 
 
 def load_legacy(lake: Lake, raw: RawTables) -> None:
@@ -81,12 +95,13 @@ def load_legacy(lake: Lake, raw: RawTables) -> None:
 
 def load_partners(lake: Lake, raw: RawTables, landing: str, run_date: date) -> None:
     """Load, check and version the partners' files of a day."""
-    partners.load_night(lake, landing, raw["partner_roster"], run_date)
+    partners.load_night(lake, landing, raw["partner_roster"], run_date, listing=raw["landed_files"])
 
 
-def load_gateway(lake: Lake, landing: str, run_date: date) -> None:
-    """Load the settlement pages that were pulled on a day."""
+def load_gateway(lake: Lake, raw: RawTables, landing: str, run_date: date) -> None:
+    """Load the settlement pages that were pulled on a day, and check that none was lost."""
     external.load_settlements(lake, landing, run_date)
+    external.audit_cursors(lake, raw["gateway_pages"], raw["gateway_requests"], run_date)
 
 
 def load_fee_sheet(lake: Lake, landing: str) -> None:
@@ -96,7 +111,7 @@ def load_fee_sheet(lake: Lake, landing: str) -> None:
 
 def build_finance(lake: Lake, raw: RawTables, run_date: date) -> None:
     """Check the gates, reconcile, and publish items, breaks and daily status."""
-    finance.nightly_build(lake, raw, run_date, finance.Books.from_lake(lake))
+    finance.nightly_build(lake, raw, run_date, finance.Books.from_lake(lake, run_date))
 
 
 def build_lending(lake: Lake, raw: RawTables, run_date: date) -> None:
@@ -104,17 +119,24 @@ def build_lending(lake: Lake, raw: RawTables, run_date: date) -> None:
     lending.nightly_build(lake, raw, run_date, lending.LoanBook.from_lake(lake))
 
 
-def close_month(lake: Lake, month: date) -> None:
-    """Freeze the money movements of every month up to the given one."""
-    finance.close_months(lake, cleaning.stored_movements(lake), month)
+def restate_lending(lake: Lake, run_date: date) -> None:
+    """Repair the days of the loan-day snapshot that late events have changed."""
+    restatement.restate_loan_days(lake, lending.LoanBook.from_lake(lake).loans, run_date)
+
+
+def close_books(lake: Lake, now: datetime) -> None:
+    """Freeze the months that have closed, and book later money for them as adjustments."""
+    closing.run_close(lake, cleaning.stored_movements(lake), now)
+
+
+def map_fields(lake: Lake, fields: dict[str, str]) -> None:
+    """Add optional payload fields to the loan history and current loans, and fill them."""
+    schema_change.map_loan_fields(lake, fields)
 
 
 def audit_loads(lake: Lake, raw: RawTables, now: datetime, code_version: str = __version__) -> None:
     """Update the file ledger, and record the finished loads in the run manifest."""
-    monitoring.update_file_ledger(lake, raw, now)
-    running_since = now.replace(minute=now.minute // 15 * 15, second=0, microsecond=0)
-    finished = raw.envelopes().where(f"_loaded_at < {literal(running_since)}")
-    monitoring.record_runs(lake, finished, code_version)
+    monitoring.audit_loads(lake, raw, now, code_version)
 
 
 def check_tables(lake: Lake, run_date: date) -> None:
@@ -123,10 +145,11 @@ def check_tables(lake: Lake, run_date: date) -> None:
     lake["quality_report"].read().orderBy("check_name").show(100, truncate=False)
 
 
-def prune(lake: Lake, run_date: date) -> None:
-    """Apply the retention rules, and compact the days that are finished."""
+def prune(lake: Lake, run_date: date, years: dict[str, int] | None = None) -> None:
+    """Drop what has expired, and fold the day's small batches together."""
+    retention.sweep(lake, run_date, years).orderBy("table_name").show(truncate=False)
     retention.prune(lake, run_date).orderBy("table_name", "data_month").show(1000, truncate=False)
-    retention.compact(lake)
+    retention.fold(lake)
 
 
 def rebuild(lake: Lake, raw: RawTables, into: str) -> None:
@@ -169,7 +192,9 @@ COMMANDS = (
     load_fee_sheet,
     build_finance,
     build_lending,
-    close_month,
+    restate_lending,
+    close_books,
+    map_fields,
     audit_loads,
     check_tables,
     prune,

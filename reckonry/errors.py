@@ -10,7 +10,11 @@ class SchemaDrift(ReckonryError):
 
 
 class CheckFailed(ReckonryError):
-    """A test of the data found rows that must not be published."""
+    """A test of the data found rows that must not be published. All of them lie in ``path``."""
+
+    def __init__(self, message: str, path: str | None = None):
+        super().__init__(message)
+        self.path = path
 
 
 class ConcurrentWrite(ReckonryError):

@@ -74,6 +74,19 @@ def business_day(moment: datetime) -> date:
     return (moment + IST_OFFSET).date()
 
 
+def closes_at(month: date) -> datetime:
+    """`closing_time` of a single date's month."""
+    last_day = month.replace(day=monthrange(month.year, month.month)[1])
+    working_days = [day for n in range(1, 5) if (day := last_day + n * DAY).weekday() < 5]
+    return ist_moment(working_days[1] + DAY)
+
+
+def last_closed_month(now: datetime) -> date:
+    """The first day of the newest month whose books have closed by a UTC time."""
+    month = months_before(business_day(now).replace(day=1), 1)
+    return month if closes_at(month) <= now else months_before(month, 1)
+
+
 def months_before(day: date, months: int) -> date:
     """The same day of an earlier month, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 - months, 12)

@@ -1,44 +1,49 @@
 """Strict JSON reading on top of ``from_json``.
 
 ``from_json`` stops at the end of the first value, so it would accept ``{"a": 1} junk``. The text
-is therefore parsed as the first element of ``[text, null]``: only when it is exactly one value
-does the closing null come out as the second and last element.
+is therefore parsed as the first element of ``{"MARK": [text, {"MARK": true}]}``: only when it is
+exactly one value does the marked object come out as the second and last element. The mark is drawn
+anew by each process, so no stored text can imitate it.
 """
 
+from uuid import uuid4
+
+_MARK = f"m{uuid4().hex[:12]}"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
 def is_json_object(text: str) -> str:
     """Whether the text is one well-formed JSON object; never null."""
-    parsed = f"from_json(concat('[', {text}, ',null]'), 'array<struct<>>', map({_STRICT}))"
-    return f"({parsed} <=> array(struct(), NULL))"
+    items = f"array(struct(boolean(NULL) AS {_MARK}), struct(true AS {_MARK}))"
+    whole = f"struct({items} AS {_MARK}, string(NULL) AS flaw)"
+    return f"({parse_attempt(text, 'struct<>')} <=> {whole})"
 
 
 def parse_attempt(text: str, struct_type: str) -> str:
     """Check and read a JSON object in one pass; see `parsed_well` and `parsed_object`."""
+    fields = struct_type.removeprefix("struct<").removesuffix(">")
+    item_type = f"struct<{fields},{_MARK}:boolean>" if fields else f"struct<{_MARK}:boolean>"
     return (
-        f"""from_json(concat('{{"items":[', {text}, ',null]}}'), """
-        f"'items array<{struct_type}>, flaw string', "
+        f"""from_json(concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}'), """
+        f"'{_MARK} array<{item_type}>, flaw string', "
         f"map({_STRICT}, 'columnNameOfCorruptRecord', 'flaw'))"
     )
 
 
 def parsed_object(attempt: str) -> str:
     """The fields that a `parse_attempt` found."""
-    return f"get({attempt}.items, 0)"
+    return f"get({attempt}.{_MARK}, 0)"
 
 
 def parsed_well(attempt: str, text: str) -> str:
-    """Whether a `parse_attempt` met a well-formed object.
+    """Whether a `parse_attempt` met a well-formed object, exactly as `is_json_object` judges it.
 
     A flaw is either broken syntax or merely a field of another type than expected. Only those
     few texts are parsed again to tell which.
     """
-    return (
-        f"(size({attempt}.items) <=> 2 AND {parsed_object(attempt)} IS NOT NULL "
-        f"AND get({attempt}.items, 1) IS NULL "
-        f"AND ({attempt}.flaw IS NULL OR {is_json_object(text)}))"
-    )
+    is_alone = f"size({attempt}.{_MARK}) <=> 2 AND get({attempt}.{_MARK}, 1).{_MARK} IS TRUE"
+    is_object = f"{parsed_object(attempt)} IS NOT NULL"
+    return f"if({attempt}.flaw IS NULL, {is_alone} AND {is_object}, {is_json_object(text)})"
 
 
 def json_objects(text: str, struct_type: str) -> str:

@@ -5,52 +5,45 @@ Each step may see the same messages any number of times.
 
 from pyspark.sql import DataFrame
 
-from reckonry.functions.business_days import DAY, business_day
-from reckonry.functions.expressions import literal
 from reckonry.operators import entities, events, movements, schedules
 from reckonry.operators.entities import LOAN, Entity
-from reckonry.operators.groups import not_among
+from reckonry.operators.groups import KeySet, not_among
+from reckonry.operators.payload_fields import columns_of, with_fields
 from reckonry.storage.lake import Lake
-from reckonry.storage.scratch import broadcast_if_small, materialize
-from reckonry.storage.table import Table
+from reckonry.storage.scratch import materialize
+from reckonry.storage.table import DateTest
 
 
-def append_first_copies(table: Table, rows: DataFrame, window_days: int | None = None) -> None:
-    """Append the events that a table partitioned by load month does not hold yet.
+def append_history(lake: Lake, messages: DataFrame) -> None:
+    """Add each new loan event to the history. A copy adds nothing, however late it comes."""
+    history = lake["loan_event_history"]
+    fields = history.notes.get("fields", {})
+    history.insert_new(with_fields(events.loan_event_history(messages), fields))
 
-    By default a copy is recognised however late it comes. ``window_days`` looks only that far
-    back from the batch's first load, for tables so long that even their ids are too much to scan.
-    """
-    if window_days is None or not table.exists:
-        table.insert_new(rows)
-        return
-    rows = materialize(rows)
-    if first_load := rows.selectExpr("min(loaded_at)").first()[0]:
-        since = first_load - window_days * DAY
-        months = table.read(lambda month: month >= business_day(since).replace(day=1))
-        recent = months.where(f"loaded_at >= {literal(since)}")
-        table.append(not_among(rows, recent, table.layout.key))
-
-
-def append_history(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
-    """Add each new loan event to the history. Stored rows never change."""
-    history = events.loan_event_history(messages)
-    append_first_copies(lake["loan_event_history"], history, window_days)
 
-
-def merge_movements(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
+def merge_movements(lake: Lake, messages: DataFrame) -> None:
     """Add each new money event once; see `stored_movements`."""
-    append_first_copies(lake["money_events"], movements.money_events(messages), window_days)
+    lake["money_events"].insert_new(movements.money_events(messages))
 
 
-def stored_movements(lake: Lake) -> DataFrame:
-    """The money movements that `merge_movements` has taken in so far."""
-    return movements.moving_money(lake["money_events"].read())
+def stored_movements(lake: Lake, months: DateTest | None = None) -> DataFrame:
+    """The money movements that `merge_movements` has taken in, of all or some business months."""
+    return movements.moving_money(lake["money_events"].read(months))
 
 
 def upsert_state(lake: Lake, entity: Entity, messages: DataFrame) -> None:
-    """Merge the batch's winners into an entity's table. An older version never overwrites."""
-    lake[entity.table].upsert(entities.current_state(entity, messages), entity.precedence)
+    """Merge the batch's winners into an entity's table. An older version never overwrites.
+
+    A ledger of event ids keeps later copies out, whatever they claim. It is written last, so a
+    batch that a stop cut short is taken in again.
+    """
+    new, ledger = entities.competing_events(entity, messages), lake[entity.ledger]
+    if entity.counts_copies:
+        lake[entity.table].upsert(entities.state_after(entity, new))
+        return
+    new = materialize(not_among(new, ledger.read(), ["event_id"]) if ledger.exists else new)
+    lake[entity.table].upsert(entities.state_after(entity, new))
+    ledger.append(new.select("event_id"))
 
 
 def stored_state(lake: Lake, entity: Entity) -> DataFrame:
@@ -61,26 +54,27 @@ def stored_state(lake: Lake, entity: Entity) -> DataFrame:
 def apply_history(lake: Lake) -> None:
     """Bring the current loans up to date with the history rows that they have not seen yet."""
     history, loans = lake["loan_event_history"], lake[LOAN.table]
-    applied, newest = loans.notes.get("history_version", 0), history.version
-    if applied < newest:
-        winners = entities.loans_from_history(history.written_since(applied))
-        loans.upsert(winners, LOAN.precedence, {"history_version": newest})
+    notes, newest = loans.notes, history.batch
+    if notes.get("history_batch", 0) < newest:
+        unseen = history.read(after_batch=notes.get("history_batch", 0))
+        winners = entities.loans_from_history(unseen, *columns_of(notes.get("fields", {})))
+        loans.upsert(winners, {"history_batch": newest})
 
 
 def replace_installments(lake: Lake, messages: DataFrame) -> None:
     """Give each loan in the batch the installments of its stored schedule, even an empty one."""
-    touched = messages.where(LOAN.topic.condition).selectExpr("aggregate_id AS loan_id").distinct()
-    touched = broadcast_if_small(touched)
-    loans = lake[LOAN.table].read().join(touched, "loan_id", "left_semi")
+    of_loans = messages.where(LOAN.topic.condition)
+    touched = KeySet(of_loans.selectExpr("aggregate_id AS loan_id").distinct())
+    loans = lake[LOAN.table].read(keys=touched)
     lake["loan_installments"].replace_keys(schedules.installments(loans), touched)
 
 
-def update_loans(lake: Lake, messages: DataFrame, window_days: int | None = None) -> None:
+def update_loans(lake: Lake, messages: DataFrame) -> None:
     """History first, then state from history, so that a stop in between loses nothing."""
-    append_history(lake, messages, window_days)
+    append_history(lake, messages)
     apply_history(lake)
 
 
 def apply_change_log(lake: Lake, changes: DataFrame) -> None:
     """Merge a legacy service's changes. Deletes stay stored, so older changes revive nothing."""
-    lake["mandate_changes"].upsert(entities.latest_changes(changes), entities.LOG_ORDER)
+    lake["mandate_changes"].upsert(entities.latest_changes(changes))

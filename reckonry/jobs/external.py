@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from reckonry.alerts import alert_on
 from reckonry.functions.business_days import require_date
-from reckonry.operators import fees, gateway
+from reckonry.operators import cursors, fees, gateway
+from reckonry.operators.groups import KeySet
 from reckonry.session import side_by_side
 from reckonry.sources.landing import read_fee_sheet, read_gateway_pages
 from reckonry.storage.lake import Lake
@@ -32,14 +33,26 @@ def merge_pages(lake: Lake, pages: DataFrame) -> None:
         lake.spark,
         partial(lake["gateway_pages"].insert_new, pages),
         partial(lake["gateway_quarantine"].insert_new, gateway.quarantined(entries)),
-        partial(
-            lake["gateway_settlements"].upsert,
-            gateway.settlements(entries),
-            gateway.NEWEST_COPY_WINS,
-        ),
+        partial(lake["gateway_settlements"].upsert, gateway.settlements(entries)),
     )
 
 
+def audit_cursors(
+    lake: Lake, pages: DataFrame, requests: DataFrame, pull_date: date | None = None
+) -> None:
+    """Judge the pulls of one day, or of all, store that for the partner gate, and alert."""
+    table = lake["gateway_pulls"]
+    if pull_date is None:
+        pulls = materialize(cursors.audit_pulls(pages, requests))
+        table.overwrite(pulls)
+    else:
+        of_day = f"string(pull_date) = '{pull_date}'"
+        pages = KeySet(requests.where(of_day).select("_file_name")).pick(pages)
+        pulls = materialize(cursors.audit_pulls(pages, requests).where(of_day))
+        table.replace_dates(pulls, [pull_date])
+    alert_on(pulls.where("status != 'COMPLETE'"), "gateway pulls are broken")
+
+
 def load_fee_rules(lake: Lake, landing: str) -> None:
     """Keep every pull of the sheet, serve the newest valid one, and alert if a newer one is not."""
     pulls = lake["fee_sheet"]

@@ -1,4 +1,4 @@
-"""The finance jobs: nightly reconciliation, its backfill, and the monthly close."""
+"""The finance jobs: nightly reconciliation and its backfill."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reckonry.alerts import alert_on, fail_on, log
+from reckonry.alerts import alert_on, fail_on
 from reckonry.functions.business_days import DAY, ist_moment, require_date, trailing_days
 from reckonry.functions.expressions import literal, one_of
 from reckonry.jobs import cleaning, monitoring, partners
@@ -30,13 +30,13 @@ class Books:
     settlements: DataFrame
 
     @classmethod
-    def from_lake(cls, lake: Lake) -> "Books":
-        """The tables that the intraday, partner and gateway jobs keep."""
-        return cls(
-            cleaning.stored_movements(lake),
-            lake["partner_record_history"].read(),
-            lake["gateway_settlements"].read(),
-        )
+    def from_lake(cls, lake: Lake, run_date: date) -> "Books":
+        """What the intraday, partner and gateway jobs keep, of the months that a night needs."""
+        history = lake["partner_record_history"].read()
+        dates = matching.dates_near(matching.covered_dates(history, run_date))
+        months = {day.replace(day=1) for day in dates}
+        ours = cleaning.stored_movements(lake, months.__contains__)
+        return cls(ours, history, lake["gateway_settlements"].read())
 
     @classmethod
     def from_raw(cls, raw: RawTables) -> "Books":
@@ -89,11 +89,13 @@ def all_items(raw: RawTables) -> DataFrame:
     return matching.both_sides(ours, stacked(filed, settled))
 
 
-def prove_balance(books: Books, items: DataFrame, dates: Iterable[date]) -> DataFrame:
+def prove_balance(
+    books: Books, items: DataFrame, dates: Iterable[date], lake: Lake | None = None
+) -> DataFrame:
     """The items' totals against the books' own. Raises `CheckFailed` where they differ."""
     sources = books.items.where(one_of("business_date", dates))
     balance = materialize(finance.balance(sources, items))
-    fail_on(balance.where("NOT is_balanced"), "reconciled items do not add up to their sources")
+    fail_on(balance.where("NOT is_balanced"), "reconciled items do not equal their sources", lake)
     return balance
 
 
@@ -106,10 +108,10 @@ class Night:
     items: DataFrame
 
     @classmethod
-    def reconciled(cls, books: Books, run_date: date) -> "Night":
+    def reconciled(cls, books: Books, run_date: date, lake: Lake) -> "Night":
         dates = books.covered_dates(run_date)
         items = materialize(matching.reconcile(books.items, dates, run_date))
-        prove_balance(books, items, dates)
+        prove_balance(books, items, dates, lake)
         return cls(run_date, dates, items)
 
 
@@ -145,7 +147,7 @@ def nightly_build(
     status, night = side_by_side(
         lake.spark,
         partial(monitoring.check_gates, lake, raw, day, day),
-        lambda: Night.reconciled(books or Books.from_raw(raw), day),
+        lambda: Night.reconciled(books or Books.from_raw(raw), day, lake),
     )
     is_late = alert_on(status.where("finance_status != 'FINAL'"), "the day is only provisional")
     daily = finance.daily_status(night.items).selectExpr("*", f"{not is_late} AS is_final")
@@ -167,7 +169,7 @@ def replay_nights(lake: Lake, raw: RawTables, nights: Iterable[date]) -> None:
     if not days:
         return
     books = one_ahead(lake.spark, _books_as_they_were(raw, days))
-    for night in one_ahead(lake.spark, map(Night.reconciled, books, days)):
+    for night in one_ahead(lake.spark, map(partial(Night.reconciled, lake=lake), books, days)):
         _publish_items(lake, night)
 
 
@@ -193,15 +195,3 @@ def _catch_up_history(work: Lake, raw: RawTables, merged: DataFrame | None) -> D
     if days:
         partners.merge_files(work, lines, files, raw["partner_roster"], days[0])
     return files
-
-
-def close_months(lake: Lake, money: DataFrame, last_month: date | str) -> None:
-    """Freeze the movements of every month up to the given one. A closed month is never touched."""
-    month, frozen = require_date(last_month).replace(day=1), lake["closed_movements"]
-    closed = frozen.notes.get("closed_through", "")
-    if str(month) <= closed:
-        log.warning("refusing to close %s again: the books are closed through %s", month, closed)
-        return
-    if closed:
-        money = money.where(f"business_date > last_day(DATE '{closed}')")
-    frozen.append(movements.known_at_closing(money, month), {"closed_through": str(month)})

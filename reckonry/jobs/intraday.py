@@ -4,7 +4,6 @@ Rows are picked by when they were loaded, never by event time, so no event is to
 position is committed last. A run that stops is simply done again by the next one.
 """
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -14,26 +13,24 @@ from reckonry.alerts import alert_on
 from reckonry.functions.business_days import business_day
 from reckonry.jobs import cleaning
 from reckonry.operators import customers, delivery
-from reckonry.operators.entities import ENTITIES, LOAN, ORDER, POLICY, PROFILE
-from reckonry.operators.groups import stacked
+from reckonry.operators.entities import ENTITIES, LOAN, ORDER, POLICY, PROFILE, Entity
+from reckonry.operators.groups import KeySet, stacked
 from reckonry.session import side_by_side
 from reckonry.sources.raw import RawTables, of_units, spread
 from reckonry.sources.topics import UNITS
+from reckonry.storage.folders import Folder
 from reckonry.storage.lake import Lake
-from reckonry.storage.scratch import broadcast_if_small, materialize
+from reckonry.storage.scratch import materialize
 
 OVERLAP = timedelta(minutes=30)
 
 _ACCOUNTS = (LOAN, POLICY, ORDER)
 
 
-def run_cycle(
-    lake: Lake, raw: RawTables, until: datetime, duplicate_window_days: int | None = None
-) -> None:
+def run_cycle(lake: Lake, raw: RawTables, until: datetime) -> None:
     """Take in all events loaded up to a moment, and export the app profiles that they changed.
 
     Events come from the lake's own raw tables where it has them, and otherwise from ``raw``.
-    ``duplicate_window_days`` trades the recognition of very late copies for a shorter scan.
     """
     freshness = lake["source_freshness"]
     position = freshness.notes
@@ -46,21 +43,30 @@ def run_cycle(
     report, *_ = side_by_side(
         lake.spark,
         partial(_freshness, batch, known, until),
-        partial(cleaning.update_loans, lake, batch, duplicate_window_days),
-        partial(cleaning.merge_movements, lake, batch, duplicate_window_days),
+        partial(cleaning.update_loans, lake, batch),
+        partial(cleaning.merge_movements, lake, batch),
         *(partial(cleaning.upsert_state, lake, entity, batch) for entity in others),
     )
     side_by_side(
         lake.spark,
         partial(cleaning.replace_installments, lake, batch),
-        lambda: _refresh_customers(lake, _touched_customers(lake, batch, position)),
+        lambda: _refresh_customers(lake, _touched_customers(lake, batch)),
     )
 
-    versions = {entity.table: lake[entity.table].version for entity in _ACCOUNTS}
-    freshness.overwrite(report, {"until": until.isoformat(), **versions})
+    batches = {entity.table: lake[entity.table].batch for entity in _ACCOUNTS}
+    freshness.overwrite(report, {"until": until.isoformat(), "batches": batches})
     alert_on(report.where("status != 'PASS'"), "no recent events")
 
 
+def unfinished_tables(lake: Lake) -> set[str]:
+    """The account tables that a cycle has written but not finished with.
+
+    Their superseded rows name the former owners whom the next cycle must still refresh.
+    """
+    finished = lake["source_freshness"].notes.get("batches", {})
+    return {name for name, batch in finished.items() if lake[name].batch != batch}
+
+
 def _new_messages(
     lake: Lake, raw: RawTables, known: DataFrame | None, until: datetime
 ) -> DataFrame:
@@ -85,22 +91,27 @@ def _freshness(batch: DataFrame, known: DataFrame | None, until: datetime) -> Da
     return materialize(delivery.freshness(loads, until))
 
 
-def _touched_customers(lake: Lake, batch: DataFrame, position: Mapping[str, int]) -> DataFrame:
-    """Who owns an account in the batch now, or did after the last finished cycle."""
+def _touched_customers(lake: Lake, batch: DataFrame) -> KeySet:
+    """Who owns an account in the batch now, or did in an earlier stored version of it."""
     owners = [batch.where(PROFILE.topic.condition).selectExpr("aggregate_id AS customer_id")]
-    touched = broadcast_if_small(batch.select("aggregate_id").distinct())
+    touched = KeySet(batch.select("aggregate_id").distinct())
     for entity in _ACCOUNTS:
-        table = lake[entity.table]
-        for version in {table.version, position.get(entity.table, 0)} - {0}:
-            accounts = table.read(version=version).withColumnRenamed(entity.key, "aggregate_id")
-            owners.append(accounts.join(touched, "aggregate_id", "left_semi").select("customer_id"))
-    return broadcast_if_small(stacked(*owners).dropna().distinct())
+        versions = touched.pick(lake[entity.table].read_unmerged(), entity.key)
+        owners.append(versions.select("customer_id"))
+    return KeySet(stacked(*owners).dropna().distinct())
+
+
+def _owned_by(lake: Lake, entity: Entity, owners: KeySet) -> DataFrame:
+    """The owners' current accounts. Only the accounts that they ever had are merged to tell."""
+    table = lake[entity.table]
+    ever = KeySet(owners.pick(table.read_unmerged()).select(entity.key))
+    return owners.pick(table.read(keys=ever))
 
 
-def _refresh_customers(lake: Lake, touched: DataFrame) -> None:
-    profiles, loans, policies, orders = (
-        lake[entity.table].read().join(touched, "customer_id", "left_semi")
-        for entity in (PROFILE, *_ACCOUNTS)
+def _refresh_customers(lake: Lake, touched: KeySet) -> None:
+    profiles = lake[PROFILE.table].read(keys=touched)
+    loans, policies, orders = side_by_side(
+        lake.spark, *(partial(_owned_by, lake, entity, touched) for entity in _ACCOUNTS)
     )
     summaries = materialize(customers.loan_summary(loans))
     current = materialize(customers.app_profiles(profiles, summaries, policies, orders))
@@ -115,17 +126,23 @@ def _refresh_customers(lake: Lake, touched: DataFrame) -> None:
 def export_changed_profiles(lake: Lake, profiles: DataFrame) -> DataFrame:
     """Write the stored profiles that differ from their last push as JSON files; return them.
 
-    The push is recorded only once the files are complete. A run that stops in between exports
-    the same profiles again, which a keyed store takes without harm.
+    A push is staged in a folder of its own, appears whole as ``push=N`` with one row per customer,
+    and is recorded after that. If a run stopped in between, the next one first records what that
+    push holds, so that any later change is pushed after it.
     """
-    pushed = lake["pushed_profiles"]
+    pushed, exports = lake["pushed_profiles"], Folder(lake.spark, lake.path("exports/app_profiles"))
+    number = pushed.notes.get("push", 0) + 1
+    if exports.has(f"push={number}"):
+        unrecorded = lake.spark.read.schema(profiles.schema).json(f"{exports.path}/push={number}")
+        pushed.upsert(unrecorded, {"push": number})
+        number += 1
     if pushed.exists:
-        ids = broadcast_if_small(profiles.select("customer_id"), is_stored=True)
-        last_push = pushed.read().join(ids, "customer_id", "left_semi")
+        last_push = pushed.read(keys=KeySet(profiles.select("customer_id"), is_stored=True))
     else:
         last_push = profiles.where("false")
     changed = materialize(customers.changed_profiles(profiles, last_push))
-    folder = lake.path("exports", "app_profiles", f"push={pushed.version + 1}")
-    changed.write.json(folder, mode="append", ignoreNullFields=False)
-    pushed.upsert(changed.drop("change_type"))
+    attempt = exports.new_name("_attempt-")
+    changed.write.json(f"{exports.path}/{attempt}", ignoreNullFields=False)
+    exports.publish_own(attempt, f"push={number}")
+    pushed.upsert(changed.drop("change_type"), {"push": number})
     return changed

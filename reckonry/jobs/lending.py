@@ -1,6 +1,6 @@
 """The nightly lending job: the loan-day snapshot and the risk tables built on it."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, time
 from functools import partial
@@ -22,6 +22,7 @@ from reckonry.session import side_by_side
 from reckonry.sources.raw import RawTables
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import materialize
+from reckonry.storage.table import Notes
 
 NIGHTLY_CUTOFF_IST = time(2, 30)
 
@@ -70,31 +71,44 @@ def publish_snapshot(lake: Lake, snapshot: DataFrame, day: date) -> None:
     lake["loan_daily"].replace_dates(snapshot, [day], {str(day): "built"})
 
 
-def checked_vintage(milestones: DataFrame, run_date: date) -> DataFrame:
-    """The vintage curves, tested. Backdated schedules can upset their nesting; that only warns."""
+def checked_vintage(milestones: DataFrame, run_date: date, lake: Lake | None = None) -> DataFrame:
+    """The vintage curves, tested. 90+ above 30+ only warns if backdated schedules explain it."""
     curves = materialize(portfolio.vintage_curves(milestones, run_date))
     faults = portfolio.vintage_faults(curves)
     if not faults.isEmpty():
-        fail_on(faults.where("fault = 'FALLS'"), "vintage curves fall")
-        alert_on(faults, "vintage curves are not nested")
+        unexplained = portfolio.unexplained_faults(faults, milestones, run_date)
+        fail_on(unexplained, "vintage curves are impossible", lake)
+        alert_on(faults, "backdated schedules put 90+ above 30+")
     return curves
 
 
 def _checked_snapshot(lake: Lake, loans: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     snapshot = materialize(tonights_snapshot(lake, loans, day))
     buckets = materialize(portfolio.by_bucket(snapshot))
-    untied = portfolio.tie_out(snapshot, buckets).where("NOT is_tied")
-    fail_on(untied, "the portfolio does not tie to its loans")
+    _require_tie(lake, snapshot, buckets)
     return snapshot, buckets
 
 
+def _require_tie(lake: Lake, snapshot: DataFrame, buckets: DataFrame) -> None:
+    untied = portfolio.tie_out(snapshot, buckets).where("NOT is_tied")
+    fail_on(untied, "the portfolio does not tie to its loans", lake)
+
+
+def publish_portfolio(
+    lake: Lake, buckets: DataFrame, days: Collection[date], notes: Notes | None = None
+) -> None:
+    """Publish the portfolio of some days, provided that it ties to the snapshot as it is stored."""
+    _require_tie(lake, lake["loan_daily"].read(set(days).__contains__), buckets)
+    lake["portfolio_daily"].replace_dates(buckets, days, notes)
+
+
 def nightly_build(
     lake: Lake, raw: RawTables, run_date: date | str, book: LoanBook | None = None
 ) -> None:
     """Build, test and then publish all lending tables for a day.
 
-    The portfolio is final only if every unit's day is complete. Without a ``book``, it is worked
-    out from the raw events.
+    The portfolio follows its snapshot, so it is never seen without its loans, and is final only if
+    every unit's day is complete. Without a ``book``, that is worked out from the raw events.
     """
     day = require_date(run_date)
     gate, book = side_by_side(
@@ -105,14 +119,17 @@ def nightly_build(
     (snapshot, buckets), curves, is_final = side_by_side(
         lake.spark,
         partial(_checked_snapshot, lake, book.loans, day),
-        lambda: checked_vintage(delinquency.milestones(book.loans), day),
+        lambda: checked_vintage(delinquency.milestones(book.loans), day, lake),
         gate.where("NOT is_complete").isEmpty,
     )
-    buckets = buckets.selectExpr("*", f"{is_final} AS is_final")
+
+    def publish_snapshot_then_portfolio() -> None:
+        publish_snapshot(lake, snapshot, day)
+        publish_portfolio(lake, buckets.selectExpr("*", f"{is_final} AS is_final"), [day])
+
     side_by_side(
         lake.spark,
-        partial(publish_snapshot, lake, snapshot, day),
-        partial(lake["portfolio_daily"].replace_dates, buckets, [day]),
+        publish_snapshot_then_portfolio,
         partial(lake["vintage_curves"].overwrite, curves),
         partial(_merge_milestones, lake, book.loans),
         partial(_publish_roll_rates, lake, book.loans, snapshot, day),

@@ -1,34 +1,57 @@
 """The jobs that say whether data can be trusted: gates, file ledger, audit trail and checks."""
 
 from collections.abc import Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reckonry import __version__
-from reckonry.alerts import alert_on
-from reckonry.functions.business_days import trailing_days
-from reckonry.functions.expressions import between, named
+from reckonry.alerts import alert_on, fail_on
+from reckonry.functions.business_days import business_day, trailing_days
+from reckonry.functions.expressions import between, literal, named
 from reckonry.operators import delivery, gates, partner_files, quality
+from reckonry.operators.groups import stacked
 from reckonry.session import side_by_side
-from reckonry.sources.raw import RawTables
+from reckonry.sources.raw import RawTables, of_units
+from reckonry.sources.topics import UNITS
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import materialize
 
+_SLOW_COMMITS = timedelta(minutes=30)
+
 
 def check_internal_gate(lake: Lake, raw: RawTables, first_day: date, last_day: date) -> DataFrame:
-    """Judge each unit's days, store the verdicts in ``completeness`` and return them."""
-    verdicts = materialize(
-        gates.internal_gate(
-            raw.envelopes(), raw["landed_files"], raw["heartbeat_probes"], first_day, last_day
-        )
-    )
+    """Judge each unit's days, store the verdicts in ``completeness`` and return them.
+
+    Where the lake loads the events itself, those loaded before the first day are not read.
+    """
+    gaps = None
+    if all(lake[f"{unit}_events"].exists for unit in UNITS):
+        raw, gaps = lake.raw_tables(raw, first_day), delivery.gaps_between(_offsets_seen(lake))
+    evidence = raw.envelopes(), raw["landed_files"], raw["heartbeat_probes"]
+    verdicts = materialize(gates.internal_gate(*evidence, first_day, last_day, gaps))
     days = trailing_days(last_day, (last_day - first_day).days)
     lake["completeness"].replace_dates(verdicts, days)
     return verdicts
 
 
+def _offsets_seen(lake: Lake) -> DataFrame:
+    """The ranges of all offsets ever loaded, brought up to date from the new batches alone."""
+    ranges, covered = lake["offset_ranges"], {}
+
+    def new_rows(name: str) -> DataFrame:
+        covered[name] = lake[name].batch
+        return lake[name].read(after_batch=ranges.notes.get(name, 0))
+
+    messages = of_units({unit: new_rows(f"{unit}_events") for unit in UNITS})
+    if lake["unreadable_events"].exists:
+        messages = stacked(messages, new_rows("unreadable_events"))
+    if not covered.items() <= ranges.notes.items():
+        ranges.append(delivery.offset_ranges(messages), covered)
+    return ranges.read()
+
+
 def check_partner_gate(lake: Lake, raw: RawTables, first_day: date, last_day: date) -> DataFrame:
     """Judge each expected vendor's days: by the partner load's findings, or else by the lines."""
     in_range = between("snapshot_date", first_day, last_day)
@@ -44,7 +67,9 @@ def check_partner_gate(lake: Lake, raw: RawTables, first_day: date, last_day: da
     roster, pages = raw["partner_roster"], raw["gateway_pages"]
     totals = partner_files.control_totals(files, rejected)
     headers = partner_files.header_check(raw["landed_files"], roster)
-    return gates.partner_gate(roster, files, totals, headers, pages, first_day, last_day)
+    gate = gates.partner_gate(roster, files, totals, headers, pages, first_day, last_day)
+    pulls = lake["gateway_pulls"]
+    return gates.with_broken_pulls(gate, pulls.read()) if pulls.exists else gate
 
 
 def check_gates(lake: Lake, raw: RawTables, first_day: date, last_day: date) -> DataFrame:
@@ -57,15 +82,39 @@ def check_gates(lake: Lake, raw: RawTables, first_day: date, last_day: date) ->
     return gates.publish_status(internal, partners)
 
 
+def require_fresh(lake: Lake, freshness: DataFrame) -> None:
+    """Warn about the units whose newest load is late, and fail if one's is far too old."""
+    alert_on(freshness.where("status = 'WARN'"), "events are late")
+    fail_on(freshness.where("status = 'ERROR'"), "events have stopped arriving", lake)
+
+
+def audit_loads(lake: Lake, raw: RawTables, now: datetime, code_version: str) -> None:
+    """Update the manifest and the file ledger from what was loaded since the last audit."""
+    last_audit = lake["file_ledger"].notes.get("checked_at")
+    since = datetime.fromisoformat(last_audit) - _SLOW_COMMITS if last_audit else datetime.min
+    recent = lake.raw_tables(raw, business_day(since))
+    first_run, running = (
+        literal(moment.replace(minute=moment.minute // 15 * 15, second=0, microsecond=0))
+        for moment in (since, now)
+    )
+    finished = recent.envelopes().where(f"_loaded_at >= {first_run} AND _loaded_at < {running}")
+    record_runs(lake, finished, code_version)
+    update_file_ledger(lake, recent, now)
+
+
 def update_file_ledger(lake: Lake, raw: RawTables, now: datetime) -> None:
-    """Compare the storage listing with what was loaded, and alert on files that are overdue."""
+    """Compare the storage listing with what was loaded, and alert on files that are overdue.
+
+    A file that was once seen loaded stays so, and only entries that change are written.
+    """
     ledger = lake["file_ledger"]
     loaded = delivery.rows_per_file(raw.envelopes(), raw["partner_lines"])
     if ledger.exists:
-        # Raw rows expire long before their files do. A file that was once loaded stays loaded.
-        counts = loaded.union(ledger.read().select(*loaded.columns))
+        counts = loaded.union(ledger.read_unmerged().select(*loaded.columns))
         loaded = counts.groupBy("path").agg(*named(loaded_rows="max(loaded_rows)"))
-    ledger.overwrite(delivery.file_ledger(raw["landed_files"], loaded, now))
+    entries = delivery.file_ledger(raw["landed_files"], loaded, now)
+    changed = entries.subtract(ledger.read()) if ledger.exists else entries
+    ledger.upsert(changed, {"checked_at": now.isoformat()})
     overdue = ledger.read().where("status = 'OVERDUE'").select("path", "landed_at")
     alert_on(overdue, "landed files were not loaded in time")
 

@@ -6,14 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from reckonry.alerts import alert_on, log
+from reckonry.alerts import alert_on
+from reckonry.errors import ReckonryError
 from reckonry.functions.business_days import require_date
 from reckonry.functions.expressions import literal
 from reckonry.jobs.retention import prune_partner_lines
-from reckonry.operators import partner_files, partner_history
+from reckonry.operators import partner_files, partner_guard, partner_history
 from reckonry.operators.groups import distinct_dates
+from reckonry.operators.partner_files import SENDING
 from reckonry.session import side_by_side
-from reckonry.sources.landing import VendorFormat, read_partner_controls, read_partner_lines
+from reckonry.sources.landing import (
+    PartnerDay,
+    VendorFormat,
+    partner_snapshot_dates,
+    read_partner_day,
+)
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import materialize
 
@@ -24,55 +31,125 @@ def load_night(
     roster: DataFrame,
     run_date: date | str,
     formats: Mapping[str, VendorFormat] | None = None,
+    listing: DataFrame | None = None,
 ) -> None:
-    """Load all vendors' files for a day. A held or missing file affects only its own vendor.
+    """`take_in` the files that have landed for a day.
 
-    The newest night can be run again, say for a corrected file. An older night is left alone,
-    since later nights were diffed against it.
+    A night can be run again, say for a late or corrected file. The nights after it were diffed
+    against it, so they are then run again as well.
     """
     day = require_date(run_date)
-    verdicts, raw_lines = lake["partner_files"], lake["partner_lines"]
-    if str(day) < verdicts.notes.get("run_date", ""):
-        log.warning("partner files of %s are not loaded again: later nights have run", day)
-        return
+    others = _nights_to_repeat(lake, day)
+    if others and (gone := set(others).difference(partner_snapshot_dates(lake.spark, landing))):
+        raise ReckonryError(f"{day} cannot be loaded: the files of {min(gone)} are needed again")
+    for night in sorted({day, *others}):
+        take_in(lake, read_partner_day(lake.spark, landing, night, formats), roster, listing)
+
+
+def _nights_to_repeat(lake: Lake, day: date) -> list[date]:
+    """The loaded nights after the given one, or after the one at which such a repeat stopped."""
+    verdicts = lake["partner_files"]
+    sound = min(str(day), lake["partner_record_history"].notes.get("merged_from", str(day)))
+    if verdicts.notes.get("run_date", "") <= sound:
+        return []
+    return distinct_dates(verdicts.read().where(f"snapshot_date > '{sound}'"), "snapshot_date")
+
+
+def take_in(
+    lake: Lake, sent: PartnerDay, roster: DataFrame, listing: DataFrame | None = None
+) -> None:
+    """Check and version all vendors' sendings of a day. A bad one affects only its own vendor.
 
-    landed = read_partner_lines(lake.spark, landing, day, formats)
-    controls = read_partner_controls(lake.spark, landing, day)
+    A file must have the rows that its trailer says, and about as many as the one before. With the
+    storage ``listing`` the load is guarded: a sending of known checksums is skipped, and a wrong
+    header, a wrong total in paise or over 1% rejected lines hold a file too.
+    """
+    day, verdicts = sent.day, lake["partner_files"]
     side_by_side(
         lake.spark,
-        lambda: raw_lines.replace_dates(landed, [day]),
-        lambda: lake["partner_controls"].replace_dates(controls, [day]),
+        partial(lake["partner_lines"].replace_dates, sent.lines, [day]),
+        partial(lake["partner_controls"].replace_dates, sent.controls, [day]),
+        partial(_record_damage, lake, sent),
     )
-    lines = raw_lines.read(lambda stored: stored == day)
-    received = partner_files.received_files(lines, controls)
-    if verdicts.exists:
-        earlier = verdicts.read().where(f"snapshot_date < {literal(day)}")
+    sent = sent._replace(lines=lake["partner_lines"].read(lambda stored: stored == day))
+    if listing is None:
+        files = _merge_approved(lake, sent, roster)
+    else:
+        files = _merge_guarded(lake, sent, roster, listing)
+    # The verdicts come last, so the finance gate never counts a file that is not merged yet.
+    newest = max(str(day), verdicts.notes.get("run_date", ""))
+    verdicts.replace_dates(files, [day], {"run_date": newest})
+    prune_partner_lines(lake, day)
+
+
+def _record_damage(lake: Lake, sent: PartnerDay) -> None:
+    if sent.damaged is not None:
+        lake["damaged_partner_files"].insert_new(sent.damaged)
+        alert_on(sent.damaged, "partner sendings are held for a damaged file")
+
+
+def _approved(lake: Lake, received: DataFrame, day: date) -> DataFrame:
+    """The truncation guard's verdict on a day's files, against the stored earlier ones."""
+    if lake["partner_files"].exists:
+        earlier = lake["partner_files"].read().where(f"snapshot_date < {literal(day)}")
         received = received.union(earlier.select(*received.columns))
-    files = materialize(partner_files.approve(received).where(f"snapshot_date = {literal(day)}"))
+    return materialize(partner_files.approve(received).where(f"snapshot_date = {literal(day)}"))
+
 
+def _merge_approved(lake: Lake, sent: PartnerDay, roster: DataFrame) -> DataFrame:
+    files = _approved(lake, partner_files.received_files(sent.lines, sent.controls), sent.day)
     side_by_side(
         lake.spark,
-        partial(merge_files, lake, lines, files, roster, day),
-        partial(quarantine_rejected, lake, lines, files, [day]),
+        partial(merge_files, lake, sent.lines, files, roster, sent.day),
+        partial(quarantine_rejected, lake, sent.lines, files, [sent.day]),
         partial(alert_on, files.where("NOT is_approved"), "newest partner files are held"),
     )
-    # The verdicts come last, so the finance gate never counts a file that is not merged yet.
-    verdicts.replace_dates(files, [day], {"run_date": str(day)})
-    prune_partner_lines(lake, day)
+    return files
+
+
+def _merge_guarded(
+    lake: Lake, sent: PartnerDay, roster: DataFrame, listing: DataFrame
+) -> DataFrame:
+    day, lines, ledger = sent.day, sent.lines, lake["partner_checksums"]
+    ledger.replace_dates(partner_guard.file_checksums(lines, sent.controls, listing), [day])
+    known = partner_guard.known_sendings(ledger.read(lambda stored: stored == day))
+    sendings = partner_files.sendings(lines, sent.controls)
+    sendings = materialize(sendings.join(known, SENDING, "left"))
+    fresh = sendings.where("is_known IS NULL").drop("is_known")
+    files = _approved(lake, partner_files.latest_of_each_day(fresh), day)
+
+    quarantine_rejected(lake, lines, files, [day])
+    rejected = lake["partner_quarantine"].read(lambda stored: stored == day)
+    totals = partner_files.control_totals(files, rejected)
+    headers = partner_files.header_check(listing.where(f"contains(path, '{day}')"), roster)
+    judged = partner_guard.verdicts(sendings, files, totals, headers)
+    if sent.damaged is not None:
+        judged = judged.union(sent.damaged.selectExpr(*SENDING, "0", "'HELD'"))
+    judged = materialize(judged)
+
+    passed = judged.selectExpr(*SENDING, "status = 'MERGED' AS is_approved")
+    held = judged.where("status NOT IN ('MERGED', 'SKIPPED', 'SUPERSEDED')")
+    side_by_side(
+        lake.spark,
+        partial(merge_files, lake, lines, passed, roster, day),
+        partial(alert_on, held, "partner sendings are held"),
+    )
+    lake["partner_sendings"].replace_dates(judged, [day])
+    return files
 
 
 def merge_files(
     lake: Lake, lines: DataFrame, files: DataFrame, roster: DataFrame, since: date
 ) -> None:
     """Version the approved files from a day on. Versions that ended earlier are not even read."""
-    history = lake["partner_record_history"]
+    history, notes = lake["partner_record_history"], {"merged_from": str(since)}
     if not history.exists:
-        history.overwrite(partner_history.record_history(lines, files, roster))
+        history.overwrite(partner_history.record_history(lines, files, roster), notes)
         return
     unfinished = [None, *(end for end in history.dates if end >= since)]
     stored = history.read(lambda end: end in unfinished)
     versions = partner_history.continue_history(stored, lines, files, roster, since)
-    history.replace_dates(versions, unfinished)
+    history.replace_dates(versions, unfinished, notes)
 
 
 def quarantine_rejected(

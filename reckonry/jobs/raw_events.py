@@ -3,53 +3,118 @@
 from datetime import date, datetime, timezone
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reckonry.alerts import alert_on
 from reckonry.functions.business_days import require_date, trailing_days
-from reckonry.functions.expressions import one_of
 from reckonry.functions.parsing import folder_date
-from reckonry.operators import events
+from reckonry.operators import delivery, events
+from reckonry.operators.groups import KeySet, not_among
 from reckonry.session import side_by_side
-from reckonry.sources.landing import list_event_files, read_event_files
+from reckonry.sources import landing as files
 from reckonry.sources.raw import of_units
+from reckonry.sources.schemas import EVENTS
 from reckonry.sources.topics import UNITS
 from reckonry.storage.lake import Lake
-from reckonry.storage.scratch import broadcast_if_small
+from reckonry.storage.scratch import broadcast_if_small, materialize
+from reckonry.storage.table import Table
+
+
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
 def load_event_files(
     lake: Lake, landing: str, run_date: date | str, loaded_at: datetime | None = None
 ) -> None:
-    """Append the files that arrived on the run date or the day before, each file once.
+    """Append, as they are, the files that arrived on the run date or the day before, each once.
 
     Files that ``loaded_files`` records are not even opened. Every stored row also names its file,
     so a run that stopped before recording its files loads nothing twice either.
     """
-    spark, days = lake.spark, trailing_days(require_date(run_date), 1)
-    loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    ledger = lake["loaded_files"]
-    recorded = ledger.read().where(one_of("ingest_date", days)).collect() if ledger.exists else []
+    days, loaded_at = trailing_days(require_date(run_date), 1), loaded_at or utc_now()
 
     def load(unit: str) -> list[str]:
-        table = lake[f"{unit}_events"]
-        paths = sorted(list_event_files(spark, landing, unit, days) - {r.path for r in recorded})
-        rows = read_event_files(spark, paths, loaded_at)
-        if not table.exists:
-            table.append(rows)
-        elif paths:
-            table.append(_of_other_files(rows, table.read(lambda day: day >= days[0])))
+        table, paths = lake[f"{unit}_events"], _unrecorded(lake, landing, unit, days)
+        if paths or not table.exists:
+            _append_files(table, files.read_event_files(lake.spark, paths, loaded_at), days[0])
         return paths
 
-    loaded = side_by_side(spark, *(partial(load, unit) for unit in UNITS))
-    if paths := [path for of_unit in loaded for path in of_unit]:
-        files = spark.createDataFrame(pa.table({"path": paths}))
-        ledger.append(files.selectExpr("path", f"{folder_date('path', 'ingest_date')} ingest_date"))
+    _record(lake, side_by_side(lake.spark, *(partial(load, unit) for unit in UNITS)))
+
+
+def load_event_files_guarded(
+    lake: Lake, landing: str, listing: DataFrame, run_date: date | str, loaded_at: datetime
+) -> None:
+    """`load_event_files` through `admit_files`, so that no bad file or row holds up the rest."""
+    days = trailing_days(require_date(run_date), 1)
+
+    def read(unit: str) -> tuple[list[str], DataFrame, DataFrame]:
+        paths = _unrecorded(lake, landing, unit, days)
+        return paths, *files.read_sound_event_files(lake.spark, paths, loaded_at)
+
+    paths, *found = zip(*side_by_side(lake.spark, *(partial(read, unit) for unit in UNITS)))
+    messages, damaged = (of_units(dict(zip(UNITS, per_unit))) for per_unit in found)
+    admit_files(lake, messages, damaged, listing, days[0])
+    _record(lake, paths)
+
+
+def admit_files(
+    lake: Lake,
+    messages: DataFrame,
+    damaged: DataFrame,
+    listing: DataFrame,
+    arrived_from: date = date.min,
+) -> None:
+    """Load the files that hold the records listed for them, and note every file's outcome.
+
+    Readable rows go to their unit's raw table and the others to ``unreadable_events``. The
+    ``damaged`` files and those with another count load nothing. The ledger ``event_files`` names
+    them with their error, and a file that it knows is never judged again.
+    """
+    ledger, judged = lake["event_files"], materialize(events.with_readability(messages))
+    outcomes = delivery.file_outcomes(judged, damaged, listing)
+    if ledger.exists:
+        outcomes = not_among(outcomes, ledger.read(), ledger.layout.key)
+    outcomes = materialize(outcomes)
+    sound = KeySet(outcomes.where("status = 'LOADED'").select(*ledger.layout.key), is_stored=True)
+    admitted = sound.pick(judged, "business_unit", "_file_name")
+    parts = {
+        f"{unit}_events": admitted.where(f"is_readable AND business_unit = '{unit}'").select(*EVENTS)
+        for unit in UNITS
+    }
+    parts["unreadable_events"] = admitted.where("NOT is_readable").selectExpr(
+        "business_unit", *EVENTS, f"{events.unreadable_reason('payload')} AS reason"
+    )
+    side_by_side(
+        lake.spark,
+        *(partial(_append_files, lake[name], rows, arrived_from) for name, rows in parts.items()),
+        partial(alert_on, outcomes.where("status != 'LOADED'"), "event files are quarantined"),
+        partial(alert_on, outcomes.where("dead_letters > 0"), "event files hold unreadable rows"),
+    )
+    ledger.append(outcomes)
+
+
+def _unrecorded(lake: Lake, landing: str, unit: str, days: list[date]) -> list[str]:
+    listed, ledger = files.list_event_files(lake.spark, landing, unit, days), lake["loaded_files"]
+    if ledger.exists:
+        listed = listed.join(ledger.read(days.__contains__), "path", "left_anti")
+    return sorted(path for (path,) in listed.collect())
+
+
+def _record(lake: Lake, paths_per_unit: list[list[str]]) -> None:
+    if paths := [path for of_unit in paths_per_unit for path in of_unit]:
+        arrival = f"{folder_date('path', 'ingest_date')} AS ingest_date"
+        lake["loaded_files"].append(files.as_rows(lake.spark, path=paths).selectExpr("*", arrival))
 
 
-def _of_other_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    names = broadcast_if_small(stored.select("_file_name").distinct())
-    return rows.join(names, "_file_name", "left_anti")
+def _append_files(table: Table, rows: DataFrame, arrived_from: date) -> None:
+    """Append the rows, but for files that a stopped run has stored since they arrived."""
+    if table.exists:
+        file = [column for column in ("business_unit", "_file_name") if column in rows.columns]
+        stored = table.read(lambda day: day >= arrived_from).select(*file).distinct()
+        rows = rows.join(broadcast_if_small(stored), file, "left_anti")
+    table.append(rows)
 
 
 def loaded_events(lake: Lake) -> DataFrame:

@@ -72,5 +72,5 @@ def prove_equal(rebuilt: Lake, incremental: Lake) -> DataFrame:
         return materialize(found.selectExpr(f"{literal(name)} AS table_name", "*"))
 
     report = stacked(*side_by_side(rebuilt.spark, *(partial(counts, t) for t in CONTROL_TOTALS)))
-    fail_on(report.where("differing_rows > 0"), "kept tables differ from their rebuild")
+    fail_on(report.where("differing_rows > 0"), "kept tables differ from their rebuild", rebuilt)
     return report

@@ -1,29 +1,38 @@
-"""The daily delete job. Expired dates leave their tables; the kept rows are not touched.
+"""The daily delete job. Expired rows leave their tables; the kept rows stay as they are.
 
-Files are only released, never removed: `Table.unused_paths` lists them for the storage owner.
+The library removes only folders that it wrote in the same run. Expired folders of earlier runs are
+listed in each table's ``released.txt``, for the storage's owner or lifecycle rule to remove.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from reckonry.alerts import log
 from reckonry.errors import ReckonryError
 from reckonry.functions.business_days import (
     DAY,
     is_month_end,
+    ist_day,
     month_of,
     months_before,
     require_date,
 )
-from reckonry.functions.expressions import named
+from reckonry.functions.expressions import literal, named
+from reckonry.jobs import intraday
 from reckonry.operators.groups import distinct_dates, stacked
 from reckonry.operators.partner_history import last_approved
 from reckonry.session import side_by_side
 from reckonry.sources.topics import UNITS
+from reckonry.storage.folders import Folder
 from reckonry.storage.lake import LAYOUTS, Lake
-from reckonry.storage.scratch import broadcast_if_small
+from reckonry.storage.scratch import broadcast_if_small, materialize
+from reckonry.storage.table import Table
+
+FEWEST_YEARS, MOST_YEARS = 2, 5
 
 
 @dataclass(frozen=True)
@@ -34,10 +43,23 @@ class Retention:
     months: int = 0
     month_end_years: int = 0
 
+    def cutoffs(self, run_date: date) -> tuple[date, date]:
+        """The oldest date that is kept, and the oldest month end."""
+        every_day = months_before(run_date, self.months) - self.days * DAY
+        return every_day, months_before(run_date, 12 * self.month_end_years)
+
     def keeps(self, day: date, run_date: date) -> bool:
-        if day >= months_before(run_date, self.months) - self.days * DAY:
-            return True
-        return is_month_end(day) and day >= months_before(run_date, 12 * self.month_end_years)
+        every_day, month_ends = self.cutoffs(run_date)
+        return day >= every_day or (is_month_end(day) and day >= month_ends)
+
+
+@dataclass(frozen=True)
+class Policy:
+    """For how many years a table keeps rows, by the SQL of their date. Records keep the most."""
+
+    data_date: str
+    is_financial_record: bool = False
+    years: int = MOST_YEARS
 
 
 RULES = {
@@ -45,7 +67,20 @@ RULES = {
     "partner_lines": Retention(days=1),
     "partner_quarantine": Retention(months=12),
     "loan_daily": Retention(months=13, month_end_years=5),
-    "reconciliation_items": Retention(months=60),
+}
+POLICIES = {
+    "money_events": Policy("business_date", is_financial_record=True),
+    "reconciliation_items": Policy("business_date", is_financial_record=True),
+    "reconciliation_daily": Policy("business_date", is_financial_record=True),
+    "closed_movements": Policy("business_date", is_financial_record=True),
+    "prior_period_adjustments": Policy("business_date", is_financial_record=True),
+    "run_manifest": Policy(ist_day("run_start"), is_financial_record=True),
+    "loan_event_history": Policy(ist_day("loaded_at")),
+    "portfolio_daily": Policy("as_of_date"),
+    "disbursals_daily": Policy("disbursal_date"),
+    "funnel_daily": Policy("submitted_date"),
+    "collections_daily": Policy("due_date"),
+    "roll_rates": Policy("last_day(as_of_month)"),
 }
 
 
@@ -74,12 +109,13 @@ def prune(lake: Lake, run_date: date | str) -> DataFrame:
 
     def prune_table(name: str) -> DataFrame:
         table = lake[name]
-        before = table.rows_per_date().selectExpr("*", "false AS is_left")
+        before = materialize(_rows_per_date(table).selectExpr("*", "false AS is_left"))
         if name == "partner_lines":
             prune_partner_lines(lake, run_date)
         else:
-            table.drop_dates(_expired_dates(lake, name, run_date))
-        after = table.rows_per_date().selectExpr("*", "true AS is_left")
+            table.drop_dates(_expired_dates(lake, name, run_date), {"pruned_on": str(run_date)})
+        _free(table)
+        after = materialize(_rows_per_date(table).selectExpr("*", "true AS is_left"))
         return before.union(after).selectExpr(f"'{name}' AS table_name", "*")
 
     steps = [partial(prune_table, name) for name in RULES if lake[name].exists]
@@ -97,6 +133,87 @@ def prune(lake: Lake, run_date: date | str) -> DataFrame:
     )
 
 
-def compact(lake: Lake) -> None:
-    """Merge the small files that frequent writes leave behind in any table."""
-    side_by_side(lake.spark, *(lake[name].compact for name in LAYOUTS))
+def _rows_per_date(table: Table) -> DataFrame:
+    day = table.layout.derived_from or table.layout.date_column
+    return table.read(lambda stored: stored is not None).groupBy(*named(day=day)).count()
+
+
+def kept_days(lake: Lake) -> str:
+    """The condition that a row of the loan-day snapshot is of a day that was not pruned."""
+    if not (pruned_on := lake["loan_daily"].notes.get("pruned_on")):
+        return "true"
+    every_day, month_ends = map(literal, RULES["loan_daily"].cutoffs(require_date(pruned_on)))
+    return f"as_of_date >= if(as_of_date = last_day(as_of_date), {month_ends}, {every_day})"
+
+
+def sweep(lake: Lake, run_date: date | str, years: Mapping[str, int] | None = None) -> DataFrame:
+    """Apply the `POLICIES`, with other ``years`` for some tables, to those that exist.
+
+    Nothing is dropped if any setting is out of bounds. Rows without a date are kept. Returns the
+    rows kept and dropped per table, and the oldest date that is left.
+    """
+    run_date = require_date(run_date)
+    years = {name: policy.years for name, policy in POLICIES.items()} | dict(years or {})
+    for name, declared in years.items():
+        if name not in POLICIES:
+            raise ReckonryError(f"{name} has no retention policy")
+        fewest = MOST_YEARS if POLICIES[name].is_financial_record else FEWEST_YEARS
+        if not fewest <= declared <= MOST_YEARS:
+            raise ReckonryError(f"{name} must keep {fewest} to {MOST_YEARS} years, not {declared}")
+
+    def sweep_table(name: str) -> DataFrame:
+        cutoff = months_before(run_date, 12 * years[name])
+        counts = _expire(lake[name], POLICIES[name].data_date, cutoff)
+        _free(lake[name])
+        return counts.selectExpr(
+            f"'{name}' AS table_name",
+            "coalesce(sum(kept), 0) AS kept_rows",
+            "coalesce(sum(dropped), 0) AS dropped_rows",
+            "min(oldest) AS oldest_kept_date",
+        )
+
+    steps = [partial(sweep_table, name) for name in POLICIES if lake[name].exists]
+    if not steps:
+        raise ReckonryError(f"{lake.root} holds no table with a retention policy")
+    return stacked(*side_by_side(lake.spark, *steps))
+
+
+def _expire(table: Table, data_date: str, cutoff: date) -> DataFrame:
+    """Drop the rows before a date, rewriting only folders that also hold kept ones; count both."""
+    layout, is_kept = table.layout, f"({data_date} < {literal(cutoff)}) IS NOT TRUE"
+    folder = (layout.derived_from or layout.date_column) if layout.partitioned else "date(NULL)"
+    counts = table.read().groupBy(*named(folder=folder))
+    counts = materialize(
+        counts.agg(
+            *named(
+                kept=f"count_if({is_kept})",
+                dropped=f"count_if(NOT {is_kept})",
+                oldest=f"min({data_date}) FILTER (WHERE {is_kept})",
+            )
+        )
+    )
+    kept_in = dict(counts.where("dropped > 0").select("folder", "kept").collect())
+    if kept_in and layout.partitioned:
+        table.replace_dates(table.read(lambda day: bool(kept_in.get(day))).where(is_kept), kept_in)
+    elif kept_in:
+        table.overwrite(table.read().where(is_kept))
+    return counts
+
+
+def _free(table: Table) -> None:
+    left, folder = table.release(), Folder(table.spark, table.path)
+    if left or folder.has("released.txt"):
+        folder.replace_text("released.txt", "".join(f"{path}\n" for path in left))
+    if left:
+        log.warning("%d unused folders are listed in %s/released.txt", len(left), table.path)
+
+
+def fold(lake: Lake) -> None:
+    """Fold the day's small batches of every table together, and free what that leaves unused."""
+
+    def fold_table(table: Table) -> None:
+        table.fold()
+        _free(table)
+
+    tables = (lake[name] for name in LAYOUTS.keys() - intraday.unfinished_tables(lake))
+    side_by_side(lake.spark, *(partial(fold_table, table) for table in tables if table.exists))

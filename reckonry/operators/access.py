@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reckonry.errors import ReckonryError
 from reckonry.functions.expressions import literal
 
 FINANCE = "finance"
@@ -12,6 +13,8 @@ def pseudonym(identifier: str, secret: str) -> str:
 
     A very short id could turn up in its own hex digest; that digest is respelled in other letters.
     """
+    if not secret:
+        raise ReckonryError("pseudonyms need a secret: without one, guessing ids would undo them")
     digest = f"sha2(concat({literal(secret)}, sha2({identifier}, 256)), 256)"
     respelled = f"translate({digest}, '0123456789abcdef', 'GHIJKLMNOPQRSTUV')"
     return f"if(contains({digest}, {identifier}), {respelled}, {digest})"

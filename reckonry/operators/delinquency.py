@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import ist_day, month_boundaries, month_ends, month_of
 from reckonry.functions.expressions import literal, named
+from reckonry.operators.groups import stacked
 
 NPA_AFTER_DAYS = 90
 # From best to worst. SMA stands for special mention account.
@@ -178,6 +179,33 @@ def flag_restated(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
 
 
+def first_differing_day(stored: DataFrame, recomputed: DataFrame) -> date | None:
+    """The first day on which two snapshots differ. Only one checksum per day is shuffled."""
+    row = f"xxhash64({', '.join(stored.columns)})"
+    days = stacked(stored, recomputed).groupBy("as_of_date").agg(*named(odd=f"bit_xor({row})"))
+    return days.where("odd != 0").selectExpr("min(as_of_date)").first()[0]
+
+
+def restated_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The snapshot rows that were ADDED, REMOVED or CHANGED, with their figures on both sides."""
+    key, sides = ["as_of_date", "loan_id"], ("before", "after")
+    figures = ("pos_paise", "overdue_paise", "dpd", "dpd_bucket", "npa_since_date")
+    old, new = (
+        rows.selectExpr(*key, f"struct({', '.join(figures)}) AS {side}")
+        for rows, side in zip((before, after), sides)
+    )
+    return (
+        old.join(new, key, "full")
+        .where("NOT (before <=> after)")
+        .selectExpr(
+            *key,
+            """CASE WHEN before IS NULL THEN 'ADDED' WHEN after IS NULL THEN 'REMOVED'
+                    ELSE 'CHANGED' END AS change_type""",
+            *(f"{side}.{figure} AS {figure}_{side}" for figure in figures for side in sides),
+        )
+    )
+
+
 def npa_spells(loans: DataFrame, last_day: date) -> DataFrame:
     """Every unbroken run of NPA days up to the last day, and how it ended."""
     positions = _positions_throughout(_open_loans(loans, None, last_day), "size(npa_starts) > 0")

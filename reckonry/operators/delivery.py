@@ -61,10 +61,67 @@ def file_ledger(listing: DataFrame, loaded: DataFrame, now: datetime) -> DataFra
     )
 
 
-def _gaps_between(spans: DataFrame, within: Sequence[str]) -> DataFrame:
-    before = f"lag(highest) OVER (PARTITION BY {', '.join(within)} ORDER BY lowest)"
+def file_outcomes(messages: DataFrame, damaged: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each event file as UNREADABLE, COUNT_DIFFERS from its listing, or LOADED with its counts.
+
+    The messages have ``is_readable``; ``damaged`` holds unit, ``file_name`` and ``error``.
+    """
+    file = ["business_unit", "file_name"]
+    opened = messages.groupBy("business_unit", *named(file_name="_file_name")).agg(
+        *named(records="count(*)", readable="count_if(is_readable)")
+    )
+    listed = (
+        _latest_listings(listing)
+        .where("file_kind = 'EVENTS'")
+        .selectExpr("source_name AS business_unit", "path AS file_name", "record_count")
+    )
+    status = """CASE WHEN records IS NULL THEN 'UNREADABLE'
+                     WHEN records != record_count THEN 'COUNT_DIFFERS' ELSE 'LOADED' END"""
+    return (
+        stacked(opened, damaged)
+        .join(listed, file, "left")
+        .selectExpr(
+            *file,
+            "record_count AS listed_records",
+            f"{status} AS status",
+            "if(status = 'LOADED', readable, 0) AS loaded_rows",
+            "if(status = 'LOADED', records - readable, 0) AS dead_letters",
+            "error",
+        )
+    )
+
+
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """The unbroken runs of offsets, from ``lowest`` to ``highest``, with the first one's arrival.
+
+    A broker partition is far too long for one task, so runs end at the borders of fixed blocks.
+    """
+    block = f"kafka_offset div {_OFFSETS_PER_BLOCK}"
+    in_block = f"PARTITION BY {', '.join(_BROKER_PARTITION)}, block ORDER BY kafka_offset"
     return (
-        spans.selectExpr("*", f"{before} + 1 AS first_missing")
+        messages.groupBy(*_BROKER_PARTITION, "kafka_offset", *named(block=block))
+        .agg(*named(arrival="min(kafka_ts)"))
+        .selectExpr("*", f"kafka_offset - row_number() OVER ({in_block}) AS run")
+        .groupBy(*_BROKER_PARTITION, "block", "run")
+        .agg(
+            *named(
+                lowest="min(kafka_offset)",
+                highest="max(kafka_offset)",
+                arrival="min_by(arrival, kafka_offset)",
+            )
+        )
+        .drop("block", "run")
+    )
+
+
+def gaps_between(ranges: DataFrame) -> DataFrame:
+    """The runs of offsets that are missing between `offset_ranges`, which may overlap."""
+    before = (
+        f"max(highest) OVER (PARTITION BY {', '.join(_BROKER_PARTITION)} ORDER BY lowest, arrival "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    return (
+        ranges.selectExpr("*", f"{before} + 1 AS first_missing")
         .where("first_missing < lowest")
         .selectExpr(
             *_BROKER_PARTITION,
@@ -77,21 +134,8 @@ def _gaps_between(spans: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Every run of missing offsets: messages that were lost between the broker and the lake.
-
-    A broker partition is far too long for one task. Gaps are looked for within blocks of offsets,
-    and then between the ends of neighbouring blocks.
-    """
-    by_block = [*_BROKER_PARTITION, "block"]
-    offsets = (
-        messages.groupBy(*_BROKER_PARTITION, *named(lowest="kafka_offset"))
-        .agg(*named(arrival="min(kafka_ts)"))
-        .selectExpr("*", "lowest AS highest", f"lowest div {_OFFSETS_PER_BLOCK} AS block")
-    )
-    blocks = offsets.groupBy(*by_block).agg(
-        *named(arrival="min_by(arrival, lowest)", lowest="min(lowest)", highest="max(highest)")
-    )
-    return _gaps_between(offsets, by_block).union(_gaps_between(blocks, _BROKER_PARTITION))
+    """Every run of missing offsets: messages that were lost between the broker and the lake."""
+    return gaps_between(offset_ranges(messages))
 
 
 def offset_gaps_during(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -45,6 +45,11 @@ class Entity:
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def ledger(self) -> str:
+        """The table of the event ids that the entity's table has taken in."""
+        return f"{self.table}_event_ids"
+
 
 def _paths(section: str, names: Iterable[str], but: Sequence[str] = ()) -> dict[str, str]:
     return {name: f"{section}.{name}" for name in names if name not in but}
@@ -118,10 +123,17 @@ PROFILE = Entity(
 ENTITIES = (LOAN, APPLICATION, POLICY, CLAIM, ORDER, PROFILE)
 
 
-def _versions(entity: Entity, messages: DataFrame) -> DataFrame:
+def competing_events(entity: Entity, messages: DataFrame) -> DataFrame:
+    """The entity's readable messages: of each event the first copy, unless copies count."""
     events = readable(messages.where(entity.topic.condition))
-    if not entity.counts_copies:
-        events = first_copies(events)
+    return events if entity.counts_copies else first_copies(events)
+
+
+def _versions(entity: Entity, messages: DataFrame) -> DataFrame:
+    return _as_versions(entity, competing_events(entity, messages))
+
+
+def _as_versions(entity: Entity, events: DataFrame) -> DataFrame:
     return events.withColumnsRenamed(
         {
             "aggregate_id": entity.key,
@@ -159,11 +171,16 @@ def _state_rows(entity: Entity, winners: DataFrame, *also: str) -> DataFrame:
 
 def current_state(entity: Entity, messages: DataFrame) -> DataFrame:
     """One row per entity, from its winning event. A loan has its schedule in ``installments``."""
-    return _state_rows(entity, _winners(entity, _versions(entity, messages)))
+    return state_after(entity, competing_events(entity, messages))
+
 
+def state_after(entity: Entity, events: DataFrame) -> DataFrame:
+    """`current_state` from `competing_events`."""
+    return _state_rows(entity, _winners(entity, _as_versions(entity, events)))
 
-def loans_from_history(history: DataFrame) -> DataFrame:
-    """`current_state` of loans, from rows of the loan event history."""
+
+def loans_from_history(history: DataFrame, *also: str) -> DataFrame:
+    """`current_state` of loans, from rows of the loan event history, and ``also`` its columns."""
     versions = history.selectExpr(
         "loan_id",
         "sequence",
@@ -173,9 +190,11 @@ def loans_from_history(history: DataFrame) -> DataFrame:
         "event_time_utc AS as_of_event_time",
         "loaded_at AS last_loaded_at",
         """concat('{"state":', coalesce(state_json, 'null'), '}') AS payload""",
+        *also,
     )
     in_state = {column: path for column, path in LOAN.fields.items() if column not in _OWNER}
-    return _state_rows(replace(LOAN, fields=in_state), _winners(LOAN, versions), "customer_id")
+    winners = _winners(LOAN, versions)
+    return _state_rows(replace(LOAN, fields=in_state), winners, "customer_id", *also)
 
 
 def _takeovers(entity: Entity, versions: DataFrame, period: str) -> DataFrame:

@@ -11,7 +11,7 @@ from reckonry.functions.business_days import DAY, ist_moment, ist_time
 from reckonry.functions.expressions import between, literal, named, one_of, total
 from reckonry.functions.parsing import folder_date
 from reckonry.operators import delivery, gateway
-from reckonry.operators.groups import stacked
+from reckonry.operators.groups import distinct_dates, stacked
 from reckonry.sources.topics import UNITS
 
 STALE_BEAT_SECONDS = 60
@@ -24,22 +24,26 @@ def _each_day(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def internal_gate(
-    messages: DataFrame, listing: DataFrame, probes: DataFrame, first_day: date, last_day: date
+    messages: DataFrame,
+    listing: DataFrame,
+    probes: DataFrame,
+    first_day: date,
+    last_day: date,
+    gaps: DataFrame | None = None,
 ) -> DataFrame:
     """Per day and unit: complete if no offset is missing, counts match and the connector beat.
 
     A day's window runs on past midnight by the allowed lateness, so its last hour is also the
-    next day's first.
+    next day's first. If the offset ``gaps`` are given, no earlier messages are needed.
     """
     start = ist_moment(first_day)
     end = ist_moment(last_day + DAY) + timedelta(seconds=delivery.ALLOWED_LATENESS_SECONDS)
     arrived = messages.where(between("kafka_ts", start, end))
     landed = listing.where(between(folder_date("path", "ingest_date"), first_day, last_day + DAY))
     beating = f"last_beat_at >= probed_at - INTERVAL {STALE_BEAT_SECONDS} SECONDS"
+    gaps = delivery.offset_gaps_during(messages, start, end) if gaps is None else gaps
     findings = stacked(
-        delivery.offset_gaps_during(messages, start, end).selectExpr(
-            "business_unit", f"{ist_time('resumed_at')} AS clock", "1 AS offset_gaps"
-        ),
+        gaps.selectExpr("business_unit", f"{ist_time('resumed_at')} AS clock", "1 AS offset_gaps"),
         delivery.load_counts(landed, arrived).selectExpr(
             "business_unit",
             "CAST(ingest_date AS TIMESTAMP_NTZ) + make_dt_interval(0, ingest_hour) AS clock",
@@ -112,6 +116,14 @@ def partner_gate(
     )
 
 
+def with_broken_pulls(gate: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The `partner_gate` with an API feed BROKEN, not READY, on days when a page was lost."""
+    days = distinct_dates(pulls.where("day_state = 'BROKEN'"), "pull_date")
+    broken = one_of("business_date", days)
+    state = f"if(feed = 'API' AND gate_state = 'READY' AND {broken}, 'BROKEN', gate_state)"
+    return gate.selectExpr("* EXCEPT (gate_state)", f"{state} AS gate_state")
+
+
 def publish_status(internal: DataFrame, partners: DataFrame) -> DataFrame:
     """Per day, from the two gates: FINAL or PROVISIONAL for each audience, and who is late."""
     late = stacked(

@@ -25,7 +25,7 @@ _ENTRY_FIELDS = """settlement_id payment_ref customer_id order_id amount status
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Add ``pull_date``, and ``is_readable``: the page is a JSON object with a data array."""
-    return with_json_body(pages, "raw", "struct<data:string>").selectExpr(
+    return with_json_body(pages, "raw", "struct<data:string,next_cursor:string>").selectExpr(
         "*", f"{PULL_DATE} AS pull_date", "startswith(body.data, '[') IS TRUE AS is_readable"
     )
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.business_days import month_ends
 from reckonry.functions.expressions import literal, named, one_of
-from reckonry.storage.scratch import broadcast_if_small, materialize
+from reckonry.storage.scratch import broadcast_if_small, is_small, materialize
 
 CROWD_SETTING = "spark.reckonry.crowdedKeyRows"
 _DEFAULT_CROWD = 50_000
 _KEY_SLOTS = 4096
+# A Bloom filter of this many 64-bit words lets 1 in 100 other keys pass for 12 million keys.
+_BLOOM_WORDS = 2**21
 
 Measure = tuple[Literal["sum", "min"], str]
 _WITH_EARLIER_RANGES = {"sum": "{0} + coalesce(_earlier_{0}, 0)", "min": "least({0}, _earlier_{0})"}
@@ -60,14 +62,48 @@ def look_up(rows: DataFrame, details: DataFrame, *key: str) -> DataFrame:
     return rows.join(broadcast_if_small(details), list(key), "left")
 
 
+class KeySet:
+    """The keys of a batch, ready to pick their rows out of a table that is too large to shuffle.
+
+    Few keys are broadcast. For many, a Bloom filter of bounded size is broadcast instead, and only
+    the rows that pass it go into the exact join.
+    """
+
+    def __init__(self, keys: DataFrame, is_stored: bool = False):
+        self.rows = keys if is_stored else materialize(keys)
+        self._bloom = None
+        if not is_small(self.rows):
+            word, bits = _bloom_probe(self.rows.columns)
+            words = self.rows.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
+            self._bloom = materialize(words)
+
+    def pick(self, table: DataFrame, *columns: str) -> DataFrame:
+        """The table's rows that hold one of the keys, in the given columns or in the keys' own."""
+        on = list(columns or self.rows.columns)
+        keys = self.rows.toDF(*on)
+        if self._bloom is None:
+            return table.join(F.broadcast(keys), on, "left_semi")
+        word, bits = _bloom_probe(on)
+        passes = F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+        likely = table.join(F.broadcast(self._bloom), passes, "left_semi")
+        # The optimizer would move a second semi join ahead of the filter; an inner one stays.
+        return likely.join(keys.distinct(), on).select(*table.columns)
+
+
+def _bloom_probe(columns: Sequence[str]) -> tuple[str, str]:
+    """A key's word in the Bloom filter, and the four bits that it sets there."""
+    digest = f"xxhash64({', '.join(columns)})"
+    bits = (f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (32, 38, 44, 50))
+    return f"pmod({digest}, {_BLOOM_WORDS})", " | ".join(bits)
+
+
 def not_among(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose keys a much larger table lacks.
 
     A plain anti join would shuffle the table. It is cut down to the batch's keys first.
     """
     batch, keys = materialize(batch), list(keys)
-    wanted = broadcast_if_small(batch.selectExpr(*keys), is_stored=True)
-    seen = stored.selectExpr(*keys).join(wanted, keys, "left_semi")
+    seen = KeySet(batch.selectExpr(*keys), is_stored=True).pick(stored.selectExpr(*keys))
     return batch.join(seen, keys, "left_anti").selectExpr(*batch.columns)
 
 

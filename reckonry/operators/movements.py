@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from reckonry.functions.business_days import closing_time, ist_day, month_of
-from reckonry.functions.expressions import literal, named
+from reckonry.functions.expressions import literal, named, total
 from reckonry.functions.parsing import integer
 from reckonry.operators.events import LOAD_ORDER, decode
 from reckonry.operators.groups import first_per_key, stacked
@@ -99,12 +99,41 @@ def closed_totals(frozen: DataFrame) -> DataFrame:
     )
 
 
+def late_for_closing(movements: DataFrame, last_month: date) -> DataFrame:
+    """The movements that `known_at_closing` leaves out, booked in the month of their arrival."""
+    late = _against_closing(movements, last_month).where("loaded_at >= closed_at")
+    return late.selectExpr("*", f"{month_of(ist_day('loaded_at'))} AS booked_month")
+
+
 def prior_period_adjustments(movements: DataFrame, last_month: date) -> DataFrame:
-    """Money that arrived after its month had closed, booked in the month in which it arrived."""
+    """The totals of the money that arrived after its month had closed."""
     return (
-        _against_closing(movements, last_month)
-        .where("loaded_at >= closed_at")
-        .selectExpr("*", f"{month_of(ist_day('loaded_at'))} AS booked_month")
+        late_for_closing(movements, last_month)
         .groupBy("closed_month", "booked_month", *_LEDGER_LINE)
         .agg(*named(movements="count(*)", adjustment_paise="sum(amount_paise)"))
     )
+
+
+def ledger_entries(frozen: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Stored `known_at_closing` and `late_for_closing` rows as one ledger."""
+    return stacked(
+        frozen.selectExpr("*", "closed_month AS booked_month", "'FROZEN' AS entry_type"),
+        adjustments.selectExpr("*", "'ADJUSTMENT' AS entry_type"),
+    )
+
+
+def untied_months(entries: DataFrame, movements: DataFrame, last_month: date) -> DataFrame:
+    """The closed months whose `ledger_entries` differ from the movements in count or paise."""
+    both = stacked(
+        entries.selectExpr("business_date", "amount_paise", "true AS is_booked"),
+        movements.selectExpr("business_date", "amount_paise", "false AS is_booked"),
+    )
+    months = _against_closing(both, last_month).groupBy("closed_month")
+    return months.agg(
+        *named(
+            booked_items="count_if(is_booked)",
+            seen_items="count_if(NOT is_booked)",
+            booked_paise=total("amount_paise", "is_booked"),
+            seen_paise=total("amount_paise", "NOT is_booked"),
+        )
+    ).where("booked_items != seen_items OR booked_paise != seen_paise")

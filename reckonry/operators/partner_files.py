@@ -48,7 +48,7 @@ _STANDARD_SHAPE = (
     f"{rupees_to_paise('amount_inr')} AS amount_paise",
     "struct(vendor_txn_id, line_type, txn_date, amount_inr) AS as_sent",
 )
-_TYPED_SENDING = (
+TYPED_SENDING = (
     "vendor",
     f"{once(iso_date('snapshot_date'))} AS snapshot_date",
     "_file_loaded_at AS file_loaded_at",
@@ -65,13 +65,13 @@ def with_business_unit(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 def stage_lines(lines: DataFrame, roster: DataFrame) -> DataFrame:
     """Every raw line in the standard shape, with exact paise, a stable key and a content hash."""
-    typed = lines.selectExpr(*_TYPED_SENDING, *_STANDARD_SHAPE).where("snapshot_date IS NOT NULL")
+    typed = lines.selectExpr(*TYPED_SENDING, *_STANDARD_SHAPE).where("snapshot_date IS NOT NULL")
     return with_business_unit(typed.selectExpr("*", *HASHES), roster).selectExpr(*_STAGED_COLUMNS)
 
 
-def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
-    """One row per vendor and day: its latest sending, what that holds and what its trailer says."""
-    sendings = (
+def sendings(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """One row per sending: what it holds and what its trailer says."""
+    return (
         stacked(lines.selectExpr("*", "true AS is_line"), controls.distinct())
         .groupBy(*FILE, "_file_loaded_at")
         .agg(
@@ -82,13 +82,22 @@ def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
                 trailer_paise="sum(trailer_paise)",
             )
         )
-        .selectExpr(*_TYPED_SENDING, "row_count", "total_paise", "trailer_rows", "trailer_paise")
+        .selectExpr(*TYPED_SENDING, "row_count", "total_paise", "trailer_rows", "trailer_paise")
         .where("snapshot_date IS NOT NULL AND row_count > 0")
     )
+
+
+def received_files(lines: DataFrame, controls: DataFrame) -> DataFrame:
+    """One row per vendor and day: its latest sending, what that holds and what its trailer says."""
+    return latest_of_each_day(sendings(lines, controls))
+
+
+def latest_of_each_day(sent: DataFrame) -> DataFrame:
+    """The `sendings` that no later one of the same vendor and day supersedes."""
     by_sending = "OVER (PARTITION BY vendor ORDER BY snapshot_date, file_loaded_at)"
     next_day = f"lead(snapshot_date) {by_sending}"
     return (
-        sendings.selectExpr("*", f"{next_day} <=> snapshot_date AS is_superseded")
+        sent.selectExpr("*", f"{next_day} <=> snapshot_date AS is_superseded")
         .where("NOT is_superseded")
         .drop("is_superseded")
     )
@@ -99,7 +108,7 @@ def latest_sendings(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy(*FILE)
         .agg(*named(_file_loaded_at="max(_file_loaded_at)"))
-        .selectExpr(*_TYPED_SENDING)
+        .selectExpr(*TYPED_SENDING)
         .where("snapshot_date IS NOT NULL")
     )
 

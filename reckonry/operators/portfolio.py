@@ -161,13 +161,30 @@ def vintage_curves(milestones: DataFrame, run_date: date) -> DataFrame:
 
 
 def vintage_faults(curves: DataFrame) -> DataFrame:
-    """The points at which a curve FALLS, or is NOT_NESTED as 90+ within 30+ within the cohort."""
+    """The points at which a curve FALLS, EXCEEDS_COHORT, or is NOT_NESTED as 90+ within 30+."""
     by_month = f"OVER (PARTITION BY {', '.join(_COHORT)} ORDER BY mob)"
     counts = ("cohort_loans", "loans_ever_dpd31", "loans_ever_dpd91", "loans_fpd30")
     falls = " OR ".join(f"{count} < lag({count}) {by_month}" for count in counts)
     fault = f"""CASE WHEN {falls} THEN 'FALLS'
-        WHEN loans_ever_dpd31 NOT BETWEEN loans_ever_dpd91 AND cohort_loans THEN 'NOT_NESTED' END"""
-    return curves.selectExpr(*_COHORT, "mob", f"{fault} AS fault").where("fault IS NOT NULL")
+        WHEN greatest(loans_ever_dpd31, loans_ever_dpd91) > cohort_loans THEN 'EXCEEDS_COHORT'
+        WHEN loans_ever_dpd91 > loans_ever_dpd31 THEN 'NOT_NESTED' END"""
+    excess = "loans_ever_dpd91 - loans_ever_dpd31 AS excess"
+    faults = curves.selectExpr(*_COHORT, "mob", f"{fault} AS fault", excess)
+    return faults.where("fault IS NOT NULL")
+
+
+def unexplained_faults(faults: DataFrame, milestones: DataFrame, run_date: date) -> DataFrame:
+    """The `vintage_faults` but those due to loans that were 30+ before their cohort month.
+
+    Such a loan counts as 90+ without ever counting as 30+.
+    """
+    backdated = vintage_curves(milestones.where("first_dpd31_date < cohort_month"), run_date)
+    return (
+        stacked(faults, backdated.selectExpr(*_COHORT, "mob", "-loans_ever_dpd91 AS excess"))
+        .groupBy(*_COHORT, "mob")
+        .agg(*named(fault="max(fault)", excess="sum(excess)"))
+        .where("fault != 'NOT_NESTED' OR excess > 0")
+    )
 
 
 def roll_rates(month_end_days: DataFrame, loans: DataFrame, last_day: date) -> DataFrame:

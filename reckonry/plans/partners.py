@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.functions.expressions import literal
-from reckonry.jobs import finance, partners
-from reckonry.operators import fees, gateway, partner_files, partner_history
+from reckonry.jobs import external, finance, partners
+from reckonry.operators import fees, gateway, partner_files, partner_guard, partner_history
+from reckonry.operators.groups import distinct_dates
 from reckonry.plans.defaults import LOOK_BACK_DAY, RUN_DATE
+from reckonry.sources.landing import PartnerDay
 from reckonry.sources.raw import RawTables, spread
 from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import materialize
@@ -66,6 +68,18 @@ def partner_record_history(
     return history.read()
 
 
+def guarded_partner_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The guarded load of every night in turn: each sending's verdict, and what it changed."""
+    lake, raw = lake or Lake.temporary(spark), RawTables.in_folder(spark, data_dir)
+    lines, controls = raw["partner_lines"], raw["partner_controls"]
+    for day in distinct_dates(partner_files.latest_sendings(lines), "snapshot_date") or [RUN_DATE]:
+        of_day = f"snapshot_date = '{day}'"
+        sent = PartnerDay(day, lines.where(of_day), controls.where(of_day))
+        partners.take_in(lake, sent, raw["partner_roster"], raw["landed_files"])
+    history = lake["partner_record_history"].read()
+    return partner_guard.sending_report(lake["partner_sendings"].read(), history)
+
+
 def partner_records_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every partner record, from files and the gateway alike."""
     raw = RawTables.in_folder(spark, data_dir)
@@ -95,6 +109,13 @@ def gateway_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway.quarantined(gateway.page_entries(spread(pages)))
 
 
+def gateway_cursor_audit(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Each gateway pull as complete, or with the fault in its chain of cursors."""
+    lake, raw = lake or Lake.temporary(spark), RawTables.in_folder(spark, data_dir)
+    external.audit_cursors(lake, spread(raw["gateway_pages"]), raw["gateway_requests"])
+    return lake["gateway_pulls"].read()
+
+
 def fee_sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull of the fee sheet: its faults, which one is served, and whether to alert."""
     return fees.validate_pulls(RawTables.in_folder(spark, data_dir)["fee_sheet"])

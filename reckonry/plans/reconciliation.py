@@ -1,11 +1,13 @@
 """Reconciliation to the paisa, the monthly close, and checks of partners' fees and payouts."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckonry.functions.business_days import trailing_days
+from reckonry.functions.business_days import ist_moment, trailing_days
 from reckonry.functions.expressions import literal
+from reckonry.jobs import closing
 from reckonry.jobs import finance as jobs
 from reckonry.jobs.finance import Books
 from reckonry.operators import (
@@ -17,10 +19,14 @@ from reckonry.operators import (
     partner_files,
     partner_history,
 )
-from reckonry.plans.defaults import LAST_CLOSED_MONTH, RUN_DATE
+from reckonry.plans.defaults import CHECK_TIME, CLOSING_RUNS, LAST_CLOSED_MONTH, RUN_DATE
 from reckonry.plans.serving import all_movements
 from reckonry.sources.raw import RawTables
 from reckonry.storage.lake import Lake
+from reckonry.storage.scratch import materialize
+
+_LEDGER_COLUMNS = """item_id entry_type closed_month booked_month written_on business_unit vendor
+    business_date movement_type direction amount_paise""".split()
 
 
 def _books(spark: SparkSession, data_dir: str) -> Books:
@@ -155,14 +161,28 @@ def month_end_close(
     spark: SparkSession,
     data_dir: str,
     last_month: date = LAST_CLOSED_MONTH,
+    now: datetime = CHECK_TIME,
     lake: Lake | None = None,
 ) -> DataFrame:
     """Freeze each month's movements as known at its closing, and return the frozen totals."""
     lake = lake or Lake.temporary(spark)
-    jobs.close_months(lake, all_movements(spark, data_dir), last_month)
+    closing.close_months(lake, all_movements(spark, data_dir), last_month, now)
     return movements.closed_totals(lake["closed_movements"].read())
 
 
+def close_ledger_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    run_days: Sequence[date] = CLOSING_RUNS,
+    lake: Lake | None = None,
+) -> DataFrame:
+    """The frozen rows and adjustments that the close stores when run as each given day begins."""
+    lake, money = lake or Lake.temporary(spark), materialize(all_movements(spark, data_dir))
+    for day in run_days:
+        closing.run_close(lake, money, ist_moment(day))
+    return closing.stored_ledger(lake).select(*_LEDGER_COLUMNS)
+
+
 def prior_period_adjustments(
     spark: SparkSession, data_dir: str, last_month: date = LAST_CLOSED_MONTH
 ) -> DataFrame:

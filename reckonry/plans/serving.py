@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckonry.alerts import log
 from reckonry.operators import access, customers, entities, movements
 from reckonry.operators.entities import LOAN, ORDER, POLICY, PROFILE
 from reckonry.plans.defaults import RUN_DATE
@@ -35,11 +34,12 @@ def app_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.app_profiles(profiles, customers.loan_summary(loans), policies, orders)
 
 
-def masked_money_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money movements per role: in clear for finance, under pseudonyms for each unit's analysts."""
-    secret = spark.conf.get(MASKING_SECRET_SETTING, "")
-    if not secret:
-        log.warning("%s is not set: pseudonyms can be traced by guessing", MASKING_SECRET_SETTING)
+def masked_money_view(spark: SparkSession, data_dir: str, secret: str = "") -> DataFrame:
+    """Money movements per role: in clear for finance, under pseudonyms for each unit's analysts.
+
+    The pseudonyms' secret must be given, here or in the session's settings.
+    """
+    secret = secret or spark.conf.get(MASKING_SECRET_SETTING, "")
     return access.movements_by_role(all_movements(spark, data_dir), secret)
 
 

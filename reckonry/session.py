@@ -12,7 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Hundreds of thin dates would otherwise be written by a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MOST_STEPS_AT_ONCE = 8
 
 
@@ -21,24 +25,11 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def fill_in_settings(spark: SparkSession) -> None:
-    """Tune a session that was built elsewhere, wherever it has no setting of its own.
-
-    Thin dates cost per file, not per byte: Spark's defaults would list them with a task each and
-    write hundreds of them from a single task. And a skewed join is worth an extra shuffle.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    preferred = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    for setting, value in preferred.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark's default lists hundreds of date folders with a task each.
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -10,25 +10,32 @@ written ``YYYYMMDDTHHMMSS`` with optional microseconds::
     fee sheet snapshot_ts=TIME/pulled_at=TIME/*.csv
 """
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from reckonry.functions.expressions import literal, one_of
+from reckonry.functions.expressions import literal, named, one_of
 from reckonry.functions.parsing import folder_value
 from reckonry.sources import schemas
 from reckonry.storage.folders import Folder
+from reckonry.storage.scratch import broadcast_if_small, materialize
 
 FOLDER_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 # RFC 4180. A blank cell is null and a quoted empty one is empty text; no other text means null.
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
 CONTROL_COLUMNS = {"data_file": "string", "trailer_rows": "bigint", "trailer_paise": "bigint"}
 
-# A file in multi-line mode is read from top to bottom by a single task.
-_FILE_ROW = "bigint(row_number() OVER (PARTITION BY _path ORDER BY _read_order)) AS _file_row"
+_PARQUET_ENDS = "substring(content, 1, 4) || substring(content, -4) = binary('PAR1PAR1')"
+_FAILED_FILE = re.compile(r"FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.\s")
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,15 @@ class VendorFormat:
     delimiter: str = ","
 
 
+class PartnerDay(NamedTuple):
+    """What all vendors sent for a day. ``damaged`` lists the files, if any, that cannot be read."""
+
+    day: date
+    lines: DataFrame
+    controls: DataFrame
+    damaged: DataFrame | None = None
+
+
 def _read(
     spark: SparkSession,
     paths: list[str],
@@ -57,10 +73,45 @@ def _read(
 def _read_csv(
     spark: SparkSession, paths: list[str], columns: Iterable[str], **options: str
 ) -> DataFrame:
+    """The files' rows as text, read strictly and at once, and numbered from 1 in each file.
+
+    One task reads a file in multi-line mode from top to bottom, so numbering needs no shuffle.
+    """
     order = "monotonically_increasing_id() AS _read_order"
     as_text = dict.fromkeys(columns, "string")
-    rows = _read(spark, paths, "csv", as_text, order, **CSV_OPTIONS, **options)
-    return rows.selectExpr("*", _FILE_ROW)
+    rows = materialize(_read(spark, paths, "csv", as_text, order, **CSV_OPTIONS, **options))
+    tops = broadcast_if_small(rows.groupBy("_path").agg(*named(_top="min(_read_order)")))
+    return rows.join(tops, "_path").selectExpr("*", "_read_order - _top + 1 AS _file_row")
+
+
+def _read_around_damage(
+    read: Callable[[list[str]], DataFrame], paths: list[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Run an eager reader, again and again without the path that holds the file it fails on.
+
+    Returns the rows of the other paths, and the error of each such file.
+    """
+
+    def location(path: str) -> str:
+        return re.sub(r"^\w+:(//[^/]*)?", "", path) + "/"
+
+    errors = {}
+    while True:
+        try:
+            return read(paths), errors
+        except (Py4JJavaError, PySparkException) as error:
+            report = str(error)
+            file = unquote(found[1]) if (found := _FAILED_FILE.search(report)) else ""
+            sound = [path for path in paths if not location(file).startswith(location(path))]
+            if len(sound) == len(paths):
+                raise
+            paths, errors[file] = sound, [found[0], *re.findall("Caused by: (.*)", report)][-1]
+
+
+def as_rows(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+    """Lists of texts, such as a listing's paths, as a DataFrame."""
+    arrays = {name: pa.array(list(texts), pa.string()) for name, texts in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
 
 
 def _unescaped(text: str) -> str:
@@ -75,16 +126,18 @@ def _time_in_path(name: str) -> str:
     return f"to_timestamp_ntz({folder_value('_path', f'/{name}')}, {literal(FOLDER_TIME_FORMAT)})"
 
 
-def list_event_files(spark: SparkSession, folder: str, unit: str, days: Iterable[date]) -> set[str]:
-    """A unit's event files of the given arrival dates. No other date's folders are opened."""
+def list_event_files(spark: SparkSession, folder: str, unit: str, days: list[date]) -> DataFrame:
+    """The ``path`` of a unit's event files of the given arrival dates. No others are opened."""
     landing = Folder(spark, f"{folder}/{unit}")
-    found = set(landing.matches(f"*/ingest_date={{{','.join(map(str, days))}}}/*/*.parquet"))
-    if landing.matches("_spark_metadata"):
-        # A streaming sink's folders may also hold leftovers of failed tasks; its log does not.
-        sink = spark.read.schema(schemas.ddl(schemas.ENVELOPE)).parquet(landing.path)
-        committed = {path.rsplit("/", 1)[1] for path in sink.inputFiles()}
-        return {path for path in found if path.rsplit("/", 1)[1] in committed}
-    return found
+    pattern = f"*/ingest_date={{{','.join(map(str, days))}}}/*/*.parquet"
+    found = as_rows(spark, path=landing.matches(pattern))
+    if not landing.has("_spark_metadata"):
+        return found
+    # A streaming sink's folders may also hold leftovers of failed tasks; its log does not.
+    sink = spark.read.schema("event_id string, ingest_date date").parquet(landing.path)
+    committed = sink.where(one_of("ingest_date", days)).select("_metadata.file_name").distinct()
+    names = found.selectExpr("path", "substring_index(path, '/', -1) AS file_name")
+    return names.join(committed, "file_name", "left_semi").select("path")
 
 
 def read_event_files(spark: SparkSession, paths: list[str], loaded_at: datetime) -> DataFrame:
@@ -103,37 +156,70 @@ def read_event_files(spark: SparkSession, paths: list[str], loaded_at: datetime)
     )
 
 
+def read_sound_event_files(
+    spark: SparkSession, paths: list[str], loaded_at: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """`read_event_files` of those that read whole, and ``file_name`` and ``error`` of the others.
+
+    One pass finds all files that are cut off or no Parquet. Only deeper damage costs a retry.
+    """
+    contents = spark.read.format("binaryFile").load(paths, recursiveFileLookup="true")
+    whole = {path for (path,) in contents.where(_PARQUET_ENDS).select("path").collect()}
+    rows, errors = _read_around_damage(
+        lambda sound: materialize(read_event_files(spark, sound, loaded_at)), sorted(whole)
+    )
+    errors |= dict.fromkeys(set(paths) - whole, "the file does not begin and end as Parquet")
+    return rows, as_rows(spark, file_name=errors, error=errors.values())
+
+
 def partner_snapshot_dates(spark: SparkSession, folder: str) -> list[date]:
     """The days for which any vendor has sent data files, oldest first."""
     days = Folder(spark, folder).matches("data/snapshot_date=????-??-??")
     return [date.fromisoformat(path.rsplit("=", 1)[1]) for path in days]
 
 
-def read_partner_lines(
+def read_partner_day(
     spark: SparkSession, folder: str, day: date, formats: Mapping[str, VendorFormat] | None = None
-) -> DataFrame:
+) -> PartnerDay:
     """All sendings of all vendors for a day, as text. ``formats`` lists the non-standard ones.
 
-    A damaged archive gives only the rows before the damage. Its sending then misses its trailer
-    and is held, instead of failing the read for every other vendor.
+    A sending with a damaged file gives no line at all, and fails no other sending.
     """
-    formats = formats or {}
-
-    def lines(vendors: str, layout: VendorFormat) -> DataFrame:
-        paths = Folder(spark, folder).matches(f"data/snapshot_date={day}/vendor={vendors}")
-        options = {"sep": layout.delimiter, "ignoreCorruptFiles": "true"}
-        return _read_csv(spark, paths, layout.columns, **options).selectExpr(
-            f"{_in_path('vendor')} AS vendor",
-            f"'{day}' AS snapshot_date",
-            *(f"string({layout.mapping.get(c, c)}) AS {c}" for c in schemas.PARTNER_FILE_COLUMNS),
-            "_path AS _file_name",
-            "_file_row",
-            f"{_time_in_path('sent_at')} AS _loaded_at",
-            f"{_time_in_path('sent_at')} AS _file_loaded_at",
-        )
-
-    standard = lines("*", VendorFormat()).where(f"NOT {one_of('vendor', formats)}")
-    return reduce(DataFrame.union, (lines(*special) for special in formats.items()), standard)
+    formats, landing = formats or {}, Folder(spark, f"{folder}/data/snapshot_date={day}")
+    special = {vendor: landing.matches(f"vendor={vendor}/sent_at=*") for vendor in formats}
+    standard = sorted(set(landing.matches("vendor=*/sent_at=*")).difference(*special.values()))
+    parts, errors = [], {}
+    for layout, sendings in [(VendorFormat(), standard), *zip(formats.values(), special.values())]:
+        lines, failed = _read_around_damage(partial(_partner_lines, spark, day, layout), sendings)
+        parts.append(lines)
+        errors |= failed
+    controls = read_partner_controls(spark, folder, day)
+    damaged = _damaged_files(spark, day, errors) if errors else None
+    return PartnerDay(day, reduce(DataFrame.union, parts), controls, damaged)
+
+
+def _partner_lines(
+    spark: SparkSession, day: date, layout: VendorFormat, paths: list[str]
+) -> DataFrame:
+    return _read_csv(spark, paths, layout.columns, sep=layout.delimiter).selectExpr(
+        f"{_in_path('vendor')} AS vendor",
+        f"'{day}' AS snapshot_date",
+        *(f"string({layout.mapping.get(c, c)}) AS {c}" for c in schemas.PARTNER_FILE_COLUMNS),
+        "_path AS _file_name",
+        "_file_row",
+        f"{_time_in_path('sent_at')} AS _loaded_at",
+        f"{_time_in_path('sent_at')} AS _file_loaded_at",
+    )
+
+
+def _damaged_files(spark: SparkSession, day: date, errors: Mapping[str, str]) -> DataFrame:
+    return as_rows(spark, _path=errors, error=errors.values()).selectExpr(
+        f"{_in_path('vendor')} AS vendor",
+        f"{literal(day)} AS snapshot_date",
+        f"{_time_in_path('sent_at')} AS file_loaded_at",
+        "_path AS file_name",
+        "error",
+    )
 
 
 def read_partner_controls(spark: SparkSession, folder: str, day: date) -> DataFrame:

@@ -8,11 +8,10 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.functions.expressions import literal
-from reckonry.session import fill_in_settings
 from reckonry.sources.schemas import RAW_TABLES, ddl, require_columns
 from reckonry.sources.topics import UNITS
 
-_ARRIVAL_COLUMNS = ("_file_loaded_at", "_loaded_at", "landed_at", "probed_at")
+_ARRIVAL_COLUMNS = ("_file_loaded_at", "_loaded_at", "landed_at", "probed_at", "requested_at")
 
 
 def of_units(messages: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,7 +50,6 @@ class RawTables:
                 require_columns(name, spark.read.parquet(path, mergeSchema=True).schema, columns)
             return spark.read.schema(ddl(columns)).parquet(path)
 
-        fill_in_settings(spark)
         return cls(spark, cache(read))
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -61,6 +61,15 @@ RAW_TABLES = {
         ("vendor", "business_unit", "feed", "expected_header"), "string"
     ),
     "gateway_pages": {"raw": "string", "_file_name": "string", "_loaded_at": "timestamp_ntz"},
+    "gateway_requests": {
+        "request_id": "bigint",
+        "pull_id": "bigint",
+        "pull_date": "string",
+        "request_cursor": "string",
+        "requested_at": "timestamp_ntz",
+        "http_status": "int",
+        "_file_name": "string",
+    },
     "fee_sheet": dict.fromkeys((*FEE_SHEET_COLUMNS, "snapshot_ts"), "string") | LOAD_METADATA,
     "landed_files": {
         "path": "string",

@@ -4,13 +4,20 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from reckonry.errors import ReckonryError
+
+# File systems on which writing a file is atomic, while renaming one is not.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+# The folders that this run has made. The library removes or moves nothing else.
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder on the session's Hadoop file systems: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -35,23 +42,60 @@ class Folder:
         names = (path.rsplit("/", 1)[1] for path in self.matches(f"{subfolder}/*"))
         return [name for name in names if not name.startswith((".", "_"))]
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._at(name))
+        stream = self._without_checksums().open(self._at(name))
         try:
             return stream.readAllBytes().decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. False if the name is already taken."""
-        draft = self._at(f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file so that readers see its old text or its new one, never a part."""
+        files, target = self._without_checksums(), self._at(name)
+        in_place = files.getUri().getScheme() in _OBJECT_STORES
+        draft = target if in_place else self._at(f"_draft-{uuid4().hex}")
+        stream = files.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._at(name)
-        return not self._files.exists(target) and self._files.rename(draft, target)
+        if not in_place and not files.rename(draft, target):
+            self._rename_over(draft, target)
+
+    def _without_checksums(self):
+        """A local disk keeps checksums in a second file, which cannot change in the same step."""
+        is_local = self._files.getUri().getScheme() == "file"
+        return self._files.getRawFileSystem() if is_local else self._files
+
+    def _rename_over(self, source, target) -> None:
+        option = self._java("org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._java("org.apache.hadoop.fs.FileContext")
+        files = context.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(source, target, overwrite)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that was never used, for a subfolder that is this run's own."""
+        name = f"{prefix}{uuid4().hex}"
+        _made_here.add(f"{self.path}/{name}")
+        return name
+
+    def _is_own(self, name: str) -> bool:
+        return f"{self.path}/{name.split('/')[0]}" in _made_here
+
+    def publish_own(self, name: str, as_name: str) -> None:
+        """Give a finished subfolder of this run its final name, which must be free."""
+        can_move = self._is_own(name) and not self.has(as_name)
+        if not (can_move and self._files.rename(self._at(name), self._at(as_name))):
+            raise ReckonryError(f"{self.path}/{name} could not be published as {as_name}")
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder of this run, or a folder in one. False if it is anything else."""
+        return self._is_own(name) and self._files.delete(self._at(name), True)
 
     def file_size(self, name: str) -> int | None:
         """The bytes of an entry if it is a file, and None if it is a folder."""

@@ -1,12 +1,13 @@
 """The tables that the jobs keep, and how each is laid out."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.functions.business_days import ist_day, month_of
 from reckonry.functions.parsing import iso_date
-from reckonry.session import fill_in_settings
+from reckonry.operators import entities, gateway
 from reckonry.sources.raw import RawTables
 from reckonry.sources.topics import UNITS
 from reckonry.storage.scratch import scratch_folder
@@ -14,46 +15,50 @@ from reckonry.storage.table import Layout, Table
 
 
 def _keyed(key: str, date_column: str | None = None) -> Layout:
-    """One folder of files: entity tables, and aggregates too small for a folder per date."""
+    """Without date folders: logs, and aggregates too small for a folder per date."""
     return Layout(tuple(key.split()), date_column)
 
 
+def _merged(key: str, precedence: str = "", on: str | None = None) -> Layout:
+    return Layout(tuple(key.split()), merged_on=tuple((on or key).split()), precedence=precedence)
+
+
 def _by_date(key: str, date_column: str, derived_from: str | None = None) -> Layout:
     return Layout(tuple(key.split()), date_column, True, derived_from)
 
 
 _RAW_ROW = "_file_name _file_row _loaded_at"
+_LOAD_DAY = ist_day("_loaded_at")
 _LOAD_MONTH = month_of(ist_day("loaded_at"))
 
 LAYOUTS = {
     # Raw rows, as loaded
-    **{
-        f"{unit}_events": _by_date(_RAW_ROW, "load_date", ist_day("_loaded_at")) for unit in UNITS
-    },
+    **{f"{unit}_events": _by_date(_RAW_ROW, "load_date", _LOAD_DAY) for unit in UNITS},
     "partner_lines": _by_date(_RAW_ROW, "file_date", iso_date("snapshot_date")),
     "partner_controls": _by_date("_file_name", "file_date", iso_date("snapshot_date")),
     "gateway_pages": _keyed("_file_name _loaded_at"),
     "fee_sheet": _keyed(_RAW_ROW),
-    "loaded_files": _keyed("path", "ingest_date"),
+    "loaded_files": _by_date("path", "ingest_date"),
+    "event_files": _keyed("business_unit file_name"),
     # Set aside
     "readable_events": _keyed(f"business_unit {_RAW_ROW}"),
-    "dead_letters": _keyed("business_unit file_name file_row loaded_at"),
+    "unreadable_events": _by_date(f"business_unit {_RAW_ROW}", "load_date", _LOAD_DAY),
+    "damaged_partner_files": _keyed("file_name"),
+    "dead_letters": _merged("business_unit file_name file_row loaded_at"),
     "partner_quarantine": _by_date("file_name file_row file_loaded_at", "snapshot_date"),
     "gateway_quarantine": _keyed("file_name loaded_at position"),
     # Cleaned
     "loan_event_history": _by_date("event_id", "load_month", _LOAD_MONTH),
-    "money_events": _by_date("item_id", "load_month", _LOAD_MONTH),
-    "loans_current": _keyed("loan_id"),
-    "loan_installments": _keyed("loan_id schedule_position"),
-    "applications_current": _keyed("application_id"),
-    "policies_current": _keyed("policy_id"),
-    "claims_current": _keyed("claim_id"),
-    "recharge_orders_current": _keyed("order_id"),
-    "customer_profiles_current": _keyed("customer_id"),
-    "mandate_changes": _keyed("mandate_id"),
+    "money_events": _by_date("item_id", "business_month", month_of("business_date")),
+    **{entity.table: _merged(entity.key, entity.precedence) for entity in entities.ENTITIES},
+    **{entity.ledger: _keyed("event_id") for entity in entities.ENTITIES},
+    "loan_installments": _merged("loan_id schedule_position", on="loan_id"),
+    "mandate_changes": _merged("mandate_id", entities.LOG_ORDER),
+    "partner_checksums": _by_date("file_name file_loaded_at", "snapshot_date"),
+    "partner_sendings": _keyed("vendor snapshot_date file_loaded_at", "snapshot_date"),
     "partner_files": _keyed("vendor snapshot_date", "snapshot_date"),
     "partner_record_history": _by_date("partner_line_id valid_from", "valid_to"),
-    "gateway_settlements": _keyed("partner_line_id"),
+    "gateway_settlements": _merged("partner_line_id", gateway.NEWEST_COPY_WINS),
     "fee_rules": _keyed("product_code"),
     # Finance
     "reconciliation_items": _by_date("item_key", "business_date"),
@@ -61,30 +66,34 @@ LAYOUTS = {
     "reconciliation_breaks": _keyed("item_key business_date"),
     "restatement_log": _keyed("run_date vendor business_date side"),
     "closed_movements": _by_date("item_id", "closed_month"),
+    "prior_period_adjustments": _keyed("item_id"),
     # Lending
     "loan_daily": _by_date("loan_id as_of_date", "as_of_date"),
+    "loan_restatements": _keyed("restatement as_of_date loan_id"),
     "portfolio_daily": _keyed("as_of_date lender_id product_code dpd_bucket", "as_of_date"),
     "disbursals_daily": _keyed("disbursal_date lender_id product_code channel", "disbursal_date"),
     "funnel_daily": _keyed("submitted_date product_code channel", "submitted_date"),
     "collections_daily": _keyed("due_date lender_id product_code", "due_date"),
-    "loan_milestones": _keyed("loan_id"),
+    "loan_milestones": _merged("loan_id"),
     "vintage_curves": _keyed("cohort_month lender_id product_code mob"),
     "roll_rates": _keyed("as_of_month lender_id product_code from_bucket to_bucket", "as_of_month"),
     # Apps
-    "customer_loan_summary": _keyed("customer_id"),
-    "app_customer_profile": _keyed("customer_id"),
-    "pushed_profiles": _keyed("customer_id"),
+    "customer_loan_summary": _merged("customer_id"),
+    "app_customer_profile": _merged("customer_id"),
+    "pushed_profiles": _merged("customer_id"),
     # Operations
     "completeness": _keyed("business_date business_unit", "business_date"),
+    "offset_ranges": _keyed("business_unit topic kafka_partition lowest"),
+    "gateway_pulls": _keyed("pull_date pull_id", "pull_date"),
     "source_freshness": _keyed("business_unit"),
-    "file_ledger": _keyed("path"),
+    "file_ledger": _merged("path"),
     "run_manifest": _keyed("run_start business_unit"),
     "quality_report": _keyed("check_name"),
     "quality_violations": _keyed("check_name record_id"),
     # Kept by streams
     "distinct_events": _by_date("event_id", "load_month", _LOAD_MONTH),
-    "latest_state": _keyed("business_unit topic aggregate_id"),
-    "hourly_counts": _keyed("business_unit topic hour_start"),
+    "latest_state": _merged("business_unit topic aggregate_id", entities.FIRST_DELIVERY_WINS),
+    "hourly_counts": _merged("business_unit topic hour_start"),
     "money_totals": _keyed("business_date business_unit vendor movement_type", "business_date"),
 }
 
@@ -96,9 +105,6 @@ class Lake:
     spark: SparkSession
     root: str
 
-    def __post_init__(self):
-        fill_in_settings(self.spark)
-
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake on shared storage that lasts as long as the application."""
@@ -107,11 +113,24 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self.path(name), LAYOUTS[name])
 
-    def raw_tables(self, others: RawTables) -> RawTables:
-        """The raw tables that the load jobs have filled here, and the rest from elsewhere."""
+    def raw_tables(self, others: RawTables, loaded_from: date = date.min) -> RawTables:
+        """The raw tables that the load jobs have filled here, and the rest from elsewhere.
+
+        A unit's events include those set aside as unreadable, which did arrive. The folders of
+        events loaded before the day ``loaded_from`` are left out.
+        """
 
         def read(name: str) -> DataFrame:
-            return self[name].read() if name in LAYOUTS and self[name].exists else others[name]
+            if name not in LAYOUTS or not self[name].exists:
+                return others[name]
+            if not name.endswith("_events"):
+                return self[name].read()
+            rows, aside = self[name].read(lambda day: day >= loaded_from), self["unreadable_events"]
+            if not aside.exists:
+                return rows
+            of_unit = f"business_unit = '{name.removesuffix('_events')}'"
+            unreadable = aside.read(lambda day: day >= loaded_from).where(of_unit)
+            return rows.union(unreadable.select(*rows.columns))
 
         return RawTables(self.spark, read)
 

@@ -44,10 +44,15 @@ def broadcast_if_small(rows: DataFrame, is_stored: bool = False) -> DataFrame:
     It is marked for broadcast only if it fits the limit. Otherwise the join shuffles as usual.
     """
     rows = rows if is_stored else materialize(rows)
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows, which are read to measure them, fit the limit for a broadcast."""
     width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     size = rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(rows) if size <= int(limit) else rows
+    return size <= int(limit)
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

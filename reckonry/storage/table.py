@@ -1,66 +1,65 @@
-"""Append, replace and upsert on plain Parquet, without ever showing a half-written table.
+"""Parquet tables that never show a half-written change: a staged write, then one pointer.
 
-Spark writes each change to a new folder. A small numbered JSON file then names the pieces (date
-folders, or files where there are none) that make up the table, so a run that stops early leaves
-the previous version in place. Pieces that a change does not touch are not rewritten.
+Spark writes each batch of rows to a new folder. Only then is ``current.json``, which names the
+folders in use, replaced. A run that stops early therefore leaves the table as it was. A table must
+have one writer at a time.
 """
 
 import json
-import re
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from uuid import uuid4
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.errors import ConcurrentWrite, ReckonryError
-from reckonry.functions.expressions import named, one_of
-from reckonry.operators.groups import first_per_key, not_among, stacked
+from reckonry.functions.expressions import one_of
+from reckonry.operators.groups import KeySet, not_among, stacked
 from reckonry.sources.schemas import column_types, ddl, require_columns
 from reckonry.storage.folders import Folder
-from reckonry.storage.scratch import broadcast_if_small, materialize
 
-Notes = Mapping[str, str | int]
+Notes = Mapping[str, Any]
 DateTest = Callable[[date | None], bool]
 
+_POINTER = "current.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _FEW_DATES = 2
-_SMALL_FILE = 32 * 1024 * 1024
-_PIECE = re.compile("_write=[^/]+/[^/]+")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's key, and the date that its rows are replaced and pruned by.
+    """A table's key, and how its rows are replaced: by date, or by the columns it is merged on.
 
     ``partitioned`` tables have one folder per date. ``derived_from`` is the SQL that gives the
-    date if it is no column of the table.
+    date if it is no column of the table. Of the rows that agree in ``merged_on``, readers see
+    those that sort first by ``precedence``, and then those of the latest batch.
     """
 
     key: tuple[str, ...]
     date_column: str | None = None
     partitioned: bool = False
     derived_from: str | None = None
+    merged_on: tuple[str, ...] = ()
+    precedence: str = ""
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    columns: dict[str, str] | None = None
-    pieces: list[str] = field(default_factory=list)
+class _Pointer:
+    batch: int = 0
+    columns: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
-def _date_of(piece: str) -> date | None:
-    value = piece.rsplit("=", 1)[1]
-    return None if value == _NO_DATE else date.fromisoformat(value)
+def _batch_of(folder: str) -> int:
+    return int(folder.removeprefix("_batch=").split("-")[0])
 
 
-def _pieces_of(rows: DataFrame) -> set[str]:
-    """The pieces that rows with a ``file_path`` were read from."""
-    return {_PIECE.findall(path)[-1] for (path,) in rows.select("file_path").distinct().collect()}
+def _date_of(folder: str) -> date | None:
+    value = folder.rsplit("=", 1)[1]
+    return None if value == _NO_DATE else date.fromisoformat(value)
 
 
 class Table:
@@ -73,14 +72,13 @@ class Table:
         self._folder = Folder(spark, path)
 
     @property
-    def version(self) -> int:
-        """Rises by one with every change; 0 before the first."""
-        names = self._folder.names("versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+    def batch(self) -> int:
+        """The number of the latest batch; 0 before the first."""
+        return self._load().batch
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self._folder.has(_POINTER)
 
     @property
     def notes(self) -> dict:
@@ -89,176 +87,155 @@ class Table:
     @property
     def dates(self) -> list[date]:
         """The dates for which a partitioned table holds rows, ascending."""
-        return sorted({_date_of(piece) for piece in self._load().pieces} - {None})
-
-    def read(self, dates: DateTest | None = None, version: int | None = None) -> DataFrame:
-        """The current rows, or an earlier version's. Folders of other dates are not even listed."""
-        stored = self._load(version)
-        if not stored.number:
-            raise ReckonryError(f"{self.path} has not been written yet")
-        pieces = [piece for piece in stored.pieces if not dates or dates(_date_of(piece))]
-        return self._scan(stored, pieces)
-
-    def rows_per_date(self) -> DataFrame:
-        """The ``count`` of each ``day`` of a partitioned table, from the file footers alone."""
-        stored = self._load()
-        files = self._files(stored, [piece for piece in stored.pieces if _date_of(piece)])
-        return files.groupBy(*named(day=self.layout.date_column)).count()
-
-    def written_since(self, version: int) -> DataFrame:
-        """The rows written since an earlier version: all new ones, and any that were compacted."""
-        stored, before = self._load(), set(self._load(version).pieces)
-        return self._scan(stored, [p for p in stored.pieces if p not in before])
-
-    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Put the rows in place of the whole table."""
-        stored = self._load_for(rows)
-        self._write(stored, rows, stored.pieces, notes, many_dates=True)
+        return sorted({_date_of(folder) for folder in self._load().folders} - {None})
+
+    def read(
+        self, dates: DateTest | None = None, keys: KeySet | None = None, after_batch: int = 0
+    ) -> DataFrame:
+        """The rows, or only those of some dates, keys or batches. Other folders are not listed."""
+        stored = self._load_written()
+        folders = [
+            folder
+            for folder in stored.folders
+            if _batch_of(folder) > after_batch and (not dates or dates(_date_of(folder)))
+        ]
+        return self._merge(stored, folders, keys)
+
+    def read_unmerged(self) -> DataFrame:
+        """The rows of all batches since the last `fold`, superseded ones too, without a shuffle."""
+        stored = self._load_written()
+        return self._scan(stored, stored.folders).selectExpr(*stored.columns)
+
+    def overwrite(
+        self, rows: DataFrame, notes: Notes | None = None, new_columns: Collection[str] = ()
+    ) -> None:
+        """Put the rows in place of the whole table. Only ``new_columns`` may differ from it."""
+        stored = replace(self._load_for(rows.drop(*new_columns)), columns=column_types(rows.schema))
+        self._write(stored, rows, stored.folders, notes, many_dates=True)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows. Only a first load spans enough dates to be worth grouping by them."""
         stored = self._load_for(rows)
-        self._write(stored, rows, (), notes, many_dates=not stored.pieces)
+        self._write(stored, rows, (), notes, many_dates=not stored.folders)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is new. Stored rows are never rewritten."""
+        self.append(not_among(rows, self.read(), self.layout.key) if self.exists else rows)
+
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Merge one row per key. Only these rows are written; readers pick each key's winner."""
+        if not self.layout.merged_on:
+            raise ReckonryError(f"{self.path} is not laid out to be merged")
+        self.append(rows, notes)
+
+    def replace_keys(self, rows: DataFrame, keys: KeySet) -> None:
+        """Put the rows in place of all that is stored for the keys, even where none is left."""
         stored = self._load_for(rows)
-        if stored.pieces:
-            rows = not_among(rows, self._scan(stored, stored.pieces), self.layout.key)
-        self._write(stored, rows, (), many_dates=not stored.pieces)
+        if stored.folders:
+            rows = stacked(rows, keys.rows.selectExpr("*", "true AS _is_cleared"))
+        self._write(stored, rows, ())
 
     def replace_dates(
         self, rows: DataFrame, dates: Collection[date | None], notes: Notes | None = None
     ) -> None:
         """Put the rows in place of all that is stored for the dates, even where none is left."""
         stored, dates = self._load_for(rows), set(dates)
-        replaced = stored.pieces
+        replaced = stored.folders
         if self.layout.partitioned:
-            replaced = [piece for piece in replaced if _date_of(piece) in dates]
+            replaced = [folder for folder in replaced if _date_of(folder) in dates]
         elif replaced:
             others = f"{one_of(self.layout.date_column, sorted(dates))} IS NOT TRUE"
-            rows = self._scan(stored, replaced).where(others).unionByName(rows)
+            rows = self._merge(stored, replaced).where(others).unionByName(rows)
         self._write(stored, rows, replaced, notes, many_dates=len(dates) > _FEW_DATES)
 
-    def drop_dates(self, dates: Collection[date]) -> None:
+    def drop_dates(self, dates: Collection[date], notes: Notes | None = None) -> None:
         """Take whole dates out of a partitioned table, without reading or writing any rows."""
         stored, dates = self._load(), set(dates)
-        if dropped := [piece for piece in stored.pieces if _date_of(piece) in dates]:
-            self._commit(stored, stored.columns, [], dropped)
-
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Put the rows in place of all that is stored for the keys, even where none is left.
+        if dropped := [folder for folder in stored.folders if _date_of(folder) in dates]:
+            self._commit(stored, [], dropped, notes)
 
-        The keys are joined to the table twice; pass them through `broadcast_if_small`.
-        """
-        stored = self._load_for(rows)
-        if not stored.pieces:
-            self._write(stored, rows, ())
-            return
-        pieces, _, bystanders = self._split(stored, keys)
-        self._write(stored, bystanders.unionByName(rows), pieces)
-
-    def upsert(self, rows: DataFrame, precedence: str = "", notes: Notes | None = None) -> None:
-        """Merge one row per key. A stored row stays only if it sorts first by ``precedence``."""
-        stored, key = self._load_for(rows), self.layout.key
-        if not stored.pieces:
-            self._write(stored, rows, (), notes)
-            return
-        rows = materialize(rows)
-        keys = broadcast_if_small(rows.selectExpr(*key), is_stored=True)
-        pieces, rivals, bystanders = self._split(stored, keys)
-        if precedence:
-            contest = stacked(rows, rivals.selectExpr("*", "true AS _stored"))
-            rows = first_per_key(contest, key, f"{precedence}, _stored").drop("_stored")
-        self._write(stored, bystanders.unionByName(rows), pieces, notes)
-
-    def compact(self) -> None:
-        """Merge what many small writes left: a date's scattered folders, or else small files.
-
-        The newest date is still growing, and is left alone.
-        """
+    def fold(self) -> None:
+        """Write the batches since the last fold as one; in a merged table, the winners of all."""
         stored = self._load()
+        folded = 0 if self.layout.merged_on else stored.notes.get("folded", 0)
+        folders = [folder for folder in stored.folders if _batch_of(folder) > folded]
         if self.layout.partitioned:
-            writes = Counter(map(_date_of, stored.pieces))
-            scattered = {day for day in self.dates[:-1] if writes[day] > 1}
-            pieces = [piece for piece in stored.pieces if _date_of(piece) in scattered]
-        elif stored.pieces:
-            large = self._files(stored, stored.pieces).where(f"_metadata.file_size > {_SMALL_FILE}")
-            pieces = sorted(set(stored.pieces) - _pieces_of(large.select("_metadata.file_path")))
-        else:
-            return
-        if len(pieces) > 1:
-            self._write(stored, self._scan(stored, pieces), pieces, many_dates=True)
-
-    def unused_paths(self, versions_kept: int = 10) -> list[str]:
-        """What only older versions and stopped runs refer to, for the storage owner to expire."""
-        numbers = range(self.version, 0, -1)[:versions_kept]
-        in_use = {f"versions/{number:012d}.json" for number in numbers}
-        in_use.update(*(self._load(number).pieces for number in numbers))
-        paths = self._folder.matches("{data/_write=*,versions}/[^_.]*")
-        return [path for path in paths if "/".join(path.split("/")[-2:]) not in in_use]
-
-    def _load(self, number: int | None = None) -> _Version:
-        number = self.version if number is None else number
-        if not number:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{number:012d}.json")))
-
-    def _load_for(self, rows: DataFrame) -> _Version:
-        """The current version, provided that the rows have its columns."""
-        stored = self._load()
-        if stored.columns:
-            require_columns(self.path, rows.schema, stored.columns)
-        return stored
+            batches = Counter(map(_date_of, folders))
+            folders = [folder for folder in folders if batches[_date_of(folder)] > 1]
+        if len(folders) > 1:
+            notes = {"folded": stored.batch + 1}
+            self._write(stored, self._merge(stored, folders), folders, notes, many_dates=True)
+
+    def release(self) -> list[str]:
+        """Remove the unused folders that this run wrote, and return those of earlier runs.
+
+        DataFrames that were read before the last write may still need them.
+        """
+        pattern = "_batch=*/*=*" if self.layout.partitioned else "_batch=*"
+        found = (path[path.rindex("_batch=") :] for path in self._folder.matches(pattern))
+        unused = sorted(set(found).difference(self._load().folders))
+        return [f"{self.path}/{name}" for name in unused if not self._folder.remove_own(name)]
 
-    def _files(self, stored: _Version, pieces: list[str]) -> DataFrame:
-        derived = {self.layout.date_column: "date"} if self.layout.derived_from else {}
-        reader = self.spark.read.schema(ddl(stored.columns | derived))
-        if pieces:
-            reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{piece}" for piece in pieces))
+    def _load(self) -> _Pointer:
+        return _Pointer(**json.loads(self._folder.read_text(_POINTER) if self.exists else "{}"))
 
-    def _scan(self, stored: _Version, pieces: list[str]) -> DataFrame:
-        return self._files(stored, pieces).selectExpr(*stored.columns)
+    def _load_written(self) -> _Pointer:
+        if not (stored := self._load()).batch:
+            raise ReckonryError(f"{self.path} has not been written yet")
+        return stored
 
-    def _split(self, stored: _Version, keys: DataFrame) -> tuple[list[str], DataFrame, DataFrame]:
-        """The pieces that hold any of the keys, their rows with such a key, and their others."""
-        on = keys.columns
-        located = self._files(stored, stored.pieces).selectExpr(*on, "_metadata.file_path")
-        pieces = sorted(_pieces_of(located.join(keys, on, "left_semi")))
-        rows = self._scan(stored, pieces)
-        return pieces, rows.join(keys, on, "left_semi"), rows.join(keys, on, "left_anti")
+    def _load_for(self, rows: DataFrame) -> _Pointer:
+        """The pointer, provided that the rows have the table's columns."""
+        stored = self._load()
+        if not stored.batch:
+            return replace(stored, columns=column_types(rows.schema))
+        require_columns(self.path, rows.schema, stored.columns)
+        return stored
+
+    def _scan(self, stored: _Pointer, folders: list[str]) -> DataFrame:
+        hidden = {"_batch": "string", "_is_cleared": "boolean"}
+        if self.layout.derived_from:
+            hidden[self.layout.date_column] = "date"
+        reader = self.spark.read.schema(ddl(stored.columns | hidden))
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _merge(self, stored: _Pointer, folders: list[str], keys: KeySet | None = None) -> DataFrame:
+        rows, layout = self._scan(stored, folders), self.layout
+        rows = keys.pick(rows) if keys else rows
+        if layout.merged_on and len(folders) > 1:
+            order = ", ".join(filter(None, [layout.precedence, "_batch DESC"]))
+            place = f"rank() OVER (PARTITION BY {', '.join(layout.merged_on)} ORDER BY {order})"
+            winners = rows.selectExpr("*", f"{place} AS _place").where("_place = 1")
+            rows = winners.where("_is_cleared IS NULL")
+        return rows.selectExpr(*stored.columns)
 
     def _write(
         self,
-        stored: _Version,
+        stored: _Pointer,
         rows: DataFrame,
         replaced: Iterable[str],
         notes: Notes | None = None,
         many_dates: bool = False,
     ) -> None:
-        layout, columns = self.layout, stored.columns or column_types(rows.schema)
-        folders = [layout.date_column] if layout.partitioned else []
+        layout = self.layout
+        by_date = [layout.date_column] if layout.partitioned else []
         if layout.derived_from:
             rows = rows.selectExpr("*", f"{layout.derived_from} AS {layout.date_column}")
-        if folders and many_dates:
+        if by_date and many_dates:
             # Rebalancing gathers a thin date into one file and splits a crowded one over tasks.
-            rows = rows.hint("rebalance", *folders)
-        folder = f"_write=w{uuid4().hex}"
-        rows.write.partitionBy(folders).parquet(f"{self.path}/data/{folder}")
-        written = [f"{folder}/{name}" for name in self._folder.names(f"data/{folder}")]
-        self._commit(stored, columns, written, replaced, notes)
+            rows = rows.hint("rebalance", *by_date)
+        staged = self._folder.new_name(f"_batch={stored.batch + 1:09d}-")
+        rows.write.partitionBy(by_date).parquet(f"{self.path}/{staged}")
+        added = [f"{staged}/{day}" for day in self._folder.names(staged)] if by_date else [staged]
+        self._commit(stored, added, replaced, notes)
 
     def _commit(
-        self,
-        stored: _Version,
-        columns: dict[str, str],
-        added: list[str],
-        removed: Iterable[str],
-        notes: Notes | None = None,
+        self, stored: _Pointer, added: list[str], removed: Iterable[str], notes: Notes | None = None
     ) -> None:
-        pieces = sorted(set(stored.pieces).difference(removed)) + added
-        successor = _Version(stored.number + 1, columns, pieces, stored.notes | dict(notes or {}))
-        name = f"versions/{successor.number:012d}.json"
-        if not self._folder.create_text(name, json.dumps(asdict(successor))):
+        if self.batch != stored.batch:
             raise ConcurrentWrite(f"{self.path} changed during this write; run the job again")
+        folders = sorted(set(stored.folders).difference(removed)) + added
+        pointer = _Pointer(stored.batch + 1, stored.columns, folders, stored.notes | (notes or {}))
+        self._folder.replace_text(_POINTER, json.dumps(asdict(pointer)))

@@ -19,7 +19,7 @@ DISTINCT_EVENT_COLUMNS = """event_id topic event_type aggregate_id sequence even
 
 
 def keep_distinct_events(
-    lake: Lake, messages: DataFrame, every: str | None = None, window_days: int | None = None
+    lake: Lake, messages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the first copy of every event to ``distinct_events``.
 
@@ -30,7 +30,7 @@ def keep_distinct_events(
     def store(batch: DataFrame, _: int) -> None:
         first = events.distinct_events(events.stage_events(batch))
         kept = first.selectExpr(*DISTINCT_EVENT_COLUMNS, "loaded_at")
-        cleaning.append_first_copies(lake["distinct_events"], kept, window_days)
+        lake["distinct_events"].insert_new(kept)
 
     return each_batch(messages, lake, "distinct_events", every, store)
 
@@ -39,7 +39,7 @@ def keep_latest_state(lake: Lake, messages: DataFrame, every: str | None = None)
     """Keep every entity of every topic at its highest version in ``latest_state``."""
 
     def store(batch: DataFrame, _: int) -> None:
-        lake["latest_state"].upsert(entities.latest_statuses(batch), entities.FIRST_DELIVERY_WINS)
+        lake["latest_state"].upsert(entities.latest_statuses(batch))
 
     return each_batch(messages, lake, "latest_state", every, store)
 
@@ -92,8 +92,10 @@ def keep_money_totals(lake: Lake, messages: DataFrame, every: str | None = None)
 def _restate_touched_days(lake: Lake) -> None:
     """The totals commit together with how much of the event table they cover."""
     ledger, totals = lake["money_events"], lake["money_totals"]
-    new = movements.moving_money(ledger.written_since(totals.notes.get("events_version", 0)))
+    new = movements.moving_money(ledger.read(after_batch=totals.notes.get("events_batch", 0)))
     days = distinct_dates(new, "business_date")
-    of_those_days = cleaning.stored_movements(lake).where(one_of("business_date", days))
-    covered = {"events_version": ledger.version}
+    months = {day.replace(day=1) for day in days}
+    of_those_months = cleaning.stored_movements(lake, months.__contains__)
+    of_those_days = of_those_months.where(one_of("business_date", days))
+    covered = {"events_batch": ledger.batch}
     totals.replace_dates(movements.daily_totals(of_those_days), days, covered)

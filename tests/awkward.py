@@ -174,6 +174,27 @@ def _partner_files(dice: _Dice) -> tuple[list[dict], list[dict]]:
     return lines, controls
 
 
+def _cursor(page: int) -> str | None:
+    """Pages follow each other in steps of three. Some cursors are missing, empty or reused."""
+    return {0: None, 1: "", 2: None, 17: "c8", 19: "", 21: None}.get(page, f"c{page}")
+
+
+def _gateway_requests(dice: _Dice, pages: list[dict]) -> list[dict]:
+    return [
+        {
+            "request_id": 2 * n + attempt,
+            "pull_id": dice.sometimes((7,), n % 3),
+            "pull_date": dice.sometimes(("someday",), str(RUN_DAY - timedelta(n % 3 // 2)), 0.03),
+            "request_cursor": _cursor(n),
+            "requested_at": page["_loaded_at"],
+            "http_status": dice.sometimes((None, 429), 200, 0.2),
+            "_file_name": page["_file_name"],
+        }
+        for n, page in enumerate(pages)
+        for attempt in range(2)
+    ]
+
+
 def _gateway_pages(dice: _Dice) -> list[dict]:
     def entry() -> dict:
         cells = _partner_line(dice)
@@ -192,7 +213,7 @@ def _gateway_pages(dice: _Dice) -> list[dict]:
     for n in range(24):
         entries = [dice.sometimes((None, 3), entry(), 0.03) for _ in range(dice.randint(0, 9))]
         pulled = RUN_DAY - timedelta(dice.randint(-1, 9))
-        page = json.dumps({"data": entries, "next_cursor": None})
+        page = json.dumps({"data": entries, "next_cursor": _cursor(n + 3)})
         not_a_list = ('{"data": null}', '{"data": {"settlement_id": "S1"}}', '{"data": "[]"}', "{}")
         pages.append(
             {
@@ -282,7 +303,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {f"{unit}_events": _events(dice, unit) for unit in UNITS}
     tables["partner_lines"], tables["partner_controls"] = _partner_files(dice)
     gateway = {"vendor": "PAYGATE-1", "business_unit": "recharge", "feed": "API"}
-    return tables | {
+    tables |= {
         "partner_roster": [*roster(*VENDORS[:-1], "SILENT"), gateway],
         "gateway_pages": _gateway_pages(dice),
         "fee_sheet": _fee_sheet(dice),
@@ -290,3 +311,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "legacy_changes": _legacy_changes(dice),
         "heartbeat_probes": _probes(dice),
     }
+    return tables | {"gateway_requests": _gateway_requests(dice, tables["gateway_pages"])}

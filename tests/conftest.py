@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, since no result may depend on the session's.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.reckonry.maskingSecret": "made up for the tests",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_STARTING_JVM,
             "spark.ui.showConsoleProgress": "false",
@@ -34,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -60,12 +63,15 @@ def raw_tables(spark, tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Sets session settings for the length of one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -3,6 +3,7 @@
 import pytest
 
 from reckonry.cli import main
+from reckonry.errors import CheckFailed
 from reckonry.sources.topics import UNITS
 from tests import builders
 from tests.builders import event, installment, line, loan_state, values
@@ -19,23 +20,28 @@ def test_a_day_runs_from_landed_files_to_published_tables(spark, lake, tmp_path)
     settled = {"settlement_id": "S1", "amount": "1", "settled_on": "2025-06-30"}
     builders.land_page(landing, "2025-06-30 20:00", "page_1.json", [settled])
 
+    def run(command: str) -> None:
+        words = [w.format(raw=raw, landing=landing, day="2025-06-30") for w in command.split()]
+        main([*words, "--lake", lake.root])
+
+    for command in ("load-events --landing {landing} --run-date {day}", "cycle"):
+        with pytest.raises(CheckFailed, match="stopped arriving: 3 findings"):
+            run(command + " --raw {raw} --now {day}T07:00")
     for command in (
-        "load-events --landing {landing} --run-date {day} --now {day}T07:00",
-        "cycle --raw {raw} --now {day}T07:10 --duplicate-window-days 8",
         "load-legacy --raw {raw}",
         "load-partners --raw {raw} --landing {landing} --run-date {day}",
-        "load-gateway --landing {landing} --run-date {day}",
+        "load-gateway --raw {raw} --landing {landing} --run-date {day}",
         "load-fee-sheet --landing {landing}",
         "build-finance --raw {raw} --run-date {day}",
         "build-lending --raw {raw} --run-date {day}",
         "audit-loads --raw {raw} --now {day}T23:00 --code-version abc123",
         "check-tables --run-date {day}",
-        "close-month --month {day}",
-        "prune --run-date {day}",
+        "close-books --now 2025-07-03T00:00",
+        "map-fields --fields state.share_bps=integer,data.note=text",
+        "prune --run-date {day} --years funnel_daily=2",
         "rebuild --raw {raw} --into {raw}-rebuilt",
     ):
-        words = [w.format(raw=raw, landing=landing, day="2025-06-30") for w in command.split()]
-        main([*words, "--lake", lake.root])
+        run(command)
 
     results = values(lake["reconciliation_items"].read(), "result")
     assert results == ["MATCHED_EXACT", "MATCHED_EXACT", "MISSING_INTERNALLY"]

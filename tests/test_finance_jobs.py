@@ -2,7 +2,8 @@
 
 import pytest
 
-from reckonry.errors import CheckFailed
+from reckonry.errors import CheckFailed, ReckonryError
+from reckonry.jobs import closing
 from reckonry.jobs import finance as jobs
 from reckonry.operators import matching, movements
 from reckonry.sources.topics import UNITS
@@ -49,6 +50,17 @@ def test_items_that_do_not_balance_are_never_published(lake, raw_tables, complet
     assert not lake["reconciliation_items"].exists and not lake["reconciliation_daily"].exists
 
 
+def test_every_unbalanced_group_is_stored(spark, lake, raw_tables):
+    days = [day(f"2025-05-{n:02d}") for n in range(1, 31)]
+    paid = [payment(f"p{on}", 100, str(on)) for on in days]
+    books = jobs.Books.from_raw(raw_tables(lending_events=paid))
+    none = books.items.selectExpr("*", "'TIMING' AS result").where("false")
+    with pytest.raises(CheckFailed, match="30 findings") as failure:
+        jobs.prove_balance(books, none, days, lake)
+    assert failure.value.path.startswith(lake.root)
+    assert values(spark.read.parquet(failure.value.path), "business_date") == days
+
+
 def test_the_nightly_job_needs_a_run_date(lake, raw_tables):
     with pytest.raises(ValueError):
         jobs.nightly_build(lake, raw_tables(), None)
@@ -66,7 +78,7 @@ def test_a_redated_line_empties_its_old_day_and_is_logged_once(lake, raw_tables)
     jobs.replay_nights(lake, raw, nights)
 
     items = lake["reconciliation_items"]
-    assert (items.version, items.dates) == (2, [day("2025-05-20")])
+    assert (items.batch, items.dates) == (2, [day("2025-05-20")])
     log = lake["restatement_log"].read().where("run_date = '2025-06-30'")
     assert values(log, "business_date", "items_before", "items_after") == [
         (day("2025-05-01"), 1, 0),
@@ -74,20 +86,38 @@ def test_a_redated_line_empties_its_old_day_and_is_logged_once(lake, raw_tables)
     ]
 
 
-def test_late_money_is_an_adjustment_and_never_alters_a_closed_month(lake, raw_tables, caplog):
-    def money(*rows: dict):
-        return movements.money_movements(raw_tables(lending_events=list(rows)).events("lending"))
+@pytest.fixture
+def money(raw_tables):
+    return lambda *rows: movements.money_movements(
+        raw_tables(lending_events=list(rows)).events("lending")
+    )
+
+
+def test_a_month_cannot_be_frozen_before_it_closes(lake, money):
+    with pytest.raises(ReckonryError, match="open until"):
+        closing.close_months(lake, money(), "2025-05-01", at("2025-06-03 18:29:59"))
+    assert not lake["closed_movements"].exists
 
+
+def test_late_money_is_an_adjustment_and_never_alters_a_closed_month(lake, money, caplog):
     in_time = payment("a", 100, "2025-04-30", loaded="2025-05-02 18:29:59")
     too_late = payment("b", 20, "2025-04-30", loaded="2025-05-02 18:30")
-    jobs.close_months(lake, money(in_time), "2025-04-01")
-    jobs.close_months(lake, money(payment("rewritten", 999, "2025-04-15")), "2025-04-01")
+    everything = money(in_time, too_late, payment("c", 3, "2025-05-10"))
+    closing.run_close(lake, everything, at("2025-05-02 18:30"))
+    rewritten = money(payment("rewritten", 999, "2025-04-15"))
+    closing.close_months(lake, rewritten, "2025-04-01", NOON)
     assert "refusing" in caplog.text
+    with stopped_before_publishing("prior_period_adjustments"):
+        closing.run_close(lake, everything, NOON)
+    for _ in range(2):
+        closing.run_close(lake, everything, NOON)
 
-    everything = money(in_time, too_late, payment("c", 3, "2025-05-10"))
-    jobs.close_months(lake, everything, "2025-05-31")
-    frozen = movements.closed_totals(lake["closed_movements"].read())
     april, may = day("2025-04-01"), day("2025-05-01")
-    assert values(frozen, "closed_month", "amount_paise") == [(april, 100), (may, 3)]
-    booked = movements.prior_period_adjustments(everything, may)
-    assert values(booked, "closed_month", "booked_month", "adjustment_paise") == [(april, may, 20)]
+    ledger = closing.stored_ledger(lake)
+    assert values(ledger, "closed_month", "booked_month", "entry_type", "amount_paise") == [
+        (april, april, "FROZEN", 100),
+        (april, may, "ADJUSTMENT", 20),
+        (may, may, "FROZEN", 3),
+    ]
+    with pytest.raises(CheckFailed, match="2 findings"):
+        closing.run_close(lake, rewritten, NOON)

@@ -52,3 +52,12 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, setting, limit, is
     plan = broadcast_if_small(spark.range(100))._jdf.queryExecution().analyzed().toString()
     assert ("strategy=broadcast" in plan) == is_broadcast
     assert values(groups.not_among(spark.range(100), spark.range(2, 1000), ["id"]), "id") == [0, 1]
+
+
+def test_many_keys_thin_a_table_out_before_it_is_shuffled(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    picked = groups.KeySet(spark.range(0, 50_000, 100)).pick(spark.range(20_000).toDF("k"), "k")
+    assert values(picked, "k") == list(range(0, 20_000, 100))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange hashpartitioning(k") < plan.index("BroadcastHashJoin")

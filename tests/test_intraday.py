@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reckonry.errors import CheckFailed, SchemaDrift
-from reckonry.jobs import intraday, recovery
+from reckonry.jobs import intraday, recovery, retention
 from reckonry.plans.state import intraday_cycle
 from reckonry.storage.lake import Lake
 from tests.builders import at, event, installment, loan_state, values, write_tables
@@ -38,6 +38,7 @@ def test_the_next_cycle_finishes_what_a_stopped_one_began(lake, raw_tables, capl
     raw = raw_tables(lending_events=in_time + afterwards)
     with stopped_before_publishing(unpublished):
         intraday.run_cycle(lake, raw, SECOND_RUN)
+    retention.fold(lake)
     intraday.run_cycle(lake, raw, SECOND_RUN)
 
     owners = [("heir", 1), ("payer", 0), ("same", 1), ("slow", 1)]
@@ -62,6 +63,17 @@ def test_a_push_is_recorded_only_after_its_export(lake, raw_tables):
     assert not lake["pushed_profiles"].exists and not lake["source_freshness"].exists
 
 
+def test_a_push_that_was_never_recorded_is_followed_by_a_correction(lake, raw_tables):
+    loads = [event("L1", 1, FIRST_RUN, state=ACTIVE), event("L1", 2, SECOND_RUN)]
+    raw = raw_tables(lending_events=loads)
+    with stopped_before_publishing("pushed_profiles"):
+        intraday.run_cycle(lake, raw, FIRST_RUN)
+    intraday.run_cycle(lake, raw, SECOND_RUN)
+    pushes = lake.spark.read.json(lake.path("exports", "app_profiles"))
+    found = values(pushes, "push", "customer_id", "change_type", "active_loans")
+    assert found == [(1, "C1", "NEW", 1), (2, "C1", "CHANGED", 0)]
+
+
 def test_drift_in_a_raw_table_fails_the_run(spark, tmp_path):
     data_dir = write_tables(tmp_path, lending_events=[event("L1")])
     path = tmp_path / "lending_events.parquet"

@@ -7,10 +7,11 @@ import pytest
 
 from reckonry.errors import CheckFailed
 from reckonry.jobs import lending as job
-from reckonry.jobs import table_tests
+from reckonry.jobs import restatement, table_tests
 from reckonry.operators import delinquency, entities, portfolio
 from reckonry.plans.lending import early_default_model
 from tests.builders import day, event, installment, loan_state, values, write_tables
+from tests.faults import stopped_before_publishing
 from tests.oracle import assert_same_rows, records
 
 
@@ -103,7 +104,8 @@ def test_the_nightly_job_replaces_only_its_day_and_rolls_only_at_month_end(lake,
     assert rolls == [("CURRENT", "SMA_0"), ("SMA_0", "SMA_1"), ("SMA_2", "NPA")]
 
     lake["portfolio_daily"].overwrite(lake["portfolio_daily"].read().where("dpd_bucket != 'NPA'"))
-    lake["loan_milestones"].append(lake["loan_milestones"].read())
+    milestones = lake["loan_milestones"].read()
+    lake["loan_milestones"].overwrite(milestones.union(milestones))
     table_tests.run(lake, "2025-06-30")
     failing = lake["quality_report"].read().where("status = 'FAIL'")
     assert values(failing, "check_name", "failing_records") == [
@@ -114,7 +116,12 @@ def test_the_nightly_job_replaces_only_its_day_and_rolls_only_at_month_end(lake,
 
 @pytest.mark.parametrize(
     "step, column, fault",
-    [("by_bucket", "loans", "loans + 1"), ("vintage_curves", "loans_fpd30", "9 - mob")],
+    [
+        ("by_bucket", "loans", "loans + 1"),
+        ("vintage_curves", "loans_fpd30", "9 - mob"),
+        ("vintage_curves", "loans_ever_dpd31", "cohort_loans + 1"),
+        ("vintage_curves", "loans_ever_dpd31", "0"),
+    ],
 )
 def test_nothing_is_published_if_a_test_fails(lake, raw, monkeypatch, step, column, fault):
     sound = getattr(portfolio, step)
@@ -125,6 +132,37 @@ def test_nothing_is_published_if_a_test_fails(lake, raw, monkeypatch, step, colu
     assert not lake["loan_daily"].exists and not lake["portfolio_daily"].exists
 
 
+def test_a_backdated_schedule_only_warns(loans, caplog):
+    milestones = delinquency.milestones(loans(old=loan_state(installment("2024-11-15"))))
+    job.checked_vintage(milestones, day("2025-06-30"))
+    assert "backdated" in caplog.text
+
+
+def test_no_portfolio_is_seen_without_its_snapshot(lake, raw):
+    with stopped_before_publishing("loan_daily"):
+        job.nightly_build(lake, raw, "2025-06-30")
+    assert not lake["portfolio_daily"].exists
+
+
+@pytest.mark.parametrize("unpublished", ["loan_daily", "portfolio_daily"])
+def test_a_late_payment_restates_its_day_and_later_ones_once(lake, loans, unpublished):
+    snapshot, last_day = lake["loan_daily"], day("2025-01-20")
+    unpaid = loans(L=loan_state(installment("2025-01-17")))
+    paid = loans(L=loan_state(installment("2025-01-17", "2025-01-19T06:00:00Z"))).checkpoint()
+    snapshot.overwrite(delinquency.loan_days(unpaid, None, last_day))
+    earlier_files = snapshot.read(lambda on: on.day < 19).inputFiles()
+    assert restatement.stored_log(lake).isEmpty()
+    with stopped_before_publishing(unpublished):
+        restatement.restate_loan_days(lake, paid, last_day)
+    restatement.restate_loan_days(lake, paid, last_day)
+
+    assert_same_rows(snapshot.read(), delinquency.loan_days(paid, None, last_day))
+    assert set(earlier_files) < set(snapshot.read().inputFiles())
+    logged = values(restatement.stored_log(lake), "change_type", "dpd_before", "dpd_after")
+    assert logged == [("CHANGED", 3, 0), ("CHANGED", 4, 0)]
+    assert values(lake["portfolio_daily"].read(), "dpd_bucket") == ["CURRENT"] * 2
+
+
 def test_the_nightly_job_needs_a_run_date(lake, raw):
     with pytest.raises(ValueError):
         job.nightly_build(lake, raw, None)
@@ -134,7 +172,7 @@ def test_a_replay_resumes_at_the_first_unfinished_night(lake, raw):
     nights = [day("2025-06-29"), day("2025-06-30")]
     job.replay_nights(lake, raw.events("lending"), nights[:1])
     assert job.replay_nights(lake, raw.events("lending"), nights).count() == 6
-    assert lake["loan_daily"].version == 2
+    assert lake["loan_daily"].batch == 2
 
 
 def priced_loans(count: int, chance_of_default) -> list[dict]:

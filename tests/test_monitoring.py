@@ -1,10 +1,13 @@
 """Gates, the file ledger and the audit trail."""
 
+from datetime import timedelta
+
 import pytest
 
 from reckonry.jobs import monitoring
-from reckonry.operators import delivery
+from reckonry.operators import delivery, gates
 from reckonry.sources.raw import RawTables
+from reckonry.sources.topics import UNITS
 from tests.builders import at, day, event, values
 from tests.oracle import assert_same_rows
 
@@ -57,6 +60,39 @@ def test_a_periods_gaps_are_those_of_the_whole_history(spark, awkward_dir, start
     assert_same_rows(found, expected.select(*found.columns))
 
 
+def test_a_days_gate_reads_no_older_load_date_of_a_lake(lake, raw_tables, monkeypatch):
+    def gate_of_recent_rows(messages, *more):
+        folders.update(path.split("/")[-2] for path in messages.inputFiles())
+        return sound(messages, *more)
+
+    offsets = [*range(89), 95]
+    loads = [event("L", n, NOON - timedelta(89 - n), kafka_offset=o) for n, o in enumerate(offsets)]
+    raw, today = raw_tables(lending_events=loads), NOON.date()
+    folders, sound = set(), gates.internal_gate
+    expected = sound(raw.envelopes(), raw["landed_files"], raw["heartbeat_probes"], today, today)
+    for unit in UNITS:
+        lake[f"{unit}_events"].append(raw[f"{unit}_events"].where("sequence < 89"))
+    monitoring.check_internal_gate(lake, raw, today, today)
+    lake["lending_events"].append(raw["lending_events"].where("sequence = 89"))
+    monkeypatch.setattr(gates, "internal_gate", gate_of_recent_rows)
+
+    assert_same_rows(monitoring.check_internal_gate(lake, raw, today, today), expected)
+    assert values(expected, "offset_gaps") == [0, 0, 0, 1]
+    assert folders == {f"load_date={today}"}
+    assert values(lake["offset_ranges"].read(), "lowest", "highest") == [(0, 88), (95, 95)]
+
+
+def test_an_audit_takes_in_only_new_loads_and_writes_only_changes(lake, raw_tables):
+    old = event("L1", 1, "2025-06-01 10:00", _file_name="old")
+    raw = raw_tables(landed_files=[listed("old"), listed()])
+    for rows, now in (([old], at("2025-06-29 00:00")), (arrivals(1, 2), at("2025-06-30 07:00"))):
+        lake["lending_events"].append(raw_tables(lending_events=rows)["lending_events"])
+        monitoring.audit_loads(lake, raw, now, "v1")
+    assert values(lake["file_ledger"].read(), "loaded_rows") == [1, 2]
+    assert values(lake["file_ledger"].read(after_batch=1), "path") == [NOON_FILE]
+    assert values(lake["run_manifest"].read(), "input_rows") == [1, 2]
+
+
 def test_the_ledger_alerts_on_overdue_files_and_remembers_expired_ones(lake, raw_tables, caplog):
     files = [
         listed(),

@@ -46,11 +46,34 @@ def test_an_unreadable_copy_neither_wins_nor_hides_a_good_one(messages):
     assert values(letters, "reason", "has_good_copy") == [("EMPTY", False), ("MALFORMED", True)]
 
 
-@pytest.mark.parametrize("window_days, stored", [(None, 1), (8, 2), (30, 1)])
-def test_only_a_bounded_window_lets_a_very_late_copy_through(lake, messages, window_days, stored):
-    for loaded in ("2025-05-28 10:00", "2025-06-05 10:00", "2025-06-20 10:00"):
-        cleaning.append_history(lake, messages(event("L1", 1, loaded)), window_days)
-    assert lake["loan_event_history"].read().count() == stored
+def test_no_copy_is_too_late_to_be_recognised(lake, messages):
+    for loaded in ("2024-05-28 10:00", "2025-06-20 10:00"):
+        paid = messages(event("L1", 1, loaded, data={"amount_paise": 500}))
+        cleaning.append_history(lake, paid)
+        cleaning.merge_movements(lake, paid)
+    assert lake["loan_event_history"].read().count() == 1
+    assert values(cleaning.stored_movements(lake), "amount_paise") == [500]
+
+
+@pytest.mark.parametrize("entity", entities.ENTITIES, ids=lambda entity: entity.table)
+def test_batches_equal_one_pass_even_if_a_copy_claims_a_higher_version(lake, raw_tables, entity):
+    def delivery_of(event_id: str, sequence: int, on: int) -> dict:
+        return event("X", sequence, f"2025-06-0{on} 10:00", event_id=event_id, topic=topic.name)
+
+    topic = entity.topic
+    rows = [delivery_of("e1", 1, 1), delivery_of("e1", 5, 2), delivery_of("e2", 2, 3)]
+    everything = raw_tables(**{f"{topic.unit}_events": rows}).events(topic.unit)
+    for batch in delivery.in_batches(everything, [row["_loaded_at"] for row in rows]):
+        cleaning.upsert_state(lake, entity, batch)
+    assert_same_rows(lake[entity.table].read(), entities.current_state(entity, everything))
+
+
+def test_a_payload_that_imitates_the_parsers_wrapper_is_a_dead_letter(messages):
+    # The payloads are made up for the test.
+    forged = ['{"customer_id":"a"},null] junk', '{"customer_id":"a"},null]} junk', '{"state":5}]}']
+    delivered = messages(*(event("L1", n, payload=text) for n, text in enumerate(forged)))
+    assert events.stage_events(delivered).isEmpty()
+    assert events.dead_letters(delivered, events.readable(delivered)).count() == 3
 
 
 def test_a_schedule_that_shrinks_to_nothing_leaves_no_installments(lake, messages):

@@ -7,10 +7,21 @@ from reckonry.jobs import partners
 from reckonry.operators import partner_files, partner_history
 from reckonry.operators.groups import CROWD_SETTING
 from reckonry.plans.definitions import definition
-from reckonry.plans.partners import partner_record_history
-from reckonry.sources.landing import VendorFormat, read_partner_lines
+from reckonry.plans.partners import guarded_partner_load, partner_record_history
+from reckonry.sources.landing import VendorFormat, read_partner_day
 from reckonry.sources.raw import RawTables
-from tests.builders import day, land_partner_file, line, roster, values, write_csv
+from tests.builders import (
+    HEADER,
+    at,
+    day,
+    land_partner_file,
+    line,
+    roster,
+    sendings,
+    values,
+    write_csv,
+    write_tables,
+)
 from tests.faults import stopped_before_publishing
 from tests.oracle import assert_same_rows, records, run_sql
 
@@ -57,20 +68,67 @@ def test_a_file_sent_again_changes_only_what_differs(lake, tmp_path, load):
     load("2025-06-02")
     assert_same_rows(lake["partner_record_history"].read(), first_night)
 
-    version = lake["partner_record_history"].version
+
+def test_a_late_file_for_an_earlier_night_is_merged_in_its_place(lake, tmp_path, load):
+    land_partner_file(tmp_path, "V1", "2025-06-02", BOOK)
+    load("2025-06-02")
+    land_partner_file(tmp_path, "V1", "2025-06-01", [line("T0", "99.00"), *BOOK[1:]])
     load("2025-06-01")
-    assert lake["partner_record_history"].version == version
+    assert changes(lake, "2025-06-02") == [("V1", "CHANGED", 1000)]
+    assert values(lake["partner_files"].read(), "is_approved") == [True, True]
 
 
-def test_a_broken_archive_holds_only_its_own_vendor(lake, tmp_path, load):
-    for vendor in ("V1", "V2"):
-        land_partner_file(tmp_path, vendor, "2025-06-01", BOOK)
+def test_a_broken_archive_is_named_loads_nothing_and_spares_others(lake, tmp_path, raw_tables):
+    land_partner_file(tmp_path, "V 1", "2025-06-01", [line(f"T{n}") for n in range(30_000)])
+    land_partner_file(tmp_path, "V2", "2025-06-01", BOOK)
     # The upload that broke off is made up for the test.
-    (archive,) = tmp_path.glob("data/*/vendor=V1/*/*.gz")
-    archive.write_bytes(archive.read_bytes()[:-30])
-    load("2025-06-01")
-    assert values(lake["partner_files"].read().where("is_approved"), "vendor") == ["V2"]
-    assert values(lake["partner_record_history"].read(), "vendor") == ["V2"] * len(BOOK)
+    (archive,) = tmp_path.glob("data/*/vendor=V 1/*/*.gz")
+    archive.write_bytes(archive.read_bytes()[:-3000])
+    raw = raw_tables(partner_roster=roster("V 1", "V2"))
+    vendors, listing = raw["partner_roster"], raw["landed_files"]
+    partners.load_night(lake, str(tmp_path), vendors, "2025-06-01", listing=listing)
+
+    (damage,) = lake["damaged_partner_files"].read().collect()
+    assert damage.file_name.endswith(str(archive)) and "end of" in damage.error.lower()
+    verdicts = values(lake["partner_sendings"].read(), "vendor", "status")
+    assert verdicts == [("V 1", "HELD"), ("V2", "MERGED")]
+    for table in ("partner_lines", "partner_record_history"):
+        assert values(lake[table].read(), "vendor") == ["V2"] * len(BOOK)
+
+
+def test_only_a_sending_that_passes_every_check_changes_the_history(spark, lake, tmp_path):
+    books = dict.fromkeys(("again", "header", "paise"), BOOK) | {"rejects": [*BOOK, line(None)]}
+    sent = sendings(*((vendor, "2025-06-01", book) for vendor, book in books.items()))
+    sent["partner_controls"][2]["trailer_paise"] += 1
+    second = {"_file_name": "snapshot_date=2025-06-01/copy", "_file_loaded_at": at("2025-06-02")}
+    sent["partner_lines"] += [row | second for row in sent["partner_lines"][: len(BOOK)]]
+    listing = [
+        {
+            "path": path,
+            "file_kind": "PARTNER",
+            "source_name": vendor,
+            "checksum": vendor,
+            "header_line": "swapped" if vendor == "header" else HEADER,
+        }
+        for path, vendor in {(row["_file_name"], row["vendor"]) for row in sent["partner_lines"]}
+    ]
+    report = guarded_partner_load(spark, write_tables(tmp_path, landed_files=listing, **sent), lake)
+    assert values(report, "vendor", "status", "opened_versions", "open_paise") == [
+        ("again", "MERGED", 10, 10_000),
+        ("again", "SKIPPED", 0, 10_000),
+        ("header", "BAD_HEADER", 0, 0),
+        ("paise", "HELD", 0, 0),
+        ("rejects", "QUARANTINED", 0, 0),
+    ]
+    assert set(values(lake["partner_record_history"].read(), "vendor")) == {"again"}
+
+
+def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    for vendor in ("V1", "V2"):
+        land_partner_file(tmp_path, vendor, "2025-06-01", BOOK[:2])
+    lines = read_partner_day(spark, str(tmp_path), day("2025-06-01")).lines
+    assert values(lines, "_file_row", "vendor_txn_id") == [(1, "T0")] * 2 + [(2, "T1")] * 2
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_night_needs_a_run_date(load):
@@ -89,7 +147,7 @@ def test_a_vendors_own_layout_is_mapped_to_the_standard_one(spark, tmp_path):
         "txn_status": "'SUCCESS'",
     }
     formats = {"V2": VendorFormat(("amount", "dated", "vendor_txn_id"), mapping, ";")}
-    lines = read_partner_lines(spark, str(tmp_path), day("2025-06-01"), formats)
+    lines = read_partner_day(spark, str(tmp_path), day("2025-06-01"), formats).lines
     assert values(lines, "vendor", "vendor_txn_id", "txn_date", "amount_inr") == [
         ("V1", 'quoted, "odd"\nid', "2025-06-01", "10.00"),
         ("V2", "X1", "2025-05-31", "1499.50"),

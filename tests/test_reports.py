@@ -16,6 +16,7 @@ from reckonry.sources.topics import INSTALLMENT_FIELDS, LOANS
 from tests.oracle import assert_same_rows, records, run_sql
 
 FULLY_DEFINED = """
+    guarded_partner_load close_ledger_cycle gateway_cursor_audit
     intraday_cycle rebuild_from_raw nightly_finance_build nightly_lending_build bad_record_split
     loans_current applications_current policies_current claims_current recharge_orders_current
     customer_profiles_current legacy_cdc_state loan_installments money_movements loan_book_as_known

@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from reckonry.errors import ReckonryError
 from reckonry.functions import business_days as calendar
 from reckonry.functions import json_text, money, parsing
 from reckonry.functions.expressions import literal
@@ -58,6 +59,7 @@ def test_only_one_whole_object_is_readable_json(check):
     # The broken texts are made up for the test.
     broken = [None, "", "{", "[]", "[{}]", "null", "{} x", "{}{}", "{},{}", "{'a':1}", '{"a":1,}']
     broken += ['{"a":NaN}', '{"a":01}', '{"a":"\n"}', "{a:1}"]
+    broken += ["{},null] junk", "{},null]} junk", '{}],"items":[{}', "{}]}", '""', "5"]
     whole = ["{}", ' {"a": [1, {"b": null}]}\n']
     check(json_text.is_json_object, dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
 
@@ -80,6 +82,8 @@ def test_a_month_closes_after_the_next_months_second_working_day(check):
     closings = {"2025-03": "04-02", "2025-07": "08-04", "2025-01": "02-04", "2025-05": "06-03"}
     cases = {day(f"{month}-01"): at(f"2025-{last} 18:30") for month, last in closings.items()}
     check(calendar.closing_time, cases)
+    assert {month: calendar.closes_at(month) for month in cases} == cases
+    assert [calendar.last_closed_month(moment) for moment in cases.values()] == list(cases)
 
 
 def test_text_survives_being_made_a_literal(check):
@@ -92,6 +96,11 @@ def test_pseudonyms_depend_on_the_secret(spark):
     assert tokens[0] != tokens[1] and "a" not in tokens[0] + tokens[1]
 
 
+def test_there_are_no_pseudonyms_without_a_secret():
+    with pytest.raises(ReckonryError, match="secret"):
+        pseudonym("'a'", "")
+
+
 def test_earlier_months_clamp_to_their_last_day():
     assert calendar.months_before(day("2025-03-31"), 13) == day("2024-02-29")
 

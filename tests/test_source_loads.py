@@ -1,8 +1,14 @@
 """Event files, gateway pages and the fee sheet, from landed files to tables; and retention."""
 
-from reckonry.jobs import external, raw_events, retention
+import json
+from pathlib import Path
+
+import pytest
+
+from reckonry.errors import ReckonryError
+from reckonry.jobs import cleaning, external, monitoring, raw_events, retention
 from reckonry.sources.schemas import FEE_SHEET_COLUMNS
-from tests.builders import at, day, event, land_events, land_page, values, write_csv
+from tests.builders import at, day, event, land_events, land_page, payment, values, write_csv
 from tests.faults import stopped_before_publishing
 
 
@@ -17,10 +23,10 @@ def test_each_event_file_of_the_two_days_is_loaded_once(lake, tmp_path):
         load("10:00")
     land_events(tmp_path, "2025-06-30", "b+1.parquet", [event("A")])
     load("10:15")
-    version = lake["lending_events"].version
+    version = lake["lending_events"].batch
     load("10:30")
 
-    assert lake["lending_events"].version == version
+    assert lake["lending_events"].batch == version
     loaded = raw_events.loaded_events(lake).selectExpr(
         "substring_index(file_name, '/', -1)", "file_row", "aggregate_id", "minute(loaded_at)"
     )
@@ -28,6 +34,55 @@ def test_each_event_file_of_the_two_days_is_loaded_once(lake, tmp_path):
     assert sorted(loaded.collect()) == expected
 
 
+def test_bad_files_and_rows_are_set_aside_and_block_nothing(lake, tmp_path, raw_tables, caplog):
+    def load() -> None:
+        now = at("2025-06-30 10:00")
+        raw_events.load_event_files_guarded(lake, str(tmp_path), listing, now.date(), now)
+
+    # All damage here is made up for the test.
+    rows = [event("good"), event("bad", payload='{"a":1},null]} junk')]
+    for name in ("sound", "cut off", "empty", "scrambled", "short"):
+        land_events(tmp_path, "2025-06-30", f"{name}.parquet", rows)
+    files = {path.stem: path for path in tmp_path.rglob("*.parquet")}
+    content = files["sound"].read_bytes()
+    files["cut off"].write_bytes(content[:-9])
+    files["empty"].write_bytes(b"")
+    files["scrambled"].write_bytes(content[:4] + b"\xff" * 300 + content[304:])
+    short = {"path": f"file:{files['short']}", "file_kind": "EVENTS", "source_name": "lending"}
+    listing = raw_tables(landed_files=[short | {"record_count": 3}])["landed_files"]
+    with stopped_before_publishing("event_files"):
+        load()
+    load()
+
+    outcomes = lake["event_files"].read().collect()
+    assert {Path(o.file_name).stem: (o.status, bool(o.error)) for o in outcomes} == {
+        "sound": ("LOADED", False),
+        "short": ("COUNT_DIFFERS", False),
+        **dict.fromkeys(("cut off", "empty", "scrambled"), ("UNREADABLE", True)),
+    }
+    assert values(lake["lending_events"].read(), "aggregate_id") == ["good"]
+    assert values(lake["unreadable_events"].read(), "reason") == ["MALFORMED"]
+    assert "quarantined" in caplog.text and "unreadable rows" in caplog.text
+
+
+def test_a_lost_page_anywhere_in_a_long_chain_closes_the_gate(lake, raw_tables):
+    pages, calls = [], []
+    for on, lost in (("2025-06-29", None), ("2025-06-30", 70)):
+        for n in set(range(100)) - {lost}:
+            file = {"_file_name": f"ingest_date={on}/page_{n}.json", "_loaded_at": at(on)}
+            page = {"data": [], "next_cursor": f"c{n + 1}" if n < 99 else None}
+            pages.append(file | {"raw": json.dumps(page)})
+            asked = {"pull_id": 1, "pull_date": on, "request_cursor": f"c{n}" if n else None}
+            calls.append(file | asked | {"http_status": 200})
+    feeds = [{"vendor": "PAYGATE-1", "feed": "API"}]
+    raw = raw_tables(gateway_pages=pages, gateway_requests=calls, partner_roster=feeds)
+    external.audit_cursors(lake, raw["gateway_pages"], raw["gateway_requests"])
+    found = values(lake["gateway_pulls"].read(), "status", "reached_pages", "missing_cursor")
+    assert found == [("COMPLETE", 100, None), ("LOST_PAGE", 70, "c70")]
+    gate = monitoring.check_partner_gate(lake, raw, day("2025-06-29"), day("2025-06-30"))
+    assert values(gate, "gate_state") == ["BROKEN", "READY"]
+
+
 def test_the_newest_copy_of_a_settlement_wins_in_any_order_of_loading(lake, tmp_path):
     settled = {"settlement_id": "S1", "amount": "12.345", "status": "success"}
     # The cut-off page is made up for the test.
@@ -76,6 +131,32 @@ def test_pruning_drops_expired_days_once_and_leaves_the_rest_untouched(lake, raw
     assert first == [(day("2025-03-01"), 0, 1), *second] and second == [(day("2025-04-01"), 1, 0)]
     assert values(table.read(), "aggregate_id") == ["kept"]
     assert set(table.read().inputFiles()) < files
+    assert values(on_disk(table), "aggregate_id") == ["kept"]
+
+
+def on_disk(table):
+    return table.spark.read.parquet(*map(str, Path(table.path).rglob("*.parquet")))
+
+
+def test_a_sweep_frees_expired_rows_also_within_a_month(lake, raw_tables):
+    days = ("2025-05-31", "2025-06-24", "2025-06-25")
+    raw = raw_tables(lending_events=[payment(on, 1, on) for on in days])
+    cleaning.merge_movements(lake, raw.events("lending"))
+    monitoring.record_runs(lake, raw.envelopes())
+    for dropped in (2, 0):
+        report = retention.sweep(lake, "2030-06-25")
+        counts = values(report, "kept_rows", "dropped_rows", "oldest_kept_date")
+        assert counts == [(1, dropped, day("2025-06-25"))] * 2
+    assert on_disk(lake["money_events"]).count() == on_disk(lake["run_manifest"]).count() == 1
+    assert raw["lending_events"].count() == 3
+
+
+@pytest.mark.parametrize(
+    "years", [{"money_events": 4}, {"funnel_daily": 1}, {"roll_rates": 6}, {"unknown": 5}]
+)
+def test_retention_out_of_bounds_is_refused(lake, years):
+    with pytest.raises(ReckonryError, match=next(iter(years))):
+        retention.sweep(lake, "2030-06-25", years)
 
 
 def test_old_loan_days_survive_only_at_month_ends():

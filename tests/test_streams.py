@@ -64,7 +64,7 @@ def test_the_latest_state_is_the_same_in_any_order_of_arrival(spark, lake, tmp_p
     stream = event_stream(spark, {"lending": str(tmp_path / "inbox")}, maxFilesPerTrigger="1")
     wait_for(tables.keep_latest_state(lake, stream))
     everything = RawTables.in_folder(spark, awkward_dir).events("lending")
-    assert lake["latest_state"].version == 3
+    assert lake["latest_state"].batch == 3
     assert_same_rows(lake["latest_state"].read(), entities.latest_statuses(everything))
 
 

@@ -4,6 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reckonry.errors import ConcurrentWrite, ReckonryError, SchemaDrift
+from reckonry.operators.groups import KeySet
+from reckonry.sources.raw import RawTables
+from reckonry.storage import folders
+from reckonry.storage.lake import Lake
 from reckonry.storage.scratch import scratch_folder
 from reckonry.storage.table import Layout, Table
 from tests.builders import day, values
@@ -38,25 +42,41 @@ def test_replacing_dates_also_clears_a_date_that_became_empty(table, rows):
     assert values(table.read(), "id", "day") == [("a", FIRST), ("d", SECOND)]
 
 
-def test_upsert_keeps_a_stored_row_that_outranks_the_new_one(table, rows):
-    table.upsert(rows(("a", 1, 7), ("b", 1, 7), ("c", 2, 7)), "version DESC")
-    table.upsert(rows(("a", 1, 6), ("b", 3, 8), ("d", 1, 1)), "version DESC")
+def merged(spark, folder, precedence: str = "") -> Table:
+    return Table(spark, str(folder), Layout(("id",), merged_on=("id",), precedence=precedence))
+
+
+def test_upsert_keeps_a_stored_row_that_outranks_the_new_one(spark, tmp_path, rows):
+    table = merged(spark, tmp_path, "version DESC")
+    table.upsert(rows(("a", 1, 7), ("b", 1, 7), ("c", 2, 7)))
+    table.upsert(rows(("a", 1, 6), ("b", 3, 8), ("d", 1, 1)))
     assert values(table.read(), "id", "version") == [("a", 7), ("b", 8), ("c", 7), ("d", 1)]
 
 
-def test_replacing_keys_also_clears_a_key_without_new_rows(table, rows):
-    table.overwrite(rows(("a", 1, 1), ("a", 2, 2), ("b", 1, 1), ("c", 1, 1)))
-    table.replace_keys(rows(("a", 1, 9)), rows(("a", 1, 0), ("b", 1, 0)).select("id"))
-    assert values(table.read(), "id", "version") == [("a", 9), ("c", 1)]
+def test_replacing_keys_also_clears_a_key_without_new_rows(spark, tmp_path, rows):
+    table = merged(spark, tmp_path)
+    table.overwrite(rows(("a", 1, 1), ("a", 2, 2), ("b", 1, 1), ("c", 1, 1), ("c", 2, 2)))
+    table.replace_keys(rows(("a", 1, 9)), KeySet(rows(("a", 1, 0), ("b", 1, 0)).select("id")))
+    for _ in ("as written", "folded"):
+        assert values(table.read(), "id", "version") == [("a", 9), ("c", 1), ("c", 2)]
+        table.fold()
+    assert table.read_unmerged().count() == 3
+
+
+def test_an_upsert_writes_only_its_batch(spark, tmp_path):
+    table = merged(spark, tmp_path)
+    table.upsert(spark.range(40_000, numPartitions=10).selectExpr("id", "0 AS version"))
+    table.upsert(spark.range(0, 40_000, 1000).selectExpr("id", "1 AS version"))
+    assert spark.read.parquet(*map(str, tmp_path.glob("*/*.parquet"))).count() == 40_040
+    assert values(table.read().groupBy("version").count(), "count") == [40, 39_960]
 
 
-def test_files_without_a_touched_key_are_not_rewritten(table, rows):
-    table.append(rows(("quiet", 1, 1)))
-    quiet_files = set(table.read().inputFiles())
-    table.insert_new(rows(("quiet", 1, 2), ("busy", 2, 1)))
-    table.upsert(rows(("busy", 2, 2)))
-    assert quiet_files < set(table.read().inputFiles())
-    assert values(table.read(), "id", "version") == [("busy", 2), ("quiet", 1)]
+def test_inserting_rewrites_nothing_and_adds_only_new_keys(table, rows):
+    table.append(rows(("old", 1, 1)))
+    old_files = set(table.read().inputFiles())
+    table.insert_new(rows(("old", 1, 2), ("new", 2, 1)))
+    assert old_files < set(table.read().inputFiles())
+    assert values(table.read(), "id", "version") == [("new", 1), ("old", 1)]
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(table, rows):
@@ -75,10 +95,10 @@ def test_drifted_rows_are_refused(by_date, rows, columns):
 
 
 def test_of_two_overlapping_writers_the_later_one_fails(by_date, rows, monkeypatch):
-    outdated = by_date._load()
+    outdated = by_date._load_for(rows(("second", 1, 1)))
     by_date.append(rows(("first", 1, 1)))
     with monkeypatch.context() as patch, pytest.raises(ConcurrentWrite):
-        patch.setattr(by_date, "_load", lambda: outdated)
+        patch.setattr(by_date, "_load_for", lambda _: outdated)
         by_date.append(rows(("second", 1, 1)))
     assert values(by_date.read(), "id") == ["first"]
 
@@ -90,25 +110,46 @@ def test_an_empty_table_has_its_columns_and_a_missing_one_is_an_error(table, row
     assert table.read().columns == ["id", "day", "version"] and table.read().isEmpty()
 
 
-def test_compaction_keeps_the_rows_and_releases_but_never_removes_files(by_date, rows):
+@pytest.mark.parametrize("is_same_run", [True, False])
+def test_only_unused_folders_of_the_same_run_are_removed(by_date, rows, monkeypatch, is_same_run):
     by_date.append(rows(("a", 1, 1)))
     by_date.append(rows(("b", 1, 1), ("c", 2, 1)))
-    assert values(by_date.written_since(1), "id") == ["b", "c"]
-    by_date.compact()
+    assert values(by_date.read(after_batch=1), "id") == ["b", "c"]
+    if not is_same_run:
+        monkeypatch.setattr(folders, "_made_here", set())
+    by_date.fold()
+    left = by_date.release()
     assert values(by_date.read(), "id") == ["a", "b", "c"]
-    assert len(by_date.read().inputFiles()) == 2
-    assert by_date.unused_paths() == []
-    released = [Path(path.removeprefix("file:")) for path in by_date.unused_paths(versions_kept=1)]
-    assert len(released) == 4 and all(path.exists() for path in released)
-
-
-def test_compaction_packs_the_small_files_of_a_keyed_table(spark, tmp_path):
-    keyed = Table(spark, str(tmp_path), Layout(("id",)))
-    keyed.append(spark.range(40, numPartitions=20), {"position": 7})
-    keyed.append(spark.range(0))
-    keyed.compact()
-    assert len(keyed.read().inputFiles()) <= 3
-    assert (values(keyed.read(), "id"), keyed.notes) == (list(range(40)), {"position": 7})
+    assert len(left) == (0 if is_same_run else 2) and all(Path(path).exists() for path in left)
+    assert len(list(Path(by_date.path).glob("*/day=*"))) == 2 + len(left)
+
+
+def test_a_fold_rewrites_only_the_batches_since_the_last(spark, tmp_path):
+    log, files = Table(spark, str(tmp_path), Layout(("id",))), []
+    for night in (0, 2):
+        log.append(spark.range(night, night + 1), {"position": night})
+        log.append(spark.range(night + 1, night + 2))
+        log.fold()
+        files.append(set(log.read().inputFiles()))
+    assert files[0] < files[1]
+    assert (values(log.read(), "id"), log.notes["position"]) == ([0, 1, 2, 3], 2)
+
+
+def test_opening_tables_changes_no_setting_of_the_session(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = plain.conf.getAll
+    RawTables.in_folder(plain, awkward_dir)["lending_events"].count()
+    assert not Lake(plain, str(tmp_path))["loans_current"].exists
+    assert plain.conf.getAll == before
+
+
+def test_a_pointer_can_be_renamed_over_another(spark, tmp_path):
+    folder = folders.Folder(spark, str(tmp_path))
+    folder.replace_text("old", "1")
+    folder.replace_text("new", "2")
+    folder._rename_over(folder._at("new"), folder._at("old"))
+    assert (folder.read_text("old"), folder.has("new")) == ("2", False)
 
 
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
