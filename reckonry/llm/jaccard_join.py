@@ -7,7 +7,7 @@ returns a row per document, so even a huge cluster never turns into rows of pair
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reckonry.functions.expressions import named
+from reckonry.functions.expressions import named, total
 from reckonry.llm.arrays import batches_by_bytes, borders_of, lists_of, members_of
 from reckonry.llm.components import connected_components
 from reckonry.llm.corpus import Corpus, unpack
@@ -27,6 +27,7 @@ from reckonry.llm.words import BASE, BETWEEN_SPACES, RollingHash, Words, word_ha
 from reckonry.llm.workspace import Workspace, lasting, lasting_lookup
 
 _SKETCH = "key long, n_bytes long, wording binary, bands array<long>"
+_LINKS = "leader long, node long, root long, n_links long"
 _BLOCK_BYTES = 2 * 1024 * 1024
 _MATRIX_CELLS = 4 * 1024 * 1024
 
@@ -64,11 +65,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A text shorter than an n-gram is one n-gram by itself, so all texts without words, null ones
     included, are copies of each other. Equal rows are copies too. A task's memory grows with its
-    longest texts only. See ``corpus`` for other odd rows.
+    longest texts only, but counting links compares all different texts of a family. See ``corpus``
+    for other odd rows.
     """
     corpus = Corpus(docs)
     return unpack(
-        corpus.beside(_classes(corpus, similarity)),
+        corpus.beside(_classes(corpus, similarity, _all_links)),
         class_id="if(kept IS NULL, row.doc_id, class_id)",
         n_links="coalesce(n_links, 0L)",
         kept="coalesce(kept, true)",
@@ -76,9 +78,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``find_near_duplicates`` keeps, with the columns of the input."""
+    """The documents that ``find_near_duplicates`` keeps, with the columns of the input.
+
+    No links are counted, so the members of a large family need not all be compared.
+    """
     corpus = Corpus(docs)
-    return unpack(corpus.beside(_classes(corpus, similarity)).where("coalesce(kept, true)"))
+    classes = _classes(corpus, similarity, _connecting_links)
+    return unpack(corpus.beside(classes).where("coalesce(kept, true)"))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -98,7 +104,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     corpus = Corpus(docs)
     with Workspace(corpus.spark) as work:
         sketches = _sketches(corpus, similarity, work)
-        tiles = _tiles(corpus, sketches, similarity, work)
+        tiles = _tiles(corpus, _members(sketches, work), similarity, work)
         links = tiles.applyInArrow(pairs_in, "left_id long, right_id long, jaccard double")
         copies = sketches.where("key != original").selectExpr("original", "key", "1D", "true")
         pairs = lasting(links.withColumn("is_copy", F.lit(False)).union(copies))
@@ -106,20 +112,13 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return pairs.select("left_id", "right_id", "jaccard", "is_copy")
 
 
-def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """The class and number of links of every document that has a link."""
-
-    def links_in(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("key")
-        keys, _, is_linked, is_own = _compare(tile, similarity)
-        n_links = is_own @ tile["copies"].to_numpy()
-        links = pa.table({"node": keys, "root": keys[_roots(is_linked)], "n_links": n_links})
-        return links.filter(is_linked.any(axis=1))
-
+def _classes(
+    corpus: Corpus, similarity: Similarity, find_links: Callable[..., DataFrame]
+) -> DataFrame:
+    """The class, and the number of links that were found, of every document that has a link."""
     with Workspace(corpus.spark) as work:
         sketches = _sketches(corpus, similarity, work)
-        tiles = _tiles(corpus, sketches, similarity, work)
-        links = work.store(tiles.applyInArrow(links_in, "node long, root long, n_links long"))
+        links = find_links(corpus, _members(sketches, work), similarity, work)
         linked = (
             links.drop("root")
             .unionByName(connected_components(links, work), allowMissingColumns=True)
@@ -132,7 +131,46 @@ def _classes(corpus: Corpus, similarity: Similarity) -> DataFrame:
             "coalesce(root, original) = key AS kept",
             "coalesce(n_links, 0) + copies - 1 AS n_links",
         )
-        return lasting_lookup(corpus.as_doc_ids(classes.where("n_links > 0"), "class_id"))
+        classes = classes.where("n_links > 0 OR NOT kept")
+        return lasting_lookup(corpus.as_doc_ids(classes, "class_id"))
+
+
+def _all_links(
+    corpus: Corpus, members: DataFrame, rule: Similarity, work: Workspace, settled: str = "false"
+) -> DataFrame:
+    """Per tile and linked member: its number of links, and the first member that they lead to."""
+
+    def links_in(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("key")
+        keys, _, is_linked, is_own = _compare(tile, rule)
+        columns = {
+            "leader": tile["leader"],
+            "node": keys,
+            "root": keys[_roots(is_linked)],
+            "n_links": is_own @ tile["copies"].to_numpy(),
+        }
+        return pa.table(columns).filter(is_linked.any(axis=1))
+
+    tiles = _tiles(corpus, members, rule, work, settled)
+    return work.store(tiles.applyInArrow(links_in, _LINKS))
+
+
+def _connecting_links(
+    corpus: Corpus, members: DataFrame, rule: Similarity, work: Workspace
+) -> DataFrame:
+    """Enough links to connect every class.
+
+    Each block of a group first meets only the leader. Members that this connects to the leader
+    are not compared with each other again, so a family of near copies takes linear work.
+    """
+    links = _all_links(corpus, members, rule, work, settled="key != leader")
+    crowds = members.groupBy("leader").agg(*named(n_blocks=_n_blocks(rule, "key != leader")))
+    crowds = work.lookup(crowds.where("n_blocks > 1"))
+    if crowds.isEmpty():
+        return links
+    connected = links.where("root = leader").selectExpr("leader", "node AS key", "root").distinct()
+    members = members.join(crowds, "leader", "left_semi").join(connected, ["leader", "key"], "left")
+    return links.union(_all_links(corpus, work.store(members), rule, work, "root IS NOT NULL"))
 
 
 def _sketches(corpus: Corpus, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -149,10 +187,8 @@ def _sketches(corpus: Corpus, similarity: Similarity, work: Workspace) -> DataFr
     )
 
 
-def _tiles(
-    corpus: Corpus, sketches: DataFrame, similarity: Similarity, work: Workspace
-) -> GroupedData:
-    """The candidates with their texts, grouped so that any two of one group share one tile."""
+def _members(sketches: DataFrame, work: Workspace) -> DataFrame:
+    """A row per group and candidate in it, with the bands in which it has that leader."""
     originals = sketches.where("key = original")
     banded = originals.selectExpr("key", "n_bytes", "posexplode(bands) AS (band, band_hash)")
     buckets = (
@@ -160,20 +196,43 @@ def _tiles(
         .agg(*named(leader="min(key)", n_members="count(*)"))
         .where("n_members > 1")
     )
-    members = work.store(
+    members = (
         banded.join(work.lookup(buckets), "band_hash")
-        .groupBy("leader", "key", "n_bytes")
+        .groupBy("leader", "key")
         .agg(F.collect_list("band").alias("led_bands"))
     )
-    filling = f"greatest(count(*) / {similarity.block_documents}, sum(n_bytes) / {_BLOCK_BYTES})"
-    blocks = members.groupBy("leader").agg(*named(n_blocks=f"least(ceil({filling}), count(*))"))
+    return work.store(originals.select("key", "n_bytes", "bands", "copies").join(members, "key"))
+
+
+def _n_blocks(rule: Similarity, condition: str) -> str:
+    """The aggregate that says how many blocks a group's members with a condition fill."""
+    number, n_bytes = f"count_if({condition})", total("n_bytes", condition)
+    filling = f"greatest({number} / {rule.block_documents}, {n_bytes} / {_BLOCK_BYTES})"
+    return f"least(ceil({filling}), {number})"
+
+
+def _tiles(
+    corpus: Corpus, members: DataFrame, rule: Similarity, work: Workspace, settled: str = "false"
+) -> GroupedData:
+    """Members with their texts. Any two of a group share one tile, unless both are ``settled``."""
+    is_open = f"NOT ({settled})"
+    blocks = members.groupBy("leader").agg(
+        *named(
+            n_open=_n_blocks(rule, is_open),
+            n_settled=_n_blocks(rule, settled),
+            has_open_pairs=f"count_if({is_open}) > 1",
+        )
+    )
+    luck = "xxhash64(key)"
     dealt = members.join(work.lookup(blocks), "leader").selectExpr(
-        "key", "leader", "led_bands", "n_blocks", "pmod(xxhash64(key), n_blocks) AS block"
+        *"key leader bands led_bands copies has_open_pairs".split(),
+        f"if({is_open}, pmod({luck}, n_open), n_open + pmod({luck}, n_settled)) AS block",
+        f"n_open + if({is_open}, n_settled, 0) AS n_partners",
     )
-    candidates = work.lookup(originals.select("key", "bands", "copies").join(dealt, "key"))
     return (
-        corpus.texts.join(candidates, "key")
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
+        corpus.texts.join(work.lookup(dealt.where("n_partners > 0")), "key")
+        .selectExpr("*", "explode(sequence(0, n_partners - 1)) AS other")
+        .where("has_open_pairs OR other != block")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("leader", "low", "high")
     )

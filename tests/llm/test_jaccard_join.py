@@ -2,7 +2,7 @@ from itertools import combinations
 
 import pytest
 
-from reckonry.llm import queries
+from reckonry.llm import jaccard_join, queries
 from reckonry.llm.components import connected_components
 from reckonry.llm.jaccard_join import (
     Similarity,
@@ -66,6 +66,19 @@ def test_the_first_of_each_class_stays(spark, families):
     assert in_order(kept, "doc_id") == sorted({first for first, _ in brute_force(families)})
 
 
+def test_dropping_a_large_family_ships_each_text_only_a_few_times(spark, monkeypatch):
+    def counting(*arguments):
+        tiles = make_tiles(*arguments)
+        shipped.append(sum(tile["count"] for tile in tiles.count().collect()))
+        return tiles
+
+    make_tiles, shipped = jaccard_join._tiles, []
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    family = documents(spark, [edited(prose(0, 300), seed, 1) for seed in range(600)])
+    assert in_order(drop_near_duplicates(family, Similarity(block_documents=8)), "doc_id") == [0]
+    assert sum(shipped) < 5 * 600
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = prose(5, 14).split()
     texts = [" ".join(words[:n]) for n in (14, 12, 9, 14)]
