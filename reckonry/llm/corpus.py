@@ -29,8 +29,10 @@ class Corpus:
         if self._keys_are_ids:
             rows = rows.withColumn("key", F.col("row.doc_id").cast("long"))
         else:
-            in_order = rows.orderBy(F.col("row.doc_id").asc_nulls_last(), "row.text")
-            rows = materialize(in_order.withColumn("key", F.monotonically_increasing_id()))
+            # The last term spreads a row that is repeated very often over many tasks.
+            order = F.col("row.doc_id").asc_nulls_last(), "row.text", "read_by"
+            in_order = rows.withColumn("read_by", F.spark_partition_id()).orderBy(*order)
+            rows = materialize(in_order.selectExpr("row", "monotonically_increasing_id() AS key"))
         self.rows = rows.withColumn("text", text_or_empty("row.text"))
         self.texts = self.rows.select("key", "text")
 
