@@ -6,6 +6,8 @@ on a bitmap of the words discard no true match, and what passes is verified on t
 """
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,16 @@ from reckonry.llm.workspace import Workspace, lasting_lookup
 from reckonry.operators.groups import stacked
 
 _LINE = ["key", "line_no"]
-_ENTRY = [*_LINE, "size", "rest", "bits_0", "bits_1"]
+_ENTRY = [*_LINE, "size", "rest", "bits", "more_bits"]
 _LINES_OF_TEXT = r"split(text, '\n')"
 # Words are counted in a fixed number of hash slots. Any fixed order keeps the join exact.
-_COUNT_SLOTS = 2**20
+_SLOT_BITS = 20
 # A token is a word's hash in these bits, below twice the binary logarithm of its slot's count.
 _HASH_BITS = 56
-# A word that leads more lines than 2 to this power may mark a large family of similar lines.
-_CROWD_BITS = 4
+# Lines with more distinct words than this would fill one bitmap, and get a second.
+_WORDS_PER_BITMAP = 80
+# A word is crowded if it leads so many of every eighth line. That steers the work, not the result.
+_CROWD_SIGHTINGS = 4
 
 
 def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -76,9 +80,9 @@ class _LineJoin:
     def repeats(self) -> DataFrame:
         """The lines that match an earlier one, found in three steps that avoid quadratic work.
 
-        Identical lines are folded by aggregation. The lines of a crowded word are then tried
-        against that word's one leader, which settles most of a large family. Only lines that are
-        still open look for partners in the full join, though every line remains a partner.
+        Lines with equal words are folded by aggregation. The lines of a crowded word are then
+        tried against that word's one leader, which settles most of a large family. Only lines that
+        are still open look for partners in the full join, though every line remains a partner.
         """
         lines = self._sketches()
         originals = lines.where("NOT is_copy")
@@ -106,29 +110,28 @@ class _LineJoin:
 
     def _sketches(self) -> DataFrame:
         """Every line with words: their number, prefix and bitmap, and whether it ``is_copy``."""
-        lines = self._texts.selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
-        lines = lines.where(F.col("line").rlike(r"[^ \t-\r]"))
-        tokens = _tokens(_words(F.col("line")), _commonness(self._texts))
         least_overlap = f"({self._p}L * size(tokens) + {self._q - 1}) DIV {self._q}"
+        flipped = "bits ^ shiftleft(1L, int(t & 63))"
+        half = f"aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits, {flipped}))"
         sketches = self._work.store(
-            lines.withColumn("tokens", tokens).selectExpr(
+            _with_tokens(_lines(self._texts)).selectExpr(
                 *_LINE,
-                "unhex(md5(line)) AS digest",
+                "xxhash64(tokens) AS digest",
+                "xxhash64(1, tokens) AS second_digest",
                 "size(tokens) AS size",
                 f"slice(tokens, 1, CAST(size(tokens) - {least_overlap} + 1 AS int)) AS prefix",
-                "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63))) AS bits",
-                "aggregate(tokens, 0L, (bits, t) -> "
-                "if(t & 64 = 0, bits, bits ^ shiftleft(1L, int(t & 63)))) AS bits_1",
+                f"aggregate(tokens, 0L, (bits, t) -> {flipped}) AS bits",
+                f"if(size(tokens) > {_WORDS_PER_BITMAP}, {half}, NULL) AS more_bits",
             )
-        )
+        ).where("size > 0")
+        identity = ["digest", "second_digest"]
         copied = (
-            sketches.groupBy("digest")
+            sketches.groupBy(*identity)
             .agg(*named(original="min(struct(key, line_no))", copies="count(*)"))
             .where("copies > 1")
         )
-        return sketches.join(self._work.lookup(copied), "digest", "left").withColumns(
+        return sketches.join(self._work.lookup(copied), identity, "left").withColumns(
             {
-                "bits_0": F.expr("bits ^ bits_1"),
                 "is_copy": F.expr("coalesce(original != struct(key, line_no), false)"),
                 "copies": F.expr("coalesce(copies, 1)"),
             }
@@ -136,22 +139,22 @@ class _LineJoin:
 
     @staticmethod
     def _entries(lines: DataFrame) -> DataFrame:
-        """A row per prefix word that occurs more than once. ``rest`` counts the words from it."""
+        """A row per word of a prefix. ``rest`` counts the line's words from that one on."""
         return (
             lines.selectExpr("*", "posexplode(prefix) AS (position, token)")
-            .where(f"shiftright(token, {_HASH_BITS}) > 0")
             .withColumn("rest", F.expr("size - position"))
             .select("token", *_ENTRY, "copies")
         )
 
     def _pairs_with_leaders(self, lines: DataFrame) -> DataFrame:
         """The lines of each crowded word, paired with its most copied line if that is earlier."""
-        is_common = f"shiftright(token, {_HASH_BITS}) >= {2 * _CROWD_BITS}"
-        entries = self._entries(lines).where(f"{self._is_head} AND {is_common}")
+        sightings = self._entries(lines.where("digest & 7 = 0")).where(self._is_head)
+        crowded = sightings.groupBy("token").count().where(f"count >= {_CROWD_SIGHTINGS}")
+        heads = self._entries(lines).where(self._is_head)
+        entries = self._work.store(heads.join(self._work.lookup(crowded), "token", "left_semi"))
         leaders = (
             entries.groupBy("token")
-            .agg(*named(n_lines="count(*)", leader=f"min(struct(-copies, {', '.join(_ENTRY)}))"))
-            .where(f"n_lines > {2**_CROWD_BITS}")
+            .agg(*named(leader=f"min(struct(-copies, {', '.join(_ENTRY)}))"))
             .select("token", *(f"leader.{column}" for column in _ENTRY))
         )
         return self._candidates(entries, self._work.lookup(leaders)).where("is_later")
@@ -160,10 +163,11 @@ class _LineJoin:
         """Pairs of lines that share a word and pass the filters; ``is_later`` if the left one is.
 
         A word flips one bit of its line's bitmap, so two bitmaps differ in no more bits than the
-        lines differ in words.
+        lines differ in words. Half of the words flip ``more_bits`` too, and can be counted apart.
         """
         sizes = "a.size + b.size"
-        flips = "bit_count(a.bits_0 ^ b.bits_0) + bit_count(a.bits_1 ^ b.bits_1)"
+        of_half = "coalesce(a.more_bits ^ b.more_bits, 0L)"
+        flips = f"bit_count({of_half}) + bit_count(a.bits ^ b.bits ^ {of_half})"
         conditions = [
             "a.token = b.token",
             f"{self._q}L * least(a.size, b.size) >= {self._p}L * greatest(a.size, b.size)",
@@ -193,6 +197,7 @@ class _LineJoin:
         lines = self._work.store(
             self._texts.join(self._work.lookup(wanted), "key")
             .selectExpr("key", f"inline(transform(array({_LINES_OF_TEXT}), {picked})[0])")
+            .withColumn("line", _spaced(F.col("line")))
             .select(F.struct(*_LINE), "line", F.size(F.array_distinct(_words(F.col("line")))))
             .toDF("place", "line", "size")
         )
@@ -207,32 +212,35 @@ class _LineJoin:
         )
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[ \t-\r]"), "")
+def _spaced(text: Column) -> Column:
+    """The text with spaces for all white space but line feeds. Splitting at spaces is fastest."""
+    others = "\t\v\f\r"
+    has_others = reduce(or_, map(text.contains, others))
+    return F.when(has_others, F.translate(text, others, " " * len(others))).otherwise(text)
 
 
-def _slot(word: Column) -> Column:
-    return F.crc32(word).bitwiseAND(_COUNT_SLOTS - 1).cast("int")
+def _words(spaced_line: Column) -> Column:
+    return F.array_remove(F.split(spaced_line, " "), "")
 
 
-def _commonness(texts: DataFrame) -> bytes:
-    """For each slot, twice the binary logarithm of how often its words occur in all texts."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
-    grades = counts.groupBy(F.expr("int(2 * log2(count))"), F.expr("slot % 64"))
-    table = bytearray(_COUNT_SLOTS)
-    for grade, _, slots in grades.agg(F.collect_list("slot")).collect():
-        for slot in slots:
-            table[slot] = grade
-    return bytes(table)
+def _lines(texts: DataFrame) -> DataFrame:
+    spaced = texts.withColumn("text", _spaced(F.col("text")))
+    return spaced.selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
 
 
-def _tokens(words: Column, commonness: bytes) -> Column:
-    """The distinct words as numbers, ascending from the rarest."""
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add ``tokens``: each line's distinct words as numbers, ascending from the rarest."""
+    hashes = "array_remove(transform(split(line, ' '), word -> xxhash64(word)), xxhash64(''))"
+    graded = f"hash ^ coalesce(grades[shiftrightunsigned(hash, {64 - _SLOT_BITS})], 0L)"
+    tokens = f"sort_array(array_distinct(transform({hashes}, hash -> {graded})))"
+    return lines.withColumn("grades", _grades(lines)).selectExpr(*_LINE, f"{tokens} AS tokens")
 
-    def token(word: Column) -> Column:
-        grade = F.ascii(F.substring(F.lit(commonness), _slot(word) + 1, 1)).cast("long")
-        hashed = F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
-        return F.shiftleft(grade, _HASH_BITS).bitwiseOR(hashed)
 
-    return F.sort_array(F.array_distinct(F.transform(words, token)))
+def _grades(lines: DataFrame) -> Column:
+    """One array of fixed size: per slot, what turns the top of a hash into that slot's grade."""
+    words = lines.selectExpr("explode(split(line, ' ')) AS word")
+    slots = words.selectExpr(f"shiftrightunsigned(xxhash64(word), {64 - _SLOT_BITS}) AS slot")
+    counts = slots.union(lines.sparkSession.range(2**_SLOT_BITS)).groupBy("slot").count()
+    top_of_hash = f"shiftright(slot, {_SLOT_BITS - (64 - _HASH_BITS)})"
+    by_slot = f"sort_array(collect_list(256 * slot + (int(2 * log2(count)) ^ {top_of_hash})))"
+    return counts.selectExpr(f"transform({by_slot}, n -> shiftleft(n, {_HASH_BITS}))").scalar()
