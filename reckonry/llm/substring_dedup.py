@@ -2,7 +2,7 @@
 
 One hash deals a window to a bucket and a second one tells it from the others there. Buckets grow
 in number with the corpus, not in size, so the chance that a window is mistaken for another stays
-near 1 in 10**13 at any scale.
+near 1 in 10**13 at any scale. Windows cross both shuffles packed in blocks, not as a row each.
 """
 
 from collections.abc import Iterator
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from reckonry.llm import spans
 from reckonry.llm.arrays import batches_by_bytes, lists_of
 from reckonry.llm.corpus import Corpus, unpack_rewritten
-from reckonry.llm.words import BETWEEN_SPACES, OTHER_BASE, RollingHash, Words, word_hashes
+from reckonry.llm.words import BASE, BETWEEN_SPACES, OTHER_BASE, RollingHash, Words, word_hashes
 from reckonry.llm.workspace import lasting_lookup
 
 _TEXT_BYTES_PER_BUCKET = 4 * 1024 * 1024
 _WINDOW = np.dtype([("hash", "<u8"), ("key", "<i8"), ("start", "<i4")])
-_DEALT = "bucket long, block binary, key long, starts array<int>"
+_BLOCKS = "bucket long, are_repeats boolean, block binary"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -51,16 +51,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 def _removal_spans(texts: DataFrame, window: int) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(4 * partitions, n_bytes // _TEXT_BYTES_PER_BUCKET)
-    repeats = (
-        texts.mapInArrow(partial(_deal_windows, window=window, n_buckets=n_buckets), _DEALT)
+    n_buckets = max(partitions, n_bytes // _TEXT_BYTES_PER_BUCKET)
+    return (
+        texts.mapInArrow(partial(_deal_windows, window=window, n_buckets=n_buckets), _BLOCKS)
         .groupBy("bucket")
-        .applyInArrow(_repeats_in_bucket, "key long, starts array<int>")
+        .applyInArrow(lambda blocks: _repeats_in_bucket(blocks, n_buckets), _BLOCKS)
+        .groupBy("bucket")
+        .applyInArrow(
+            lambda blocks: _merged_spans(_unpacked(blocks), window),
+            "key long, starts array<int>, stops array<int>",
+        )
     )
-    # A task meets few repeats of any one document, so gathering before the shuffle gains nothing.
-    per_document = repeats.repartition("key").groupBy("key").agg(spans.gathered("starts"))
-    stops = F.transform("starts", lambda start: start + window)
-    return spans.merged(per_document.withColumn("stops", stops))
 
 
 def _deal_windows(
@@ -79,34 +80,16 @@ def _deal_windows(
         windows["hash"] = RollingHash(hashes).of(first_word, window)
         windows["key"] = batch["key"].to_numpy()[text]
         windows["start"] = first_word - words.first[text]
-        buckets = (RollingHash(hashes, OTHER_BASE).of(first_word, window) >> 24) % n_buckets
-        buckets = buckets.astype(np.min_scalar_type(n_buckets))
+        dealt_by = RollingHash(hashes, OTHER_BASE).of(first_word, window)
+        is_new = ~_are_repeats(windows)
+        yield from _blocks(windows[is_new], dealt_by[is_new], n_buckets).to_batches()
+        yield from _blocks_by_document(windows[~is_new], n_buckets).to_batches()
 
-        is_repeat = _are_repeats(windows)
-        known = _starts_by_document(windows[is_repeat])
-        known = known.append_column("bucket", pa.array(known["key"].to_numpy() % n_buckets))
-        blocks = _blocks(windows[~is_repeat], buckets[~is_repeat])
-        yield from pa.concat_tables([blocks, known], promote_options="default").to_batches()
 
-
-def _blocks(windows: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """Each bucket's windows as one value, byte by byte, so that the places compress well."""
-    order = np.argsort(buckets, kind="stable")
-    numbers, firsts = np.unique(buckets[order], return_index=True)
-    rows = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0)
-    blocks = [block.T.tobytes() for block in np.split(rows, firsts)[1:]]
-    return pa.table({"bucket": numbers.astype(np.int64), "block": pa.array(blocks, pa.binary())})
-
-
-def _repeats_in_bucket(dealt: pa.Table) -> pa.Table:
-    planes = [
-        np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1)
-        for block in [b"", *dealt["block"].drop_null().to_pylist()]
-    ]
-    windows = np.frombuffer(np.hstack(planes).T.tobytes(), _WINDOW)
-    found = _starts_by_document(windows[_are_repeats(windows)])
-    known = dealt.select(["key", "starts"]).drop_null()
-    return pa.concat_tables([found, known.cast(found.schema)])
+def _repeats_in_bucket(blocks: pa.Table, n_buckets: int) -> pa.Table:
+    are_repeats = blocks["are_repeats"].to_numpy()
+    known, windows = _unpacked(blocks.filter(are_repeats)), _unpacked(blocks.filter(~are_repeats))
+    return _blocks_by_document(np.concatenate([known, windows[_are_repeats(windows)]]), n_buckets)
 
 
 def _are_repeats(windows: np.ndarray) -> np.ndarray:
@@ -119,7 +102,45 @@ def _are_repeats(windows: np.ndarray) -> np.ndarray:
     return is_repeat
 
 
-def _starts_by_document(windows: np.ndarray) -> pa.Table:
-    keys, counts = np.unique(windows["key"], return_counts=True)
-    starts = windows["start"][np.argsort(windows["key"], kind="stable")]
-    return pa.table({"key": keys, "starts": lists_of(starts, counts)})
+def _merged_spans(repeats: np.ndarray, window: int) -> pa.Table:
+    """Each document's repeated windows, merged where they overlap or touch."""
+    order = np.lexsort((repeats["start"], repeats["key"]))
+    keys, starts = repeats["key"][order], repeats["start"][order]
+    breaks = np.flatnonzero((keys[1:] != keys[:-1]) | (np.diff(starts) > window))
+    firsts, lasts = np.append(0, breaks + 1), np.append(breaks, len(keys) - 1)
+    documents, counts = np.unique(keys[firsts], return_counts=True)
+    begins, ends = lists_of(starts[firsts], counts), lists_of(starts[lasts] + window, counts)
+    return pa.table({"key": documents, "starts": begins, "stops": ends})
+
+
+def _blocks(
+    windows: np.ndarray, dealt_by: np.ndarray, n_buckets: int, are_repeats: bool = False
+) -> pa.Table:
+    """Each bucket's windows as one value, byte plane by byte plane, so that places compress."""
+    buckets = ((dealt_by >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    numbers, firsts = np.unique(buckets[order], return_index=True)
+    rows = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0)
+    blocks = [block.T.tobytes() for block in np.split(rows, firsts)[1:]]
+    return pa.table(
+        {
+            "bucket": numbers.astype(np.int64),
+            "are_repeats": np.full(len(numbers), are_repeats),
+            "block": pa.array(blocks, pa.binary()),
+        }
+    )
+
+
+def _blocks_by_document(repeats: np.ndarray, n_buckets: int) -> pa.Table:
+    """Repeats, dealt so that those of one document meet. Their hashes are no longer needed."""
+    repeats["hash"] = 0
+    dealt_by = repeats["key"].astype(np.uint64) * np.uint64(BASE)
+    return _blocks(repeats, dealt_by, n_buckets, are_repeats=True)
+
+
+def _unpacked(blocks: pa.Table) -> np.ndarray:
+    planes = [
+        np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1)
+        for block in [b"", *blocks["block"].to_pylist()]
+    ]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), _WINDOW)
