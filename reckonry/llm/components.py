@@ -10,7 +10,7 @@ from reckonry.llm.workspace import Workspace
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """From edges (``node``, ``root``), link each node to the least of its component, as ``root``.
 
-    That least node itself gets no row. Rounds grow with the logarithm of the longest chain, and
+    That least node itself gets no row. Passes grow with the logarithm of the longest chain, and
     a node's neighbours are only ever aggregated or joined, never gathered.
     """
     downward = edges.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")

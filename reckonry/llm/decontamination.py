@@ -179,7 +179,8 @@ def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
             _, first_word = words.windows(length)
             hashes = rolling.of(first_word, length)
             likely = sieve[hashes >> (64 - _SIEVE_BITS)]
-            first_word, entry = _verified(index, numbers, first_word[likely], hashes[likely], length)
+            first_word, hashes = first_word[likely], hashes[likely]
+            first_word, entry = _verified(index, numbers, first_word, hashes, length)
             if len(entry):
                 yield _hits_by_document(index, batch["key"], words, first_word, entry)
 

@@ -1,6 +1,6 @@
 """Finding identical texts by most-significant-digit radix partitioning, without any digest.
 
-All documents start in one group. Each round splits every group by the next bytes of its texts.
+All documents start in one group. Each pass splits every group by the next bytes of its texts.
 A document left alone is unique and drops out; a group whose texts end together holds copies.
 """
 
@@ -11,7 +11,7 @@ from reckonry.llm.corpus import Corpus, unpack
 from reckonry.llm.workspace import Workspace, lasting_lookup
 from reckonry.operators.groups import stacked
 
-# Most texts part ways early, so the first digit is short. Later ones grow, to keep rounds few.
+# Most texts part ways early, so the first digit is short. Later ones grow, to keep passes few.
 _FIRST_DIGIT_BYTES = 256
 _DIGIT_GROWTH = 8
 _LONGEST_DIGIT_BYTES = 8 * 1024 * 1024
@@ -23,7 +23,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     Adds ``keep_id`` (the doc_id of the document that stays), ``group_size`` and ``kept``.
 
     Null and empty texts form one group. Equal rows count as copies, and exactly one row of a
-    group is kept. Rounds grow with the logarithm of the longest shared prefix. See ``corpus`` for
+    group is kept. Passes grow with the logarithm of the longest shared prefix. See ``corpus`` for
     other odd rows.
     """
     corpus = Corpus(docs)

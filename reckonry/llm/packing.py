@@ -1,6 +1,6 @@
 """Packing documents into training sequences by bulk-synchronous best fit.
 
-A round sorts the waiting pieces and the sequences' gaps together, largest first, and sweeps that
+A pass sorts the waiting pieces and the sequences' gaps together, largest first, and sweeps that
 order like a stack: a gap is pushed, and a piece pops the nearest free gap before it, which is the
 smallest that fits. The stack's height is a prefix sum, so every row knows its level from its rank,
 and a piece meets its gap as the row before it on that level. Pieces that want the same gap differ
@@ -119,8 +119,8 @@ def _cut(
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     """The sequence and offset of all pieces but those over half a sequence, which open their own.
 
-    Every round opens at least the sequences that the longest waiting pieces need, so it places
-    all of them. The driver sees one count per size and part, never a piece.
+    Every pass opens at least the sequences that the longest waiting pieces need, so it places
+    all of them. Only one count per size and part is collected, never a piece.
     """
     spark, is_short = pieces.sparkSession, f"2 * size <= {capacity}"
     entries = pieces.selectExpr(
@@ -189,7 +189,7 @@ def _with_levels(ordered: DataFrame, runs: list[_Run]) -> DataFrame:
     """Give every row its level in the stack.
 
     A gap with room for several of the longest pieces takes as many levels, so that short pieces
-    need few rounds. Levels lower than any piece reaches are left out.
+    need few passes. Levels lower than any piece reaches are left out.
     """
     longest = max(run.size for run in runs if run.is_piece)
     height, bottoms, tops = 0, [], []

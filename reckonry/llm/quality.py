@@ -101,8 +101,8 @@ def preferences_from_labels(labels: DataFrame, deals: int = 8) -> DataFrame:
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
     """Fit the model to at most ``max_pairs`` preferences (``winner``, ``loser``) of doc_ids.
 
-    That bounds what is broadcast and what reaches the driver. Pairs that name no document are
-    ignored, and one of the rows that share a doc_id stands for it.
+    That bounds what is broadcast and what is collected. Pairs that name no document are ignored,
+    and one of the rows that share a doc_id stands for it.
     """
     pairs = preferences.select("winner", "loser")
     pairs = lasting(pairs.orderBy(F.xxhash64("winner", "loser"), *pairs.columns).limit(max_pairs))

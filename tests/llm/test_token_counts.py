@@ -67,4 +67,4 @@ def test_null_empty_and_very_long_texts(spark):
 
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["aa", "b", "", "c" * 9, "dd", "ee"])
-    assert [(part.start, part.stop) for part in slices_by_bytes(texts, 4)] == [(0, 3), (3, 4), (4, 6)]
+    assert list(slices_by_bytes(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
