@@ -111,17 +111,25 @@ def _merge_guarded(
     lake: Lake, sent: PartnerDay, roster: DataFrame, listing: DataFrame
 ) -> DataFrame:
     day, lines, ledger = sent.day, sent.lines, lake["partner_checksums"]
-    ledger.replace_dates(partner_guard.file_checksums(lines, sent.controls, listing), [day])
+    checksums = partner_guard.file_checksums(lines, sent.controls, listing)
+    headers = partner_files.header_check(listing.where(f"contains(path, '{day}')"), roster)
+    sendings, headers, _ = side_by_side(
+        lake.spark,
+        partial(materialize, partner_files.sendings(lines, sent.controls)),
+        partial(materialize, headers),
+        partial(ledger.replace_dates, checksums, [day]),
+    )
     known = partner_guard.known_sendings(ledger.read(lambda stored: stored == day))
-    sendings = partner_files.sendings(lines, sent.controls)
     sendings = materialize(sendings.join(known, SENDING, "left"))
-    fresh = sendings.where("is_known IS NULL").drop("is_known")
-    files = _approved(lake, partner_files.latest_of_each_day(fresh), day)
+    received = partner_files.latest_of_each_day(sendings.where("is_known IS NULL").drop("is_known"))
+    files, _ = side_by_side(
+        lake.spark,
+        partial(_approved, lake, received, day),
+        partial(quarantine_rejected, lake, lines, received, [day]),
+    )
 
-    quarantine_rejected(lake, lines, files, [day])
     rejected = lake["partner_quarantine"].read(lambda stored: stored == day)
     totals = partner_files.control_totals(files, rejected)
-    headers = partner_files.header_check(listing.where(f"contains(path, '{day}')"), roster)
     judged = partner_guard.verdicts(sendings, files, totals, headers)
     if sent.damaged is not None:
         judged = judged.union(sent.damaged.selectExpr(*SENDING, "0", "'HELD'"))

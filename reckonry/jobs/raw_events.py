@@ -79,8 +79,9 @@ def admit_files(
     outcomes = materialize(outcomes)
     sound = KeySet(outcomes.where("status = 'LOADED'").select(*ledger.layout.key), is_stored=True)
     admitted = sound.pick(judged, "business_unit", "_file_name")
+    readable = admitted.where("is_readable")
     parts = {
-        f"{unit}_events": admitted.where(f"is_readable AND business_unit = '{unit}'").select(*EVENTS)
+        f"{unit}_events": readable.where(f"business_unit = '{unit}'").select(*EVENTS)
         for unit in UNITS
     }
     parts["unreadable_events"] = admitted.where("NOT is_readable").selectExpr(

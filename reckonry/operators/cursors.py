@@ -64,8 +64,8 @@ def _links(pages: DataFrame, requests: DataFrame) -> DataFrame:
 def _reached(links: DataFrame) -> DataFrame:
     """The origins that can be reached from the start of their pull.
 
-    Each round joins the open hops to the hops before them, which doubles their length. A chain of
-    n pages thus takes log n rounds, and is never walked by one task.
+    Each pass joins the open hops to the hops before them, which doubles their length. A chain of
+    n pages thus takes log n passes, and is never walked by one task.
     """
     steps = links.where(f"cursor NOT IN ({_NONE}, origin)")
     hops = steps.distinct()
