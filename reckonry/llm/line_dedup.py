@@ -26,7 +26,8 @@ _SLOT_BITS = 20
 _HASH_BITS = 56
 # Lines with more distinct words than this would fill one bitmap, and get a second.
 _WORDS_PER_BITMAP = 80
-# A word is crowded if it leads so many of every eighth line. That steers the work, not the result.
+# A word is crowded if it leads so many equally long lines among every eighth line. That steers the
+# work, not the result.
 _CROWD_SIGHTINGS = 4
 
 
@@ -149,7 +150,8 @@ class _LineJoin:
     def _pairs_with_leaders(self, lines: DataFrame) -> DataFrame:
         """The lines of each crowded word, paired with its most copied line if that is earlier."""
         sightings = self._entries(lines.where("digest & 7 = 0")).where(self._is_head)
-        crowded = sightings.groupBy("token").count().where(f"count >= {_CROWD_SIGHTINGS}")
+        crowds = sightings.groupBy("token", "size").count().where(f"count >= {_CROWD_SIGHTINGS}")
+        crowded = crowds.select("token")
         heads = self._entries(lines).where(self._is_head)
         entries = self._work.store(heads.join(self._work.lookup(crowded), "token", "left_semi"))
         leaders = (
