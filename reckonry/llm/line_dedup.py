@@ -42,9 +42,10 @@ def find_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Lines without words always stay, so null and empty texts are unchanged. Of two equal rows, one
     keeps its lines. A line of any length is compared whole. See ``corpus`` for other odd rows.
     """
+    line_feeds = r"octet_length(text) - octet_length(replace(text, '\n'))"
     return unpack_rewritten(
         _without_repeats(docs, threshold),
-        n_lines="if(text = '', 0L, size(lines))",
+        n_lines=f"if(text = '', 0L, {line_feeds} + 1)",
         removed_lines="coalesce(removed, array())",
     )
 
@@ -66,7 +67,7 @@ def _without_repeats(docs: DataFrame, threshold: float) -> DataFrame:
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return (
         corpus.beside(removed)
-        .withColumn("lines", F.expr(_LINES_OF_TEXT))
+        .withColumn("lines", F.expr(f"if(removed IS NULL, NULL, {_LINES_OF_TEXT})"))
         .withColumn("new_text", F.array_join(F.expr(kept), "\n"))
     )
 
@@ -115,7 +116,7 @@ class _LineJoin:
         flipped = "bits ^ shiftleft(1L, int(t & 63))"
         half = f"aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits, {flipped}))"
         sketches = self._work.store(
-            _with_tokens(_lines(self._texts)).selectExpr(
+            _tokenized_lines(self._texts).selectExpr(
                 *_LINE,
                 "xxhash64(tokens) AS digest",
                 "xxhash64(1, tokens) AS second_digest",
@@ -125,17 +126,15 @@ class _LineJoin:
                 f"if(size(tokens) > {_WORDS_PER_BITMAP}, {half}, NULL) AS more_bits",
             )
         ).where("size > 0")
-        identity = ["digest", "second_digest"]
         copied = (
-            sketches.groupBy(*identity)
-            .agg(*named(original="min(struct(key, line_no))", copies="count(*)"))
+            sketches.groupBy("digest")
+            .agg(*named(first="min(struct(key, line_no, second_digest))", copies="count(*)"))
             .where("copies > 1")
         )
-        return sketches.join(self._work.lookup(copied), identity, "left").withColumns(
-            {
-                "is_copy": F.expr("coalesce(original != struct(key, line_no), false)"),
-                "copies": F.expr("coalesce(copies, 1)"),
-            }
+        is_other = "first.key != key OR first.line_no != line_no"
+        is_copy = f"(first.second_digest = second_digest AND ({is_other})) IS TRUE"
+        return sketches.join(self._work.lookup(copied), "digest", "left").withColumns(
+            {"is_copy": F.expr(is_copy), "copies": F.expr("coalesce(copies, 1)")}
         )
 
     @staticmethod
@@ -183,7 +182,7 @@ class _LineJoin:
             .selectExpr(
                 f"greatest({one}, {other}) AS later",
                 f"least({one}, {other}) AS earlier",
-                f"{one} > {other} AS is_later",
+                "if(a.key = b.key, a.line_no > b.line_no, a.key > b.key) AS is_later",
             )
         )
 
@@ -225,24 +224,25 @@ def _words(spaced_line: Column) -> Column:
     return F.array_remove(F.split(spaced_line, " "), "")
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    spaced = texts.withColumn("text", _spaced(F.col("text")))
-    return spaced.selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
-
-
-def _with_tokens(lines: DataFrame) -> DataFrame:
-    """Add ``tokens``: each line's distinct words as numbers, ascending from the rarest."""
+def _tokenized_lines(texts: DataFrame) -> DataFrame:
+    """Every line with its ``tokens``: its distinct words as numbers, ascending from the rarest."""
+    texts = texts.withColumn("text", _spaced(F.col("text")))
     hashes = "array_remove(transform(split(line, ' '), word -> xxhash64(word)), xxhash64(''))"
-    graded = f"hash ^ coalesce(grades[shiftrightunsigned(hash, {64 - _SLOT_BITS})], 0L)"
-    tokens = f"sort_array(array_distinct(transform({hashes}, hash -> {graded})))"
-    return lines.withColumn("grades", _grades(lines)).selectExpr(*_LINE, f"{tokens} AS tokens")
+    change = f"coalesce(bigint(grades[shiftrightunsigned(hash, {64 - _SLOT_BITS})]), 0L)"
+    tokens = f"transform({hashes}, hash -> hash ^ shiftleft({change}, {_HASH_BITS}))"
+    return (
+        texts.selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
+        .withColumn("grades", _grades(texts))
+        .selectExpr(*_LINE, f"sort_array(array_distinct({tokens})) AS tokens")
+    )
 
 
-def _grades(lines: DataFrame) -> Column:
-    """One array of fixed size: per slot, what turns the top of a hash into that slot's grade."""
-    words = lines.selectExpr("explode(split(line, ' ')) AS word")
+def _grades(texts: DataFrame) -> Column:
+    """One array of fixed size: per slot, the byte that turns a hash's top byte into its grade."""
+    words = texts.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
     slots = words.selectExpr(f"shiftrightunsigned(xxhash64(word), {64 - _SLOT_BITS}) AS slot")
-    counts = slots.union(lines.sparkSession.range(2**_SLOT_BITS)).groupBy("slot").count()
-    top_of_hash = f"shiftright(slot, {_SLOT_BITS - (64 - _HASH_BITS)})"
-    by_slot = f"sort_array(collect_list(256 * slot + (int(2 * log2(count)) ^ {top_of_hash})))"
-    return counts.selectExpr(f"transform({by_slot}, n -> shiftleft(n, {_HASH_BITS}))").scalar()
+    all_slots = texts.sparkSession.range(2**_SLOT_BITS).toDF("slot")
+    counts = all_slots.join(slots.groupBy("slot").count(), "slot", "left").fillna(1)
+    top_byte = f"shiftright(slot, {_SLOT_BITS - 8})"
+    by_slot = f"sort_array(collect_list(256 * slot + (int(2 * log2(count)) ^ {top_byte})))"
+    return counts.selectExpr(f"transform({by_slot}, n -> tinyint((n + 128) % 256 - 128))").scalar()
