@@ -6,7 +6,8 @@ segment only once.
 """
 
 import os
-from collections.abc import Callable, Sequence
+import random
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -17,16 +18,19 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from reckonry.llm.arrays import borders_of, slices_by_bytes, split_at, utf8
+from reckonry.llm.arrays import borders_of, lists_of, slices_by_bytes, split_at, utf8
 
 _BYTES_PER_CALL = 32 * 1024
+_SEGMENTS_PER_STRING = 128
 _MEMORY_BYTES = 32 * 1024 * 1024
 # Taken for white space by some tokenizers though not by Python: the Mongolian vowel separator,
 # and the mark that stands for a space in SentencePiece.
 _SPACE_LIKE = "\u180e\u2581"
 _PROBE = "It's  a test,\n\nof 12 345 cuts .\tÉté\u00a0 Σ \u0301x <|endoftext|> 世界! \n end "
+_PRIVATE_USE = range(0xF0000, 0x110000)
 
-_Encode = Callable[[list[str]], Sequence[Sequence[int]]]
+_IDS = pa.list_(pa.uint32())
+_Encode = Callable[[list[str]], pa.Array]
 
 
 class Vocabulary(NamedTuple):
@@ -56,7 +60,7 @@ class Encoder:
         whole, self._encode, self._lead = load(vocabulary.content)
         self._ends_space, self.cuts = _space_endings(), True
         self._forget()
-        if self.ids(pa.array([_PROBE]))[0].tolist() != list(whole([_PROBE])[0]):
+        if self.ids(pa.array([_PROBE]))[0].tolist() != whole([_PROBE])[0].as_py():
             self._encode, self._lead, self.cuts = whole, "", False
             self._forget()
 
@@ -101,14 +105,13 @@ class Encoder:
         entries[is_new] = len(self._known) + np.arange(len(new))
         strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         calls = (strings[part].tolist() for part in slices_by_bytes(new, _BYTES_PER_CALL))
-        ids = pa.array(chain.from_iterable(map(self._encode, calls)), self._ids.type)
         self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, ids])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
         return entries
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._ids = pa.array([], _IDS)
 
 
 def _space_endings() -> np.ndarray:
@@ -127,11 +130,25 @@ def _tokenizers(content: bytes) -> tuple[_Encode, _Encode, str]:
     tokenizer.no_padding()
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # A call costs more per string than per segment, so segments are joined. The token between them
+    # keeps them independent, and is drawn at random so that no text holds it.
+    separator = "".join(map(chr, random.SystemRandom().choices(_PRIVATE_USE, k=3)))
+    tokenizer.add_special_tokens([separator])
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(texts: list[str]) -> pa.Array:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([each.ids for each in encoded], _IDS)
 
-    return encode, encode, ""
+    def joined(segments: list[str]) -> pa.Array:
+        starts = range(0, len(segments), _SEGMENTS_PER_STRING)
+        strings = [separator.join([*segments[at : at + starts.step], ""]) for at in starts]
+        ids = whole(strings).flatten().to_numpy()
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(separator))
+        if len(ends) != len(segments):
+            raise ValueError("a text holds the separator; another attempt will draw a new one")
+        return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    return whole, joined, ""
 
 
 def _sentencepiece(content: bytes) -> tuple[_Encode, _Encode, str]:
@@ -139,10 +156,12 @@ def _sentencepiece(content: bytes) -> tuple[_Encode, _Encode, str]:
 
     A text gets that space once, and a segment is encoded behind a word that takes it up.
     """
-    whole = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1).encode
-    skipped = len(whole("a"))
+    encode = sentencepiece.SentencePieceProcessor(model_proto=content, num_threads=1).encode
+
+    def whole(texts: list[str]) -> pa.Array:
+        return pa.array(encode(texts), _IDS)
 
-    def inner(segments: list[str]) -> list[list[int]]:
-        return [ids[skipped:] for ids in whole([f"a{segment}" for segment in segments])]
+    def inner(segments: list[str]) -> pa.Array:
+        return pc.list_slice(whole([f"a{segment}" for segment in segments]), len(encode("a")))
 
     return whole, inner, " "
