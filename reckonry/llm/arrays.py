@@ -58,3 +58,5 @@ def batches_by_bytes(
     for batch in batches:
         for rows in slices_by_bytes(batch["text"], limit):
             yield batch[rows]
+            # Arrow keeps freed memory for itself, and Spark keeps this process for later tasks.
+            pa.default_memory_pool().release_unused()

@@ -1,5 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
@@ -8,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reckonry.storage.folders import TemporaryFolder
 from reckonry.storage.scratch import broadcast_if_small, shared_folder
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4_000_000
+
 
 class Workspace:
     """The intermediate tables of one operator. Leaving its ``with`` block removes them."""
@@ -25,7 +30,8 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once and read them back as Parquet, which cuts their lineage."""
         path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        with _small_arrow_batches(rows.sparkSession):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def lookup(self, rows: DataFrame) -> DataFrame:
@@ -44,3 +50,19 @@ def lasting(rows: DataFrame) -> DataFrame:
 def lasting_lookup(rows: DataFrame) -> DataFrame:
     """``Workspace.lookup`` for rows that an operator's lazy result reads."""
     return Workspace(rows.sparkSession).lookup(rows)
+
+
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """For one write, send texts to Python a few megabytes at a time, unless the session says how.
+
+    Both sides keep several copies of a batch, which by default may hold 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ARROW_BATCH_SETTING)
