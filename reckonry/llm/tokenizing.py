@@ -99,7 +99,10 @@ class Encoder:
         """The entries of distinct segments. New ones are encoded in batches of equal bytes."""
         if self._known.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        entries = pc.index_in(segments, self._known).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the side that is searched, so that is the batch and not all that is known.
+        places = pc.index_in(self._known, segments)
+        entries = np.full(len(segments), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         is_new = entries < 0
         new = segments.filter(is_new)
         entries[is_new] = len(self._known) + np.arange(len(new))
