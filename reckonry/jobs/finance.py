@@ -32,7 +32,7 @@ class Books:
     @classmethod
     def from_lake(cls, lake: Lake, run_date: date) -> "Books":
         """What the intraday, partner and gateway jobs keep, of the months that a night needs."""
-        history = lake["partner_record_history"].read()
+        history = partners.stored_history(lake)
         dates = matching.dates_near(matching.covered_dates(history, run_date))
         months = {day.replace(day=1) for day in dates}
         ours = cleaning.stored_movements(lake, months.__contains__)
@@ -184,7 +184,7 @@ def _books_as_they_were(raw: RawTables, days: list[date]) -> Iterator[Books]:
             partial(materialize, settlements(arrived)),
         )
         known = ours.where(f"loaded_at < {literal(cutoff)}")
-        yield Books(known, work["partner_record_history"].read(), settled)
+        yield Books(known, partners.stored_history(work), settled)
 
 
 def _catch_up_history(work: Lake, raw: RawTables, merged: DataFrame | None) -> DataFrame:

@@ -49,7 +49,7 @@ def load_night(
 def _nights_to_repeat(lake: Lake, day: date) -> list[date]:
     """The loaded nights after the given one, or after the one at which such a repeat stopped."""
     verdicts = lake["partner_files"]
-    sound = min(str(day), lake["partner_record_history"].notes.get("merged_from", str(day)))
+    sound = min(str(day), lake["partner_record_journal"].notes.get("merged_from", str(day)))
     if verdicts.notes.get("run_date", "") <= sound:
         return []
     return distinct_dates(verdicts.read().where(f"snapshot_date > '{sound}'"), "snapshot_date")
@@ -149,15 +149,19 @@ def _merge_guarded(
 def merge_files(
     lake: Lake, lines: DataFrame, files: DataFrame, roster: DataFrame, since: date
 ) -> None:
-    """Version the approved files from a day on. Versions that ended earlier are not even read."""
-    history, notes = lake["partner_record_history"], {"merged_from": str(since)}
-    if not history.exists:
-        history.overwrite(partner_history.record_history(lines, files, roster), notes)
+    """Version the approved files from a day on. Only what they change is written."""
+    journal, notes = lake["partner_record_journal"], {"merged_from": str(since)}
+    if not journal.exists:
+        history = partner_history.record_history(lines, files, roster)
+        journal.overwrite(partner_history.journal_entries(history), notes)
         return
-    unfinished = [None, *(end for end in history.dates if end >= since)]
-    stored = history.read(lambda end: end in unfinished)
-    versions = partner_history.continue_history(stored, lines, files, roster, since)
-    history.replace_dates(versions, unfinished, notes)
+    entries = partner_history.continue_journal(journal.read(), lines, files, roster, since)
+    journal.replace_dates(entries, [day for day in journal.dates if day >= since], notes)
+
+
+def stored_history(lake: Lake) -> DataFrame:
+    """Every version of every partner record that was merged into the lake."""
+    return partner_history.history_of(lake["partner_record_journal"].read())
 
 
 def quarantine_rejected(

@@ -19,7 +19,7 @@ UNIQUE_KEYS = (
     "loan_installments",
     "money_events",
     "customer_loan_summary",
-    "partner_record_history",
+    "partner_record_journal",
     "reconciliation_items",
     "loan_daily",
     "loan_milestones",

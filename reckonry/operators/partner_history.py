@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from reckonry.functions.business_days import DAY
 from reckonry.functions.expressions import literal, named, one_of, total
 from reckonry.operators.groups import crowded_keys, distinct_dates, first_per_key, stacked
 from reckonry.operators.partner_files import (
@@ -24,6 +23,7 @@ from reckonry.operators.partner_files import (
 from reckonry.storage.scratch import broadcast_if_small, materialize
 
 _FILE_ORDER = "file_name, file_row"
+_VERSION = ["partner_line_id", "valid_from"]
 _DETAILS = """business_unit vendor business_date line_type payment_ref vendor_ref customer_id
     entity_id amount_paise vendor_status""".split()
 RECORD_COLUMNS = ["partner_line_id", *_DETAILS, "snapshot_date", "row_hash"]
@@ -45,7 +45,7 @@ def _sightings(lines: DataFrame, files: DataFrame, roster: DataFrame) -> DataFra
     return keyed.selectExpr(*_DETAILS, "snapshot_date", "next_file_date", "file_name", "file_row")
 
 
-def _versions(sightings: DataFrame) -> DataFrame:
+def _versions(sightings: DataFrame, content: str = CONTENT) -> DataFrame:
     """Keep a record's first line in each file, then make a version of each unbroken, equal run.
 
     All three windows share one shuffle and one sort. Only the first and last sighting of a run
@@ -59,7 +59,7 @@ def _versions(sightings: DataFrame) -> DataFrame:
         sightings.selectExpr("*", f"{IDENTITY} AS identity", f"xxhash64({IDENTITY}) AS slot")
         .selectExpr("*", f"lag(snapshot_date) {by_line} <=> snapshot_date AS is_repeat")
         .where("NOT is_repeat")
-        .selectExpr("*", f"{CONTENT} AS content")
+        .selectExpr("*", f"{content} AS content")
         .selectExpr(
             "*",
             f"NOT ({before} <=> struct(content, snapshot_date AS day)) AS opens",
@@ -69,7 +69,7 @@ def _versions(sightings: DataFrame) -> DataFrame:
         .selectExpr("*", f"if(ends, next_file_date, lead(next_file_date) {by_day}) AS valid_to")
         .where("opens")
         .selectExpr(*_DETAILS, *HASHES, "snapshot_date AS valid_from", "valid_to")
-        .selectExpr("partner_line_id", "valid_from", "valid_to", *_DETAILS, "row_hash")
+        .selectExpr(*_VERSION, "valid_to", *_DETAILS, "row_hash")
     )
 
 
@@ -78,23 +78,45 @@ def record_history(lines: DataFrame, files: DataFrame, roster: DataFrame) -> Dat
     return _versions(_sightings(lines, files.where("is_approved"), roster))
 
 
-def continue_history(
-    history: DataFrame, lines: DataFrame, files: DataFrame, roster: DataFrame, since: date
+def journal_entries(history: DataFrame) -> DataFrame:
+    """Versions as they are stored: an entry on the day each opened, and its bare key when it ended.
+
+    No later day alters an entry, so a night writes only what it changed.
+    """
+    turns = "stack(2, valid_from, false, valid_to, true) AS (change_date, is_end)"
+    details = (f"if(is_end, NULL, {column}) AS {column}" for column in (*_DETAILS, "row_hash"))
+    entries = history.selectExpr("*", turns).where("change_date IS NOT NULL")
+    return entries.selectExpr(*_VERSION, "change_date", "is_end", *details)
+
+
+def history_of(journal: DataFrame) -> DataFrame:
+    """The versions that `journal_entries` describe. A filter on their details reaches the scan."""
+    ends = journal.where("is_end").selectExpr(*_VERSION, "change_date AS valid_to")
+    versions = journal.where("NOT is_end").join(ends, _VERSION, "left")
+    return versions.selectExpr(*_VERSION, "valid_to", *_DETAILS, "row_hash")
+
+
+def continue_journal(
+    journal: DataFrame, lines: DataFrame, files: DataFrame, roster: DataFrame, since: date
 ) -> DataFrame:
-    """Diff the approved files from a day on against the history as it stood the evening before.
+    """The entries from a day on: the approved files, diffed against the evening before that day.
 
-    The result takes the place of every version that had not ended before that day. What the
-    history already holds from that day on is ignored, so a day can be merged again.
+    Of the stored versions only keys and hashes are read. What the journal already holds from that
+    day on is ignored, so a day can be merged again.
     """
-    files = files.where(f"is_approved AND snapshot_date >= {literal(since)}")
+    first_day = literal(since)
+    files = files.where(f"is_approved AND snapshot_date >= {first_day}")
     lines = lines.where(f"snapshot_date >= '{since}'")
     first_files = files.groupBy("vendor").agg(*named(next_file_date="min(snapshot_date)"))
     carried = (
-        valid_on(history, since - DAY)
+        history_of(journal.where(f"change_date < {first_day}"))
+        .where("valid_to IS NULL")
+        .selectExpr("vendor", "vendor_ref", "line_type", "row_hash", "valid_from AS snapshot_date")
         .join(broadcast_if_small(first_files), "vendor", "left")
-        .selectExpr(*_DETAILS, "valid_from AS snapshot_date", "next_file_date")
     )
-    return _versions(stacked(carried, _sightings(lines, files, roster)))
+    sightings = stacked(carried, _sightings(lines, files, roster))
+    versions = _versions(sightings, content=f"coalesce(row_hash, md5({CONTENT}))")
+    return journal_entries(versions).where(f"change_date >= {first_day}")
 
 
 def valid_on(history: DataFrame, day: date) -> DataFrame:

@@ -63,9 +63,10 @@ def partner_record_history(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Every version of every partner record, from the vendors' approved snapshots."""
-    history = (lake or Lake.temporary(spark))["partner_record_history"]
-    history.overwrite(finance.record_history(RawTables.in_folder(spark, data_dir)))
-    return history.read()
+    lake = lake or Lake.temporary(spark)
+    history = finance.record_history(RawTables.in_folder(spark, data_dir))
+    lake["partner_record_journal"].overwrite(partner_history.journal_entries(history))
+    return partners.stored_history(lake)
 
 
 def guarded_partner_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def guarded_partner_load(spark: SparkSession, data_dir: str, lake: Lake | None =
         of_day = f"snapshot_date = '{day}'"
         sent = PartnerDay(day, lines.where(of_day), controls.where(of_day))
         partners.take_in(lake, sent, raw["partner_roster"], raw["landed_files"])
-    history = lake["partner_record_history"].read()
+    history = partners.stored_history(lake)
     return partner_guard.sending_report(lake["partner_sendings"].read(), history)
 
 

@@ -57,7 +57,7 @@ LAYOUTS = {
     "partner_checksums": _by_date("file_name file_loaded_at", "snapshot_date"),
     "partner_sendings": _keyed("vendor snapshot_date file_loaded_at", "snapshot_date"),
     "partner_files": _keyed("vendor snapshot_date", "snapshot_date"),
-    "partner_record_history": _by_date("partner_line_id valid_from", "valid_to"),
+    "partner_record_journal": _by_date("partner_line_id valid_from is_end", "change_date"),
     "gateway_settlements": _merged("partner_line_id", gateway.NEWEST_COPY_WINS),
     "fee_rules": _keyed("product_code"),
     # Finance

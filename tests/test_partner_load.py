@@ -35,7 +35,7 @@ def load(lake, tmp_path, raw_tables):
 
 
 def changes(lake, night: str) -> list[tuple]:
-    log = partner_history.record_changes(lake["partner_record_history"].read())
+    log = partner_history.record_changes(partners.stored_history(lake))
     return values(log.where(f"change_date = '{night}'"), "vendor", "change_type", "amount_paise")
 
 
@@ -60,13 +60,29 @@ def test_a_file_sent_again_changes_only_what_differs(lake, tmp_path, load):
     land_partner_file(tmp_path, "V1", "2025-06-01", BOOK)
     land_partner_file(tmp_path, "V1", "2025-06-02", [line("T0", "99.00"), *BOOK[1:]])
     load("2025-06-01")
-    first_night = records(lake["partner_record_history"].read())
+    first_night = records(partners.stored_history(lake))
     load("2025-06-02")
     assert changes(lake, "2025-06-02") == [("V1", "CHANGED", 9900)]
 
     land_partner_file(tmp_path, "V1", "2025-06-02", BOOK, sent="230000")
     load("2025-06-02")
-    assert_same_rows(lake["partner_record_history"].read(), first_night)
+    assert_same_rows(partners.stored_history(lake), first_night)
+
+
+def test_a_night_writes_only_what_it_changed(lake, tmp_path, load):
+    book = [line(f"T{n}") for n in range(200)]
+    land_partner_file(tmp_path, "V1", "2025-06-01", book)
+    land_partner_file(tmp_path, "V1", "2025-06-02", [line("T0", "99.00"), *book[2:], line("new")])
+    load("2025-06-01")
+    journal = lake["partner_record_journal"]
+    first_night = journal.batch
+    load("2025-06-02")
+
+    written = journal.read(after_batch=first_night)
+    assert values(written.where("NOT is_end"), "vendor_ref") == ["T0", "new"]
+    assert written.count() == 4
+    ended = partners.stored_history(lake).where("valid_to = '2025-06-02'")
+    assert values(ended, "vendor_ref", "amount_paise") == [("T0", 1000), ("T1", 1000)]
 
 
 def test_a_late_file_for_an_earlier_night_is_merged_in_its_place(lake, tmp_path, load):
@@ -92,7 +108,7 @@ def test_a_broken_archive_is_named_loads_nothing_and_spares_others(lake, tmp_pat
     assert damage.file_name.endswith(str(archive)) and "end of" in damage.error.lower()
     verdicts = values(lake["partner_sendings"].read(), "vendor", "status")
     assert verdicts == [("V 1", "HELD"), ("V2", "MERGED")]
-    for table in ("partner_lines", "partner_record_history"):
+    for table in ("partner_lines", "partner_record_journal"):
         assert values(lake[table].read(), "vendor") == ["V2"] * len(BOOK)
 
 
@@ -120,7 +136,7 @@ def test_only_a_sending_that_passes_every_check_changes_the_history(spark, lake,
         ("paise", "HELD", 0, 0),
         ("rejects", "QUARANTINED", 0, 0),
     ]
-    assert set(values(lake["partner_record_history"].read(), "vendor")) == {"again"}
+    assert set(values(partners.stored_history(lake), "vendor")) == {"again"}
 
 
 def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
@@ -161,7 +177,7 @@ def test_merging_in_steps_equals_one_pass(spark, lake, awkward_dir):
         step = files.where(f"datediff(snapshot_date, '{since}') BETWEEN 0 AND 3")
         partners.merge_files(lake, raw["partner_lines"], step, raw["partner_roster"], since)
     expected = run_sql(definition("partner_record_history"), awkward_dir)
-    assert_same_rows(lake["partner_record_history"].read(), expected)
+    assert_same_rows(partners.stored_history(lake), expected)
 
 
 def test_thinning_out_crowded_keys_changes_no_version(spark, awkward_dir, setting):
