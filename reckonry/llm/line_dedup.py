@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from reckonry.functions.expressions import named
 from reckonry.llm.corpus import Corpus, unpack_rewritten
-from reckonry.llm.workspace import Workspace, lasting_lookup
+from reckonry.llm.workspace import Workspace, cached_on_disk, lasting_lookup
 from reckonry.operators.groups import stacked
 
 _LINE = ["key", "line_no"]
 _ENTRY = [*_LINE, "size", "rest", "bits", "more_bits"]
 _LINES_OF_TEXT = r"split(text, '\n')"
-# Words are counted in a fixed number of hash slots. Any fixed order keeps the join exact.
+# A word's lines are counted in a fixed number of hash slots. Any fixed order keeps the join exact.
 _SLOT_BITS = 20
+_SLOT = f"shiftrightunsigned(hash, {64 - _SLOT_BITS})"
 # A token is a word's hash in these bits, below twice the binary logarithm of its slot's count.
 _HASH_BITS = 56
 # Lines with more distinct words than this would fill one bitmap, and get a second.
@@ -115,17 +116,18 @@ class _LineJoin:
         least_overlap = f"({self._p}L * size(tokens) + {self._q - 1}) DIV {self._q}"
         flipped = "bits ^ shiftleft(1L, int(t & 63))"
         half = f"aggregate(tokens, 0L, (bits, t) -> if(t & 64 = 0, bits, {flipped}))"
-        sketches = self._work.store(
-            _tokenized_lines(self._texts).selectExpr(
-                *_LINE,
-                "xxhash64(tokens) AS digest",
-                "xxhash64(1, tokens) AS second_digest",
-                "size(tokens) AS size",
-                f"slice(tokens, 1, CAST(size(tokens) - {least_overlap} + 1 AS int)) AS prefix",
-                f"aggregate(tokens, 0L, (bits, t) -> {flipped}) AS bits",
-                f"if(size(tokens) > {_WORDS_PER_BITMAP}, {half}, NULL) AS more_bits",
-            )
-        ).where("size > 0")
+        with cached_on_disk(_hashed_lines(self._texts)) as lines:
+            sketches = self._work.store(
+                _ordered_by_rarity(lines).selectExpr(
+                    *_LINE,
+                    "xxhash64(tokens) AS digest",
+                    "xxhash64(1, tokens) AS second_digest",
+                    "size(tokens) AS size",
+                    f"slice(tokens, 1, CAST(size(tokens) - {least_overlap} + 1 AS int)) AS prefix",
+                    f"aggregate(tokens, 0L, (bits, t) -> {flipped}) AS bits",
+                    f"if(size(tokens) > {_WORDS_PER_BITMAP}, {half}, NULL) AS more_bits",
+                )
+            ).where("size > 0")
         copied = (
             sketches.groupBy("digest")
             .agg(*named(first="min(struct(key, line_no, second_digest))", copies="count(*)"))
@@ -216,7 +218,7 @@ class _LineJoin:
 def _spaced(text: Column) -> Column:
     """The text with spaces for all white space but line feeds. Splitting at spaces is fastest."""
     others = "\t\v\f\r"
-    has_others = reduce(or_, map(text.contains, others))
+    has_others = reduce(or_, (text.cast("binary").contains(F.lit(c.encode())) for c in others))
     return F.when(has_others, F.translate(text, others, " " * len(others))).otherwise(text)
 
 
@@ -224,24 +226,28 @@ def _words(spaced_line: Column) -> Column:
     return F.array_remove(F.split(spaced_line, " "), "")
 
 
-def _tokenized_lines(texts: DataFrame) -> DataFrame:
-    """Every line with its ``tokens``: its distinct words as numbers, ascending from the rarest."""
-    texts = texts.withColumn("text", _spaced(F.col("text")))
-    hashes = "array_remove(transform(split(line, ' '), word -> xxhash64(word)), xxhash64(''))"
-    change = f"coalesce(bigint(grades[shiftrightunsigned(hash, {64 - _SLOT_BITS})]), 0L)"
-    tokens = f"transform({hashes}, hash -> hash ^ shiftleft({change}, {_HASH_BITS}))"
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Every line with the ``hashes`` of its distinct words."""
+    hashes = "array_distinct(transform(split(line, ' '), word -> xxhash64(word)))"
     return (
-        texts.selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
-        .withColumn("grades", _grades(texts))
-        .selectExpr(*_LINE, f"sort_array(array_distinct({tokens})) AS tokens")
+        texts.withColumn("text", _spaced(F.col("text")))
+        .selectExpr("key", f"posexplode({_LINES_OF_TEXT}) AS (line_no, line)")
+        .selectExpr(*_LINE, f"array_remove({hashes}, xxhash64('')) AS hashes")
     )
 
 
-def _grades(texts: DataFrame) -> Column:
+def _ordered_by_rarity(lines: DataFrame) -> DataFrame:
+    """Every line with its ``tokens``: its distinct words as numbers, ascending from the rarest."""
+    change = f"coalesce(bigint(grades[{_SLOT}]), 0L)"
+    tokens = f"transform(hashes, hash -> hash ^ shiftleft({change}, {_HASH_BITS}))"
+    graded = lines.withColumn("grades", _grades(lines))
+    return graded.selectExpr(*_LINE, f"sort_array({tokens}) AS tokens")
+
+
+def _grades(lines: DataFrame) -> Column:
     """One array of fixed size: per slot, the byte that turns a hash's top byte into its grade."""
-    words = texts.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS word")
-    slots = words.selectExpr(f"shiftrightunsigned(xxhash64(word), {64 - _SLOT_BITS}) AS slot")
-    all_slots = texts.sparkSession.range(2**_SLOT_BITS).toDF("slot")
+    slots = lines.selectExpr("explode(hashes) AS hash").selectExpr(f"{_SLOT} AS slot")
+    all_slots = lines.sparkSession.range(2**_SLOT_BITS).toDF("slot")
     counts = all_slots.join(slots.groupBy("slot").count(), "slot", "left").fillna(1)
     top_byte = f"shiftright(slot, {_SLOT_BITS - 8})"
     by_slot = f"sort_array(collect_list(256 * slot + (int(2 * log2(count)) ^ {top_byte})))"

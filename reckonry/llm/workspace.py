@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reckonry.storage.folders import TemporaryFolder
@@ -52,6 +53,18 @@ def lasting_lookup(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession).lookup(rows)
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks for one block, which for arrays is cheaper than Parquet.
+
+    Their lineage stays, so Spark computes again what a lost executor held.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """For one write, send texts to Python a few megabytes at a time, unless the session says how.
