@@ -1,6 +1,6 @@
 """The nightly partner load: raw lines, verdicts, quarantine and the versioned record table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from reckonry.jobs.retention import prune_partner_lines
 from reckonry.operators import partner_files, partner_guard, partner_history
 from reckonry.operators.groups import distinct_dates
 from reckonry.operators.partner_files import SENDING
-from reckonry.session import side_by_side
+from reckonry.session import one_ahead, side_by_side
 from reckonry.sources.landing import (
     PartnerDay,
     VendorFormat,
@@ -38,12 +38,25 @@ def load_night(
     A night can be run again, say for a late or corrected file. The nights after it were diffed
     against it, so they are then run again as well.
     """
-    day = require_date(run_date)
-    others = _nights_to_repeat(lake, day)
+    load_nights(lake, landing, roster, [run_date], formats, listing)
+
+
+def load_nights(
+    lake: Lake,
+    landing: str,
+    roster: DataFrame,
+    run_dates: Iterable[date | str],
+    formats: Mapping[str, VendorFormat] | None = None,
+    listing: DataFrame | None = None,
+) -> None:
+    """`load_night` for one or more days, oldest first. Each is read while the one before merges."""
+    days = sorted(map(require_date, run_dates))
+    others = _nights_to_repeat(lake, days[0])
     if others and (gone := set(others).difference(partner_snapshot_dates(lake.spark, landing))):
-        raise ReckonryError(f"{day} cannot be loaded: the files of {min(gone)} are needed again")
-    for night in sorted({day, *others}):
-        take_in(lake, read_partner_day(lake.spark, landing, night, formats), roster, listing)
+        raise ReckonryError(f"{days[0]} cannot be loaded without the files of {min(gone)}")
+    read = partial(read_partner_day, lake.spark, landing, formats=formats)
+    for sent in one_ahead(lake.spark, map(read, sorted({*days, *others}))):
+        take_in(lake, sent, roster, listing)
 
 
 def _nights_to_repeat(lake: Lake, day: date) -> list[date]:

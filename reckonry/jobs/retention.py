@@ -24,6 +24,7 @@ from reckonry.functions.business_days import (
 from reckonry.functions.expressions import literal, named
 from reckonry.jobs import intraday
 from reckonry.operators.groups import distinct_dates, stacked
+from reckonry.operators.partner_files import SENDING
 from reckonry.operators.partner_history import last_approved
 from reckonry.session import side_by_side
 from reckonry.sources.topics import UNITS
@@ -89,11 +90,11 @@ def _expired_dates(lake: Lake, name: str, run_date: date) -> list[date]:
 
 
 def prune_partner_lines(lake: Lake, run_date: date) -> None:
-    """Drop expired raw lines, but spare the day of each vendor's last approved file."""
+    """Drop expired raw lines, but spare the day of each vendor's last merged file."""
     lines, expired = lake["partner_lines"], _expired_dates(lake, "partner_lines", run_date)
     if not expired:
         return
-    spared = last_approved(lake["partner_files"].read())
+    spared = last_approved(_files_not_held(lake))
     spared_days = set(distinct_dates(spared, "snapshot_date")).intersection(expired)
     if not spared_days:
         lines.drop_dates(expired)
@@ -103,6 +104,14 @@ def prune_partner_lines(lake: Lake, run_date: date) -> None:
     lines.replace_dates(kept, expired)
 
 
+def _files_not_held(lake: Lake) -> DataFrame:
+    """The stored files, without those that a guarded load held despite a sound row count."""
+    files, verdicts = lake["partner_files"].read(), lake["partner_sendings"]
+    if not verdicts.exists:
+        return files
+    return files.join(verdicts.read().where("status != 'MERGED'"), SENDING, "left_anti")
+
+
 def prune(lake: Lake, run_date: date | str) -> DataFrame:
     """Apply the `RULES` to the tables that exist. Returns rows kept and dropped per month."""
     run_date = require_date(run_date)

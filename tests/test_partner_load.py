@@ -139,6 +139,22 @@ def test_only_a_sending_that_passes_every_check_changes_the_history(spark, lake,
     assert set(values(partners.stored_history(lake), "vendor")) == {"again"}
 
 
+def test_a_file_held_for_its_total_does_not_expire_the_merged_one(spark, lake, tmp_path):
+    sent = sendings(("V1", "2025-06-01", BOOK), ("V1", "2025-06-05", BOOK))
+    sent["partner_controls"][1]["trailer_paise"] += 1
+    report = guarded_partner_load(spark, write_tables(tmp_path, **sent), lake)
+    assert values(report, "status") == ["HELD", "MERGED"]
+    assert lake["partner_lines"].dates == [day("2025-06-01"), day("2025-06-05")]
+
+
+def test_nights_given_in_any_order_are_loaded_oldest_first(lake, tmp_path, raw_tables):
+    land_partner_file(tmp_path, "V1", "2025-06-01", BOOK)
+    land_partner_file(tmp_path, "V1", "2025-06-02", [line("T0", "99.00"), *BOOK[1:]])
+    vendors = raw_tables(partner_roster=roster("V1"))["partner_roster"]
+    partners.load_nights(lake, str(tmp_path), vendors, ["2025-06-02", "2025-06-01"])
+    assert changes(lake, "2025-06-02") == [("V1", "CHANGED", 9900)]
+
+
 def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
     for vendor in ("V1", "V2"):
         land_partner_file(tmp_path, vendor, "2025-06-01", BOOK[:2])
