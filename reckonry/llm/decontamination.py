@@ -1,28 +1,31 @@
 """Finding and removing benchmark passages, with a broadcast hash set of the benchmark's n-grams.
 
-A benchmark too large for one broadcast is cut into parts, and the corpus is scanned once for each.
+The corpus is read once and not shuffled. A benchmark too large for one broadcast is cut into parts;
+each further part costs a scan, and their hits are joined to the documents once.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckonry.llm import spans
-from reckonry.llm.arrays import batches_by_bytes, lists_of, members_of
+from reckonry.llm.arrays import lists_of, members_of, slices_by_bytes
 from reckonry.llm.corpus import Corpus, text_or_empty, unpack, unpack_rewritten
 from reckonry.llm.words import ALPHANUMERIC, RollingHash, Words, word_hashes
 from reckonry.llm.workspace import Workspace, lasting_lookup
 from reckonry.operators.groups import stacked
+from reckonry.sources.schemas import ddl
 
-_HITS = "key long, starts array<int>, stops array<int>, item_ids array<string>"
+_HITS = {"starts": "array<int>", "stops": "array<int>", "item_ids": "array<string>"}
+_NO_HITS = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _HITS.items()]
+_FINDINGS = {"n_words": "bigint", **_HITS, "new_text": "string"}
 _SIEVE_BITS = 23
 
 
@@ -56,7 +59,7 @@ def find_contamination(
         n_words="n_words",
         n_hit="n_hit",
         hit_spans=spans.SPANS,
-        item_ids="coalesce(item_ids, array())",
+        item_ids="item_ids",
         contaminated="contaminated",
     )
 
@@ -68,43 +71,45 @@ def decontaminate(
 
     The columns stay those of the input. Odd rows are judged as by ``find_contamination``.
     """
-    return unpack_rewritten(_judged(docs, benchmark, rule, hit_only=True).where("NOT contaminated"))
+    return unpack_rewritten(_judged(docs, benchmark, rule, cut=True).where("NOT contaminated"))
 
 
 def _judged(
-    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, hit_only: bool = False
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, cut: bool = False
 ) -> DataFrame:
-    """All documents with their hits. With ``hit_only``, the others' words are left uncounted."""
-    corpus = Corpus(docs)
-    rows = corpus.beside(_hits(corpus.texts, benchmark, rule))
-    if hit_only:
-        rows = rows.withColumn("text", F.expr("if(starts IS NULL, '', text)"))
+    """All documents with their hits, and if those are to be ``cut``, with their ``new_text``."""
+    *others, last = _parts(benchmark, rule.part_bytes)
+    if others:
+        corpus = Corpus(docs)
+        rows = corpus.beside(_hits(corpus.texts, others, rule.window))
+    else:
+        rows = docs.selectExpr("struct(*) AS row", *_NO_HITS)
+        rows = rows.withColumn("text", text_or_empty("row.text"))
     enough = f"{rule.share.denominator} * n_hit >= {rule.share.numerator} * n_words"
     return (
-        spans.cut_out(rows, ALPHANUMERIC)
+        rows.withColumn("found", _scan(_broadcast_index(last, rule.window), cut))
+        .selectExpr("row", "coalesce(item_ids, array()) AS other_ids", "found.*")
+        .withColumn("item_ids", F.sort_array(F.array_union("item_ids", "other_ids")))
         .withColumn("n_hit", F.expr(spans.COVERED_WORDS))
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND {enough}"))
     )
 
 
-def _hits(texts: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """The merged spans and the items of every document that is hit at all."""
-    spark = texts.sparkSession
-    with Workspace(spark) as work:
+def _hits(texts: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The spans and the items of every document that any of the parts hits."""
+    with Workspace(texts.sparkSession) as work:
         found = []
-        for items in _parts(benchmark, rule.part_bytes):
-            shared = spark.sparkContext.broadcast(tuple(_index(items, rule.window)))
-            found.append(work.store(texts.mapInArrow(partial(_scan, shared=shared), _HITS)))
+        for items in parts:
+            shared = _broadcast_index(items, window)
+            scanned = texts.selectExpr("*", *_NO_HITS).withColumn("found", _scan(shared))
+            found.append(work.store(scanned.select("key", "found.*").where("size(starts) > 0")))
             shared.unpersist()
-        item_ids = F.array_distinct(spans.gathered("item_ids")).alias("item_ids")
-        hits = stacked(*found).groupBy("key")
-        return lasting_lookup(
-            spans.merged(hits.agg(spans.gathered("starts"), spans.gathered("stops"), item_ids))
-        )
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+        return lasting_lookup(stacked(*found).groupBy("key").agg(*gathered))
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """All items, in tables that are measured to hold at most ``part_bytes`` or a single item."""
+def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
+    """All items, in parts that are measured to hold at most ``part_bytes`` or a single item."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     items = items.distinct()
     weight = F.expr("sum(8 + octet_length(text) + coalesce(octet_length(item_id), 0))")
@@ -114,7 +119,7 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         part = items.where(f"pmod(xxhash64(item_id, text), {divisor}) = {remainder}")
         n_items, n_bytes = part.agg(F.count("*"), weight).first()
         if n_items <= 1 or n_bytes <= part_bytes:
-            yield part.toArrow()
+            yield part
         else:
             waiting += [(remainder, 2 * divisor), (remainder + divisor, 2 * divisor)]
 
@@ -130,6 +135,10 @@ class _Index(NamedTuple):
     item_ids: pa.Array
 
 
+def _broadcast_index(part: DataFrame, window: int) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(tuple(_index(part.toArrow(), window)))
+
+
 def _index(items: pa.Table, window: int) -> _Index:
     words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
     spellings = words.spellings()
@@ -164,25 +173,68 @@ def _padded(numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width:
     return matrix
 
 
-def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    index = _Index(*shared.value)
-    lengths = np.unique(index.lengths)
-    sieve = np.zeros(2**_SIEVE_BITS, bool)
-    sieve[index.hashes >> (64 - _SIEVE_BITS)] = True
-    for batch in batches_by_bytes(batches):
-        words = Words(batch["text"], ALPHANUMERIC)
+def _scan(shared: Broadcast, cut: bool = False) -> Column:
+    """The findings in a ``text``. Their spans take in the ``starts`` and ``stops`` found before."""
+
+    @F.arrow_udf(ddl(_FINDINGS))
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scanner = _Scanner(_Index(*shared.value), cut)
+        for texts, starts, stops in batches:
+            yield pa.concat_arrays(
+                scanner.findings(texts[part], starts[part], stops[part])
+                for part in slices_by_bytes(texts)
+            )
+
+    # Spark would run a deterministic function once more for a filter on its result.
+    return scan.asNondeterministic()("text", "starts", "stops")
+
+
+class _Scanner:
+    """Looks texts up in an index, behind a sieve that most windows do not pass. One per task."""
+
+    def __init__(self, index: _Index, cut: bool):
+        self._index, self._cut, self._lengths = index, cut, np.unique(index.lengths)
+        self._sieve = np.zeros(2**_SIEVE_BITS, bool)
+        self._sieve[index.hashes >> (64 - _SIEVE_BITS)] = True
+
+    def findings(self, texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        words = Words(texts, ALPHANUMERIC)
+        first_word, entry = self._occurrences(words)
+        next_word = first_word + self._index.lengths[entry]
+        starts, stops = spans.merged(
+            words,
+            np.append(spans.numbered_through(words, starts), first_word),
+            np.append(spans.numbered_through(words, stops), next_word),
+        )
+        item_ids = self._item_ids(words.text_of(first_word), entry, len(texts))
+        uncut = pa.nulls(len(texts), pa.string())
+        new_text = spans.texts_without(words, starts, stops) if self._cut else uncut
+        columns = [words.counts, starts, stops, item_ids, new_text]
+        return pa.StructArray.from_arrays(columns, list(_FINDINGS))
+
+    def _occurrences(self, words: Words) -> np.ndarray:
+        """Two rows: the first word of every occurrence of a window, ascending, and its entry."""
         spellings = words.spellings()
         rolling = RollingHash(word_hashes(spellings))
-        known = pc.index_in(spellings.dictionary, index.vocabulary).fill_null(-2)
+        known = pc.index_in(spellings.dictionary, self._index.vocabulary).fill_null(-2)
         numbers = known.to_numpy()[spellings.indices.to_numpy()]
-        for length in lengths:
+        found = [np.zeros((2, 0), np.int64)]
+        for length in self._lengths:
             _, first_word = words.windows(length)
             hashes = rolling.of(first_word, length)
-            likely = sieve[hashes >> (64 - _SIEVE_BITS)]
+            likely = self._sieve[hashes >> (64 - _SIEVE_BITS)]
             first_word, hashes = first_word[likely], hashes[likely]
-            first_word, entry = _verified(index, numbers, first_word, hashes, length)
-            if len(entry):
-                yield _hits_by_document(index, batch["key"], words, first_word, entry)
+            found.append(_verified(self._index, numbers, first_word, hashes, length))
+        occurrences = np.hstack(found)
+        return occurrences[:, np.argsort(occurrences[0])]
+
+    def _item_ids(self, text: np.ndarray, entry: np.ndarray, n_texts: int) -> pa.Array:
+        item_ids = [[] for _ in range(n_texts)]
+        hit_texts, firsts = np.unique(text, return_index=True)
+        for number, own in zip(hit_texts, np.split(entry, firsts[1:])):
+            items = self._index.items.take(np.unique(own)).flatten().unique()
+            item_ids[number] = self._index.item_ids.take(items).drop_null().to_pylist()
+        return pa.array(item_ids, pa.list_(pa.string()))
 
 
 def _verified(
@@ -196,23 +248,3 @@ def _verified(
     seen = _padded(numbers, first_word, np.full(len(entry), length), width)
     equal = (seen == index.word_numbers[entry]).all(axis=1)
     return first_word[equal], entry[equal]
-
-
-def _hits_by_document(
-    index: _Index, keys: pa.Array, words: Words, first_word: np.ndarray, entry: np.ndarray
-) -> pa.RecordBatch:
-    text = np.searchsorted(words.first, first_word, "right") - 1
-    hit_texts, firsts, counts = np.unique(text, return_index=True, return_counts=True)
-    starts = first_word - words.first[text]
-    item_ids = [
-        index.item_ids.take(index.items.take(np.unique(own)).flatten().unique()).drop_null()
-        for own in np.split(entry, firsts[1:])
-    ]
-    return pa.record_batch(
-        {
-            "key": keys.take(hit_texts),
-            "starts": lists_of(starts.astype(np.int32), counts),
-            "stops": lists_of((starts + index.lengths[entry]).astype(np.int32), counts),
-            "item_ids": pa.array([ids.to_pylist() for ids in item_ids], pa.list_(pa.string())),
-        }
-    )

@@ -4,10 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckonry.llm.arrays import slices_by_bytes
+from reckonry.llm.arrays import lists_of, members_of, slices_by_bytes
 from reckonry.llm.words import WordRule, Words
 
 SPANS = (
@@ -16,42 +16,54 @@ SPANS = (
 COVERED_WORDS = f"aggregate({SPANS}, 0L, (words, span) -> words + span.stop - span.start)"
 
 
-def gathered(column: str) -> Column:
-    """The aggregate of one document's arrays: all their elements, ascending."""
-    return F.sort_array(F.flatten(F.collect_list(column))).alias(column)
+def numbered_through(words: Words, places: pa.ListArray) -> np.ndarray:
+    """Each text's own word numbers, which may be null, as numbers among all the words."""
+    text, _ = members_of(places.value_lengths().fill_null(0).to_numpy())
+    return words.first[text] + places.flatten().to_numpy()
 
 
-def merged(spans: DataFrame) -> DataFrame:
-    """Merge spans that overlap or touch. Starts and stops must each be sorted on their own.
+def merged(words: Words, starts: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """From spans among all the words, each text's own, merged where they overlap or touch.
 
-    In that order, nothing covers the words between a stop and a greater next start.
+    With starts and stops sorted apart, nothing covers the words from a stop to a greater start.
     """
-    opens = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
-    closes = "filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true))"
-    return spans.withColumns({"starts": F.expr(opens), "stops": F.expr(closes)})
+    starts, stops = np.sort(starts), np.sort(stops)
+    text = words.text_of(starts)
+    is_break = np.ones(len(starts) + 1, bool)
+    is_break[1:-1] = (starts[1:] > stops[:-1]) | (text[1:] != text[:-1])
+    opens, closes = is_break[:-1], is_break[1:]
+    counts = np.bincount(text[opens], minlength=len(words.counts))
+    starts, stops = ((ends - words.first[text]).astype(np.int32) for ends in (starts, stops))
+    return lists_of(starts[opens], counts), lists_of(stops[closes], counts)
 
 
-def cut_out(rows: DataFrame, rule: WordRule) -> DataFrame:
-    """Add ``n_words`` of ``text``, and ``new_text`` without the merged spans, if it has any.
+def texts_without(words: Words, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    """Each text without its merged spans; null if it has none.
 
     A span goes together with the separators after it. All other bytes stay as they are.
     """
+    rests = [
+        b"".join(_kept_runs(words, text, begins, ends)) if begins else None
+        for text, (begins, ends) in enumerate(zip(starts.to_pylist(), stops.to_pylist()))
+    ]
+    return pa.array(rests, pa.string())
+
+
+def cut_out(rows: DataFrame, rule: WordRule) -> DataFrame:
+    """Add ``n_words`` of ``text``, and as ``new_text`` what ``texts_without`` leaves of it."""
 
     @F.arrow_udf("n_words long, new_text string")
     def cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-        counts, rests = [np.zeros(0, np.int64)], []
-        for part in slices_by_bytes(texts):
+        def of_part(part: slice) -> pa.Array:
             words = Words(texts[part], rule)
-            counts.append(words.counts)
-            spans = zip(starts[part].to_pylist(), stops[part].to_pylist())
-            rests += [
-                b"".join(_kept_runs(words, text, begins, ends)) if begins else None
-                for text, (begins, ends) in enumerate(spans)
-            ]
-        columns = [np.concatenate(counts), pa.array(rests, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["n_words", "new_text"])
-
-    return rows.withColumn("cut", cut("text", "starts", "stops")).select("*", "cut.*").drop("cut")
+            columns = [words.counts, texts_without(words, starts[part], stops[part])]
+            return pa.StructArray.from_arrays(columns, ["n_words", "new_text"])
+
+        return pa.concat_arrays(map(of_part, slices_by_bytes(texts)))
+
+    # Spark would run a deterministic function once more for a filter on its result.
+    once = cut.asNondeterministic()
+    return rows.withColumn("cut", once("text", "starts", "stops")).select("*", "cut.*").drop("cut")
 
 
 def _kept_runs(words: Words, text: int, starts: list[int], stops: list[int]) -> Iterator[bytes]:

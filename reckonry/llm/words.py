@@ -50,6 +50,10 @@ class Words:
         letters = letters.lower() if self._rule.fold_case else letters
         return split_at(letters, borders_of(self.stops - self.starts)).dictionary_encode()
 
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The text in which each of the words stands."""
+        return np.searchsorted(self.first, words, "right") - 1
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of ``length`` words within one text: that text, and its first word."""
         text, place = members_of(np.maximum(self.counts - length + 1, 0))

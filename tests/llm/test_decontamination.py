@@ -1,9 +1,11 @@
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from reckonry.llm.decontamination import ContaminationRule, decontaminate, find_contamination
+from reckonry.storage.scratch import BROADCAST_LIMIT_SETTING
 from tests.llm.texts import documents, in_order, prose
 
 
@@ -50,3 +52,22 @@ def test_a_twentieth_drops_a_document_and_less_only_cuts_the_passage(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["a b"]), benchmark_of(spark, []))
     assert in_order(found, "n_words", "n_hit", "item_ids") == [(2, 0, [])]
+
+
+@pytest.mark.parametrize("part_bytes", [1, 10_000], ids=["in parts", "at once"])
+def test_touching_hits_merge_within_a_document_but_not_across_two(spark, part_bytes):
+    benchmark = benchmark_of(spark, ["a b", "c", "b c d"])
+    docs = documents(spark, ["a b c d, x y c", "c x y z a b"]).coalesce(1)
+    rule = ContaminationRule(share=Fraction(1), part_bytes=part_bytes)
+    found = in_order(find_contamination(docs, benchmark, rule), "hit_spans", "item_ids")
+    assert found == [([(0, 4), (6, 7)], ["0", "1", "2"]), ([(0, 1), (4, 6)], ["0", "1"])]
+    assert in_order(decontaminate(docs, benchmark, rule), "text") == ["x y ", "x y z "]
+
+
+def test_the_corpus_is_scanned_once_and_not_shuffled(spark, setting):
+    setting(BROADCAST_LIMIT_SETTING, 0)
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id % 2) AS text")
+    left = decontaminate(docs, benchmark_of(spark, ["1"]))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert in_order(left, "doc_id") == list(range(0, 50, 2))
