@@ -22,6 +22,11 @@ CONTROL_TOTALS = {
     "loan_installments": "emi_due_paise",
     "money_movements": "amount_paise",
 }
+# By default JSON would cut times to milliseconds.
+_EXACT_TIMES = (
+    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', "
+    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+)
 
 
 def rebuild(lake: Lake, messages: DataFrame) -> None:
@@ -42,13 +47,17 @@ def rebuild(lake: Lake, messages: DataFrame) -> None:
 
 
 def compare(rebuilt: DataFrame, incremental: DataFrame, control_total: str) -> DataFrame:
-    """One row of counts. Rows are compared in every column, with nulls equal."""
+    """One row of counts. Rows are compared in every column, with nulls equal.
+
+    A row is shuffled as the SHA-256 of its values, however large its payload is.
+    """
     both = stacked(
         rebuilt.selectExpr("*", "1 AS in_rebuilt"),
         incremental.selectExpr("*", "1 AS in_incremental"),
     )
+    content = f"to_json(struct({', '.join(f'`{c}`' for c in rebuilt.columns)}), {_EXACT_TIMES})"
     return (
-        both.groupBy(*rebuilt.columns)
+        both.groupBy(control_total, *named(_digest=f"unhex(sha2({content}, 256))"))
         .agg(*named(in_rebuilt="count(in_rebuilt)", in_incremental="count(in_incremental)"))
         .agg(
             *named(

@@ -61,3 +61,10 @@ def test_many_keys_thin_a_table_out_before_it_is_shuffled(spark, setting):
     assert values(picked, "k") == list(range(0, 20_000, 100))
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Exchange hashpartitioning(k") < plan.index("BroadcastHashJoin")
+
+
+def test_every_row_of_a_repeated_key_is_split_off_and_no_row_is_lost(spark):
+    key = "CASE WHEN id < 2 THEN NULL WHEN id < 12 THEN id % 2 ELSE id END AS key"
+    single, repeated = groups.split_off_repeats(spark.range(500).selectExpr("id", key), ["key"])
+    assert values(repeated, "id") == list(range(12))
+    assert values(single, "id") == list(range(12, 500))
