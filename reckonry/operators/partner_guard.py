@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 
 from reckonry.functions.expressions import named, total
-from reckonry.operators.groups import first_per_key, stacked
+from reckonry.operators.groups import KeySet, first_per_key, stacked
 from reckonry.operators.partner_files import FILE, SENDING, TYPED_SENDING
+from reckonry.storage.scratch import materialize
 
 _RAW_SENDING = [*FILE, "_file_loaded_at"]
 
 
 def file_checksums(lines: DataFrame, controls: DataFrame, listing: DataFrame) -> DataFrame:
     """The data files of every sending, with their listed checksum and ``has_trailer``."""
-    files = lines.select(*_RAW_SENDING, "_file_name").distinct()
+    files = materialize(lines.select(*_RAW_SENDING, "_file_name").distinct())
     trailers = controls.selectExpr(*_RAW_SENDING, "true AS has_trailer").distinct()
-    listed = first_per_key(listing, ["path"], "landed_at DESC")
+    # The listing names every file that ever landed, so it is cut down before it is ranked.
+    paths = KeySet(files.selectExpr("_file_name AS path"), is_stored=True)
+    listed = first_per_key(paths.pick(listing), ["path"], "landed_at DESC")
     return (
         files.join(listed.selectExpr("path AS _file_name", "checksum"), "_file_name", "left")
         .join(trailers, _RAW_SENDING, "left")

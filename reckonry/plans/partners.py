@@ -73,10 +73,13 @@ def guarded_partner_load(spark: SparkSession, data_dir: str, lake: Lake | None =
     """The guarded load of every night in turn: each sending's verdict, and what it changed."""
     lake, raw = lake or Lake.temporary(spark), RawTables.in_folder(spark, data_dir)
     lines, controls = raw["partner_lines"], raw["partner_controls"]
-    for day in distinct_dates(partner_files.latest_sendings(lines), "snapshot_date") or [RUN_DATE]:
+
+    def sent_on(day: date) -> PartnerDay:
         of_day = f"snapshot_date = '{day}'"
-        sent = PartnerDay(day, lines.where(of_day), controls.where(of_day))
-        partners.take_in(lake, sent, raw["partner_roster"], raw["landed_files"])
+        return PartnerDay(day, lines.where(of_day), controls.where(of_day))
+
+    days = distinct_dates(partner_files.latest_sendings(lines), "snapshot_date") or [RUN_DATE]
+    partners.take_in_nights(lake, map(sent_on, days), raw["partner_roster"], raw["landed_files"])
     history = partners.stored_history(lake)
     return partner_guard.sending_report(lake["partner_sendings"].read(), history)
 

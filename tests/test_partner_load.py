@@ -4,7 +4,7 @@ import pytest
 
 from reckonry.functions.business_days import trailing_days
 from reckonry.jobs import partners
-from reckonry.operators import partner_files, partner_history
+from reckonry.operators import partner_files, partner_guard, partner_history
 from reckonry.operators.groups import CROWD_SETTING
 from reckonry.plans.definitions import definition
 from reckonry.plans.partners import guarded_partner_load, partner_record_history
@@ -24,6 +24,7 @@ from tests.builders import (
 )
 from tests.faults import stopped_before_publishing
 from tests.oracle import assert_same_rows, records, run_sql
+from tests.traffic import shuffled_by
 
 BOOK = [line(f"T{n}") for n in range(10)]
 
@@ -200,3 +201,59 @@ def test_thinning_out_crowded_keys_changes_no_version(spark, awkward_dir, settin
     setting(CROWD_SETTING, 12)
     expected = run_sql(definition("partner_record_history"), awkward_dir)
     assert_same_rows(partner_record_history(spark, awkward_dir), expected)
+
+
+def test_only_the_listings_of_a_nights_own_files_are_ranked(spark, raw_tables):
+    sent = sendings(("V1", "2025-06-01", BOOK))
+    path = sent["partner_lines"][0]["_file_name"]
+    listing = [{"path": f"other-{n}", "checksum": "other"} for n in range(2000)]
+    listing += [{"path": path, "checksum": n, "landed_at": at(f"2025-06-0{n}")} for n in "12"]
+    raw, found = raw_tables(landed_files=listing, **sent), []
+    tables = raw["partner_lines"], raw["partner_controls"], raw["landed_files"]
+
+    def look_up() -> None:
+        found.extend(values(partner_guard.file_checksums(*tables), "checksum"))
+
+    assert shuffled_by(spark, look_up).rows < 100
+    assert found == ["2"]
+
+
+def test_only_changed_records_are_versioned(lake, raw_tables, monkeypatch):
+    later = [line("T0", "99.00"), *BOOK[2:], line("new"), line("T2", "1.00")]
+    raw = raw_tables(**sendings(("V1", "2025-06-01", BOOK), ("V1", "2025-06-02", later)))
+    lines, vendors = raw["partner_lines"], raw["partner_roster"]
+    files = partner_files.snapshot_approval(lines, raw["partner_controls"])
+    first = files.where("snapshot_date = '2025-06-01'")
+    partners.merge_files(lake, lines, first, vendors, day("2025-06-01"))
+    versioned, versions = set(), partner_history._versions
+
+    def note_and_version(sightings, content):
+        versioned.update(values(sightings, "vendor_ref"))
+        return versions(sightings, content)
+
+    monkeypatch.setattr(partner_history, "_versions", note_and_version)
+    partners.merge_files(lake, lines, files, vendors, day("2025-06-02"))
+    assert versioned == {"T0", "T1", "T2", "new"}
+    assert changes(lake, "2025-06-02") == [
+        ("V1", "CHANGED", 9900),
+        ("V1", "NEW", 1000),
+        ("V1", "REMOVED", 1000),
+    ]
+
+
+def test_one_large_file_is_stored_so_that_several_tasks_can_read_it(spark, lake, tmp_path):
+    sent = sendings(("V1", "2025-06-01", [line(f"T{n}") for n in range(20_000)]))
+    report = guarded_partner_load(spark, write_tables(tmp_path, **sent), lake)
+    assert values(report, "status", "open_records") == [("MERGED", 20_000)]
+    assert len(lake["partner_lines"].read().inputFiles()) > 1
+
+
+def test_a_night_stored_ahead_is_not_merged_past_a_stopped_one(spark, lake, tmp_path):
+    later = [line("T0", "99.00"), *BOOK[1:]]
+    sent = sendings(("V1", "2025-06-01", BOOK), ("V1", "2025-06-02", later))
+    data_dir = write_tables(tmp_path, **sent)
+    with stopped_before_publishing("partner_record_journal"):
+        guarded_partner_load(spark, data_dir, lake)
+    assert len(lake["partner_lines"].dates) == 2 and not lake["partner_files"].exists
+    report = guarded_partner_load(spark, data_dir, lake)
+    assert values(report, "opened_versions", "closed_versions") == [(1, 1), (10, 0)]
