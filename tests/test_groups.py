@@ -68,3 +68,11 @@ def test_every_row_of_a_repeated_key_is_split_off_and_no_row_is_lost(spark):
     single, repeated = groups.split_off_repeats(spark.range(500).selectExpr("id", key), ["key"])
     assert values(repeated, "id") == list(range(12))
     assert values(single, "id") == list(range(12, 500))
+
+
+def test_the_highest_rows_of_every_key_pass_with_ties_and_nulls(spark):
+    rows = spark.sql(
+        """FROM VALUES (1, 'a', 1), (2, 'a', 2), (3, 'a', 2), (4, 'a', NULL), (5, 'b', 1),
+        (6, 'c', NULL), (7, NULL, 3), (8, NULL, 4) t(id, key, version)"""
+    )
+    assert values(groups.likely_highest(rows, ["key"], "version"), "id") == [2, 3, 5, 6, 8]
